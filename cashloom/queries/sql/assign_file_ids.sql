@@ -1,0 +1,2 @@
+-- with: register_report_headers
+SELECT path, line_no, file_id FROM register_report_headers

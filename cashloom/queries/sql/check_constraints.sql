@@ -1,0 +1,2 @@
+-- with: checked_details
+SELECT path, line_no, reason FROM checked_details
