@@ -9,7 +9,7 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cashloom.functions.columns import ColumnLike
+from cashloom.functions.columns import ColumnLike, column
 from cashloom.functions.money import MONEY
 
 _HIGH_BYTES = bytes(range(0x80, 0x100))
@@ -38,7 +38,9 @@ def raw_lines(content: ColumnLike) -> Column:
 
 def from_cp866(raw: ColumnLike) -> Column:
     """Raw text as the Unicode characters that its bytes mean in CP866."""
-    return F.translate(raw, _HIGH_BYTES.decode("latin-1"), _HIGH_BYTES.decode("cp866"))
+    translated = F.translate(raw, _HIGH_BYTES.decode("latin-1"), _HIGH_BYTES.decode("cp866"))
+    is_ascii = F.octet_length(raw) == F.length(raw)
+    return F.when(is_ascii, column(raw)).otherwise(translated)
 
 
 def null_if_empty(text: ColumnLike) -> Column:

@@ -15,7 +15,8 @@ from cashloom import codes
 from cashloom.functions import text
 from cashloom.operators.joins import lookup
 from cashloom.operators.layouts import LAYOUTS, Layout
-from cashloom.operators.shop_reports import file_lines, route
+from cashloom.operators.shop_reports import route
+from cashloom.sources.landing import file_lines
 
 FIELDS = ["line_num", "custcode", "phone_number", "amount"]
 

@@ -1,10 +1,16 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced under a hot key, and cheap when one side is a night's worth of rows."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cashloom.session import materialize_measured
+
+# The keys of a batch of up to this many rows are broadcast.
+MAX_BROADCAST_KEYS = 1_000_000
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left"
@@ -21,3 +27,37 @@ def lookup(
     known = table.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
     same_key = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items()))
     return rows.join(known.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
+
+
+@dataclass(frozen=True)
+class Batch:
+    """The rows that one run works on, computed once, with the count and range of an id column.
+
+    A night concerns a sliver of the stored history. A batch picks that sliver out of a table
+    where it lies, so that the history is not shuffled for it.
+    """
+
+    rows: DataFrame
+    key: str
+    count: int
+    lowest: int | None
+    highest: int | None
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: str) -> "Batch":
+        """Materialize ``rows`` and measure their ``key`` in the same pass."""
+        rows, measured = materialize_measured(
+            rows, count=F.count(key), lowest=F.min(key), highest=F.max(key)
+        )
+        return cls(rows, key, **measured)
+
+    def part_of(self, table: DataFrame) -> DataFrame:
+        """The rows of ``table`` whose key occurs in the batch.
+
+        The range of the keys reaches the Parquet scan. The keys themselves are broadcast if they
+        were counted to be few, and are joined by a shuffle otherwise.
+        """
+        keys = self.rows.select(self.key)
+        keys = F.broadcast(keys) if self.count <= MAX_BROADCAST_KEYS else keys.distinct()
+        in_range = table.where(F.col(self.key).between(self.lowest, self.highest))
+        return lookup(in_range, keys, self.key, "left_semi")

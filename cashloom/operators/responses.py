@@ -1,4 +1,4 @@
-"""Reading the bank's responses and reconciling them with the requests.
+"""Judging the bank's responses and reconciling them with the requests.
 
 A response lists *failures*: an entry's amount is what stayed unpaid, and a request line that
 is not listed was paid. So a damaged response must be rejected whole, never read in part.
@@ -6,108 +6,15 @@ is not listed was paid. So a damaged response must be rejected whole, never read
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cashloom import codes
-from cashloom.functions import text
-from cashloom.functions.columns import ColumnLike, is_flagged, translated
+from cashloom.functions.columns import is_flagged, translated
 from cashloom.functions.money import to_major
 from cashloom.operators import posting
 from cashloom.operators.allocation import LINE_KEY
 from cashloom.operators.joins import lookup
-from cashloom.sources.landing import BANK_AREA, in_area
-
-# The records of a response: "name:count;", that many "number:card:unpaid:error;", and
-# "name:total:rest". Where the rest has a colon, what precedes it must be empty or the token.
-HEADER_PATTERN = r"\A[^:;]*:([0-9]{1,15});"
-ENTRY_PATTERN = r"\A[0-9]{1,15}:[^:;]{0,16}:-?[0-9]{1,15}:[^:;]{0,2};"
-FOOTER_PATTERN = r"\A[^:;]*:-?[0-9]{1,15}:"
-FOOTER_TOKEN = "control group"
-
-
-def parse(files: DataFrame) -> DataFrame:
-    """One row per file in the bank area, with a ``verdict``: its first fault, or ``ok``.
-
-    The control totals ``ficount`` and ``fiamount`` and the raw ``entries`` are null unless ok.
-    """
-    count = F.regexp_extract(F.get("lines", 0), HEADER_PATTERN, 1).try_cast("bigint")
-    counted = (
-        in_area(files, BANK_AREA)
-        .withColumns({"finame": text.base_name("path"), "lines": text.raw_lines("content")})
-        .withColumn("ficount", count)
-    )
-    records = counted.selectExpr(
-        "path",
-        "arrived_at",
-        "finame",
-        "ficount",
-        "get(lines, 0) AS header",
-        "slice(lines, 2, CAST(least(ficount, size(lines)) AS int)) AS entries",
-        "get(lines, CAST(least(ficount + 1, size(lines)) AS int)) AS footer",
-    )
-
-    def misnamed(record: str) -> Column:
-        return text.from_cp866(_field(record, 1)) != F.lower("finame")
-
-    entries_fit = F.forall("entries", lambda entry: entry.rlike(ENTRY_PATTERN))
-    complete = entries_fit & F.col("footer").rlike(FOOTER_PATTERN)
-    has_token = F.size(F.split("footer", ":")) > 3
-    verdict = (
-        F.when(F.isnull("ficount"), "malformed")
-        .when(misnamed("header"), "wrong_name")
-        .when(~complete.eqNullSafe(True), "malformed")
-        .when(misnamed("footer"), "wrong_name")
-        .when(has_token & ~_field("footer", 3).isin("", FOOTER_TOKEN), "bad_token")
-        .otherwise("ok")
-    )
-    ok = F.col("verdict") == "ok"
-    return records.withColumn("verdict", verdict).select(
-        "path",
-        "arrived_at",
-        "finame",
-        "verdict",
-        F.when(ok, F.col("ficount")).alias("ficount"),
-        F.when(ok, _field("footer", 2).try_cast("bigint")).alias("fiamount"),
-        F.when(ok, F.col("entries")).alias("entries"),
-    )
-
-
-def total_matches() -> Column:
-    """Whether a parsed response's entries add up to its total. A mismatch is only a warning."""
-    wide = "decimal(38,0)"
-    unpaid = F.aggregate(
-        "entries", F.lit(0).cast(wide), lambda sum_, entry: sum_ + _field(entry, 3).cast(wide)
-    )
-    return unpaid == F.col("fiamount")
-
-
-def entries(parsed: DataFrame) -> DataFrame:
-    """Every entry of the well-formed responses. ``unpaid`` is in minor units."""
-    listed = F.posexplode(F.when(F.col("verdict") == "ok", F.col("entries")))
-    error = F.substring_index(_field("entry", 4), ";", 1)
-    return parsed.select("path", listed.alias("place", "entry")).select(
-        "path",
-        F.expr("place + 2L AS line_no"),
-        _field("entry", 1).cast("bigint").alias("line_num"),
-        text.from_cp866(text.null_if_empty(_field("entry", 2))).alias("cardnum"),
-        _field("entry", 3).cast("bigint").alias("unpaid"),
-        text.from_cp866(text.null_if_empty(error)).alias("err_id"),
-    )
-
-
-def last_entries(parsed: DataFrame) -> DataFrame:
-    """One entry per response and line number, the last one listed, with ``times_listed``."""
-    values = ["cardnum", "unpaid", "err_id"]
-    return (
-        entries(parsed)
-        .groupBy("path", "line_num")
-        .agg(
-            F.max("line_no").alias("line_no"),
-            *(F.max_by(name, "line_no").alias(name) for name in values),
-            F.count("*").alias("times_listed"),
-        )
-    )
 
 
 def with_request(files: DataFrame, request_files: DataFrame) -> DataFrame:
@@ -130,29 +37,27 @@ def with_card_method(files: DataFrame, card_config: DataFrame) -> DataFrame:
     return lookup(typed, by_type.where("methods = 1").drop("methods"), "card_type")
 
 
-def addressed(parsed: DataFrame, request_files: DataFrame, card_config: DataFrame) -> DataFrame:
-    """Add each parsed response's request and method, and the first ``fault`` that these show."""
+def addressed(envelopes: DataFrame, request_files: DataFrame, card_config: DataFrame) -> DataFrame:
+    """Add each response's request and method, and the first ``fault`` that these show."""
     fault = """CASE WHEN file_id IS NULL THEN 'unknown_request'
                     WHEN closed THEN 'already_processed'
                     WHEN pm_id IS NULL THEN 'no_config'
                     WHEN fipath IS NULL THEN 'bad_path'
                     WHEN NOT startswith(path, concat(fipath, '/')) THEN 'misplaced'
                     WHEN verdict != 'ok' THEN verdict END"""
-    files = with_card_method(with_request(parsed, request_files), card_config)
+    files = with_card_method(with_request(envelopes, request_files), card_config)
     return files.withColumn("fault", F.expr(fault))
 
 
-def gate(files: DataFrame, request_lines: DataFrame) -> DataFrame:
+def gate(files: DataFrame, entries: DataFrame, request_lines: DataFrame) -> DataFrame:
     """Add the ``result`` and ``code`` of each addressed response.
 
     A response that declines another amount than was asked for is rejected. The first sound
     response to a request is ``accepted``, and whatever arrives after it is refused.
     """
-    sound = files.where("fault IS NULL")
+    sound = files.where("fault IS NULL").select("path", "file_id")
     mismatched = (
-        last_entries(sound)
-        .where("unpaid > 0")
-        .join(sound.select("path", "file_id"), "path")
+        lookup(entries.where("unpaid > 0"), sound, "path", "inner")
         .join(request_lines, list(LINE_KEY))
         .where("unpaid != amount")
         .selectExpr("path", "'amount_mismatch' AS mismatch")
@@ -173,9 +78,9 @@ def gate(files: DataFrame, request_lines: DataFrame) -> DataFrame:
     )
 
 
-def reconcile(accepted: DataFrame, request_lines: DataFrame) -> DataFrame:
+def reconcile(accepted: DataFrame, entries: DataFrame, request_lines: DataFrame) -> DataFrame:
     """The lines of the answered requests as settled, with ``declined`` and the cash accounts."""
-    listed = last_entries(accepted).selectExpr("path", "line_num", "unpaid", "err_id AS error")
+    listed = entries.selectExpr("path", "line_num", "unpaid", "err_id AS error")
     answers = accepted.select("file_id", "path", "finame", "glacode", "cagldis")
     return (
         lookup(request_lines, answers, "file_id", "inner")
@@ -219,7 +124,3 @@ def closed_requests(request_files: DataFrame, accepted: DataFrame) -> DataFrame:
     """The answered requests, closed and with the bank's control totals as it wrote them."""
     totals = accepted.select("file_id", "ficount", "fiamount", F.lit(codes.FLAG).alias("processed"))
     return request_files.drop("ficount", "fiamount", "processed").join(totals, "file_id")
-
-
-def _field(record: ColumnLike, number: int) -> Column:
-    return F.split_part(record, F.lit(":"), F.lit(number))

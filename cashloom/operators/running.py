@@ -81,21 +81,25 @@ class Sweep:
         return [F.desc(key) if self.descending else key for key in self.order]
 
 
-def running(rows: DataFrame, keys: Sequence[str], *sweeps: Sweep) -> DataFrame:
+def running(
+    rows: DataFrame, keys: Sequence[str], *sweeps: Sweep, sizes: DataFrame | None = None
+) -> DataFrame:
     """Add the columns of each sweep, computed within the groups of ``keys``.
 
     A later sweep may use the columns of an earlier one. Without keys, all rows are one group.
-    ``rows`` is read more than once, so materialize it first if it is costly.
+    Counting the groups reads ``rows`` once more, so either materialize costly rows first, or
+    pass ``sizes``: the keys of the groups that may be large, with an estimate of their ``rows``.
     """
     spark = rows.sparkSession
     limit = int(spark.conf.get(GROUP_LIMIT_OPTION, str(_DEFAULT_GROUP_LIMIT)))
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(f"_rows > {limit}")
-    oversized = sizes.orderBy(F.desc("_rows")).take(_MAX_SLICED_GROUPS)
+    if sizes is None:
+        sizes = rows.groupBy(*keys).agg(F.count("*").alias("rows"))
+    oversized = sizes.where(F.col("rows") > limit).orderBy(F.desc("rows")).take(_MAX_SLICED_GROUPS)
     if not oversized:
         return reduce(partial(_sweep_whole, keys), sweeps, rows)
 
     slices = min(
-        math.ceil(2 * sum(group["_rows"] for group in oversized) / limit),
+        math.ceil(2 * sum(group["rows"] for group in oversized) / limit),
         4 * int(spark.conf.get("spark.sql.shuffle.partitions")),
     )
     if not keys:

@@ -1,7 +1,7 @@
 """From landed shop reports to checked payment lines.
 
-All layouts are handled in one pass over the files. The only shuffle moves whole files, before
-they are cut into lines; the windows that follow stay within one file.
+All layouts are handled in one pass over the files. Every check stays within one report, so
+files that are partitioned by path are checked without a shuffle.
 """
 
 from collections.abc import Callable, Hashable, Sequence
@@ -9,7 +9,7 @@ from datetime import datetime
 from functools import reduce
 from operator import and_, attrgetter
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cashloom import codes
@@ -18,8 +18,8 @@ from cashloom.functions.columns import local_time, translated
 from cashloom.functions.money import total
 from cashloom.operators.identifiers import highest_id
 from cashloom.operators.layouts import LAYOUTS, DetailFormat, Layout, Mark, Span
-from cashloom.operators.running import numbered
-from cashloom.sources.landing import SHOP_AREA, in_area
+from cashloom.operators.running import Sweep, latest, numbered, previous, running
+from cashloom.sources.landing import SHOP_AREA, file_lines, in_area, long_files
 
 # Files that the shops' own tools leave in the tree.
 DONE_SUFFIX = ".proc"
@@ -52,19 +52,6 @@ def route(files: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
     )
 
 
-def file_lines(files: DataFrame, keep_empty: bool = False) -> DataFrame:
-    """One row per line, with ``line_no`` and ``raw`` in place of the content.
-
-    With ``keep_empty``, an empty file gives one row in which both are null.
-    """
-    explode = F.posexplode_outer if keep_empty else F.posexplode
-    return (
-        files.select("*", explode(text.raw_lines("content")).alias("line_no", "raw"))
-        .withColumn("line_no", F.expr("line_no + 1L"))
-        .drop("content")
-    )
-
-
 def typed_lines(
     files: DataFrame, layouts: Sequence[Layout] = LAYOUTS, keep_empty: bool = False
 ) -> DataFrame:
@@ -90,18 +77,15 @@ def with_fields(lines: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFr
     return lines.withColumn("fields", fields).withColumns(typed).drop("fields")
 
 
-def with_headers(lines: DataFrame) -> DataFrame:
-    """Add ``header_line_no``, the nearest header at or above each line of a report."""
-    above = Window.partitionBy("path").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
-    header = F.when(F.col("is_header"), F.col("line_no"))
-    return lines.withColumn("header_line_no", F.max(header).over(above))
-
-
-def with_reasons(lines: DataFrame) -> DataFrame:
-    """Add ``reason``, the first constraint of the staging tables that a detail line breaks.
+def checked_lines(files: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
+    """Every line of every loadable report with its type, fields, header and refusal reason.
 
-    Of the otherwise valid details that share a header and a line number, the first is accepted.
+    ``header_line_no`` is the nearest header at or above the line. ``reason`` is the first
+    constraint of the staging tables that a detail line breaks; of the otherwise valid details that
+    share a header and a line number, the first is accepted. An empty report keeps one row without
+    a ``line_no``, so that it can be accounted for.
     """
+    lines = with_fields(typed_lines(files, layouts, keep_empty=True), layouts)
     fault = F.expr(
         f"""CASE WHEN NOT is_detail THEN NULL
                  WHEN header_line_no IS NULL THEN 'no_header'
@@ -110,19 +94,16 @@ def with_reasons(lines: DataFrame) -> DataFrame:
                  WHEN length(phone_number) > {MAX_PHONE} THEN 'long_phone'
                  WHEN length(custcode) > {MAX_CUSTCODE} THEN 'long_custcode' END"""
     )
-    same_key = Window.partitionBy("path", "header_line_no", "line_num")
-    first_valid = F.min(F.when(F.expr(ACCEPTED), F.col("line_no"))).over(same_key)
-    repeat = F.when(F.col("line_no") > first_valid, "repeated_line")
-    return lines.withColumn("reason", fault).withColumn("reason", F.coalesce("reason", repeat))
-
-
-def checked_lines(files: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
-    """Every line of every loadable report with its type, fields, header and refusal reason.
-
-    An empty report keeps one row without a ``line_no``, so that it can be accounted for.
-    """
-    lines = typed_lines(files.repartition("path"), layouts, keep_empty=True)
-    return with_reasons(with_fields(with_headers(lines), layouts))
+    key = F.when(F.col("is_detail") & fault.isNull(), F.struct("header_line_no", "line_num"))
+    header = F.when(F.col("is_header"), F.col("line_no"))
+    down_the_page = Sweep(["line_no"], {"header_line_no": latest(header)})
+    by_key = Sweep(["header_line_no", "line_num", "line_no"], {"previous_key": previous(key)})
+    repeat = F.when(key == F.col("previous_key"), "repeated_line")
+    return (
+        running(lines, ["path"], down_the_page, by_key, sizes=long_files(files))
+        .withColumn("reason", F.coalesce(fault, repeat))
+        .drop("previous_key")
+    )
 
 
 def rejects(checked: DataFrame) -> DataFrame:

@@ -5,18 +5,15 @@ from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cashloom.operators import posting
 from cashloom.operators.allocation import Allocation, allocate
 from cashloom.operators.code_lists import ledger_currency
-from cashloom.session import materialize_measured
+from cashloom.operators.joins import Batch
+from cashloom.operators.ledger import is_open_invoice
+from cashloom.session import materialize
 from cashloom.sources.store import Run, Store
 
-# A batch of up to this many payments has its payers broadcast, so that only their invoices are
-# shuffled. A larger batch is allocated against all open invoices.
-MAX_BROADCAST_PAYERS = 1_000_000
-
 
 class Posting:
     """What a batch of payments does to a store. Each part is computed once, when first needed.
@@ -34,19 +31,29 @@ class Posting:
     ):
         self._store = store
         self._tables = store.snapshot
+        self._incoming = payments
         self._to_receipts = to_receipts
         self._run = run
-        with_ids = posting.with_ids(payments, store["receipts"], store["ledger"])
-        self.payments, measured = materialize_measured(with_ids, rows=F.count("*"))
-        self._is_small = measured["rows"] <= MAX_BROADCAST_PAYERS
+
+    @cached_property
+    def _payers(self) -> Batch:
+        tables = self._tables
+        numbered = posting.with_ids(self._incoming, tables["receipts"], tables["ledger"])
+        return Batch.of(numbered, "customer_id")
+
+    @cached_property
+    def _invoices(self) -> DataFrame:
+        """The payers' open invoices: all that the later steps need of the ledger."""
+        return materialize(self._payers.part_of(self._tables["ledger"].where(is_open_invoice())))
+
+    @property
+    def payments(self) -> DataFrame:
+        """The payments with the ids of their receipts and possible advances."""
+        return self._payers.rows
 
     @cached_property
     def allocation(self) -> Allocation:
-        ledger = self._tables["ledger"]
-        if self._is_small:
-            payers = F.broadcast(self.payments.select("customer_id"))
-            ledger = ledger.join(payers, "customer_id", "left_semi")
-        return allocate(self.payments, ledger).materialized()
+        return allocate(self.payments, self._invoices).materialized()
 
     @cached_property
     def receipts(self) -> DataFrame:
@@ -63,11 +70,12 @@ class Posting:
 
     @cached_property
     def paid_invoices(self) -> DataFrame:
-        return posting.paid_invoices(self._tables["ledger"], self.allocation.visits)
+        return posting.paid_invoices(self._invoices, self.allocation.visits)
 
     @cached_property
     def balances(self) -> DataFrame:
-        return posting.lowered_balances(self._tables["customers"], self.payments)
+        payers = self._payers.part_of(self._tables["customers"])
+        return posting.lowered_balances(payers, self.payments)
 
     def commit(self, append: Mapping[str, DataFrame], merge: Mapping[str, DataFrame]) -> None:
         """Commit the books together with the channel's own record that the payments are done."""

@@ -24,36 +24,52 @@ def ingest_cash_files(
     """Load the tree's reports that no earlier run has loaded, and return the staged payments."""
     run = run.step("load")
     if not store.is_done(run):
-        load_reports(store, landing.read(SHOP_AREA), run, layouts, keep_discards)
+        load_listed(store, landing, landing.listing(SHOP_AREA), run, layouts, keep_discards)
     return loaded_payments(store, run)
 
 
-def load_reports(
+def load_listed(
     store: Store,
-    files: DataFrame,
+    landing: LandingTree,
+    listing: DataFrame,
     run: Run,
     layouts: Sequence[Layout] = LAYOUTS,
     keep_discards: bool = True,
 ) -> None:
-    """Stage the headers and valid payments of new reports, and account for everything else.
+    """Load the listed reports that are new, and account for everything in them.
+
+    A report is known by its path. Files in a folder without a layout are listed in
+    ``skipped_reports``, and load in the first run that is given one.
+    """
+    fresh = landing.read(listing.join(store["load_log"], "path", "left_anti"))
+    skipped = shop_reports.route(fresh, layouts).where("action = 'no_layout' AND first_line_no = 1")
+    new_rows = staging_rows(fresh, store["payment_files"], run, layouts, keep_discards)
+    store.commit(run, append=new_rows, merge={"skipped_reports": skipped})
+
 
-    A report is known by its path. Refused payments go to ``bad_lines`` with their reason, other
-    text to ``discarded_lines``, and each report gets a row in ``load_log``. Files in a folder
-    without a layout are listed in ``skipped_reports`` and load once a layout is given.
+def staging_rows(
+    files: DataFrame,
+    payment_files: DataFrame,
+    run: Run,
+    layouts: Sequence[Layout] = LAYOUTS,
+    keep_discards: bool = True,
+) -> dict[str, DataFrame]:
+    """The rows that loading landed reports adds, by table.
+
+    Headers and valid payments are staged. Refused payments go to ``bad_lines`` with their reason,
+    other text goes to ``discarded_lines``, and each report gets a row in ``load_log``.
     """
-    fresh = files.join(store["load_log"], "path", "left_anti")
     # Reports are parsed once for all outputs, and only lines that aren't loaded keep their text.
     unless_loaded = F.when(~F.expr(shop_reports.ACCEPTED), F.col("raw"))
-    checked = materialize(shop_reports.checked_lines(fresh, layouts).withColumn("raw", unless_loaded))
-    headers = materialize(shop_reports.new_payment_files(checked, store["payment_files"], run.at))
-    new_rows = {
+    lines = shop_reports.checked_lines(files, layouts)
+    checked = materialize(lines.withColumn("raw", unless_loaded))
+    headers = materialize(shop_reports.new_payment_files(checked, payment_files, run.at))
+    return {
         "payment_files": headers,
         "payment_lines": shop_reports.new_payment_lines(checked, headers),
         "load_log": shop_reports.load_log(checked),
         **quarantine(shop_reports.rejects(checked), keep_discards),
     }
-    skipped = shop_reports.route(fresh, layouts).where("action = 'no_layout'")
-    store.commit(run, append=new_rows, merge={"skipped_reports": skipped})
 
 
 def quarantine(rejects: DataFrame, keep_discards: bool = True) -> dict[str, DataFrame]:

@@ -4,12 +4,11 @@ from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cashloom import codes
 from cashloom.operators import debits, request_text
 from cashloom.operators.customers import eligible_cards
-from cashloom.operators.joins import lookup
+from cashloom.operators.joins import Batch, lookup
 from cashloom.operators.ledger import debts
 from cashloom.session import materialize
 from cashloom.sources.named_files import write_text_files
@@ -34,30 +33,35 @@ def create_requests(
     chosen = "all" if methods is None else ",".join(map(str, sorted(set(methods))))
     run = run.step(f"request-{chosen}")
     if not store.is_done(run):
-        settings = debits.chosen_methods(store["card_config"], methods)
-        due = debits.charges(card_debts(store.snapshot), threshold)
-        due = materialize(due if methods is None else due.where(F.col("pm_id").isin(*methods)))
-        requests = materialize(debits.register(settings, due, store["request_files"], run.at.date()))
-        new_rows = {
-            "request_log": requests,
-            "request_files": debits.new_request_files(requests),
-            "request_lines": debits.new_request_lines(due, requests),
-        }
-        store.commit(run, append=new_rows)
-
+        _record(store, run, methods, threshold)
+    requests = store.rows_of(run, "request_log")
     sending = run.step("send")
     if not store.is_done(sending):
-        created = store.rows_of(run, "request_log").where("outcome = 'created'")
-        text = request_text.render(created, store["request_lines"], store["card_config"])
-        write_text_files(text, outbox)
+        created = Batch.of(requests.where("outcome = 'created'"), "file_id")
+        lines = created.part_of(store["request_lines"])
+        write_text_files(request_text.render(created.rows, lines, store["card_config"]), outbox)
         store.commit(sending)
-    return store.rows_of(run, "request_log")
+    return requests
+
+
+def _record(store: Store, run: Run, methods: Sequence[int] | None, threshold: Decimal) -> None:
+    settings = debits.chosen_methods(store["card_config"], methods)
+    cards = eligible_cards(store["customers"], store["payment_methods"], settings)
+    due = materialize(debits.charges(debits.card_debts(cards, debts(store["ledger"])), threshold))
+    requests = materialize(debits.register(settings, due, store["request_files"], run.at.date()))
+    new_rows = {
+        "request_log": requests,
+        "request_files": debits.new_request_files(requests),
+        "request_lines": debits.new_request_lines(due, requests),
+    }
+    store.commit(run, append=new_rows)
 
 
 def write_open_requests(tables: Snapshot, outbox: str) -> DataFrame:
     """Write every unanswered request under ``outbox`` again, and return the text."""
     requests = request_text.open_requests(tables["request_files"])
-    text = materialize(request_text.render(requests, tables["request_lines"], tables["card_config"]))
+    lines, settings = tables["request_lines"], tables["card_config"]
+    text = materialize(request_text.render(requests, lines, settings))
     write_text_files(request_text.newest_per_path(text), outbox)
     return text
 

@@ -4,7 +4,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from cashloom.operators import responses
+from cashloom.operators import response_text, responses
+from cashloom.operators.joins import Batch
 from cashloom.plans.books import Posting
 from cashloom.session import materialize
 from cashloom.sources.landing import BANK_AREA, LandingTree
@@ -15,29 +16,50 @@ def settle_responses(store: Store, landing: LandingTree, run: Run) -> DataFrame:
     """Judge the tree's new responses, post the accepted ones, and return their lines' outcomes."""
     run = run.step("settle")
     if not store.is_done(run):
-        Settlement(store, landing.read(BANK_AREA), run).commit()
+        settle_listed(store, landing, landing.listing(BANK_AREA), run)
     return store.rows_of(run, "card_outcomes")
 
 
-class Settlement:
-    """What a batch of landed responses does to a store. Each stage is computed when needed.
+def settle_listed(store: Store, landing: LandingTree, listing: DataFrame, run: Run) -> None:
+    """Settle the listed responses that have not been judged yet.
 
-    A delivery is judged once. A rejected file that is corrected in place has a new arrival time,
-    which makes it a new delivery.
+    A rejected file that is corrected in place has a new arrival time, so it is judged again.
     """
+    fresh = listing.join(store["response_log"], ["path", "arrived_at"], "left_anti")
+    Settlement(store, landing.read(fresh), run).commit()
+
+
+class Settlement:
+    """What a batch of landed responses does to a store. Each stage is computed when needed."""
 
     def __init__(self, store: Store, files: DataFrame, run: Run):
         self._store = store
-        self._files = files.join(store["response_log"], ["path", "arrived_at"], "left_anti")
+        self._tables = store.snapshot
+        self._files = files
         self._run = run
 
+    @cached_property
+    def _records(self) -> DataFrame:
+        return materialize(response_text.records(self._files))
+
+    @cached_property
+    def _addressed(self) -> Batch:
+        tables, envelopes = self._tables, response_text.envelopes(self._records)
+        files = responses.addressed(envelopes, tables["request_files"], tables["card_config"])
+        return Batch.of(files, "file_id")
+
+    @cached_property
+    def _entries(self) -> DataFrame:
+        return response_text.last_entries(self._records)
+
+    @cached_property
+    def _requested(self) -> DataFrame:
+        return self._addressed.part_of(self._tables["request_lines"])
+
     @cached_property
     def results(self) -> DataFrame:
         """Every response with its ``result`` and ``code``."""
-        store = self._store
-        parsed = responses.parse(self._files)
-        files = responses.addressed(parsed, store["request_files"], store["card_config"])
-        return materialize(responses.gate(materialize(files), store["request_lines"]))
+        return materialize(responses.gate(self._addressed.rows, self._entries, self._requested))
 
     @cached_property
     def accepted(self) -> DataFrame:
@@ -46,11 +68,11 @@ class Settlement:
     @cached_property
     def lines(self) -> DataFrame:
         """The request lines that the accepted responses settle."""
-        return materialize(responses.reconcile(self.accepted, self._store["request_lines"]))
+        return materialize(responses.reconcile(self.accepted, self._entries, self._requested))
 
     @cached_property
     def closed_requests(self) -> DataFrame:
-        return responses.closed_requests(self._store["request_files"], self.accepted)
+        return responses.closed_requests(self._tables["request_files"], self.accepted)
 
     @cached_property
     def posting(self) -> Posting:

@@ -5,14 +5,22 @@ from pyspark.sql import functions as F
 
 from cashloom import codes
 from cashloom.functions.money import to_major, total
-from cashloom.operators import responses
+from cashloom.functions.text import base_name
+from cashloom.operators import response_text, responses
 from cashloom.operators.allocation import LINE_KEY
+from cashloom.operators.joins import lookup
 from cashloom.operators.running import numbered
 from cashloom.plans import settle
 from cashloom.plans.settle import Settlement
-from cashloom.queries.rehearsal import business_run, read_tables, restored_tree, scratch_store
+from cashloom.queries.rehearsal import (
+    archive,
+    business_run,
+    read_tables,
+    restored_tree,
+    scratch_store,
+)
 from cashloom.reports import cards
-from cashloom.sources.landing import BANK_AREA
+from cashloom.sources.landing import BANK_AREA, in_area
 from cashloom.sources.store import Run, Store
 
 
@@ -25,14 +33,16 @@ def settle_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_response(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on the form, names and footer of each response in the landing tree."""
-    files = restored_tree(read_tables(spark, data_dir), BANK_AREA).read(BANK_AREA)
-    adds_up = responses.total_matches().alias("total_matches")
-    return responses.parse(files).select("path", "finame", "verdict", "ficount", "fiamount", adds_up)
+    landing = restored_tree(read_tables(spark, data_dir), BANK_AREA)
+    records = response_text.records(landing.read(landing.listing(BANK_AREA)))
+    return response_text.envelopes(records).drop("arrived_at")
 
 
 def read_response_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed entries of well-formed responses; the last one for a line number counts."""
-    return responses.last_entries(_parsed(spark, data_dir)).select(
+    records = response_text.records(archive(read_tables(spark, data_dir)).repartition("path"))
+    well_formed = response_text.envelopes(records).where("verdict = 'ok'")
+    return lookup(response_text.last_entries(records), well_formed, "path", "left_semi").select(
         "path",
         "line_num",
         "line_no",
@@ -51,7 +61,7 @@ def last_response_line(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_card_config(spark: SparkSession, data_dir: str) -> DataFrame:
     """The card method, folder and accounts that each response's name points to."""
     settings = read_tables(spark, data_dir)["card_config"]
-    files = responses.with_card_method(_parsed(spark, data_dir), settings)
+    files = responses.with_card_method(_response_names(spark, data_dir), settings)
     return files.select("path", "pm_id", "fipath", "glacode", "cagldis")
 
 
@@ -59,7 +69,7 @@ def guard_processed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The request that each response answers, with a refusal code if that is already closed."""
     requests = read_tables(spark, data_dir)["request_files"]
     refusal = F.when(F.col("closed"), codes.RESPONSE_RESULT_CODES["already_processed"])
-    files = responses.with_request(_parsed(spark, data_dir), requests)
+    files = responses.with_request(_response_names(spark, data_dir), requests)
     return files.select("path", "file_id", refusal.alias("code"))
 
 
@@ -74,7 +84,7 @@ def response_discrepancies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The response entries that don't fit their request."""
     tables = read_tables(spark, data_dir)
     return cards.response_discrepancies(
-        tables["landing_files"], tables["request_files"], tables["request_lines"]
+        archive(tables), tables["request_files"], tables["request_lines"]
     )
 
 
@@ -165,10 +175,11 @@ def close_request_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return responses.parse(read_tables(spark, data_dir)["landing_files"])
+def _response_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    files = in_area(archive(read_tables(spark, data_dir)), BANK_AREA)
+    return files.select("path", base_name("path").alias("finame"))
 
 
 def _settlement(spark: SparkSession, data_dir: str) -> tuple[Store, Run, Settlement]:
     store, run = scratch_store(spark, data_dir), business_run(spark)
-    return store, run, Settlement(store, store["landing_files"], run)
+    return store, run, Settlement(store, archive(store.snapshot).repartition("path"), run)

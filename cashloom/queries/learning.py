@@ -10,7 +10,7 @@ from cashloom.models import cash_forecast, decline_risk, layout_inference, payer
 from cashloom.models.quality import publish_quality
 from cashloom.operators import payers
 from cashloom.operators.allocation import LINE_KEY
-from cashloom.queries.rehearsal import business_run, read_tables
+from cashloom.queries.rehearsal import archive, business_run, read_tables
 from cashloom.reports.payments import recorded_payments
 from cashloom.session import materialize, scratch_folder
 
@@ -71,13 +71,13 @@ def learned_payer_matching(
 def infer_report_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The positions of the payment fields in each folder that has no layout."""
     tables = read_tables(spark, data_dir)
-    words = layout_inference.unrouted_words(tables["landing_files"])
+    words = layout_inference.unrouted_words(archive(tables))
     return layout_inference.infer_fields(words, tables["customers"], tables["phone_services"])
 
 
 def load_inferred_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payments in the folders without a layout, read with the inferred positions."""
     tables = read_tables(spark, data_dir)
-    words = materialize(layout_inference.unrouted_words(tables["landing_files"]))
+    words = materialize(layout_inference.unrouted_words(archive(tables)))
     fields = layout_inference.infer_fields(words, tables["customers"], tables["phone_services"])
     return layout_inference.read_payments(words, fields)

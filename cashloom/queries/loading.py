@@ -7,11 +7,18 @@ from pyspark.sql import functions as F
 
 from cashloom.functions.text import from_cp866
 from cashloom.operators import shop_reports
-from cashloom.operators.layouts import CENTER_1, CENTER_2, CENTER_3, EAST_1, Layout
+from cashloom.operators.layouts import CENTER_1, CENTER_2, CENTER_3, EAST_1, LAYOUTS, Layout
 from cashloom.plans import load
-from cashloom.queries.rehearsal import business_run, read_tables, restored_tree, scratch_store
+from cashloom.queries.rehearsal import (
+    archive,
+    business_run,
+    read_tables,
+    restored_tree,
+    scratch_store,
+)
 from cashloom.session import materialize
-from cashloom.sources.landing import SHOP_AREA
+from cashloom.sources.landing import SHOP_AREA, file_lines
+from cashloom.sources.snapshot import Snapshot
 
 _PAYMENT = ["gl_code", "line_num", "custcode", "phone_number", "amount"]
 
@@ -25,29 +32,29 @@ def ingest_cash_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def discover_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reports in the landing tree with their folder and name, without the shops' leftovers."""
-    files = restored_tree(read_tables(spark, data_dir), SHOP_AREA).read(SHOP_AREA)
-    return shop_reports.route(files).where("action != 'ignore'").select("path", "source", "data_file")
+    listing = restored_tree(read_tables(spark, data_dir), SHOP_AREA).listing(SHOP_AREA)
+    reports = shop_reports.route(listing).where("action != 'ignore'")
+    return reports.select("path", "source", "data_file")
 
 
 def route_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """What happens to each file of the shop area: load it, ignore it, or skip it for no layout."""
-    return shop_reports.route(_archive(spark, data_dir)).selectExpr(
-        "path", "source", "data_file", "action", "gl_code", "bigint(length(content)) AS size_bytes"
-    )
+    files = shop_reports.route(_archive(spark, data_dir))
+    return files.select("path", "source", "data_file", "action", "gl_code", "size_bytes")
 
 
 def scan_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered lines of all reports, with a layout or without, tagged with the file's name."""
     reports = shop_reports.route(_archive(spark, data_dir)).where("action != 'ignore'")
-    return shop_reports.file_lines(reports).select(
+    return file_lines(reports).select(
         "path", "data_file", "line_no", from_cp866("raw").alias("line")
     )
 
 
 def scan_cp866_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Unicode lines of the tree's loadable reports, marked as header, detail, both or neither."""
-    files = restored_tree(read_tables(spark, data_dir), SHOP_AREA).read(SHOP_AREA)
-    return shop_reports.typed_lines(files).select(
+    landing = restored_tree(read_tables(spark, data_dir), SHOP_AREA)
+    return shop_reports.typed_lines(landing.read(landing.listing(SHOP_AREA))).select(
         "path", "line_no", from_cp866("raw").alias("line"), "is_header", "is_detail"
     )
 
@@ -101,20 +108,20 @@ def load_east(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def carry_header_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The header that each detail line belongs to; null if none lies above it."""
-    lines = shop_reports.checked_lines(_archive(spark, data_dir))
+    lines = _checked(read_tables(spark, data_dir))
     return lines.where("is_detail").select("path", "line_no", "header_line_no")
 
 
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging constraint that each detail line breaks; null if it may be loaded."""
-    lines = shop_reports.checked_lines(_archive(spark, data_dir))
+    lines = _checked(read_tables(spark, data_dir))
     return lines.where("is_detail").select("path", "line_no", "reason")
 
 
 def assign_file_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The file id that each report header would get."""
     tables = read_tables(spark, data_dir)
-    lines = shop_reports.checked_lines(tables["landing_files"])
+    lines = _checked(tables)
     files = shop_reports.new_payment_files(lines, tables["payment_files"], business_run(spark).at)
     return files.selectExpr("path", "header_line_no AS line_no", "file_id")
 
@@ -122,7 +129,7 @@ def assign_file_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def register_report_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage every report header as a just-loaded file; one row per header."""
     store, run = scratch_store(spark, data_dir), business_run(spark)
-    lines = shop_reports.checked_lines(store["landing_files"])
+    lines = _checked(store.snapshot)
     headers = materialize(shop_reports.new_payment_files(lines, store["payment_files"], run.at))
     store.commit(run, append={"payment_files": headers})
     return headers.selectExpr("path", "header_line_no AS line_no", "* EXCEPT (path, header_line_no)")
@@ -130,8 +137,9 @@ def register_report_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the archived reports; one row per staged payment afterwards, old or new."""
-    store = scratch_store(spark, data_dir)
-    load.load_reports(store, store["landing_files"], business_run(spark), keep_discards=False)
+    store, run = scratch_store(spark, data_dir), business_run(spark)
+    reports = archive(store.snapshot).repartition("path")
+    store.commit(run, append=load.staging_rows(reports, store["payment_files"], run))
     staged = store["payment_lines"].join(store["payment_files"], "file_id", "left")
     return staged.select("file_id", "file_status", *_PAYMENT, "customer_id", "processed")
 
@@ -139,7 +147,7 @@ def append_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the refused payments apart from the discarded text; one row per such line."""
     store = scratch_store(spark, data_dir)
-    rejects = materialize(shop_reports.rejects(shop_reports.checked_lines(store["landing_files"])))
+    rejects = materialize(shop_reports.rejects(_checked(store.snapshot)))
     store.commit(business_run(spark), append=load.quarantine(rejects))
     return rejects
 
@@ -147,13 +155,18 @@ def quarantine_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the load log; one row per report, accounting for all its lines."""
     store, run = scratch_store(spark, data_dir), business_run(spark)
-    log = shop_reports.load_log(shop_reports.checked_lines(store["landing_files"]))
+    log = shop_reports.load_log(_checked(store.snapshot))
     store.commit(run, append={"load_log": log})
     return store.rows_of(run, "load_log")
 
 
 def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_tables(spark, data_dir)["landing_files"]
+    return archive(read_tables(spark, data_dir))
+
+
+def _checked(tables: Snapshot, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
+    # Moving whole files is cheaper than moving their lines.
+    return shop_reports.checked_lines(archive(tables).repartition("path"), layouts)
 
 
 def _details(spark: SparkSession, data_dir: str, layouts: Sequence[Layout]) -> DataFrame:
@@ -162,5 +175,5 @@ def _details(spark: SparkSession, data_dir: str, layouts: Sequence[Layout]) -> D
 
 
 def _accepted(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
-    lines = shop_reports.checked_lines(_archive(spark, data_dir), [layout])
+    lines = _checked(read_tables(spark, data_dir), [layout])
     return lines.where(shop_reports.ACCEPTED).select("path", "line_no", "header_line_no", *_PAYMENT)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cashloom.plans import journal, nightly
-from cashloom.queries.rehearsal import business_run, restored_tree, scratch_store
+from cashloom.queries.rehearsal import archive, business_run, restored_tree, scratch_store
 from cashloom.session import scratch_folder
 from cashloom.sources.landing import SHOP_AREA
 
@@ -25,4 +25,4 @@ def daily_close(spark: SparkSession, data_dir: str) -> DataFrame:
 def posting_journal(spark: SparkSession, data_dir: str) -> DataFrame:
     """The balanced journal of posting the waiting card and shop payments, by account."""
     store = scratch_store(spark, data_dir)
-    return journal.journalize_waiting(store, store["landing_files"], business_run(spark))
+    return journal.journalize_waiting(store, archive(store.snapshot), business_run(spark))

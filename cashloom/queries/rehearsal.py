@@ -2,10 +2,10 @@
 
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from cashloom.session import scratch_folder, tune
-from cashloom.sources.landing import LandingTree, in_area
+from cashloom.sources.landing import LandingTree, archived_files, in_area
 from cashloom.sources.snapshot import Snapshot
 from cashloom.sources.store import Run, Store, open_tables
 
@@ -29,13 +29,19 @@ def scratch_store(spark: SparkSession, data_dir: str) -> Store:
     return Store.create(scratch_folder(spark, "store"), read_tables(spark, data_dir))
 
 
+def archive(tables: Snapshot) -> DataFrame:
+    """The archived reports and responses as landed files, read straight from their table."""
+    return archived_files(tables["landing_files"])
+
+
 def empty_tree(tables: Snapshot) -> LandingTree:
     """A new landing tree for files from the archive, which keep their archived arrival times."""
-    return LandingTree(tables.spark, scratch_folder(tables.spark, "landing"), tables["landing_files"])
+    root = scratch_folder(tables.spark, "landing")
+    return LandingTree(tables.spark, root, arrivals=tables["landing_files"])
 
 
 def restored_tree(tables: Snapshot, area: str | None = None) -> LandingTree:
     """A new landing tree with the archived files of one top folder, or with all of them."""
-    tree, archive = empty_tree(tables), tables["landing_files"]
-    tree.deliver(archive if area is None else in_area(archive, area))
+    tree, files = empty_tree(tables), tables["landing_files"]
+    tree.deliver(files if area is None else in_area(files, area))
     return tree

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cashloom.functions.money import money, to_major, total
 from cashloom.functions.text import null_if_empty
-from cashloom.operators import responses
+from cashloom.operators import response_text, responses
 from cashloom.operators.allocation import LINE_KEY, allocate
 from cashloom.operators.code_lists import labels, with_error_text
 from cashloom.operators.customers import (
@@ -167,15 +167,15 @@ def response_discrepancies(
     files: DataFrame, request_files: DataFrame, request_lines: DataFrame
 ) -> DataFrame:
     """The response entries that don't fit their request, including those settlement ignores."""
-    parsed = materialize(responses.with_request(responses.parse(files), request_files))
-    answers = parsed.where("file_id IS NOT NULL")
+    records = materialize(response_text.records(files))
+    well_formed = response_text.envelopes(records).where("verdict = 'ok'")
+    answers = responses.with_request(well_formed, request_files).select("path", "file_id").dropna()
     asked = request_lines.selectExpr(*LINE_KEY, "cardnum AS requested_card", "amount")
     problem = """CASE WHEN amount IS NULL THEN 'unknown_line'
                       WHEN unpaid > 0 AND unpaid != amount THEN 'amount_differs'
                       WHEN NOT cardnum <=> requested_card THEN 'card_differs' END"""
     return (
-        responses.last_entries(answers)
-        .join(answers.select("path", "file_id"), "path")
+        lookup(response_text.last_entries(records), answers, "path", "inner")
         .join(asked, list(LINE_KEY), "left")
         .select(
             "path",

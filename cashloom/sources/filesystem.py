@@ -22,7 +22,9 @@ class Folder:
         return self._fs.exists(self._path)
 
     def create(self) -> None:
-        self._fs.mkdirs(self._path)
+        """Make the folder, unless it exists."""
+        if not self.exists():
+            self._fs.mkdirs(self._path)
 
     def holds(self, name: str) -> bool:
         return self._fs.exists(self._child(name))

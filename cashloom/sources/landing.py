@@ -1,14 +1,25 @@
 """The folder tree in which shop reports and bank responses land.
 
-Whether they come from a tree, a stream or the ``landing_files`` archive table, landed files
-are rows of (path, arrived_at, content), with paths relative to the tree's root.
+Reading takes two steps, so that a job can drop the files it already knows before any is opened:
+
+- A *listing* has one row of (path, arrived_at, size_bytes) per file. Paths are relative to the
+  root of the tree.
+- *Landed files* add ``content`` and ``first_line_no``. A file is one row, unless it is too long
+  for one task: then it comes in several pieces of whole lines.
+
+The ``landing_files`` archive table gives landed files as well, through `archived_files`.
 """
 
+import math
+from collections.abc import Iterator
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cashloom.functions.text import raw_lines
+from cashloom.session import materialize, materialize_measured
 from cashloom.sources import task_files
 from cashloom.sources.filesystem import Folder
 from cashloom.sources.named_files import write_binary_files
@@ -20,17 +31,52 @@ BANK_AREA = "bank"
 # By default a file stream ignores files a week older than the newest one it has seen.
 KEEP_LATE_FILES = {"maxFileAge": "36500d"}
 
+# Session option: files of more bytes than this are read in pieces of that size.
+PIECE_BYTES_OPTION = "spark.cashloom.maxPieceBytes"
+_DEFAULT_PIECE_BYTES = 8 * 2**20
+_BYTES_PER_TASK = 64 * 2**20
+
+# The files that Spark's own file sources never show: empty ones, and those that look hidden.
+_OVERLOOKED = "size_bytes = 0 OR path RLIKE '/([.]|_[^/=]*(/|$))'"
+
 
 def in_area(files: DataFrame, area: str) -> DataFrame:
-    """The landed files under one top folder."""
+    """The listed or landed files under one top folder."""
     return files.where(F.col("path").startswith(f"{area}/"))
 
 
+def archived_files(landing_files: DataFrame) -> DataFrame:
+    """The (path, arrived_at, content) rows of the archive as landed files."""
+    return landing_files.selectExpr(
+        "*", "bigint(length(content)) AS size_bytes", "1L AS first_line_no"
+    )
+
+
+def file_lines(files: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """One row per line of the landed files, with ``line_no`` and ``raw`` for their content.
+
+    With ``keep_empty``, an empty file gives one row in which both are null.
+    """
+    explode = F.posexplode_outer if keep_empty else F.posexplode
+    return (
+        files.select("*", explode(raw_lines("content")).alias("line_no", "raw"))
+        .withColumn("line_no", F.col("first_line_no") + F.col("line_no"))
+        .drop("size_bytes", "first_line_no", "content")
+    )
+
+
+def long_files(files: DataFrame) -> DataFrame:
+    """The ``path`` of each file that came in pieces, and roughly its number of ``rows``."""
+    later_pieces = files.where("first_line_no > 1")
+    return later_pieces.groupBy("path").agg(F.max("first_line_no").alias("rows"))
+
+
 class LandingTree:
     """A landing folder on a file system that the whole cluster can reach.
 
-    A file's arrival time is its modification time, unless ``arrivals``, a table of
-    (path, arrived_at), knows better. That matters for trees that were copied or restored.
+    Files must appear whole, as they do when they are moved into place. A file's arrival time is
+    its modification time, unless ``arrivals``, a table of (path, arrived_at), knows better. That
+    matters for trees that were copied or restored.
     """
 
     def __init__(self, spark: SparkSession, root: str, arrivals: DataFrame | None = None):
@@ -38,60 +84,104 @@ class LandingTree:
         self.root = Folder(spark, root).uri
         self._arrivals = arrivals
 
-    def deliver(self, files: DataFrame) -> int:
-        """Restore archived files into the tree and return how many there were."""
-        return write_binary_files(files, self.root)
+    def deliver(self, landing_files: DataFrame) -> int:
+        """Restore rows of the archive as files in the tree, and return how many there were."""
+        return write_binary_files(landing_files, self.root)
 
-    def read(self, area: str) -> DataFrame:
+    def listing(self, area: str) -> DataFrame:
         """Every file now under one top folder."""
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        return self.complete(reader.load(self._area_folder(area)), area)
+        return self._with_logged_arrivals(self._walk(area))
 
     def watch(self, area: str, files_per_batch: int | None = None) -> DataFrame:
-        """A stream of the files that land under one top folder. Pass batches to `complete`."""
+        """A stream that lists each file landing under one top folder; see `batch_listing`."""
+        folder = Folder(self.spark, f"{self.root}/{area}")
+        folder.create()
         reader = self.spark.readStream.format("binaryFile").options(
             recursiveFileLookup=True, **KEEP_LATE_FILES
         )
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         schema = "path string, modificationTime timestamp, length bigint, content binary"
-        return reader.schema(schema).load(self._area_folder(area))
-
-    def complete(self, found: DataFrame, area: str) -> DataFrame:
-        """Rows of Spark's binary file source as landed files, plus all that this source skips."""
-        files = found.select(
+        return reader.load(folder.uri, schema=schema).select(
             F.substr("path", F.lit(len(self.root) + 2)).alias("path"),
             F.col("modificationTime").cast("timestamp_ntz").alias("arrived_at"),
-            "content",
-        ).unionByName(self._overlooked(area))
-        if self._arrivals is None:
-            return files
-        logged = self._arrivals.groupBy("path").agg(F.min("arrived_at").alias("logged_at"))
-        return files.join(logged, "path", "left").select(
-            "path", F.coalesce("logged_at", "arrived_at").alias("arrived_at"), "content"
+            F.col("length").alias("size_bytes"),
         )
 
-    def _area_folder(self, area: str) -> str:
-        folder = Folder(self.spark, f"{self.root}/{area}")
-        if not folder.exists():
-            folder.create()
-        return folder.uri
-
-    def _overlooked(self, area: str) -> DataFrame:
-        """Empty files and those whose path has a part starting with a dot or an underscore."""
-        entries = task_files.ENTRY_COLUMNS
-        top = self.spark.range(1, numPartitions=1).select(
-            F.lit(area).alias("path"), F.lit(True).alias("is_folder")
+    def batch_listing(self, batch: DataFrame, area: str) -> DataFrame:
+        """A batch of `watch` together with all the area's files that no stream ever shows."""
+        return self._with_logged_arrivals(self._walk(area).where(_OVERLOOKED).unionByName(batch))
+
+    def read(self, listing: DataFrame) -> DataFrame:
+        """The listed files as landed files.
+
+        Only names are shuffled, and a file is opened in the task that goes on to parse it. One
+        that a later filter on its path drops is not opened at all.
+        """
+        piece_bytes = int(self.spark.conf.get(PIECE_BYTES_OPTION, str(_DEFAULT_PIECE_BYTES)))
+        size = F.col("size_bytes")
+        listing, found = materialize_measured(
+            listing, bytes=F.zeroifnull(F.sum(size)), long=F.count_if(size > piece_bytes)
+        )
+        tasks = self._tasks_for(found["bytes"])
+        whole = listing.where(size <= piece_bytes).selectExpr(
+            "*", "0L AS start", "size_bytes AS stop", "1L AS first_line_no"
+        )
+        files = self._with_content(whole.repartition(tasks, "path"))
+        if found["long"]:
+            pieces = self._in_pieces(listing.where(size > piece_bytes), piece_bytes, tasks)
+            files = files.unionByName(pieces)
+        return files.drop("start", "stop")
+
+    def _in_pieces(self, listing: DataFrame, piece_bytes: int, tasks: int) -> DataFrame:
+        """Long files take two passes: the first counts each piece's lines, to number them."""
+
+        def fetch(ranges: DataFrame) -> DataFrame:
+            return self._with_content(ranges.repartition(tasks, "path", "start"))
+
+        ranges = listing.selectExpr(
+            "*", f"explode(sequence(0L, size_bytes - 1, {piece_bytes}L)) AS start"
+        ).withColumn("stop", F.least(F.col("start") + piece_bytes, "size_bytes"))
+        counted = fetch(ranges).withColumn("lines", F.size(raw_lines("content"))).drop("content")
+        lines_so_far = F.sum("lines").over(Window.partitionBy("path").orderBy("start"))
+        return fetch(
+            materialize(counted)
+            .where("lines > 0")
+            .withColumn("first_line_no", lines_so_far - F.col("lines") + 1)
+            .drop("lines")
         )
-        return (
-            top.mapInArrow(partial(task_files.open_folders, self.root, False), entries)
-            .repartition(self.spark.sparkContext.defaultParallelism, "path")
-            .mapInArrow(partial(task_files.open_folders, self.root, True), entries)
-            .where("NOT is_folder AND (size = 0 OR path RLIKE '/([.]|_[^/=]*(/|$))')")
-            .mapInArrow(partial(task_files.add_content, self.root), f"{entries}, content binary")
-            .select(
-                "path",
-                F.timestamp_millis("modified_ms").cast("timestamp_ntz").alias("arrived_at"),
-                "content",
-            )
+
+    def _with_content(self, ranges: DataFrame) -> DataFrame:
+        read_ranges = partial(task_files.read_ranges, self.root)
+
+        @F.arrow_udf("binary")
+        def content(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+            return read_ranges(batches)
+
+        return ranges.withColumn("content", content("path", "start", "stop"))
+
+    def _tasks_for(self, total_bytes: int) -> int:
+        """Enough tasks to use every core, but none for less than a megabyte or for too much."""
+        per_core = total_bytes / self.spark.sparkContext.defaultParallelism
+        return max(1, math.ceil(total_bytes / min(max(per_core, 2**20), _BYTES_PER_TASK)))
+
+    def _walk(self, area: str) -> DataFrame:
+        """List an area on the executors, spreading the folders of its first two levels."""
+        # Spark takes the size of a frame made from a list as unknown, and so of all that is
+        # derived from it. From a one-row range it would deem the lines small enough to broadcast.
+        entries = self.spark.createDataFrame([(area, True, None, None)], task_files.ENTRY_COLUMNS)
+        cores = self.spark.sparkContext.defaultParallelism
+        for tasks, recursive in ((1, False), (cores, False), (cores, True)):
+            descend = partial(task_files.open_folders, self.root, recursive)
+            entries = entries.repartition(tasks, "path").mapInArrow(descend, entries.schema)
+        modified = F.timestamp_millis("modified_ms").cast("timestamp_ntz")
+        files = entries.where("NOT is_folder")
+        return files.select("path", modified.alias("arrived_at"), "size_bytes")
+
+    def _with_logged_arrivals(self, listing: DataFrame) -> DataFrame:
+        if self._arrivals is None:
+            return listing
+        logged = self._arrivals.selectExpr("path", "arrived_at AS logged_at")
+        return listing.join(logged, "path", "left").select(
+            "path", F.coalesce("logged_at", "arrived_at").alias("arrived_at"), "size_bytes"
         )

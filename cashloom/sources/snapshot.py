@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,3 +64,24 @@ def read_table(spark: SparkSession, name: str, files: TableFiles) -> DataFrame:
 def read_changes(spark: SparkSession, name: str, path: str) -> DataFrame:
     """A table's changed rows, deletions included."""
     return spark.read.schema(f"{TABLES[name].ddl}, {DELETED} boolean").parquet(path)
+
+
+def split_by_changes(
+    spark: SparkSession, name: str, files: TableFiles
+) -> tuple[list[str], list[str]]:
+    """The table's Parquet files that hold a changed key, and those that hold none."""
+    if not files.parts:
+        return [], []
+    table = TABLES[name]
+    per_file = (
+        spark.read.schema(table.ddl)
+        .parquet(*files.parts)
+        .select(*table.key, "_metadata.file_path")
+        .join(read_changes(spark, name, files.changes), list(table.key), "left")
+        .groupBy("file_path")
+        .agg(F.count(DELETED))
+    )
+    touched, untouched = [], []
+    for uri, changed_rows in sorted(per_file.collect()):
+        (touched if changed_rows else untouched).append(unquote(uri))
+    return touched, untouched

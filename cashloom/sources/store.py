@@ -19,10 +19,17 @@ from pyspark.sql import functions as F
 from cashloom.schemas import TABLES
 from cashloom.session import concurrently
 from cashloom.sources.filesystem import Folder
-from cashloom.sources.snapshot import DELETED, Snapshot, TableFiles, read_changes, read_table
+from cashloom.sources.snapshot import (
+    DELETED,
+    Snapshot,
+    TableFiles,
+    read_changes,
+    read_table,
+    split_by_changes,
+)
 
 # Up to this many changed rows are kept beside a table and applied on reading, so that a small
-# batch doesn't rewrite a large table. More than that are folded into a new copy.
+# batch rewrites nothing. More than that are folded into new copies of the files they touch.
 MAX_CHANGED_ROWS = 1_000_000
 
 
@@ -124,9 +131,13 @@ class Store:
         size = Observation()
         path = self._write(name, changes.observe(size, F.count("*").alias("rows")))
         files = replace(files, changes=path)
-        if size.get["rows"] <= MAX_CHANGED_ROWS:
-            return files
-        return TableFiles([self._write(name, read_table(self.spark, name, files))])
+        return files if size.get["rows"] <= MAX_CHANGED_ROWS else self._fold(name, files)
+
+    def _fold(self, name: str, files: TableFiles) -> TableFiles:
+        """Apply the changes for good. Files without a changed key, the history, stay as they are."""
+        touched, untouched = split_by_changes(self.spark, name, files)
+        current = read_table(self.spark, name, replace(files, parts=touched))
+        return TableFiles([*untouched, self._write(name, current)])
 
     def _write(self, name: str, rows: DataFrame) -> str:
         path = f"{self.root}/{name}/v{self.version + 1}-{uuid.uuid4().hex}"

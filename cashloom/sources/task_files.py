@@ -1,9 +1,11 @@
 """File access from inside Spark tasks, for what Spark's own readers and writers can't do.
 
-Spark names output files itself and skips input files that are empty or look hidden. The bank
-expects exact names, and every landed file must be accounted for.
+Spark names output files itself, skips input files that are empty or look hidden, and can't
+number the lines of a file that it has split. The bank expects exact names, every landed file
+must be accounted for, and a line's meaning depends on its place.
 """
 
+import io
 import posixpath
 import sys
 import uuid
@@ -18,31 +20,27 @@ from pyspark import cloudpickle
 # Ship this module with each task, so that executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-ENTRY_COLUMNS = "path string, is_folder boolean, size bigint, modified_ms bigint"
+ENTRY_COLUMNS = "path string, is_folder boolean, size_bytes bigint, modified_ms bigint"
 _ENTRY = pa.schema(
-    {"path": pa.string(), "is_folder": pa.bool_(), "size": pa.int64(), "modified_ms": pa.int64()}
+    {
+        "path": pa.string(),
+        "is_folder": pa.bool_(),
+        "size_bytes": pa.int64(),
+        "modified_ms": pa.int64(),
+    }
 )
 
+# Marks a file that a task is writing, or was writing when its executor was lost.
+DRAFT_SUFFIX = ".cashloom-draft"
 
-def _connect(uri: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system and path behind a Hadoop location."""
-    if uri.startswith("file:"):
-        return fs.LocalFileSystem(), uri.removeprefix("file:")
-    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-
-
-def _inside(root: str, path: str) -> str:
-    """``path`` under ``root``. Paths come from data, so they must not lead out of it."""
-    target = posixpath.normpath(f"{root}/{path}")
-    if not target.startswith(f"{root}/"):
-        raise ValueError(f"{path!r} lies outside {root!r}")
-    return target
+# Content is handed to Spark whenever this much has been read.
+_BATCH_BYTES = 4 * 2**20
 
 
 def write_files(root_uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Stream (path, content) rows, sorted by path, into one file per path; yield the count.
 
-    Each file is written under a hidden name and renamed when complete. A repeated task writes
+    Each file is written under a draft name and renamed when complete. A repeated task writes
     the same bytes again, so retries and speculation are harmless.
     """
     system, root = _connect(root_uri)
@@ -51,7 +49,7 @@ def write_files(root_uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa
     for path, pieces in groupby(rows, key=itemgetter("path")):
         target = _inside(root, path)
         folder = posixpath.dirname(target)
-        draft = f"{folder}/.{uuid.uuid4().hex}.part"
+        draft = f"{folder}/.{uuid.uuid4().hex}{DRAFT_SUFFIX}"
         system.create_dir(folder)
         with system.open_output_stream(draft, compression=None) as stream:
             for piece in pieces:
@@ -70,25 +68,59 @@ def open_folders(
         entries = batch.to_pylist()
         yield pa.RecordBatch.from_pylist([e for e in entries if not e["is_folder"]], _ENTRY)
         for folder in (entry["path"] for entry in entries if entry["is_folder"]):
-            selector = fs.FileSelector(_inside(root, folder), True, recursive)
+            selector = fs.FileSelector(
+                _inside(root, folder), allow_not_found=True, recursive=recursive
+            )
             found = [
                 {
                     "path": info.path.removeprefix(f"{root}/"),
                     "is_folder": info.type == fs.FileType.Directory,
-                    "size": info.size,
+                    "size_bytes": info.size,
                     "modified_ms": (info.mtime_ns or 0) // 1_000_000,
                 }
                 for info in system.get_file_info(selector)
                 if info.type in (fs.FileType.File, fs.FileType.Directory)
+                and not info.path.endswith(DRAFT_SUFFIX)
             ]
             yield pa.RecordBatch.from_pylist(found, _ENTRY)
 
 
-def add_content(root_uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add each listed file's bytes as the column ``content``, one file at a time."""
+def read_ranges(
+    root_uri: str, batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]
+) -> Iterator[pa.Array]:
+    """For each (path, start, stop), the bytes of all the lines that begin in that byte range."""
     system, root = _connect(root_uri)
-    for batch in batches:
-        for index, path in enumerate(batch["path"].to_pylist()):
-            with system.open_input_stream(_inside(root, path), compression=None) as stream:
-                content = pa.array([stream.read()], pa.binary())
-            yield batch.slice(index, 1).append_column("content", content)
+    for columns in batches:
+        pieces, held = [], 0
+        for path, start, stop in zip(*(column.to_pylist() for column in columns)):
+            with io.BufferedReader(system.open_input_file(_inside(root, path))) as stream:
+                pieces.append(_whole_lines(stream, start, stop))
+            held += len(pieces[-1])
+            if held >= _BATCH_BYTES:
+                yield pa.array(pieces, pa.binary())
+                pieces, held = [], 0
+        if pieces:
+            yield pa.array(pieces, pa.binary())
+
+
+def _whole_lines(stream: io.BufferedReader, start: int, stop: int) -> bytes:
+    if start > 0:
+        stream.seek(start - 1)
+        stream.readline(stop - start + 1)
+    content = stream.read(stop - stream.tell())
+    return content + stream.readline() if content and not content.endswith(b"\n") else content
+
+
+def _connect(uri: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system and path behind a Hadoop location."""
+    if uri.startswith("file:"):
+        return fs.LocalFileSystem(), uri.removeprefix("file:")
+    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
+def _inside(root: str, path: str) -> str:
+    """``path`` under ``root``. Paths come from data, so they must not lead out of it."""
+    target = posixpath.normpath(f"{root}/{path}")
+    if not target.startswith(f"{root}/"):
+        raise ValueError(f"{path!r} lies outside {root!r}")
+    return target

@@ -14,7 +14,7 @@ from cashloom.operators.ledger import debts
 from cashloom.operators.request_text import open_requests
 from cashloom.operators.running import Sweep, min_so_far, running, sum_so_far
 from cashloom.plans.request import debitable_cards
-from cashloom.plans.settle import Settlement
+from cashloom.plans.settle import settle_listed
 from cashloom.session import materialize
 from cashloom.sources.landing import BANK_AREA, LandingTree, in_area
 from cashloom.sources.snapshot import DELETED
@@ -31,7 +31,7 @@ def settle_responses(store: Store, landing: LandingTree, pace: Pace = Pace()) ->
     """Judge and post each response that lands, against the tables that earlier ones left."""
 
     def settle(batch: DataFrame, run: Run) -> None:
-        Settlement(store, landing.complete(batch, BANK_AREA), run).commit()
+        settle_listed(store, landing, landing.batch_listing(batch, BANK_AREA), run)
 
     return start(store, SETTLE_STREAM, landing.watch(BANK_AREA, pace.files_per_batch), settle, pace)
 

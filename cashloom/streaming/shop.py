@@ -11,13 +11,14 @@ from cashloom.functions.money import total
 from cashloom.operators import payers
 from cashloom.operators.allocation import LINE_KEY
 from cashloom.operators.duplicates import FINGERPRINT
-from cashloom.operators.joins import lookup
+from cashloom.operators.joins import Batch, lookup
 from cashloom.operators.layouts import LAYOUTS, Layout
+from cashloom.operators.shop_payments import PENDING
 from cashloom.operators.shop_reports import ACCEPTED, REFUSED, checked_lines
-from cashloom.plans.load import load_reports
+from cashloom.plans.load import load_listed
 from cashloom.plans.shop_cash import post_lines
 from cashloom.session import materialize
-from cashloom.sources.landing import SHOP_AREA, LandingTree
+from cashloom.sources.landing import SHOP_AREA, LandingTree, archived_files
 from cashloom.sources.store import Run, Store
 from cashloom.streaming.batches import Pace, start
 
@@ -30,16 +31,21 @@ def ingest_new_files(
     """Load each report that lands in the tree into the staging tables."""
 
     def load(batch: DataFrame, run: Run) -> None:
-        load_reports(store, landing.complete(batch, SHOP_AREA), run, layouts)
+        load_listed(store, landing, landing.batch_listing(batch, SHOP_AREA), run, layouts)
 
     return start(store, LOAD_STREAM, landing.watch(SHOP_AREA, pace.files_per_batch), load, pace)
 
 
 def assign_payments(store: Store, lines: DataFrame, pace: Pace = Pace()) -> StreamingQuery:
-    """Post a stream of staged lines. The stored ledger carries open invoices between batches."""
+    """Post a stream of staged lines, each once however often it is sent.
+
+    The stored ledger carries the open invoices from batch to batch.
+    """
 
     def post(batch: DataFrame, run: Run) -> None:
-        post_lines(store, batch.join(store["shop_outcomes"], list(LINE_KEY), "left_anti"), run)
+        arrived = Batch.of(batch.where(PENDING).dropDuplicates(list(LINE_KEY)), "file_id")
+        attempted = arrived.part_of(store["shop_outcomes"])
+        post_lines(store, arrived.rows.join(attempted, list(LINE_KEY), "left_anti"), run)
 
     return start(store, "assign-stream", lines, post, pace)
 
@@ -48,7 +54,7 @@ def resolve_customers(store: Store, files: DataFrame, pace: Pace = Pace()) -> St
     """Send each valid payment to ``resolved_payments``, or to ``suspense_payments``."""
 
     def resolve(batch: DataFrame, run: Run) -> None:
-        accepted = checked_lines(batch).where(ACCEPTED)
+        accepted = _checked(batch).where(ACCEPTED)
         keyed = accepted.select("path", "line_no", "amount", "custcode", "phone_number")
         lines = materialize(payers.resolve(keyed, store["customers"], store["phone_services"]))
         tables = {
@@ -68,7 +74,7 @@ def flag_duplicates(store: Store, files: DataFrame, pace: Pace = Pace()) -> Stre
 
     def judge(batch: DataFrame, run: Run) -> None:
         sections = materialize(
-            checked_lines(batch)
+            _checked(batch)
             .where(ACCEPTED)
             .groupBy("arrived_at", "path", F.col("header_line_no").alias("line_no"))
             .agg(total("amount").alias("amount"), F.count("*").alias("quantity"))
@@ -98,7 +104,7 @@ def total_daily_cash(store: Store, files: DataFrame, pace: Pace = Pace()) -> Str
 
     def add(batch: DataFrame, run: Run) -> None:
         increments = (
-            checked_lines(batch)
+            _checked(batch)
             .withColumn("arrival_date", F.to_date("arrived_at"))
             .groupBy(*day)
             .agg(
@@ -112,3 +118,7 @@ def total_daily_cash(store: Store, files: DataFrame, pace: Pace = Pace()) -> Str
         store.commit(run, merge={"daily_cash_totals": materialize(totals)})
 
     return start(store, "totals-stream", files, add, pace)
+
+
+def _checked(batch: DataFrame) -> DataFrame:
+    return checked_lines(archived_files(batch).repartition("path"))
