@@ -1,18 +1,25 @@
-"""The command line: ``python -m cashloom <command>``."""
+"""The command line: ``python -m cashloom <command>``.
+
+Each command calls one library function, and each option fills the parameter of the same name.
+"""
 
 import argparse
 import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
 from decimal import Decimal
+from pathlib import Path
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cashloom import codes
+import cashloom
+from cashloom.operators.layouts import LAYOUTS, Layout, parse_layouts
 from cashloom.plans import journal, load, nightly, request, settle, shop_cash
 from cashloom.queries import card_requests, catalog
-from cashloom.queries.rehearsal import RUN_AT_OPTION
+from cashloom.queries.rehearsal import business_run, business_time_at
+from cashloom.reports import controls
 from cashloom.schemas import JOB_TABLES, TABLES
 from cashloom.session import build_session
 from cashloom.sources.landing import LandingTree
@@ -21,124 +28,156 @@ from cashloom.sources.store import Run, Store
 from cashloom.streaming import bank, shop
 from cashloom.streaming.batches import Pace
 
-_OPTIONS = {
+
+def create_store(spark: SparkSession, data_dir: str, into: str, also: Sequence[str] = ()) -> None:
+    """Start a store from an export of the billing tables, which stays in place and unchanged."""
+    Store.create(into, Snapshot.of_folder(spark, data_dir, also))
+
+
+def watch_reports(
+    store: Store, landing: LandingTree, layouts: Sequence[Layout] = LAYOUTS, **pace: Any
+) -> StreamingQuery:
+    """Load shop reports as they land."""
+    return shop.ingest_new_files(store, landing, Pace(**pace), layouts)
+
+
+def watch_responses(store: Store, landing: LandingTree, **pace: Any) -> StreamingQuery:
+    """Settle the bank's responses as they land."""
+    return bank.settle_responses(store, landing, Pace(**pace))
+
+
+def show_table(store: Store, table: str, version: int | None = None) -> DataFrame:
+    """Read a stored table, as it is now or was at an earlier version."""
+    return Store(store.spark, store.root, version)[table]
+
+
+def reconcile(store: Store, since: int) -> DataFrame:
+    """List the customers whose receipts, cash details, ledger and balance moved differently."""
+    before = Store(store.spark, store.root, since).snapshot
+    return controls.reconcile_postings(before, store.snapshot).where("NOT agrees")
+
+
+def compact(store: Store, tables: Sequence[str]) -> None:
+    """Rewrite tables that many small commits have scattered."""
+    store.compact(tables)
+
+
+def run_query(
+    spark: SparkSession, name: str, data_dir: str, as_of: datetime | None = None
+) -> DataFrame:
+    """Run a report, or rehearse a job, by name. The data is not changed."""
+    with business_time_at(spark, as_of or business_run(spark).at):
+        return catalog()[name](spark, data_dir)
+
+
+def business_time(text: str) -> Run:
+    """The run at an ISO date and time."""
+    return Run(datetime.fromisoformat(text))
+
+
+def layouts_file(path: str) -> list[Layout]:
+    """The built-in layouts with those of a JSON file, which win where both name a folder."""
+    layouts = [*LAYOUTS, *parse_layouts(Path(path).read_text(encoding="utf-8"))]
+    return list({layout.source: layout for layout in layouts}.values())
+
+
+_OPTIONS: dict[str, dict[str, Any]] = {
     "store": {"required": True, "help": "folder of the stored tables"},
     "landing": {"required": True, "help": "folder tree in which reports and responses land"},
     "outbox": {"required": True, "help": "folder under which request files are written"},
     "data_dir": {"required": True, "help": "an export of the billing tables, or a store"},
-    "methods": {"type": int, "nargs": "+", "help": "card methods to charge; all by default"},
-    "threshold": {"type": Decimal, "default": codes.DEBIT_THRESHOLD, "help": "least debt to charge"},
+    "into": {"required": True, "help": "folder for the new store"},
+    "also": {"nargs": "+", "choices": JOB_TABLES, "help": "job tables that the export has too"},
+    "run": {
+        "required": True,
+        "type": business_time,
+        "help": "business time of the run, such as 2024-12-31T23:00; repeat it to resume the run",
+    },
+    "layouts": {"type": layouts_file, "help": "JSON file with further report layouts"},
     "keep_discards": {
         "action": argparse.BooleanOptionalAction,
-        "default": True,
-        "help": "store the lines that are neither header nor payment",
+        "help": "store the lines that are neither header nor payment; on by default",
     },
     "against_history": {"action": "store_true", "help": "also compare with files checked before"},
     "use_file_account": {"action": "store_true", "help": "post cash to each report's own account"},
+    "methods": {"type": int, "nargs": "+", "help": "card methods to charge; all by default"},
+    "threshold": {"type": Decimal, "help": "least debt to charge; 100.00 by default"},
+    "names": {"nargs": "+", "help": "file names of the responses to settle; all by default"},
+    "interval": {"help": 'keep running, such as every "1 minute"; by default stop when done'},
+    "files_per_batch": {"type": int, "help": "most files to take in one batch"},
     "report_type": {"help": "G for foreign prefixes, C for foreign groups; both by default"},
     "prgcode": {"help": "the price group to audit; all by default"},
     "file_id": {"type": int, "help": "the request to list; all by default"},
-    "also": {"nargs": "+", "default": (), "choices": JOB_TABLES, "help": "job tables to import"},
-    "tables": {"nargs": "+", "required": True, "choices": TABLES, "metavar": "TABLE"},
     "name": {"required": True, "choices": catalog(), "metavar": "QUERY"},
     "as_of": {"type": datetime.fromisoformat, "help": "business time of the query"},
+    "table": {"required": True, "choices": TABLES, "metavar": "TABLE"},
+    "tables": {"nargs": "+", "required": True, "choices": TABLES, "metavar": "TABLE"},
+    "version": {"type": int, "help": "version of the store; the latest by default"},
+    "since": {"required": True, "type": int, "help": "version of the store to compare with"},
 }
 
-
-def create_store(spark: SparkSession, data_dir: str, root: str, also: Sequence[str]) -> None:
-    """Start a store from an export of the billing tables, which stays in place and unchanged."""
-    Store.create(root, Snapshot.of_folder(spark, data_dir, also))
-
-
-def compact(store: Store, tables: Sequence[str]) -> None:
-    """Rewrite tables that many small commits have scattered."""
-    store.compact(tables)
-
-
-def run_query(spark: SparkSession, name: str, data_dir: str, as_of: datetime | None) -> DataFrame:
-    """Run a report, or rehearse a job, by name. The data is not changed."""
-    if as_of is not None:
-        spark.conf.set(RUN_AT_OPTION, as_of.isoformat())
-    return catalog()[name](spark, data_dir)
-
-
 # Each command's function, and the parameters of it that the command line supplies.
-_COMMANDS: dict[str, tuple[Callable, str]] = {
-    "init": (create_store, "spark data_dir root also"),
-    "load": (load.ingest_cash_files, "store landing run keep_discards"),
-    "check": (shop_cash.check_duplicate_files, "store run against_history"),
-    "resolve": (shop_cash.resolve_customers, "store run"),
-    "assign": (shop_cash.assign_payments, "store run use_file_account"),
-    "request": (request.create_requests, "store outbox run methods threshold"),
-    "settle": (settle.settle_responses, "store landing run"),
-    "shop-cash": (nightly.shop_cash_end_to_end, "store landing run"),
-    "close": (nightly.daily_close, "store landing outbox run threshold"),
-    "journal": (journal.journalize, "store run"),
-    "watch-reports": (shop.ingest_new_files, "store landing pace"),
-    "watch-responses": (bank.settle_responses, "store landing pace"),
-    "audit": (card_requests.audit_customers, "spark data_dir report_type prgcode"),
-    "request-report": (card_requests.request_report, "spark data_dir file_id"),
-    "query": (run_query, "spark name data_dir as_of"),
-    "compact": (compact, "store tables"),
+_COMMANDS: dict[str, tuple[Callable, list[str]]] = {
+    "init": (create_store, ["spark", "data_dir", "into", "also"]),
+    "load": (load.ingest_cash_files, ["store", "landing", "run", "layouts", "keep_discards"]),
+    "check": (shop_cash.check_duplicate_files, ["store", "run", "against_history"]),
+    "resolve": (shop_cash.resolve_customers, ["store", "run"]),
+    "assign": (shop_cash.assign_payments, ["store", "run", "use_file_account"]),
+    "request": (request.create_requests, ["store", "outbox", "run", "methods", "threshold"]),
+    "settle": (settle.settle_responses, ["store", "landing", "run", "names"]),
+    "shop-cash": (nightly.shop_cash_end_to_end, ["store", "landing", "run", "layouts"]),
+    "close": (nightly.daily_close, ["store", "landing", "outbox", "run", "layouts", "threshold"]),
+    "journal": (journal.journalize, ["store", "run"]),
+    "watch-reports": (
+        watch_reports,
+        ["store", "landing", "layouts", "interval", "files_per_batch"],
+    ),
+    "watch-responses": (watch_responses, ["store", "landing", "interval", "files_per_batch"]),
+    "audit": (card_requests.audit_customers, ["spark", "data_dir", "report_type", "prgcode"]),
+    "request-report": (card_requests.request_report, ["spark", "data_dir", "file_id"]),
+    "query": (run_query, ["spark", "name", "data_dir", "as_of"]),
+    "show": (show_table, ["store", "table", "version"]),
+    "reconcile": (reconcile, ["store", "since"]),
+    "compact": (compact, ["store", "tables"]),
 }
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command, and show the start of its result or write all of it as Parquet."""
-    args = _parser().parse_args(argv)
+    arguments = vars(_parser().parse_args(argv))
+    function, parameters = _COMMANDS[arguments.pop("command")]
+    output = arguments.pop("output", None)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    logging.getLogger("cashloom").setLevel(logging.INFO)
+    logging.getLogger(cashloom.__name__).setLevel(logging.INFO)
+
     spark = spark or build_session()
-    function, parameters = _COMMANDS[args.command]
-    result = function(**{name: _argument(spark, args, name) for name in parameters.split()})
+    if "spark" in parameters:
+        arguments["spark"] = spark
+    if "store" in parameters:
+        arguments["store"] = Store(spark, arguments["store"])
+    if "landing" in parameters:
+        arguments["landing"] = LandingTree(spark, arguments["landing"])
+
+    result = function(**arguments)
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
-    elif result is not None and args.output:
-        result.write.parquet(args.output)
+    elif result is not None and output:
+        result.write.parquet(output)
     elif result is not None:
         result.show(truncate=False)
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="cashloom")
+    parser = argparse.ArgumentParser(prog=cashloom.__name__, description=cashloom.__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, (function, parameters) in _COMMANDS.items():
         summary = function.__doc__.splitlines()[0]
-        command = commands.add_parser(name, help=summary, description=summary)
-        for parameter in parameters.split():
-            _add_options(command, parameter)
-        command.add_argument("--output", help="new folder for the result, as Parquet")
-    return parser
-
-
-def _add_options(command: argparse.ArgumentParser, parameter: str) -> None:
-    if parameter == "run":
-        command.add_argument(
-            "--run-at",
-            required=True,
-            type=datetime.fromisoformat,
-            help="business time of the run; give the same again to resume it",
+        # An option that is left out is not passed on, so the function's own default applies.
+        command = commands.add_parser(
+            name, help=summary, description=summary, argument_default=argparse.SUPPRESS
         )
-    elif parameter == "pace":
-        command.add_argument("--interval", help='keep running, e.g. "1 minute"; else stop when done')
-        command.add_argument("--files-per-batch", type=int)
-    elif parameter == "root":
-        command.add_argument("--store", dest="root", **_OPTIONS["store"])
-    elif parameter != "spark":
-        command.add_argument(f"--{parameter.replace('_', '-')}", **_OPTIONS[parameter])
-
-
-def _argument(spark: SparkSession, args: argparse.Namespace, parameter: str):
-    match parameter:
-        case "spark":
-            return spark
-        case "store":
-            return Store(spark, args.store)
-        case "landing":
-            return LandingTree(spark, args.landing)
-        case "run":
-            return Run(args.run_at)
-        case "pace":
-            return Pace(args.interval, args.files_per_batch)
-        case _:
-            return getattr(args, parameter)
+        for parameter in parameters:
+            if parameter != "spark":
+                command.add_argument(f"--{parameter.replace('_', '-')}", **_OPTIONS[parameter])
+        command.add_argument("--output", help="new folder for the whole result, as Parquet")
+    return parser

@@ -73,6 +73,7 @@ def forecast(daily: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """
     history = daily.where(F.col("cash_date") < first_day)
     rhythm = Rhythm.learn(history, first_day)
+    expected = F.col("baseline") * rhythm.factor("cash_date")
     return (
         history.groupBy("gl_code")
         .agg((F.sum("cash").cast("double") / rhythm.days).alias("baseline"))
@@ -82,7 +83,7 @@ def forecast(daily: DataFrame, first_day: date, last_day: date) -> DataFrame:
             "gl_code",
             "cash_date",
             or_zero("cash").alias("actual"),
-            F.greatest(F.col("baseline") * rhythm.factor("cash_date"), F.lit(0.0)).alias("forecast"),
+            F.greatest(expected, F.lit(0.0)).alias("forecast"),
             "baseline",
         )
     )
@@ -94,7 +95,8 @@ def quality(forecasts: DataFrame) -> dict[str, float | None]:
         "sum(pow(forecast - actual, 2)) AS model_error",
         "sum(pow(baseline - actual, 2)) AS baseline_error",
     )
-    return errors.withColumn("ratio", F.try_divide("model_error", "baseline_error")).first().asDict()
+    ratio = F.try_divide("model_error", "baseline_error")
+    return errors.withColumn("ratio", ratio).first().asDict()
 
 
 def _smoothed(seen: Counter, expected: Counter, day: int) -> float:

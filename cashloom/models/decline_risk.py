@@ -56,7 +56,7 @@ class DeclineModel:
         return cls._open(spark, folder, Logistic.load(Folder(spark, folder)))
 
     def score(self, charges: DataFrame) -> DataFrame:
-        """Add ``p_decline``, and for comparison the raw ``customer_share`` and ``overall_share``."""
+        """Add ``p_decline``, and as baselines the raw ``customer_share`` and ``overall_share``."""
         customer_share = F.try_divide("customer_declines", "customer_charges")
         return self._features(charges, is_in_record=False).withColumns(
             {

@@ -14,12 +14,10 @@ from pyspark.sql import functions as F
 from cashloom import codes
 from cashloom.functions import text
 from cashloom.operators.joins import lookup
-from cashloom.operators.layouts import LAYOUTS, Layout
+from cashloom.operators.layouts import FIELDS, LAYOUTS, Layout
 from cashloom.operators.shop_reports import route
 from cashloom.sources.landing import file_lines
 
-FIELDS = ["line_num", "custcode", "phone_number", "amount"]
-
 _SEPARATORS = " \t|:;"
 _WORD_WITH_LEAD = rf"\G[{_SEPARATORS}]*+[^{_SEPARATORS}]++"
 _MONEY_SHAPE = r"\A-?[0-9]+\.[0-9]{2}\z"
@@ -103,6 +101,11 @@ def _recognised(words: DataFrame, customers: DataFrame, phone_services: DataFram
     number = text.whole_number("word")
     down_column = Window.partitionBy("path", "last").orderBy("line_no")
     counted = words.withColumn("counts_up", F.lag(number).over(down_column) == number - 1)
-    tests = [F.col("counts_up"), F.col("is_code"), F.col("is_phone"), F.col("word").rlike(_MONEY_SHAPE)]
-    roles = F.array(*(F.when(test, name) for test, name in zip(tests, FIELDS)))
+    roles = F.array(
+        # A company's phones or codes can count up too, but those are in the directory.
+        F.when(F.col("counts_up") & F.isnull("is_code"), "line_num"),
+        F.when(F.col("is_code"), "custcode"),
+        F.when(F.col("is_phone"), "phone_number"),
+        F.when(F.col("word").rlike(_MONEY_SHAPE), "amount"),
+    )
     return lookup(counted, directory, "word").withColumn("field", F.explode(F.array_compact(roles)))

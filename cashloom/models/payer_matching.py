@@ -69,7 +69,9 @@ class PayerMatcher:
         """The model that `train` saved."""
         return cls(spark.read.parquet(f"{folder}/memory"), Logistic.load(Folder(spark, folder)))
 
-    def suggest(self, hard: DataFrame, customers: DataFrame, phone_services: DataFrame) -> DataFrame:
+    def suggest(
+        self, hard: DataFrame, customers: DataFrame, phone_services: DataFrame
+    ) -> DataFrame:
         """Add ``suggested_id`` and ``confidence`` to unmatched lines; null without evidence."""
         best = (
             _evidence(hard, self.memory, customers, phone_services)

@@ -59,7 +59,8 @@ def with_next_sequence(methods: DataFrame, request_files: DataFrame, today: date
 
 def with_file_names(requests: DataFrame) -> DataFrame:
     """Add ``fbname`` and ``finame``, from ``card_type``, ``entdate`` and ``seq_id``."""
-    numbers = F.format_string("%d%03d%02d", F.year("entdate") % 10, F.dayofyear("entdate"), "seq_id")
+    year, day = F.year("entdate") % 10, F.dayofyear("entdate")
+    numbers = F.format_string("%d%03d%02d", year, day, "seq_id")
     stem = F.concat("card_type", numbers, F.lit(FILE_SUFFIX))
     return requests.withColumns(
         {

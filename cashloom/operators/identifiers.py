@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cashloom.operators.joins import Batch
+from cashloom.session import materialize
+
 _SERIAL_LANES = 16_384
 
 
@@ -13,6 +16,19 @@ def highest_id(table: DataFrame, name: str) -> Column:
     return table.select(F.zeroifnull(F.max(name))).scalar()
 
 
+def clear_of_strays(headers: DataFrame, lines: DataFrame) -> DataFrame:
+    """Materialize newly numbered headers, making sure that no stored line has their ``file_id``.
+
+    Parquet has no foreign keys, so lines can outlive their header. Were a new header to adopt
+    them, they would be posted or debited. In that case the ids continue after the lines' instead.
+    """
+    new, file_id = Batch.of(headers, "file_id"), F.col("file_id")
+    if not lines.where(file_id.between(new.lowest, new.highest)).count():
+        return new.rows
+    after_strays = file_id - new.lowest + 1 + highest_id(lines, "file_id")
+    return materialize(new.rows.withColumn("file_id", after_strays))
+
+
 def serial_number(key: Sequence[str]) -> Column:
     """A distinct positive number for each row of a unique ``key``.
 

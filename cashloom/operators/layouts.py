@@ -1,7 +1,11 @@
 """The fixed-width layouts of shop reports. Positions count bytes from 1."""
 
+import json
 from dataclasses import dataclass
 
+# The fields of a payment line.
+FIELDS = ("line_num", "custcode", "phone_number", "amount")
+
 
 @dataclass(frozen=True)
 class Mark:
@@ -64,3 +68,27 @@ CENTER_3 = Layout("center/shop_3", "2012020", (Mark(7, "U"), Mark(11, "4")), CEN
 EAST_1 = Layout("east/shop_1", "2062010", (Mark(55, "3"), Mark(56, "3")), EAST_DETAIL)
 
 LAYOUTS = (CENTER_1, CENTER_2, CENTER_3, EAST_1)
+
+
+def parse_layouts(text: str) -> list[Layout]:
+    """Layouts from a JSON list of objects such as this one::
+
+        {"source": "west/shop_1", "gl_code": "2042010",
+         "header": [[1, "#"]], "detail": [[4, ";"], [3, " ", false]],
+         "line_num": [1, 3], "custcode": [5, 20], "phone_number": [22, 28], "amount": [30, 38]}
+
+    ``header`` and ``detail`` list marks, and ``"phone_in_free_text": true`` may be added.
+    """
+    return [
+        Layout(
+            entry["source"],
+            entry["gl_code"],
+            header=tuple(Mark(*mark) for mark in entry["header"]),
+            detail=DetailFormat(
+                marks=tuple(Mark(*mark) for mark in entry["detail"]),
+                phone_in_free_text=entry.get("phone_in_free_text", False),
+                **{field: Span(*entry[field]) for field in FIELDS},
+            ),
+        )
+        for entry in json.loads(text)
+    ]

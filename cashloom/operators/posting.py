@@ -27,14 +27,15 @@ _EXCHANGE_DIFFERENCES = [
 ]
 
 
-def with_ids(payments: DataFrame, receipts: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Add a new receipt id, ``caxact``, and an ``advance_id`` in case money is left over."""
-    serial = F.col("serial")
-    ids = {
-        "caxact": highest_id(receipts, "caxact") + serial,
-        "advance_id": highest_id(ledger, "ohxact") + serial,
-    }
-    return payments.withColumn("serial", serial_number(LINE_KEY)).withColumns(ids).drop("serial")
+def with_receipt_ids(payments: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Add each payment's ``serial`` number in its batch, and a new receipt id, ``caxact``."""
+    numbered = payments.withColumn("serial", serial_number(LINE_KEY))
+    return numbered.withColumn("caxact", highest_id(receipts, "caxact") + F.col("serial"))
+
+
+def with_advance_ids(payments: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Add ``advance_id``, the new ledger id that each ``serial`` gets if money is left over."""
+    return payments.withColumn("advance_id", highest_id(ledger, "ohxact") + F.col("serial"))
 
 
 def receipt_kind(kind: codes.ReceiptKind) -> dict[str, Column]:

@@ -31,7 +31,7 @@ def records(files: DataFrame) -> DataFrame:
     role = """CASE WHEN line_no = 1 THEN 'header'
                    WHEN line_no <= ficount + 1 THEN 'entry'
                    WHEN line_no = ficount + 2 THEN 'footer' END"""
-    is_entry = F.col("role") == "entry"
+    is_entry, is_footer = F.col("role") == "entry", F.col("role") == "footer"
     return (
         running(lines, ["path"], from_header, sizes=long_files(files))
         .withColumn("role", F.expr(role))
@@ -45,7 +45,7 @@ def records(files: DataFrame) -> DataFrame:
             "ficount",
             F.when(is_entry, _number(1)).alias("line_num"),
             F.when(is_entry, _text(_field(2))).alias("cardnum"),
-            F.when(is_entry, _number(3)).when(F.expr("role = 'footer'"), _number(2)).alias("amount"),
+            F.when(is_entry, _number(3)).when(is_footer, _number(2)).alias("amount"),
             F.when(is_entry, _text(F.substring_index(_field(4), ";", 1))).alias("err_id"),
         )
     )

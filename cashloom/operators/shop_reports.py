@@ -1,7 +1,7 @@
 """From landed shop reports to checked payment lines.
 
-All layouts are handled in one pass over the files. Every check stays within one report, so
-files that are partitioned by path are checked without a shuffle.
+All layouts are handled in one pass over the files. Every check stays within one report, so a
+single shuffle by path serves them all.
 """
 
 from collections.abc import Callable, Hashable, Sequence

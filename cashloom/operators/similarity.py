@@ -48,7 +48,8 @@ def _texts(side: DataFrame) -> DataFrame:
 
 def _cuts(text: str) -> Column:
     rest = f"overlay({text} PLACING '' FROM at FOR 1)"
-    return F.expr(f"transform(sequence(1, length({text})), at -> struct(at AS gap, {rest} AS rest))")
+    places = f"sequence(1, length({text}))"
+    return F.expr(f"transform({places}, at -> struct(at AS gap, {rest} AS rest))")
 
 
 def similar_sets(items: DataFrame, threshold: Fraction, min_size: int = 1) -> DataFrame:

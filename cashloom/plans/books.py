@@ -37,8 +37,7 @@ class Posting:
 
     @cached_property
     def _payers(self) -> Batch:
-        tables = self._tables
-        numbered = posting.with_ids(self._incoming, tables["receipts"], tables["ledger"])
+        numbered = posting.with_receipt_ids(self._incoming, self._tables["receipts"])
         return Batch.of(numbered, "customer_id")
 
     @cached_property
@@ -48,12 +47,13 @@ class Posting:
 
     @property
     def payments(self) -> DataFrame:
-        """The payments with the ids of their receipts and possible advances."""
+        """The payments with the ids of their receipts."""
         return self._payers.rows
 
     @cached_property
     def allocation(self) -> Allocation:
-        return allocate(self.payments, self._invoices).materialized()
+        steps = allocate(self.payments, self._invoices).steps
+        return Allocation(posting.with_advance_ids(steps, self._tables["ledger"])).materialized()
 
     @cached_property
     def receipts(self) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cashloom.operators import shop_reports
+from cashloom.operators.identifiers import clear_of_strays
 from cashloom.operators.joins import lookup
 from cashloom.operators.layouts import LAYOUTS, Layout
 from cashloom.session import materialize
@@ -43,13 +44,13 @@ def load_listed(
     """
     fresh = landing.read(listing.join(store["load_log"], "path", "left_anti"))
     skipped = shop_reports.route(fresh, layouts).where("action = 'no_layout' AND first_line_no = 1")
-    new_rows = staging_rows(fresh, store["payment_files"], run, layouts, keep_discards)
+    new_rows = staging_rows(store, fresh, run, layouts, keep_discards)
     store.commit(run, append=new_rows, merge={"skipped_reports": skipped})
 
 
 def staging_rows(
+    store: Store,
     files: DataFrame,
-    payment_files: DataFrame,
     run: Run,
     layouts: Sequence[Layout] = LAYOUTS,
     keep_discards: bool = True,
@@ -63,7 +64,8 @@ def staging_rows(
     unless_loaded = F.when(~F.expr(shop_reports.ACCEPTED), F.col("raw"))
     lines = shop_reports.checked_lines(files, layouts)
     checked = materialize(lines.withColumn("raw", unless_loaded))
-    headers = materialize(shop_reports.new_payment_files(checked, payment_files, run.at))
+    numbered = shop_reports.new_payment_files(checked, store["payment_files"], run.at)
+    headers = clear_of_strays(numbered, store["payment_lines"])
     return {
         "payment_files": headers,
         "payment_lines": shop_reports.new_payment_lines(checked, headers),

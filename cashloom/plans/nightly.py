@@ -1,5 +1,6 @@
 """The chains of jobs that make up a night. Run one again and it resumes where it stopped."""
 
+from collections.abc import Sequence
 from decimal import Decimal
 from functools import reduce
 
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cashloom import codes
 from cashloom.functions.money import or_zero, to_major, total
+from cashloom.operators.layouts import LAYOUTS, Layout
 from cashloom.operators.payers import UNRESOLVED
 from cashloom.plans.load import ingest_cash_files
 from cashloom.plans.request import create_requests, requested_lines
@@ -19,9 +21,11 @@ from cashloom.sources.store import Run, Store
 _POSTED = "outcome IN ('payment', 'advance')"
 
 
-def shop_cash_end_to_end(store: Store, landing: LandingTree, run: Run) -> DataFrame:
+def shop_cash_end_to_end(
+    store: Store, landing: LandingTree, run: Run, *, layouts: Sequence[Layout] = LAYOUTS
+) -> DataFrame:
     """Take shop cash from raw reports to the books, and return the state of every staged file."""
-    outcomes = _collect_shop_cash(store, landing, run)
+    outcomes = _collect_shop_cash(store, landing, run, layouts)
     staged = store["payment_lines"].groupBy("file_id").agg(
         F.count("*").alias("line_count"), F.count_if(F.expr(UNRESOLVED)).alias("unresolved")
     )
@@ -46,21 +50,23 @@ def daily_close(
     outbox: str,
     run: Run,
     *,
+    layouts: Sequence[Layout] = LAYOUTS,
     threshold: Decimal = codes.DEBIT_THRESHOLD,
 ) -> DataFrame:
-    """Settle responses, post shop cash, request the debts that remain; return each customer's night.
+    """Settle the bank's responses, post shop cash, and request the debts that remain.
 
-    Requests come last, so that nobody is debited for what they have just paid.
+    Requests come last, so that nobody is debited for what they have just paid. Returns one row per
+    customer: what they paid tonight, where it went, what they still owe and what was requested.
     """
     card = settle_responses(store, landing, run)
-    shop = _collect_shop_cash(store, landing, run)
-    requests = create_requests(store, outbox, run, threshold=threshold)
+    shop = _collect_shop_cash(store, landing, run, layouts)
+    charges = requested_lines(store, create_requests(store, outbox, run, threshold=threshold))
 
     movements = [
         card.selectExpr("customer_id", "applied + advance AS card_paid", "applied", "advance"),
         shop.selectExpr("customer_id", "applied + advance AS shop_paid", "applied", "advance"),
         store["ledger"].selectExpr("customer_id", "ohopnamt_gl AS open_amount"),
-        requested_lines(store, requests).select("customer_id", to_major("amount").alias("requested")),
+        charges.select("customer_id", to_major("amount").alias("requested")),
     ]
     paid, owed = ["card_paid", "shop_paid", "applied", "advance"], ["open_amount", "requested"]
     sums = (
@@ -76,8 +82,10 @@ def daily_close(
     )
 
 
-def _collect_shop_cash(store: Store, landing: LandingTree, run: Run) -> DataFrame:
-    ingest_cash_files(store, landing, run)
+def _collect_shop_cash(
+    store: Store, landing: LandingTree, run: Run, layouts: Sequence[Layout]
+) -> DataFrame:
+    ingest_cash_files(store, landing, run, layouts=layouts)
     check_duplicate_files(store, run)
     resolve_customers(store, run)
     return assign_payments(store, run)

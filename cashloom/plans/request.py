@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from cashloom import codes
 from cashloom.operators import debits, request_text
 from cashloom.operators.customers import eligible_cards
+from cashloom.operators.identifiers import clear_of_strays
 from cashloom.operators.joins import Batch, lookup
 from cashloom.operators.ledger import debts
 from cashloom.session import materialize
@@ -48,7 +49,8 @@ def _record(store: Store, run: Run, methods: Sequence[int] | None, threshold: De
     settings = debits.chosen_methods(store["card_config"], methods)
     cards = eligible_cards(store["customers"], store["payment_methods"], settings)
     due = materialize(debits.charges(debits.card_debts(cards, debts(store["ledger"])), threshold))
-    requests = materialize(debits.register(settings, due, store["request_files"], run.at.date()))
+    registered = debits.register(settings, due, store["request_files"], run.at.date())
+    requests = clear_of_strays(registered, store["request_lines"])
     new_rows = {
         "request_log": requests,
         "request_files": debits.new_request_files(requests),

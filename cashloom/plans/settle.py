@@ -1,9 +1,11 @@
 """Settling the bank's responses."""
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from cashloom.functions.text import base_name
 from cashloom.operators import response_text, responses
 from cashloom.operators.joins import Batch
 from cashloom.plans.books import Posting
@@ -12,11 +14,19 @@ from cashloom.sources.landing import BANK_AREA, LandingTree
 from cashloom.sources.store import Run, Store
 
 
-def settle_responses(store: Store, landing: LandingTree, run: Run) -> DataFrame:
-    """Judge the tree's new responses, post the accepted ones, and return their lines' outcomes."""
-    run = run.step("settle")
+def settle_responses(
+    store: Store, landing: LandingTree, run: Run, *, names: Sequence[str] | None = None
+) -> DataFrame:
+    """Judge the tree's new responses, or those with the given names, and post the accepted ones.
+
+    Each file's result goes to ``response_log``. Returns one row per line of the answered requests.
+    """
+    run = run.step("settle" if names is None else f"settle-{','.join(sorted(names))}")
     if not store.is_done(run):
-        settle_listed(store, landing, landing.listing(BANK_AREA), run)
+        listing = landing.listing(BANK_AREA)
+        if names is not None:
+            listing = listing.where(base_name("path").isin(*names))
+        settle_listed(store, landing, listing, run)
     return store.rows_of(run, "card_outcomes")
 
 

@@ -20,9 +20,9 @@ def check_duplicate_files(store: Store, run: Run, *, against_history: bool = Fal
     if not store.is_done(run):
         files, lines = store["payment_files"], store["payment_lines"]
         verdicts = materialize(duplicates.check_new_files(files, lines, against_history))
-        store.commit(
-            run, append={"duplicate_log": verdicts.drop("run_id")}, merge={"payment_files": verdicts}
-        )
+        # The log names this run, while the files keep the run that loaded them.
+        log = verdicts.drop("run_id")
+        store.commit(run, append={"duplicate_log": log}, merge={"payment_files": verdicts})
     return store.rows_of(run, "duplicate_log")
 
 

@@ -2,14 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cashloom.operators import code_lists
+from cashloom.operators.allocation import LINE_KEY
 from cashloom.operators.ledger import is_payable
+from cashloom.operators.shop_payments import pending_lines
 from cashloom.plans.request import debitable_cards
 from cashloom.queries.rehearsal import business_run, read_tables
 from cashloom.reports import accounts, declines, integrity, payments, receivables
 
 
 def open_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's debt from the ledger, reconciled with the stored balance."""
+    """Each customer's debt from the ledger, reconciled with the stored balance.
+
+    ``open_amount`` nets all ledger rows, ``payable`` is what payments can close, and ``credit``
+    sums the negative rows. A ``drift`` other than 0 means that the stored balance is wrong.
+    """
     tables = read_tables(spark, data_dir)
     return receivables.open_balances(tables["customers"], tables["ledger"])
 
@@ -20,35 +27,66 @@ def filter_open_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     return invoices.select("ohxact", "customer_id", "ohopnamt_gl", "ohopnamt_doc", "ohglar")
 
 
+def ledger_currency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger's open totals per account, in its currency. Fails unless exactly one is set."""
+    tables = read_tables(spark, data_dir)
+    currency = code_lists.ledger_currency(tables["billing_codes"])
+    return receivables.open_by_account(tables["ledger"], currency)
+
+
 def receivables_aging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's open invoices by age."""
+    """Each customer's open invoices by age.
+
+    The older a debt, the less likely it is to be paid. Invoices of every type count, by days since
+    they were entered, and credits are not set against them.
+    """
     return receivables.aging(read_tables(spark, data_dir)["ledger"], business_run(spark).at.date())
 
 
 def apply_credits_to_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How booked advances would pay off open invoices, oldest first."""
+    """How booked advances would pay off open invoices, oldest first.
+
+    Posting never goes back to an advance, so a customer can have both a credit and open invoices.
+    One row per credit and invoice that it would pay, with what is left of each.
+    """
     return receivables.credit_offsets(read_tables(spark, data_dir)["ledger"])
 
 
 def top_debtors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twenty largest debtors of each price group, and whether a card debit reaches them."""
+    """The twenty largest debtors of each price group, and whether a card debit reaches them.
+
+    Those without an eligible card have to be chased by other means. ``share`` is their part of all
+    the debt in their group.
+    """
     tables = read_tables(spark, data_dir)
     return receivables.top_debtors(tables["customers"], tables["ledger"], debitable_cards(tables))
 
 
 def customer_payment_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One statement of shop and card payments per customer, with running totals."""
+    """One statement of shop and card payments per customer, with running totals.
+
+    It holds the *recorded payments*, on which most reports build: positive shop lines with a payer
+    in checked or posted files, and settled charges that were paid. Within a day, cards come first.
+    """
     return payments.statement(payments.recorded_payments(read_tables(spark, data_dir)))
 
 
 def collections_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The money collected by month, channel and price group, with subtotals."""
+    """The money collected by month, channel and price group, with subtotals.
+
+    ``depth`` runs from 0 for the grand total to 3, and a level that was summed over reads ``all``.
+    ``payers`` is exact at every depth.
+    """
     tables = read_tables(spark, data_dir)
     return payments.collections_rollup(payments.recorded_payments(tables), tables["customers"])
 
 
 def cross_channel_double_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shop payments that were also debited by card within a week."""
+    """The shop payments that were also debited by card within a week.
+
+    The same customer and amount in both channels suggests one bill paid twice, and a refund. The
+    nearest card payment is named, and ``matches`` counts them all.
+    """
     tables = read_tables(spark, data_dir)
     return payments.double_payments(
         payments.shop_payments(tables["payment_files"], tables["payment_lines"]),
@@ -57,30 +95,48 @@ def cross_channel_double_payments(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def unusual_payment_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shop payments far above their payer's usual amount, as a missed decimal point is."""
+    """The shop payments far above their payer's usual amount, as a missed decimal point is.
+
+    A payment is listed at ten times the payer's median or more, if they have made at least five.
+    """
     tables = read_tables(spark, data_dir)
     shop = payments.shop_payments(tables["payment_files"], tables["payment_lines"])
     return payments.unusual_amounts(shop)
 
 
 def approx_distinct_payers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roughly how many different phones pay in shops, per account and month and overall."""
+    """Roughly how many different phones pay in shops, per account and month and overall.
+
+    Phones count walk-in payers without needing them resolved. Duplicate files are left out, and the
+    estimate is typically within one percent.
+    """
     tables = read_tables(spark, data_dir)
     return payments.distinct_phones(tables["payment_files"], tables["payment_lines"])
 
 
 def approx_payment_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roughly the typical and the high payment amounts per channel and month."""
+    """Roughly the typical and the high payment amounts per channel and month.
+
+    The median, 90th and 99th percentile are each an amount that was really paid, within 0.05% of
+    the exact rank.
+    """
     return payments.amount_quantiles(payments.recorded_payments(read_tables(spark, data_dir)))
 
 
 def frequent_payer_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The account codes keyed in most often: corporate payers and cashiers' fillers."""
+    """The account codes keyed in most often: corporate payers and cashiers' fillers.
+
+    A code is listed, with its exact count, if it is on one in 500 of the lines that have a code.
+    """
     return payments.frequent_codes(read_tables(spark, data_dir)["payment_lines"])
 
 
 def decline_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Why the bank declines charges, by month and card method."""
+    """Why the bank declines charges, by month and card method.
+
+    ``rate`` relates each error code's declines to all charges of that month and method that the
+    bank has answered.
+    """
     tables = read_tables(spark, data_dir)
     return declines.reasons(
         tables["request_files"], tables["request_lines"], tables["billing_codes"]
@@ -88,29 +144,61 @@ def decline_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decline_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The runs of three or more declined charges of one customer."""
+    """The runs of three or more declined charges of one customer.
+
+    An ``ongoing`` run marks a card that is not worth charging again. Unanswered charges neither
+    lengthen nor end a run.
+    """
     return declines.streaks(read_tables(spark, data_dir)["request_lines"])
 
 
 def decline_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How soon and how fully the customer paid after each declined charge."""
+    """How soon and how fully the customer paid after each declined charge.
+
+    A decline counts as ``recovered`` if the customer paid at least as much, by either channel, in
+    the 30 days after it.
+    """
     tables = read_tables(spark, data_dir)
     return declines.recovery(tables["request_lines"], payments.recorded_payments(tables))
 
 
 def find_responsible_payer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The account responsible for each customer's bills, to which refused payments can go."""
+    """The account responsible for each customer's bills, to which refused payments can go.
+
+    It is the nearest flagged account at or above the customer, at any depth. Otherwise ``outcome``
+    says whether the chain ended at the ``top``, at a ``dangling`` parent, or in a ``ring``.
+    """
     return accounts.responsible_payers(read_tables(spark, data_dir)["customers"])
 
 
+def redirect_refused_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pending payments that posting would refuse, with the account that should get each.
+
+    An employee often pays under their own sub-account. ``responsible_id`` is the nearest account
+    above that pays the bills, or null with the reason in ``outcome``.
+    """
+    tables = read_tables(spark, data_dir)
+    pending = pending_lines(tables["payment_files"], tables["payment_lines"])
+    lines = pending.select(*LINE_KEY, "customer_id", "amount")
+    return accounts.redirections(lines, tables["customers"])
+
+
 def hierarchy_debt_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The debt of each account together with all accounts below it."""
+    """The debt of each account together with all accounts below it.
+
+    This is a company's real exposure. Every member counts once, even where faulty parent links form
+    a ring.
+    """
     tables = read_tables(spark, data_dir)
     return accounts.hierarchy_debts(tables["customers"], tables["ledger"])
 
 
 def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups of customers who share cards or phones, whose payments can be confused."""
+    """The groups of customers who share cards or phones, whose payments can be confused.
+
+    Any chain of whole card numbers, past or present, and of active phone numbers links them. A
+    group is named after its lowest customer.
+    """
     tables = read_tables(spark, data_dir)
     return accounts.linked_groups(
         tables["customers"], tables["payment_methods"], tables["phone_services"]
@@ -118,5 +206,9 @@ def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def billing_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows break each key and foreign key of the billing tables."""
+    """How many rows break each key and foreign key of the billing tables.
+
+    Parquet enforces neither, so this is worth a look before money is posted. An ``orphan`` refers
+    to a missing row, and a ``repeated`` key makes a lookup ambiguous.
+    """
     return integrity.audit(read_tables(spark, data_dir))

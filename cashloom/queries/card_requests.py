@@ -14,7 +14,12 @@ _CARD = ["pm_id", "customer_id", "cardnum"]
 
 
 def create_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Record today's debit requests and write their files; one row per charge."""
+    """Record today's debit requests and write their files; one row per charge.
+
+    Each card method gets one request, with a line for every eligible card whose holder owes at
+    least 100.00. The whole debt is asked for, in minor units, whatever earlier requests are still
+    open.
+    """
     store = scratch_store(spark, data_dir)
     requests = request.create_requests(store, scratch_folder(spark, "outbox"), business_run(spark))
     return request.requested_lines(store, requests).select(
@@ -23,7 +28,11 @@ def create_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def register_request(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number, name, total and store today's request; one row per card method."""
+    """Number, name, total and store today's request; one row per card method.
+
+    The outcome is ``created``, ``empty`` if there is nobody to charge, or ``refused`` if the
+    request can't get an unused name in the bank's convention or has no folder to go to.
+    """
     store, run = scratch_store(spark, data_dir), business_run(spark)
     methods = debits.chosen_methods(store["card_config"])
     due = debits.charges(request.card_debts(store.snapshot))
@@ -33,12 +42,23 @@ def register_request(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_request_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write every unanswered request in the bank's format; one row per line of text."""
-    return request.write_open_requests(read_tables(spark, data_dir), scratch_folder(spark, "outbox"))
+    """Write every unanswered request in the bank's format; one row per line of text.
+
+    For sending requests again after the bank has lost them. A file has a header with the count, a
+    line per charge and a footer with the total, and appears under its name only when it is
+    complete.
+    """
+    outbox = scratch_folder(spark, "outbox")
+    return request.write_open_requests(read_tables(spark, data_dir), outbox)
 
 
 def request_report(spark: SparkSession, data_dir: str, file_id: int | None = None) -> DataFrame:
-    """The lines of one request or all, with the customer's name and the bank's verdict."""
+    """The lines of one request or all, with the customer's name and the bank's verdict.
+
+    This is what a clerk reads when a customer asks about a debit. Rows come in line order, with
+    amounts in major units. A customer without a contract contact is left out, and tied contacts
+    each give a row.
+    """
     tables = read_tables(spark, data_dir)
     return cards.request_report(
         tables["request_lines"],
@@ -52,7 +72,12 @@ def request_report(spark: SparkSession, data_dir: str, file_id: int | None = Non
 def audit_customers(
     spark: SparkSession, data_dir: str, report_type: str | None = None, prgcode: str | None = None
 ) -> DataFrame:
-    """Card prefix against price group, in one direction or both, for one group or all."""
+    """Card prefix against price group, in one direction or both, for one group or all.
+
+    A method debits only customers who have both its prefix and its group, so a mismatch means that
+    nobody collects. Type ``G`` lists a group's members with another prefix, and ``C`` the holders
+    of its prefix who are in another group.
+    """
     tables = read_tables(spark, data_dir)
     return cards.audit_customers(
         tables["customers"],
@@ -76,18 +101,30 @@ def audit_wrong_group(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_payment_method(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's current way to pay."""
+    """Each customer's current way to pay.
+
+    That is the highest ``seq_id``, of any type: a customer who has gone back to cash must not be
+    debited on an old card. Ties all stay.
+    """
     return customers.latest_methods(read_tables(spark, data_dir)["payment_methods"])
 
 
 def latest_contract_contact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's current contract contact."""
+    """Each customer's current contract contact.
+
+    The name on reports comes from here: the highest ``ccseq`` among the contacts flagged as party
+    to the contract. Ties all stay.
+    """
     contacts = read_tables(spark, data_dir)["contacts"]
     return customers.latest_contract_contacts(contacts).drop("cccontract")
 
 
 def eligible_card_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customers and cards that each card method may debit."""
+    """The customers and cards that each card method may debit.
+
+    The card must be the customer's current way to pay and have the method's prefix, and the
+    customer must be in the method's price group.
+    """
     return request.debitable_cards(read_tables(spark, data_dir)).select(*_CARD)
 
 
@@ -139,19 +176,31 @@ def describe_bank_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def allocate_fifo(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which invoices today's card run would pay, and by how much, if nothing were declined."""
+    """Which invoices today's card run would pay, and by how much, if nothing were declined.
+
+    Each charged customer pays once, under their lowest method. The money closes payable invoices in
+    id order, and the first one that it can't close gets what is left.
+    """
     tables = read_tables(spark, data_dir)
     return cards.card_run_preview(debits.charges(request.card_debts(tables)), tables["ledger"])
 
 
 def threshold_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the debit threshold changes each method's charges and money."""
+    """How the debit threshold changes each method's charges and money.
+
+    Every charge costs a bank fee, and every debt below the threshold is money that comes later.
+    ``requested`` and ``deferred`` show that trade for thresholds from 0 to 1000.
+    """
     tables = read_tables(spark, data_dir)
     return cards.threshold_sensitivity(request.card_debts(tables), tables["card_config"])
 
 
 def double_charge_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customers whose several open charges together exceed their debt."""
+    """The customers whose several open charges together exceed their debt.
+
+    A new request asks for the whole debt even while an earlier one is unanswered. ``excess`` is
+    what the customer would overpay if the bank honoured them all.
+    """
     tables = read_tables(spark, data_dir)
     return cards.double_charge_risk(
         tables["request_files"], tables["request_lines"], tables["ledger"]

@@ -25,21 +25,34 @@ from cashloom.sources.store import Run, Store
 
 
 def settle_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Settle the responses in the landing tree; one row per line of the answered requests."""
+    """Settle the responses in the landing tree; one row per line of the answered requests.
+
+    The bank lists only what it failed to collect. Every other line of an accepted response's
+    request is paid: it gets a receipt, pays the customer's invoices in id order, and leaves any
+    rest as an advance. ``amount_paid`` is in minor units.
+    """
     store = scratch_store(spark, data_dir)
     landing = restored_tree(store.snapshot, BANK_AREA)
     return settle.settle_responses(store, landing, business_run(spark)).drop("caxact")
 
 
 def validate_response(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The verdict on the form, names and footer of each response in the landing tree."""
+    """The verdict on the form, names and footer of each response in the landing tree.
+
+    A cut or mixed-up file would make declined charges look paid. The verdict is the first fault
+    from the top: ``malformed``, ``wrong_name`` or ``bad_token``, else ``ok``.
+    """
     landing = restored_tree(read_tables(spark, data_dir), BANK_AREA)
     records = response_text.records(landing.read(landing.listing(BANK_AREA)))
     return response_text.envelopes(records).drop("arrived_at")
 
 
 def read_response_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed entries of well-formed responses; the last one for a line number counts."""
+    """The typed entries of well-formed responses; the last one for a line number counts.
+
+    ``amount`` is the money that stayed unpaid, in major units, and ``line_no`` is the entry's place
+    in the file.
+    """
     records = response_text.records(archive(read_tables(spark, data_dir)).repartition("path"))
     well_formed = response_text.envelopes(records).where("verdict = 'ok'")
     return lookup(response_text.last_entries(records), well_formed, "path", "left_semi").select(
@@ -74,14 +87,23 @@ def guard_processed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gate_response_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accept or reject each response as a whole, and record the result."""
+    """Accept or reject each response as a whole, and record the result.
+
+    Only the first sound response to an open request is accepted. It must lie in its card method's
+    folder, be well-formed, and decline no other amount than was asked for. A rejected file doesn't
+    stand in the way of a corrected one.
+    """
     store, run, settlement = _settlement(spark, data_dir)
     store.commit(run, append={"response_log": settlement.results})
     return store.rows_of(run, "response_log").drop("arrived_at")
 
 
 def response_discrepancies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The response entries that don't fit their request."""
+    """The response entries that don't fit their request.
+
+    Settlement goes by line number alone and passes over unknown lines and other cards. They still
+    point to a fault at the bank, so they are listed here.
+    """
     tables = read_tables(spark, data_dir)
     return cards.response_discrepancies(
         archive(tables), tables["request_files"], tables["request_lines"]
@@ -102,7 +124,11 @@ def update_request_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def post_card_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write a receipt for each charge that the bank paid."""
+    """Write a receipt for each charge that the bank paid.
+
+    The response's name serves as the cheque number, and the accounts are those of the card method
+    that the name points to.
+    """
     store, run, settlement = _settlement(spark, data_dir)
     store.commit(run, append={"receipts": responses.receipts(settlement.posting.payments, run.at)})
     last = ["careasoncode", "causername", "carem"]
@@ -111,7 +137,11 @@ def post_card_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_cash_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Record how each card receipt was split over invoices and an advance."""
+    """Record how each card receipt was split over invoices and an advance.
+
+    These rows are the audit trail from money to invoices. A receipt closes invoices in ``full``,
+    leaves at most one ``partial``, or ends in an ``advance``, and its rows add up to its amount.
+    """
     store, run, settlement = _settlement(spark, data_dir)
     details = settlement.posting.cash_details
     store.commit(run, append={"cash_details": details})
@@ -129,7 +159,11 @@ def build_cash_details(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def update_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the card payments into the ledger's open amounts; one row per given ledger row."""
+    """Merge the card payments into the ledger's open amounts; one row per given ledger row.
+
+    Both open amounts of a ``visited`` invoice become what is left of it in the ledger's currency,
+    even if it was visited with 0.
+    """
     store, run, settlement = _settlement(spark, data_dir)
     store.commit(run, merge={"ledger": settlement.posting.paid_invoices})
     visited = settlement.posting.allocation.visits.selectExpr("ohxact", "true AS visited")
@@ -142,14 +176,22 @@ def update_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def book_advances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Book what the card payments leave over; one row per new ledger row."""
+    """Book what the card payments leave over; one row per new ledger row.
+
+    An advance is a credit with a negative open amount, so the next request asks for that much less.
+    Each payment keeps its own.
+    """
     store, run, settlement = _settlement(spark, data_dir)
     store.commit(run, append={"ledger": settlement.posting.advances})
     return settlement.posting.advances.drop("ohinvtype", "ohopnamt_doc")
 
 
 def update_balances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lower the stored balances by the card payments; one row per customer."""
+    """Lower the stored balances by the card payments; one row per customer.
+
+    The balance falls by the whole payment, advance included, and may turn negative. An unknown
+    balance stays null.
+    """
     store, run, settlement = _settlement(spark, data_dir)
     store.commit(run, merge={"customers": settlement.posting.balances})
     paid = settlement.posting.payments.groupBy("customer_id").agg(
@@ -164,7 +206,11 @@ def update_balances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def close_request_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Close the answered requests with the bank's control totals; one row per request."""
+    """Close the answered requests with the bank's control totals; one row per request.
+
+    A closed request refuses any further response, which is what keeps a second delivery from
+    posting.
+    """
     store, run, settlement = _settlement(spark, data_dir)
     store.commit(run, merge={"request_files": settlement.closed_requests})
     return (

@@ -18,7 +18,12 @@ from cashloom.session import materialize, scratch_folder
 def predict_card_declines(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
-    """The probability of a decline for each charge of this year, learned from earlier years."""
+    """The probability of a decline for each charge of this year, learned from earlier years.
+
+    Charges that are likely to fail can be held back or preceded by a reminder. No outcome of this
+    year enters a score. The model and its quality on this year's settled charges are saved in
+    ``model_dir``, by default a scratch folder.
+    """
     tables, folder = read_tables(spark, data_dir), model_dir or scratch_folder(spark, "model")
     charges = decline_risk.with_method(tables["request_lines"], tables["request_files"])
     earlier = F.col("entdate") < date(business_run(spark).at.year, 1, 1)
@@ -31,7 +36,11 @@ def predict_card_declines(
 def forecast_daily_cash(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
-    """Each account's shop cash for every day of this month, forecast from the months before."""
+    """Each account's shop cash for every day of this month, forecast from the months before.
+
+    Treasury plans with it, and a day far below its forecast points to missing reports. The error
+    against each account's plain daily mean is saved in ``model_dir``.
+    """
     tables, folder = read_tables(spark, data_dir), model_dir or scratch_folder(spark, "model")
     today = business_run(spark).at.date()
     last_day = today.replace(day=monthrange(today.year, today.month)[1])
@@ -42,7 +51,11 @@ def forecast_daily_cash(
 
 
 def segment_payers(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Each paying customer's habits and segment. The segments' centres and sizes are saved."""
+    """Each paying customer's habits and segment. The segments' centres and sizes are saved.
+
+    Six segments by how often, how much, how recently and through which channel customers pay, so
+    that collection can treat regular card payers and lapsed cash payers differently.
+    """
     tables, folder = read_tables(spark, data_dir), model_dir or scratch_folder(spark, "model")
     habits = segments.payer_habits(recorded_payments(tables), business_run(spark).at.date())
     assigned = segments.assign_segments(habits)
@@ -53,7 +66,12 @@ def segment_payers(spark: SparkSession, data_dir: str, model_dir: str | None = N
 def learned_payer_matching(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
-    """A suggested payer for each line that no rule matches, learned from the first quarter."""
+    """A suggested payer for each line that no rule matches, learned from the first quarter.
+
+    Clerks resolve the same wrong codes and borrowed phones again and again; the model learns from
+    their work. Later lines are scored without looking at their payer. The model and its hits
+    against picking the nearest code are saved in ``model_dir``.
+    """
     tables, folder = read_tables(spark, data_dir), model_dir or scratch_folder(spark, "model")
     files, lines = tables["payment_files"], tables["payment_lines"]
     directories = tables["customers"], tables["phone_services"]
@@ -69,14 +87,21 @@ def learned_payer_matching(
 
 
 def infer_report_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The positions of the payment fields in each folder that has no layout."""
+    """The positions of the payment fields in each folder that has no layout.
+
+    Their reports are skipped, so their cash is not posted. Fields are recognised by their content,
+    and ``agreement`` says how far to trust a position when writing the folder's layout.
+    """
     tables = read_tables(spark, data_dir)
     words = layout_inference.unrouted_words(archive(tables))
     return layout_inference.infer_fields(words, tables["customers"], tables["phone_services"])
 
 
 def load_inferred_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The payments in the folders without a layout, read with the inferred positions."""
+    """The payments in the folders without a layout, read with the inferred positions.
+
+    Shows how much cash is waiting there. Nothing is staged.
+    """
     tables = read_tables(spark, data_dir)
     words = materialize(layout_inference.unrouted_words(archive(tables)))
     fields = layout_inference.infer_fields(words, tables["customers"], tables["phone_services"])

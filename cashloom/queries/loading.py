@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cashloom.functions.text import from_cp866
 from cashloom.operators import shop_reports
@@ -24,7 +23,12 @@ _PAYMENT = ["gl_code", "line_num", "custcode", "phone_number", "amount"]
 
 
 def ingest_cash_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the landing tree into the staging tables; one row per accepted payment."""
+    """Load the landing tree into the staging tables; one row per accepted payment.
+
+    This is how shop cash enters the system. Every report header becomes a staged file, and the
+    valid payments below it become its lines. Refused payments are quarantined with a reason and
+    every report is logged, so no money disappears unnoticed.
+    """
     store = scratch_store(spark, data_dir)
     landing = restored_tree(store.snapshot, SHOP_AREA)
     return load.ingest_cash_files(store, landing, business_run(spark)).drop("header_line_no")
@@ -38,7 +42,11 @@ def discover_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What happens to each file of the shop area: load it, ignore it, or skip it for no layout."""
+    """What happens to each file of the shop area: load it, ignore it, or skip it for no layout.
+
+    A report says nothing about its own format, so its exact folder decides the layout and the cash
+    account. The ``no_layout`` rows are cash that nobody is loading.
+    """
     files = shop_reports.route(_archive(spark, data_dir))
     return files.select("path", "source", "data_file", "action", "gl_code", "size_bytes")
 
@@ -52,7 +60,11 @@ def scan_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_cp866_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The Unicode lines of the tree's loadable reports, marked as header, detail, both or neither."""
+    """The Unicode lines of the tree's loadable reports, with their header and detail tests.
+
+    The shops' tills write CP866, one byte per character, so positions survive decoding. Lines are
+    numbered from 1 and not trimmed. The two tests are independent: a line may pass both or neither.
+    """
     landing = restored_tree(read_tables(spark, data_dir), SHOP_AREA)
     return shop_reports.typed_lines(landing.read(landing.listing(SHOP_AREA))).select(
         "path", "line_no", from_cp866("raw").alias("line"), "is_header", "is_detail"
@@ -77,12 +89,19 @@ def split_record_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_center_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed fields of every detail line of the center shops, valid or not."""
+    """The typed fields of every detail line of the center shops, valid or not.
+
+    Shows what the loader sees before it judges a line. A field that is empty or doesn't fit its
+    format is null.
+    """
     return _details(spark, data_dir, [CENTER_1, CENTER_2, CENTER_3])
 
 
 def load_east_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed fields of every detail line of the east shop, valid or not."""
+    """The typed fields of every detail line of the east shop, valid or not.
+
+    Cashiers there write remarks into the phone field, so only its first word counts.
+    """
     return _details(spark, data_dir, [EAST_1])
 
 
@@ -127,25 +146,35 @@ def assign_file_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def register_report_headers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage every report header as a just-loaded file; one row per header."""
+    """Stage every report header as a just-loaded file; one row per header.
+
+    A report may hold several tills or days, each under a header of its own. Ids continue the
+    staging table in order of arrival, path and line, which is the order in which the files later
+    post.
+    """
     store, run = scratch_store(spark, data_dir), business_run(spark)
     lines = _checked(store.snapshot)
     headers = materialize(shop_reports.new_payment_files(lines, store["payment_files"], run.at))
     store.commit(run, append={"payment_files": headers})
-    return headers.selectExpr("path", "header_line_no AS line_no", "* EXCEPT (path, header_line_no)")
+    place = ["path", "header_line_no AS line_no"]
+    return headers.selectExpr(*place, "* EXCEPT (path, header_line_no)")
 
 
 def append_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the archived reports; one row per staged payment afterwards, old or new."""
     store, run = scratch_store(spark, data_dir), business_run(spark)
     reports = archive(store.snapshot).repartition("path")
-    store.commit(run, append=load.staging_rows(reports, store["payment_files"], run))
+    store.commit(run, append=load.staging_rows(store, reports, run))
     staged = store["payment_lines"].join(store["payment_files"], "file_id", "left")
     return staged.select("file_id", "file_status", *_PAYMENT, "customer_id", "processed")
 
 
 def quarantine_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the refused payments apart from the discarded text; one row per such line."""
+    """Store the refused payments apart from the discarded text; one row per such line.
+
+    A ``bad`` line is a payment that someone has to repair, and ``reason`` names its first fault. A
+    ``discard`` is a title, rule or total.
+    """
     store = scratch_store(spark, data_dir)
     rejects = materialize(shop_reports.rejects(_checked(store.snapshot)))
     store.commit(business_run(spark), append=load.quarantine(rejects))
@@ -153,7 +182,11 @@ def quarantine_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the load log; one row per report, accounting for all its lines."""
+    """Write the load log; one row per report, accounting for all its lines.
+
+    The outcome tells operators where to look: ``failed`` for a report without any header,
+    ``warning`` if payments were refused, else ``clean``.
+    """
     store, run = scratch_store(spark, data_dir), business_run(spark)
     log = shop_reports.load_log(_checked(store.snapshot))
     store.commit(run, append={"load_log": log})

@@ -2,27 +2,55 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cashloom.plans import journal, nightly
+from cashloom.plans import journal, nightly, shop_cash
 from cashloom.queries.rehearsal import archive, business_run, restored_tree, scratch_store
+from cashloom.reports import controls
 from cashloom.session import scratch_folder
 from cashloom.sources.landing import SHOP_AREA
 
 
 def shop_cash_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load, check, resolve and post shop cash; one row per staged file afterwards."""
+    """Load, check, resolve and post shop cash; one row per staged file afterwards.
+
+    Each job works on what the one before has stored, so new reports are checked along with the
+    files that were waiting and post after them. ``posted``, ``rejected`` and the money columns
+    cover this run alone.
+    """
     store = scratch_store(spark, data_dir)
     landing = restored_tree(store.snapshot, SHOP_AREA)
     return nightly.shop_cash_end_to_end(store, landing, business_run(spark))
 
 
 def daily_close(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Settle responses, post shop cash and request what remains; one row per customer."""
+    """Settle responses, post shop cash and request what remains; one row per customer.
+
+    Both channels are posted before the requests are made, so nobody is debited for what they have
+    just paid. The row shows tonight's payments, where they went, the new balance and debt, and the
+    new charges.
+    """
     store = scratch_store(spark, data_dir)
     landing, outbox = restored_tree(store.snapshot), scratch_folder(spark, "outbox")
     return nightly.daily_close(store, landing, outbox, business_run(spark))
 
 
 def posting_journal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The balanced journal of posting the waiting card and shop payments, by account."""
+    """The balanced journal of posting the waiting card and shop payments, by account.
+
+    This is what accounting takes over. A payment debits its cash account, and credits the accounts
+    of the invoices that it pays and the advances account. The journal is written only if each
+    channel balances.
+    """
     store = scratch_store(spark, data_dir)
     return journal.journalize_waiting(store, archive(store.snapshot), business_run(spark))
+
+
+def reconcile_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Post the pending shop cash and prove that the books moved alike; one row per payer.
+
+    Receipts, cash details, the ledger and the stored balances are written separately. ``agrees``
+    says that all four show the same money.
+    """
+    store = scratch_store(spark, data_dir)
+    before = store.snapshot
+    shop_cash.assign_payments(store, business_run(spark))
+    return controls.reconcile_postings(before, store.snapshot)

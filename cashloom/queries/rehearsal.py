@@ -1,5 +1,7 @@
 """What a query needs to run a job on an export without touching it."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +21,17 @@ def business_run(spark: SparkSession) -> Run:
     return Run(datetime.fromisoformat(spark.conf.get(RUN_AT_OPTION, _DEFAULT_RUN_AT)))
 
 
+@contextmanager
+def business_time_at(spark: SparkSession, moment: datetime) -> Iterator[None]:
+    """Let the queries that are built inside the block run at another business time."""
+    earlier = business_run(spark).at
+    spark.conf.set(RUN_AT_OPTION, moment.isoformat())
+    try:
+        yield
+    finally:
+        spark.conf.set(RUN_AT_OPTION, earlier.isoformat())
+
+
 def read_tables(spark: SparkSession, data_dir: str) -> Snapshot:
     """The tables in ``data_dir``."""
     return open_tables(tune(spark), data_dir)

@@ -1,7 +1,6 @@
 """Checking, resolving and posting staged shop cash."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cashloom import codes
 from cashloom.operators import duplicates, payers, shop_payments
@@ -18,7 +17,12 @@ from cashloom.sources.snapshot import Snapshot
 
 
 def check_duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mark new files as checked or duplicate; one row per staged file afterwards."""
+    """Mark new files as checked or duplicate; one row per staged file afterwards.
+
+    Shops send reports twice, often under another name. Of the just-loaded files with the same total
+    and line count, only the lowest id may go on to posting. ``amount`` and ``quantity`` are null
+    for files that were not compared.
+    """
     store = scratch_store(spark, data_dir)
     compared = shop_cash.check_duplicate_files(store, business_run(spark)).drop("file_status")
     files = store["payment_files"].join(compared, "file_id", "left")
@@ -26,12 +30,21 @@ def check_duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resolve_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill in payers by account code, else by phone; one row per line that had none."""
+    """Fill in payers by account code, else by phone; one row per line that had none.
+
+    A payment can't be posted until it has a customer. Codes and numbers must match exactly, only a
+    service that is still active counts, and the lowest customer wins where several fit.
+    """
     return shop_cash.resolve_customers(scratch_store(spark, data_dir), business_run(spark))
 
 
 def assign_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Post the pending lines of checked files; one row per line with its outcome."""
+    """Post the pending lines of checked files; one row per line with its outcome.
+
+    A line is ``refused`` if its payer isn't responsible for paying and an ``error`` if it is
+    negative. Any other gets a receipt: as a ``payment`` while the customer has an open invoice,
+    else as an ``advance``. ``applied`` and ``advance`` say where its money went.
+    """
     return shop_cash.assign_payments(scratch_store(spark, data_dir), business_run(spark))
 
 
@@ -43,7 +56,11 @@ def record_payment_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def post_shop_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the receipt of each posted shop line, classed as a payment or an advance."""
+    """Write the receipt of each posted shop line, classed as a payment or an advance.
+
+    The class depends on whether the customer was owing at the line's turn. A payment keeps its
+    class even if part of it is left over.
+    """
     store, run = scratch_store(spark, data_dir), business_run(spark)
     posting = Posting(store, shop_cash.postable_lines(store.snapshot), shop_payments.receipts, run)
     store.commit(run, append={"receipts": posting.receipts})
@@ -53,7 +70,11 @@ def post_shop_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def allocate_fifo_many(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each customer's pending shop payments, in turn, would pay their invoices."""
+    """How each customer's pending shop payments, in turn, would pay their invoices.
+
+    One row per payment and invoice that it reaches, lowest invoice id first, with what stays open
+    afterwards. A payment that ends exactly with an invoice still reaches the next, with 0.
+    """
     visits = _allocation(read_tables(spark, data_dir)).visits
     return visits.select(*LINE_KEY, "ohxact", "customer_id", "applied", "remaining")
 
@@ -67,7 +88,11 @@ def classify_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def advance_file_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Close the checked files that a posting run finishes; one row per checked file."""
+    """Close the checked files that a posting run finishes; one row per checked file.
+
+    A file stays checked while any line is ``waiting`` for a payer, so that a later run picks that
+    line up.
+    """
     store = scratch_store(spark, data_dir)
     files = materialize(shop_payments.file_progress(store["payment_files"], store["payment_lines"]))
     store.commit(business_run(spark), merge={"payment_files": files})
@@ -131,7 +156,11 @@ def has_open_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pending_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each payer's waiting shop cash beside what they owe."""
+    """Each payer's waiting shop cash beside what they owe.
+
+    A preview of the posting run: it shows whose money will be refused and whose will end up as an
+    advance.
+    """
     tables = read_tables(spark, data_dir)
     return staging.pending_by_customer(
         tables["payment_files"], tables["payment_lines"], tables["customers"], tables["ledger"]
@@ -139,35 +168,61 @@ def pending_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def file_status_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much staged cash sits in each file status and account."""
+    """How much staged cash sits in each file status and account.
+
+    The ``waiting`` figures are the lines that no posting run has attempted, and ``oldest`` shows a
+    queue that has got stuck.
+    """
     tables = read_tables(spark, data_dir)
-    return staging.backlog(tables["payment_files"], tables["payment_lines"], tables["billing_codes"])
+    return staging.backlog(
+        tables["payment_files"], tables["payment_lines"], tables["billing_codes"]
+    )
 
 
 def line_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The runs of line numbers missing from staged files, which point to lost payments."""
+    """The runs of line numbers missing from staged files, which point to lost payments.
+
+    Tills number their payments from 1 without gaps. Both ends of a run are included.
+    """
     return staging.line_number_gaps(read_tables(spark, data_dir)["payment_lines"])
 
 
 def duplicate_file_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each file that the check would flag really holds the kept file's payments."""
+    """Whether each file that the check would flag really holds the kept file's payments.
+
+    Different files can have the same total and count, and then real cash is held back.
+    ``shared_lines`` counts the payments, by code, phone and amount, that the two files have in
+    common.
+    """
     tables = read_tables(spark, data_dir)
     return staging.duplicate_evidence(tables["payment_files"], tables["payment_lines"])
 
 
 def duplicates_against_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The new files that repeat one checked or posted in an earlier run."""
+    """The new files that repeat one checked or posted in an earlier run.
+
+    By default the check compares new files only with each other, so a report sent again a day later
+    would post twice. ``matches`` counts the earlier files with the same total and count.
+    """
     tables = read_tables(spark, data_dir)
     return staging.repeats_of_history(tables["payment_files"], tables["payment_lines"])
 
 
 def similar_payment_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of files with mostly the same payments, which the check by totals can miss."""
+    """The pairs of files with mostly the same payments, which the check by totals can miss.
+
+    A report that is corrected and sent again has another total. Files with at least five different
+    payments are compared as sets, and every pair that shares 60% of its union is listed.
+    """
     return staging.similar_files(read_tables(spark, data_dir)["payment_lines"])
 
 
 def payer_lookup_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unresolved lines whose code and phone name several customers, or different ones."""
+    """The unresolved lines whose code and phone name several customers, or different ones.
+
+    Resolving would settle these silently in favour of the code and the lowest id, so they are where
+    money most likely goes to the wrong account.
+    """
     tables = read_tables(spark, data_dir)
     return suspense.lookup_conflicts(
         tables["payment_lines"], tables["customers"], tables["phone_services"]
@@ -175,7 +230,11 @@ def payer_lookup_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unresolved_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The suspense list: payments whose payer can't be found, with the cause and their age."""
+    """The suspense list: payments whose payer can't be found, with the cause and their age.
+
+    It covers just-loaded and checked files. A code is ``missing`` or ``unknown``; a phone may also
+    be ``deactivated`` or active with ``no_owner``.
+    """
     tables = read_tables(spark, data_dir)
     return suspense.suspense_list(
         tables["payment_files"],
@@ -187,7 +246,11 @@ def unresolved_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suggest_payers_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For payments without a payer, the customers whose code is at most a keystroke away."""
+    """For payments without a payer, the customers whose code is at most a keystroke away.
+
+    Outer spaces and the case of ASCII letters are ignored. ``distance`` is 1 for a character added,
+    dropped or replaced, and a line with a single candidate is an easy case for a clerk.
+    """
     tables = read_tables(spark, data_dir)
     return suspense.suggestions_by_code(
         tables["payment_lines"], tables["customers"], tables["phone_services"]
@@ -195,7 +258,12 @@ def suggest_payers_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resolve_by_phone_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Who held each payment's phone number on the day it was made, and who does now."""
+    """Who held each payment's phone number on the day it was made, and who does now.
+
+    Numbers are handed on, so today's holder need not be the payer; ``reassigned`` marks those
+    lines. Of overlapping services the one that began last counts, and a service ends the day before
+    its deactivation date.
+    """
     tables = read_tables(spark, data_dir)
     return suspense.phone_holders_as_of(
         tables["payment_files"], tables["payment_lines"], tables["phone_services"]

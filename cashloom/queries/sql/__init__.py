@@ -1,17 +1,19 @@
 """What the queries compute, restated in DuckDB SQL over the billing tables, for testing them.
 
-The statements favour plainness over speed and use other means than the Spark code does. They
-assume the default business time. A first line ``-- with: a, b`` names the other statements that
-a file reads as tables.
+There is a folder for each query module, and ``shared`` holds the steps that several statements
+have in common. The statements favour plainness over speed, use other means than the Spark code
+does, and assume the default business time. A first line ``-- with: a, b`` names the other
+statements that a file reads as tables.
 """
 
-from importlib.resources import files
+from pathlib import Path
 
+_FILES = {path.stem: path for path in Path(__file__).parent.glob("*/*.sql")}
 _WITH = "-- with:"
 
 
 def statement(name: str) -> str:
-    """The complete SQL for the query of that name."""
+    """The complete SQL of that name, with the statements that it reads as common tables."""
     parts: dict[str, str] = {}
     _gather(name, parts)
     tables = ",\n".join(f"{part} AS (\n{body}\n)" for part, body in parts.items())
@@ -19,13 +21,14 @@ def statement(name: str) -> str:
 
 
 def has_statement(name: str) -> bool:
-    return files(__name__).joinpath(f"{name}.sql").is_file()
+    """Whether there is SQL of that name. Estimates, models and results with new ids have none."""
+    return name in _FILES
 
 
 def _gather(name: str, parts: dict[str, str]) -> None:
     if name in parts:
         return
-    body = files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8").strip()
+    body = _FILES[name].read_text(encoding="utf-8").strip()
     if body.startswith(_WITH):
         header, body = body.split("\n", 1)
         for needed in header.removeprefix(_WITH).split(","):

@@ -6,4 +6,5 @@ WITH answered AS (
 )
 SELECT * FROM answered
 UNION ALL
-SELECT file_id, ficount, fiamount, processed, false FROM request_files ANTI JOIN answered USING (file_id)
+SELECT file_id, ficount, fiamount, processed, false
+FROM request_files ANTI JOIN answered USING (file_id)

@@ -1,5 +1,6 @@
 -- with: ingest_cash_files
-SELECT file_id, file_status, gl_code, line_num, custcode, phone_number, amount, customer_id, processed
+SELECT file_id, file_status, gl_code, line_num, custcode, phone_number, amount,
+       customer_id, processed
 FROM payment_lines LEFT JOIN payment_files USING (file_id)
 UNION ALL
 SELECT file_id, '00', gl_code, line_num, custcode, phone_number, amount, NULL, NULL

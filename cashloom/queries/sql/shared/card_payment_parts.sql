@@ -10,8 +10,10 @@ WITH parts AS (
     WHERE advance > 0
 )
 SELECT file_id, line_num,
-       row_number() OVER (PARTITION BY file_id, line_num ORDER BY invoice_id NULLS LAST) AS detail_no,
+       row_number() OVER (PARTITION BY file_id, line_num
+                          ORDER BY invoice_id NULLS LAST) AS detail_no,
        kind, invoice_id, cadglar, cadamt_gl,
-       (SELECT DISTINCT code FROM (SELECT kind AS list, code, unnest(versions) AS v FROM billing_codes)
+       (SELECT DISTINCT code
+        FROM (SELECT kind AS list, code, unnest(versions) AS v FROM billing_codes)
         WHERE list = 'currency' AND v.gl_curr = 'X') AS gl_currency
 FROM parts

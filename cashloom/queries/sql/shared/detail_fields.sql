@@ -13,7 +13,8 @@ SELECT path, line_no, gl_code,
        IF(regexp_full_match(number, '[0-9]+'), TRY_CAST(number AS BIGINT), NULL) AS line_num,
        nullif(code, '') AS custcode,
        nullif(phone, '') AS phone_number,
-       IF(regexp_full_match(money, '-?[0-9]{0,5}(\.[0-9]{0,2})?') AND regexp_matches(money, '[0-9]'),
+       IF(regexp_full_match(money, '-?[0-9]{0,5}(\.[0-9]{0,2})?')
+              AND regexp_matches(money, '[0-9]'),
           TRY_CAST(money AS DECIMAL(18, 2)), NULL) AS amount,
        source, line
 FROM cut

@@ -5,7 +5,8 @@ WITH resolved AS (
            coalesce(customer_id,
                     (SELECT min(c.customer_id) FROM customers c WHERE c.custcode = l.custcode),
                     (SELECT min(p.customer_id) FROM phone_services p
-                     WHERE dn_num = '50' || phone_number AND cs_deactiv_date IS NULL)) AS customer_id
+                     WHERE dn_num = '50' || phone_number
+                       AND cs_deactiv_date IS NULL)) AS customer_id
     FROM append_staging l
 )
 SELECT r.*,

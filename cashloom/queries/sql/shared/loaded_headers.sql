@@ -1,0 +1,7 @@
+-- with: register_report_headers
+-- The new headers. If stray lines already have one of their ids, all move past the lines' ids.
+SELECT path, line_no, file_status,
+       IF(EXISTS (FROM payment_lines JOIN register_report_headers USING (file_id)),
+          (SELECT max(file_id) FROM payment_lines) + rank() OVER (ORDER BY h.file_id),
+          h.file_id) AS file_id
+FROM register_report_headers h

@@ -12,8 +12,10 @@ SELECT path, line_no, fields, announced,
             ELSE 'entry' END AS role,
        CASE WHEN announced IS NULL THEN 'malformed'
             WHEN role = 'entry' THEN IF(
-                regexp_matches(line, '^\d{1,15}:[^:;]{0,16}:-?\d{1,15}:[^:;]{0,2};'), NULL, 'malformed')
-            WHEN role = 'footer' AND NOT regexp_matches(line, '^[^:;]*:-?\d{1,15}:') THEN 'malformed'
+                regexp_matches(line, '^\d{1,15}:[^:;]{0,16}:-?\d{1,15}:[^:;]{0,2};'),
+                NULL, 'malformed')
+            WHEN role = 'footer' AND NOT regexp_matches(line, '^[^:;]*:-?\d{1,15}:')
+                THEN 'malformed'
             WHEN fields[1] <> name THEN 'wrong_name'
             WHEN role = 'footer' AND len(fields) > 3 AND fields[3] NOT IN ('', 'control group')
                 THEN 'bad_token' END AS fault

@@ -19,14 +19,22 @@ from cashloom.streaming.batches import Pace, table_stream
 
 
 def ingest_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load shop reports as they land, across a restart; one row per accepted payment."""
+    """Load shop reports as they land, across a restart; one row per accepted payment.
+
+    A report is known by its path and loads once, however late it is. Its headers keep the file ids
+    that they got in their batch.
+    """
     store = scratch_store(spark, data_dir)
     _land_in_two_runs(store, SHOP_AREA, shop.ingest_new_files)
     return loaded_payments(store, Run(business_run(spark).at, shop.LOAD_STREAM))
 
 
 def stream_settle_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Settle responses as they land, across a restart; one row per customer who paid."""
+    """Settle responses as they land, across a restart; one row per customer who paid.
+
+    Each batch is judged and posted against the books that the earlier ones left, so the totals
+    equal those of one nightly run.
+    """
     store = scratch_store(spark, data_dir)
     _land_in_two_runs(store, BANK_AREA, bank.settle_responses)
     return (
@@ -43,7 +51,11 @@ def stream_settle_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_assign_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Post the staged lines as a stream; one row per invoice that received money."""
+    """Post the staged lines as a stream; one row per invoice that received money.
+
+    Customers see their payment at once instead of the next morning. Invoices are paid in id order,
+    so the final ledger doesn't depend on the order of arrival.
+    """
     store = scratch_store(spark, data_dir)
     shop.assign_payments(store, _replay(store, "payment_lines"), _pace(spark)).awaitTermination()
     received = (
@@ -53,11 +65,15 @@ def stream_assign_payments(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(total("cadamt_gl").alias("applied"))
     )
     invoices = store["ledger"].where(F.col("ohstatus") == codes.INVOICE)
-    return invoices.join(received, "ohxact").select("ohxact", "customer_id", "applied", "ohopnamt_gl")
+    paid = invoices.join(received, "ohxact")
+    return paid.select("ohxact", "customer_id", "applied", "ohopnamt_gl")
 
 
 def stream_resolve_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find payers as reports land; one row per accepted payment, resolved or in suspense."""
+    """Find payers as reports land; one row per accepted payment, resolved or in suspense.
+
+    Clerks can start on the suspense table while the customer is still easy to trace.
+    """
     store = scratch_store(spark, data_dir)
     shop.resolve_customers(store, _replay(store, "landing_files"), _pace(spark)).awaitTermination()
     suspense = store["suspense_payments"].selectExpr(
@@ -67,21 +83,33 @@ def stream_resolve_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag duplicates as reports land; one row per report section with payments."""
+    """Flag duplicates as reports land; one row per report section with payments.
+
+    A section is a header with its accepted payments. It is a duplicate if any earlier one, from any
+    shop and however old, had the same total and count.
+    """
     store = scratch_store(spark, data_dir)
     shop.flag_duplicates(store, _replay(store, "landing_files"), _pace(spark)).awaitTermination()
     return store["section_verdicts"]
 
 
 def stream_daily_cash_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total shop cash as reports land; one row per day of arrival and account."""
+    """Total shop cash as reports land; one row per day of arrival and account.
+
+    A report that is seen late still counts for the day on which it arrived.
+    """
     store = scratch_store(spark, data_dir)
     shop.total_daily_cash(store, _replay(store, "landing_files"), _pace(spark)).awaitTermination()
     return store["daily_cash_totals"]
 
 
 def stream_unanswered_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match the streams of requests and responses; one row per open request with a verdict."""
+    """Match the streams of requests and responses; one row per open request with a verdict.
+
+    The bank has five days to answer. A request is answered ``on_time`` or ``late``, or else is
+    ``waiting`` or ``overdue``. Any file with the expected name counts, unless it is older than the
+    request.
+    """
     store = scratch_store(spark, data_dir)
     requests, files = _replay(store, "request_files"), _replay(store, "landing_files")
     bank.watch_requests(store, requests, files, _pace(spark)).awaitTermination()
@@ -89,7 +117,11 @@ def stream_unanswered_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_debit_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow the ledger as a stream; one row per card that is due for a debit in the end."""
+    """Follow the ledger as a stream; one row per card that is due for a debit in the end.
+
+    A card joins the list when its holder's debt reaches the threshold, and leaves it when credits
+    bring the debt below.
+    """
     store = scratch_store(spark, data_dir)
     bank.list_debit_candidates(store, _replay(store, "ledger"), _pace(spark)).awaitTermination()
     return store["debit_candidates"]

@@ -22,6 +22,16 @@ def responsible_payers(customers: DataFrame) -> DataFrame:
     )
 
 
+def redirections(lines: DataFrame, customers: DataFrame) -> DataFrame:
+    """The lines whose payer is not responsible, each with the account that could take the money."""
+    payers = responsible_payers(customers)
+    return (
+        lookup(lines, payers, "customer_id")
+        .where("NOT hops <=> 0")
+        .fillna("unknown_customer", "outcome")
+    )
+
+
 def hierarchy_debts(customers: DataFrame, ledger: DataFrame) -> DataFrame:
     """Each customer's own debt, and the count and debt of all accounts at or below it."""
     nodes = with_debt(customers, ledger).selectExpr(

@@ -27,6 +27,15 @@ def open_balances(customers: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
+def open_by_account(ledger: DataFrame, currency: str) -> DataFrame:
+    """What is open per general ledger account and row status, stated in the ledger's currency."""
+    return (
+        ledger.where("ohopnamt_gl != 0")
+        .groupBy(F.lit(currency).alias("gl_currency"), "ohglar", "ohstatus")
+        .agg(F.count("*").alias("open_rows"), total("ohopnamt_gl").alias("open_amount"))
+    )
+
+
 def aging(ledger: DataFrame, today: date) -> DataFrame:
     """Each customer's open invoices by age. Credits are not netted."""
     age = age_in_days("entdate", today)

@@ -115,50 +115,46 @@ class LandingTree:
     def read(self, listing: DataFrame) -> DataFrame:
         """The listed files as landed files.
 
-        Only names are shuffled, and a file is opened in the task that goes on to parse it. One
-        that a later filter on its path drops is not opened at all.
+        A file is opened in the task that goes on to parse it. One that a later filter on its
+        path drops is not opened at all.
         """
         piece_bytes = int(self.spark.conf.get(PIECE_BYTES_OPTION, str(_DEFAULT_PIECE_BYTES)))
-        size = F.col("size_bytes")
+        is_long = F.col("size_bytes") > piece_bytes
         listing, found = materialize_measured(
-            listing, bytes=F.zeroifnull(F.sum(size)), long=F.count_if(size > piece_bytes)
+            listing, bytes=F.zeroifnull(F.sum("size_bytes")), long=F.count_if(is_long)
         )
         tasks = self._tasks_for(found["bytes"])
-        whole = listing.where(size <= piece_bytes).selectExpr(
+        ranges = listing.where(~is_long).selectExpr(
             "*", "0L AS start", "size_bytes AS stop", "1L AS first_line_no"
         )
-        files = self._with_content(whole.repartition(tasks, "path"))
         if found["long"]:
-            pieces = self._in_pieces(listing.where(size > piece_bytes), piece_bytes, tasks)
-            files = files.unionByName(pieces)
-        return files.drop("start", "stop")
-
-    def _in_pieces(self, listing: DataFrame, piece_bytes: int, tasks: int) -> DataFrame:
-        """Long files take two passes: the first counts each piece's lines, to number them."""
-
-        def fetch(ranges: DataFrame) -> DataFrame:
-            return self._with_content(ranges.repartition(tasks, "path", "start"))
+            ranges = ranges.unionByName(self._pieces(listing.where(is_long), piece_bytes, tasks))
+        return self._with_content(ranges, tasks).drop("start", "stop")
 
+    def _pieces(self, listing: DataFrame, piece_bytes: int, tasks: int) -> DataFrame:
+        """The byte ranges of long files. Numbering their lines takes a pass of its own."""
         ranges = listing.selectExpr(
             "*", f"explode(sequence(0L, size_bytes - 1, {piece_bytes}L)) AS start"
         ).withColumn("stop", F.least(F.col("start") + piece_bytes, "size_bytes"))
-        counted = fetch(ranges).withColumn("lines", F.size(raw_lines("content"))).drop("content")
+        pieces = self._with_content(ranges, tasks)
+        counted = pieces.withColumn("lines", F.size(raw_lines("content")))
         lines_so_far = F.sum("lines").over(Window.partitionBy("path").orderBy("start"))
-        return fetch(
-            materialize(counted)
-            .where("lines > 0")
+        return materialize(
+            counted.drop("content")
             .withColumn("first_line_no", lines_so_far - F.col("lines") + 1)
+            .where("lines > 0")
             .drop("lines")
         )
 
-    def _with_content(self, ranges: DataFrame) -> DataFrame:
+    def _with_content(self, ranges: DataFrame, tasks: int) -> DataFrame:
         read_ranges = partial(task_files.read_ranges, self.root)
 
         @F.arrow_udf("binary")
         def content(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
             return read_ranges(batches)
 
-        return ranges.withColumn("content", content("path", "start", "stop"))
+        spread = ranges.repartition(tasks, "path", "start")
+        return spread.withColumn("content", content("path", "start", "stop"))
 
     def _tasks_for(self, total_bytes: int) -> int:
         """Enough tasks to use every core, but none for less than a megabyte or for too much."""

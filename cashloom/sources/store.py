@@ -7,6 +7,7 @@ writer at a time; one that has fallen behind fails instead of publishing.
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, replace
@@ -32,6 +33,8 @@ from cashloom.sources.snapshot import (
 # batch rewrites nothing. More than that are folded into new copies of the files they touch.
 MAX_CHANGED_ROWS = 1_000_000
 
+_LOG = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Run:
@@ -109,6 +112,7 @@ class Store:
             earlier = files.get(name, TableFiles())
             files[name] = replace(earlier, parts=[*earlier.parts, part])
         self._publish(files, self._runs | {run.id: run.batch})
+        _LOG.info("%s committed version %d of %s", run.id, self.version, self.root)
 
     def compact(self, names: Iterable[str]) -> None:
         """Rewrite tables that many small commits have scattered. Their rows stay the same."""
@@ -134,7 +138,7 @@ class Store:
         return files if size.get["rows"] <= MAX_CHANGED_ROWS else self._fold(name, files)
 
     def _fold(self, name: str, files: TableFiles) -> TableFiles:
-        """Apply the changes for good. Files without a changed key, the history, stay as they are."""
+        """Apply the changes for good. Files without a changed key stay as they are."""
         touched, untouched = split_by_changes(self.spark, name, files)
         current = read_table(self.spark, name, replace(files, parts=touched))
         return TableFiles([*untouched, self._write(name, current)])
