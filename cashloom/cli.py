@@ -26,7 +26,17 @@ from cashloom.sources.landing import LandingTree
 from cashloom.sources.snapshot import Snapshot
 from cashloom.sources.store import Run, Store
 from cashloom.streaming import bank, shop
-from cashloom.streaming.batches import Pace
+from cashloom.streaming.batches import Pace, table_stream
+
+# The streams that follow tables, and the tables that each one takes.
+_TABLE_STREAMS = {
+    "assign": (shop.assign_payments, ["payment_lines"]),
+    "resolve": (shop.resolve_customers, ["landing_files"]),
+    "duplicates": (shop.flag_duplicates, ["landing_files"]),
+    "totals": (shop.total_daily_cash, ["landing_files"]),
+    "candidates": (bank.list_debit_candidates, ["ledger"]),
+    "answers": (bank.watch_requests, ["request_files", "landing_files"]),
+}
 
 
 def create_store(spark: SparkSession, data_dir: str, into: str, also: Sequence[str] = ()) -> None:
@@ -46,6 +56,13 @@ def watch_responses(store: Store, landing: LandingTree, **pace: Any) -> Streamin
     return bank.settle_responses(store, landing, Pace(**pace))
 
 
+def follow(store: Store, job: str, feed: str, **pace: Any) -> StreamingQuery:
+    """Run a streaming job on table rows that arrive as Parquet files."""
+    start, tables = _TABLE_STREAMS[job]
+    sources = [table_stream(store.spark, name, f"{feed}/{name}", Pace(**pace)) for name in tables]
+    return start(store, *sources, Pace(**pace))
+
+
 def show_table(store: Store, table: str, version: int | None = None) -> DataFrame:
     """Read a stored table, as it is now or was at an earlier version."""
     return Store(store.spark, store.root, version)[table]
@@ -103,6 +120,8 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "methods": {"type": int, "nargs": "+", "help": "card methods to charge; all by default"},
     "threshold": {"type": Decimal, "help": "least debt to charge; 100.00 by default"},
     "names": {"nargs": "+", "help": "file names of the responses to settle; all by default"},
+    "job": {"required": True, "choices": _TABLE_STREAMS},
+    "feed": {"required": True, "help": "folder with a subfolder of Parquet files for each table"},
     "interval": {"help": 'keep running, such as every "1 minute"; by default stop when done'},
     "files_per_batch": {"type": int, "help": "most files to take in one batch"},
     "report_type": {"help": "G for foreign prefixes, C for foreign groups; both by default"},
@@ -133,6 +152,7 @@ _COMMANDS: dict[str, tuple[Callable, list[str]]] = {
         ["store", "landing", "layouts", "interval", "files_per_batch"],
     ),
     "watch-responses": (watch_responses, ["store", "landing", "interval", "files_per_batch"]),
+    "follow": (follow, ["store", "job", "feed", "interval", "files_per_batch"]),
     "audit": (card_requests.audit_customers, ["spark", "data_dir", "report_type", "prgcode"]),
     "request-report": (card_requests.request_report, ["spark", "data_dir", "file_id"]),
     "query": (run_query, ["spark", "name", "data_dir", "as_of"]),

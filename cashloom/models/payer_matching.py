@@ -2,8 +2,8 @@
 
 People repeat themselves: the same wrong code, a relative's phone, the same odd amount. A memory
 of lines whose payer is known keeps the usual payer behind each such clue. The directories add
-customers whose code is a slip of the finger away and former holders of the phone. A regression
-learns from lines that clerks resolved by hand how far to trust each kind of evidence.
+the owners of codes that are a slip of the finger away, and the last holder of the phone. A
+regression learns from lines that clerks resolved by hand how far to trust each kind of evidence.
 """
 
 from dataclasses import dataclass
@@ -89,7 +89,7 @@ def quality(suggested: DataFrame, customers: DataFrame) -> dict[str, int]:
     """On lines with a known payer, the hits of the model and of picking the nearest code."""
     known = suggested.where("customer_id IS NOT NULL").withColumn("typed", clean_code("custcode"))
     nearest = (
-        customers_near(known, customers)
+        customers_near(known, _code_owners(customers))
         .groupBy("typed")
         .agg(F.expr("min_by(customer_id, struct(distance, customer_id)) AS nearest_id"))
     )
@@ -120,15 +120,27 @@ def _remember(known: DataFrame) -> DataFrame:
     )
 
 
+def _code_owners(customers: DataFrame) -> DataFrame:
+    """The customer that each cleaned code stands for: as in resolving, the lowest that has it."""
+    return customers.groupBy(clean_code("custcode").alias("custcode")).agg(
+        F.min("customer_id").alias("customer_id")
+    )
+
+
 def _look_up(hard: DataFrame, customers: DataFrame, phone_services: DataFrame) -> DataFrame:
-    """Per directory clue, every customer it fits. They share a ``strength`` of 1."""
-    codes = customers.select(clean_code("custcode").alias("known"), "customer_id")
-    swaps = hard.select("typed", F.explode(swapped_neighbours("typed")).alias("known")).distinct()
-    former = lookup(phone_services, hard.select("dn_num").distinct(), "dn_num", "left_semi")
+    """Per directory clue, the customers it points to. They share a ``strength`` of 1."""
+    owners = _code_owners(customers)
+    swaps = hard.select("typed", F.explode(swapped_neighbours("typed")).alias("custcode"))
+    services = phone_services.where("customer_id IS NOT NULL")
+    last_holders = (
+        lookup(services, hard.select("dn_num").distinct(), "dn_num", "left_semi")
+        .groupBy("dn_num")
+        .agg(F.expr("max(struct(cs_deactiv_date, customer_id)).customer_id AS customer_id"))
+    )
     found = {
-        "near_code": customers_near(hard, customers),
-        "swapped_code": codes.join(swaps, "known"),
-        "former_phone": former,
+        "near_code": customers_near(hard, owners),
+        "swapped_code": lookup(swaps.distinct(), owners, "custcode", "inner"),
+        "former_phone": last_holders,
     }
     listed = [
         rows.selectExpr(f"'{kind}' AS kind", f"{_CLUES[kind]} AS clue", "customer_id AS candidate")

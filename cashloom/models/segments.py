@@ -1,5 +1,6 @@
 """Segments of customers who pay alike, by k-means."""
 
+import math
 from collections.abc import Sequence
 from datetime import date
 
@@ -17,6 +18,7 @@ HABITS = ["payments", "mean_amount", "card_share", "days_since_last"]
 # happens to add floating point numbers moves nobody to another segment.
 _DECIMALS = 6
 _SEED = 1
+_CUSTOMERS_PER_TASK = 100_000
 
 
 def payer_habits(recorded: DataFrame, today: date) -> DataFrame:
@@ -33,10 +35,8 @@ def payer_habits(recorded: DataFrame, today: date) -> DataFrame:
 def assign_segments(habits: DataFrame, segments: int = 6) -> DataFrame:
     """Add ``segment``, from 0, and the standardized ``point`` that it was chosen by."""
     axes = [F.log("payments"), F.log("mean_amount"), F.col("card_share"), F.col("days_since_last")]
-    # The seed repeats the same start only if the rows lie in the same places.
-    partitions = int(habits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     habits, stats = materialize_measured(
-        habits.repartition(partitions, "customer_id").sortWithinPartitions("customer_id"),
+        habits,
         customers=F.count("*"),
         **{f"mean_{n}": F.round(F.avg(axis), _DECIMALS) for n, axis in enumerate(axes)},
         **{f"spread_{n}": F.round(F.stddev_pop(axis), _DECIMALS) for n, axis in enumerate(axes)},
@@ -48,8 +48,11 @@ def assign_segments(habits: DataFrame, segments: int = 6) -> DataFrame:
     points = habits.withColumn("point", F.array(*standardized))
     if not stats["customers"]:
         return points.withColumn("segment", F.lit(0))
+    # The seed repeats the same start only if the rows lie in the same places on every cluster.
+    tasks = math.ceil(stats["customers"] / _CUSTOMERS_PER_TASK)
+    placed = points.repartition(tasks, "customer_id").sortWithinPartitions("customer_id")
     k_means = KMeans(k=segments, seed=_SEED, maxIter=50, tol=0.02)
-    model = k_means.fit(points.select(array_to_vector("point").alias("features")))
+    model = k_means.fit(placed.select(array_to_vector("point").alias("features")))
     centres = sorted(centre.round(_DECIMALS).tolist() for centre in model.clusterCenters())
     return points.withColumn("segment", _nearest(centres))
 

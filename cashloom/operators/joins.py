@@ -6,11 +6,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cashloom.session import materialize_measured
+from cashloom.operators.skew import group_sizes, hot_groups
+from cashloom.session import materialize_measured, shuffle_partitions
 
 # The keys of a batch of up to this many rows are broadcast.
 MAX_BROADCAST_KEYS = 1_000_000
 
+# In a many-to-many join, a key is salted if it gives a row more partners than this.
+MAX_UNSALTED_PARTNERS = 1_000
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left"
@@ -29,6 +33,23 @@ def lookup(
     return rows.join(known.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def salted_join(rows: DataFrame, partners: DataFrame, key: str) -> DataFrame:
+    """The inner join of two tables that may both have many rows of one key.
+
+    Such a key is little input and much output, so adaptive execution doesn't see it. Its partners
+    are dealt out to many tasks, and each of these gets a copy of its rows.
+    """
+    hot = hot_groups(group_sizes(partners, [key]), [key], MAX_UNSALTED_PARTNERS)
+    if hot is None:
+        return lookup(rows, partners, key, "inner")
+    tasks = shuffle_partitions(rows.sparkSession)
+    salts = F.when(hot.contain_row, tasks).otherwise(1)
+    dealt = partners.withColumn("_salt", F.pmod(F.hash(*partners.columns), salts))
+    copied = rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    dealt, copied = (side.repartition(tasks, key, "_salt") for side in (dealt, copied))
+    return copied.join(dealt, [key, "_salt"]).drop("_salt")
+
+
 @dataclass(frozen=True)
 class Batch:
     """The rows that one run works on, computed once, with the count and range of an id column.

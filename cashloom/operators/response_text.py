@@ -36,6 +36,7 @@ def records(files: DataFrame) -> DataFrame:
         running(lines, ["path"], from_header, sizes=long_files(files))
         .withColumn("role", F.expr(role))
         .where("role IS NOT NULL")
+        .withColumn("fields", F.split("raw", ":", 4))
         .select(
             "path",
             "arrived_at",
@@ -100,7 +101,7 @@ def _fault() -> Column:
         .otherwise(raw.rlike(FOOTER_PATTERN))
     )
     misnamed = text.from_cp866(_field(1)) != F.lower(text.base_name("path"))
-    wrong_token = (F.size(F.split(raw, ":")) > 3) & ~_field(3).isin("", FOOTER_TOKEN)
+    wrong_token = F.isnotnull(_field(4)) & ~_field(3).isin("", FOOTER_TOKEN)
     return (
         F.when(~well_formed, "malformed")
         .when((role != "entry") & misnamed, "wrong_name")
@@ -109,7 +110,7 @@ def _fault() -> Column:
 
 
 def _field(place: int) -> Column:
-    return F.split_part("raw", F.lit(":"), F.lit(place))
+    return F.get("fields", place - 1)
 
 
 def _number(place: int) -> Column:

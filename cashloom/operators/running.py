@@ -15,15 +15,13 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cashloom.functions.columns import ColumnLike, column
-from cashloom.session import materialize
+from cashloom.operators.skew import group_sizes, hot_groups
+from cashloom.session import materialize, shuffle_partitions
 
 # Session option: groups with more rows than this are sliced.
 GROUP_LIMIT_OPTION = "spark.cashloom.maxRowsPerGroup"
 _DEFAULT_GROUP_LIMIT = 100_000
 
-# Only this many of the largest groups are sliced. Any other holds under 1/10,000 of the rows.
-_MAX_SLICED_GROUPS = 10_000
-
 
 @dataclass(frozen=True)
 class Accumulator:
@@ -92,23 +90,15 @@ def running(
     """
     spark = rows.sparkSession
     limit = int(spark.conf.get(GROUP_LIMIT_OPTION, str(_DEFAULT_GROUP_LIMIT)))
-    if sizes is None:
-        sizes = rows.groupBy(*keys).agg(F.count("*").alias("rows"))
-    oversized = sizes.where(F.col("rows") > limit).orderBy(F.desc("rows")).take(_MAX_SLICED_GROUPS)
-    if not oversized:
+    hot = hot_groups(group_sizes(rows, keys) if sizes is None else sizes, keys, limit)
+    if hot is None:
         return reduce(partial(_sweep_whole, keys), sweeps, rows)
 
-    slices = min(
-        math.ceil(2 * sum(group["rows"] for group in oversized) / limit),
-        4 * int(spark.conf.get("spark.sql.shuffle.partitions")),
-    )
+    slices = min(math.ceil(2 * hot.rows / limit), 4 * shuffle_partitions(spark))
+    sliced = reduce(partial(_sweep_sliced, keys, slices), sweeps, rows.where(hot.contain_row))
     if not keys:
-        return reduce(partial(_sweep_sliced, keys, slices), sweeps, rows)
-
-    listed = spark.createDataFrame(oversized, sizes.schema).select(F.struct(*keys).alias("_group"))
-    split = partial(rows.join, F.broadcast(listed), F.struct(*keys) == F.col("_group"))
-    ordinary = reduce(partial(_sweep_whole, keys), sweeps, split("left_anti"))
-    sliced = reduce(partial(_sweep_sliced, keys, slices), sweeps, split("left_semi"))
+        return sliced
+    ordinary = reduce(partial(_sweep_whole, keys), sweeps, rows.where(~hot.contain_row))
     return ordinary.unionByName(sliced)
 
 

@@ -5,8 +5,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cashloom.operators.joins import lookup
-from cashloom.operators.running import numbered
+from cashloom.operators.joins import lookup, salted_join
+from cashloom.operators.running import Sweep, position, running
 from cashloom.session import materialize
 
 # Copies of one set are paired up in blocks of about this size.
@@ -55,8 +55,9 @@ def _cuts(text: str) -> Column:
 def similar_sets(items: DataFrame, threshold: Fraction, min_size: int = 1) -> DataFrame:
     """All pairs of sets whose Jaccard similarity reaches ``threshold``.
 
-    ``items`` has rows of (id, item). The result has (id, other_id, shared, similarity), with the
-    lower id first. Identical sets are compared once, through the copy with the lowest id.
+    ``items`` has rows of (id, item), where an item is a number or a text. The result has (id,
+    other_id, shared, similarity), with the lower id first. Identical sets, told by a 128-bit
+    digest, are compared once, through the copy with the lowest id.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must be above 0 and at most 1, got {threshold}")
@@ -66,9 +67,8 @@ def similar_sets(items: DataFrame, threshold: Fraction, min_size: int = 1) -> Da
     tokens = lookup(items, originals.select("id", "size"), "id", "inner")
 
     frequencies = tokens.groupBy("item").agg(F.count("*").alias("frequency"))
-    shareable = materialize(lookup(tokens, frequencies, "item", "inner"))
+    shareable = materialize(lookup(tokens, frequencies.where("frequency > 1"), "item", "inner"))
     candidates = _candidates(shareable, threshold)
-    shareable = shareable.where("frequency > 1")
     verified = (
         lookup(shareable.select("id", "item"), candidates, "id", "inner")
         .join(shareable.selectExpr("id AS other_id", "item"), ["other_id", "item"])
@@ -84,10 +84,9 @@ def similar_sets(items: DataFrame, threshold: Fraction, min_size: int = 1) -> Da
 
 def _with_originals(items: DataFrame, min_size: int) -> DataFrame:
     """Per set: its size, the lowest identical set, and how many copies there are."""
-    halves = (F.bit_xor(F.xxhash64(F.lit(seed), "text")) for seed in (1, 2))
+    halves = (F.bit_xor(F.xxhash64(F.lit(seed), "item")) for seed in (1, 2))
     sets = (
-        items.withColumn("text", F.to_json(F.struct("item")))
-        .groupBy("id")
+        items.groupBy("id")
         .agg(F.count("*").alias("size"), F.struct(*halves).alias("digest"))
         .where(F.col("size") >= min_size)
     )
@@ -100,25 +99,32 @@ def _with_originals(items: DataFrame, min_size: int) -> DataFrame:
 def _candidates(tokens: DataFrame, threshold: Fraction) -> DataFrame:
     """A superset of the similar pairs, by prefix filtering (Wang, Li and Feng, SIGMOD 2012).
 
-    List each set's items from rare to common. If two sets share n items, the first k of those
-    lie within the first size - n + k of both lists. So only rare items are joined on, and the
-    common ones, which would pair everything with everything, never are.
+    List each set's items from rare to common. If two sets share n items, the first k of those,
+    the *witnesses*, have at least n - k items after them in both lists. So only rare items are
+    joined on, and the common ones, which would pair everything with everything, never are.
     """
     top, bottom = threshold.numerator, threshold.denominator
-    prefixes = (
-        numbered(tokens, ["id"], ["frequency", "item"], "place")
-        .where(f"frequency > 1 AND (size - place + 1 + size div 10) * {bottom} >= size * {top}")
-        .selectExpr("item", "id", "size", "size - place AS rest")
+
+    def shared_items_needed(sizes: str) -> str:
+        return f"(({sizes}) * {top} + {top + bottom - 1}) div {top + bottom}"
+
+    # `reach` is the most items that two sets can share if this one is among their witnesses.
+    from_the_end = Sweep(["frequency", "item"], {"tail": position()}, descending=True)
+    prefixes = materialize(
+        running(tokens, ["id"], from_the_end)
+        .selectExpr("item", "id", "size", "tail", "tail + size div 10 AS reach")
+        .where(f"reach * {bottom} >= size * {top}")
     )
-    others = prefixes.toDF("item", "other_id", "other_size", "other_rest")
-    needed = f"((size + other_size) * {top} + {top + bottom - 1}) div {top + bottom}"
+    # Against a set at least as large, more must be shared, so the smaller set's prefix is shorter.
+    smaller = prefixes.where(f"reach >= {shared_items_needed('2 * size')}")
+    larger = prefixes.drop("reach").toDF("item", "other_id", "other_size", "other_tail")
     return (
-        prefixes.join(others, "item")
-        .where("id < other_id")
-        .withColumn("needed", F.expr(needed))
-        .withColumn("witnesses", F.expr("least(needed, 1 + least(size, other_size) div 10)"))
-        .where("least(size, other_size, rest + witnesses, other_rest + witnesses) >= needed")
-        .groupBy("id", "other_id", F.expr("size + other_size").alias("sizes"), "witnesses")
+        salted_join(smaller, larger, "item")
+        .where("size < other_size OR (size = other_size AND id < other_id)")
+        .withColumn("sizes", F.expr("size + other_size"))
+        .withColumn("needed", F.expr(shared_items_needed("sizes")))
+        .where("least(size, reach, other_tail + size div 10) >= needed")
+        .groupBy("id", "other_id", "sizes", F.expr("least(needed, 1 + size div 10) AS witnesses"))
         .count()
         .where("count >= witnesses")
         .select("id", "other_id", "sizes")

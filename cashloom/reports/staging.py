@@ -140,5 +140,5 @@ def similar_files(
 
 
 def _payment() -> Column:
-    """What makes two lines the same payment. Inside a struct, null equals null."""
-    return F.struct("custcode", "phone_number", "amount")
+    """What makes two lines the same payment, as one text in which null equals only null."""
+    return F.to_json(F.array(F.col("amount").cast("string"), "custcode", "phone_number"))

@@ -11,7 +11,7 @@ from cashloom.functions.text import clean_code
 from cashloom.operators import payers
 from cashloom.operators.allocation import LINE_KEY
 from cashloom.operators.duplicates import in_status
-from cashloom.operators.joins import lookup
+from cashloom.operators.joins import lookup, salted_join
 from cashloom.operators.similarity import within_one_edit
 from cashloom.session import materialize
 
@@ -84,13 +84,13 @@ def phone_holders_as_of(
     lines = lookup(payment_lines.where("phone_number IS NOT NULL"), dates, "file_id", "inner")
     lines = lines.select(*LINE_KEY, "pay_date", payers.full_number().alias("dn_num"))
     periods = (
-        phone_services.where("customer_id IS NOT NULL")
+        phone_services.dropna(subset=["customer_id", "dn_num"])
         .groupBy("dn_num", "cs_activ_date", "cs_deactiv_date")
         .agg(F.min("customer_id").alias("customer_id"))
     )
     # The latest start wins, and then the lowest customer: `~` reverses the order of ids.
     holders = (
-        lookup(periods, lines.select("dn_num", "pay_date").distinct(), "dn_num", "inner")
+        salted_join(lines.select("dn_num", "pay_date").distinct(), periods, "dn_num")
         .where("coalesce(cs_activ_date <= pay_date, true)")
         .where("coalesce(cs_deactiv_date > pay_date, true)")
         .groupBy("dn_num", "pay_date")

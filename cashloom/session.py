@@ -43,7 +43,7 @@ def tune(spark: SparkSession) -> SparkSession:
     options = {
         # Split a hot join key even where that costs a further shuffle.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-        # Otherwise Spark starts one listing task for each landed file.
+        # Otherwise Spark starts one listing task for each file in a stream's batch.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
             spark.sparkContext.defaultParallelism
         ),
@@ -54,6 +54,11 @@ def tune(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many ways the session splits a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The application's folder under ``spark.checkpoint.dir``, which all executors can reach.
 

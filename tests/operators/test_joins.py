@@ -1,9 +1,10 @@
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cashloom.operators import joins
 from cashloom.operators.identifiers import clear_of_strays, serial_number
-from cashloom.operators.joins import Batch, lookup
+from cashloom.operators.joins import Batch, lookup, salted_join
 from tests.support.plans import plan_of
 from tests.support.tables import frame, rows
 
@@ -31,6 +32,19 @@ def test_lookup_splits_a_hot_key_even_against_a_grouped_table(spark, set_option)
     assert "skew=true" in plan_of(joined)
 
 
+@pytest.mark.parametrize(("limit", "tasks"), [(10, range(6, 21)), (1_000, [1])])
+def test_a_salted_join_spreads_only_a_crowded_key(spark, set_option, monkeypatch, limit, tasks):
+    set_option("spark.sql.shuffle.partitions", 20)
+    set_option("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(joins, "MAX_UNSALTED_PARTNERS", limit)
+    left = spark.range(300).selectExpr("id", "IF(id % 3 = 0, 0, nullif(id div 2, 5)) AS number")
+    right = left.withColumnRenamed("id", "other_id")
+    joined, plain = salted_join(left, right, "number"), left.join(right, "number")
+    assert rows(joined, *plain.columns) == rows(plain)
+    placed = rows(joined.select("number", F.spark_partition_id()))
+    assert len({task for number, task in placed if number == 0}) in tasks
+
+
 @pytest.mark.parametrize(("limit", "broadcasts"), [(3, True), (2, False)])
 def test_a_batch_broadcasts_only_few_keys(spark, set_option, monkeypatch, limit, broadcasts):
     set_option("spark.sql.autoBroadcastJoinThreshold", -1)

@@ -4,7 +4,7 @@ from cashloom.cli import main
 from cashloom.queries import card_requests
 from cashloom.sources.store import Store
 from tests.support.files import WEST_LAYOUT, report, response
-from tests.support.tables import TONIGHT, card, customer, invoice, rows, write_export
+from tests.support.tables import TONIGHT, card, customer, invoice, rows, write_export, write_table
 
 
 @pytest.fixture
@@ -46,6 +46,17 @@ def test_a_debt_is_collected_step_by_step(spark, command, landing, tmp_path):
     assert rows(spark.read.parquet(str(tmp_path / "old")), "ohopnamt_gl") == [(100,)]
 
 
+def test_a_stream_follows_a_feed(spark, command, make_store, tmp_path):
+    store = make_store(customers=[customer(1)], payment_methods=[card(1)])
+    for ohxact in (1, 2):
+        write_table(tmp_path / f"ledger/{ohxact}.parquet", "ledger", [invoice(ohxact, 1, 60)])
+    feed = ["--feed", tmp_path, "--files-per-batch", 1]
+    command("follow", "--store", store.root, "--job", "candidates", *feed)
+    followed = Store(spark, store.root)
+    assert rows(followed["debit_candidates"], "customer_id", "debt") == [(1, 120)]
+    assert followed.version == 2
+
+
 def test_a_query_runs_by_name_at_the_given_time(spark, command, tmp_path):
     export = write_export(tmp_path, ledger=[invoice(1, 1, 5, entdate=TONIGHT.at)])
     query = ["query", "--name", "receivables_aging", "--data-dir", export]
