@@ -1,5 +1,6 @@
 import os
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
@@ -10,16 +11,18 @@ from cashloom.session import build_session
 from cashloom.sources.snapshot import Snapshot
 from cashloom.sources.store import Store
 from tests.support.files import Landing
+from tests.support.options import session_options
 from tests.support.tables import write_export
 
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     # The tests are many tiny jobs, so they need little memory and a quick start.
+    jvm = "-XX:+UseParallelGC -Xmn400m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m"
     config = {
         "spark.sql.shuffle.partitions": "3",
         "spark.driver.memory": "2g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn400m",
+        "spark.driver.extraJavaOptions": jvm,
         "spark.buffer.pageSize": "1m",
     }
     session = build_session("local[4]", config)
@@ -37,18 +40,8 @@ def sample_data() -> Path:
 @pytest.fixture
 def set_option(spark) -> Iterator[Callable[[str, object], None]]:
     """Sets session options for the length of one test."""
-    earlier: dict[str, str | None] = {}
-
-    def set_one(name: str, value: object) -> None:
-        earlier.setdefault(name, spark.conf.get(name, None))
-        spark.conf.set(name, str(value))
-
-    yield set_one
-    for name, value in earlier.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as stack:
+        yield lambda name, value: stack.enter_context(session_options(spark, {name: value}))
 
 
 @pytest.fixture(params=["whole groups", "sliced groups"])

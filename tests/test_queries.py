@@ -1,17 +1,42 @@
-"""Every query against its restatement in SQL, on the sample export and on an awkward one."""
+"""Every query against its restatement in SQL, on the sample export and on awkward ones."""
+
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import nullcontext
 
 import pytest
 
 from cashloom.queries import card_responses, catalog, shop_cash, sql, streams
 from tests.support.awkward import AwkwardExport
+from tests.support.options import as_if_huge
 from tests.support.tables import assert_matches_sql, rows, run_sql, write_export
 
+SEEDS = {"awkward": 1, "as if huge": 5}
+
 
-@pytest.fixture(scope="module", params=["sample", "awkward"])
-def data_dir(request, spark, tmp_path_factory) -> str:
+@pytest.fixture(scope="module", params=["sample", *SEEDS])
+def data_dir(request, spark, tmp_path_factory) -> Iterator[str]:
     if request.param == "sample":
-        return str(request.getfixturevalue("sample_data") / "sf0.01")
-    return write_export(tmp_path_factory.mktemp("awkward"), **AwkwardExport(seed=1).tables())
+        folder = str(request.getfixturevalue("sample_data") / "sf0.01")
+    else:
+        tables = AwkwardExport(SEEDS[request.param]).tables()
+        folder = write_export(tmp_path_factory.mktemp("awkward"), **tables)
+    with as_if_huge(spark) if request.param == "as if huge" else nullcontext():
+        yield folder
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir) -> Iterator[dict[str, Future[int]]]:
+    """The selected queries' comparisons. They overlap, as one alone leaves most cores idle."""
+
+    def compare(name: str) -> int:
+        return assert_matches_sql(catalog()[name](spark, data_dir), data_dir, name)
+
+    tests = [item for item in request.session.items if item.obj is test_query_matches_its_sql]
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {name: pool.submit(compare, name) for name in names}
+    pool.shutdown(cancel_futures=True)
 
 
 def highest(data_dir: str, table: str, column: str) -> int:
@@ -24,9 +49,9 @@ def assert_distinct_above(ids: list[int], floor: int) -> None:
 
 
 @pytest.mark.parametrize("name", [name for name in catalog() if sql.has_statement(name)])
-def test_query_matches_its_sql(spark, data_dir, name):
-    compared = assert_matches_sql(catalog()[name](spark, data_dir), data_dir, name)
-    assert compared > 0
+def test_query_matches_its_sql(comparisons, name):
+    rows_compared = comparisons[name].result()
+    assert rows_compared > 0
 
 
 def test_shop_outcomes_and_their_messages(spark, data_dir):
