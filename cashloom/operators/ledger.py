@@ -27,17 +27,19 @@ def is_unused_advance() -> Column:
     return (F.col("ohstatus") == codes.ADVANCE) & (F.col("ohopnamt_gl") < 0)
 
 
+def open_rows(ledger: DataFrame) -> DataFrame:
+    """The rows that count towards a debt. Most of a ledger is closed and needn't be read."""
+    return ledger.where("ohopnamt_gl != 0")
+
+
 def debts(ledger: DataFrame) -> DataFrame:
-    """Per customer in the ledger, the ``debt`` and the number of ``ledger_rows``."""
-    return ledger.groupBy("customer_id").agg(
-        total("ohopnamt_gl").alias("debt"), F.count("*").alias("ledger_rows")
-    )
+    """The ``debt`` of each customer who has open rows."""
+    return open_rows(ledger).groupBy("customer_id").agg(total("ohopnamt_gl").alias("debt"))
 
 
 def with_debt(rows: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Add the ``debt`` of each row's customer; 0 without ledger rows."""
-    known = debts(ledger).select("customer_id", "debt")
-    return lookup(rows, known, "customer_id").withColumn("debt", or_zero("debt"))
+    """Add the ``debt`` of each row's customer; 0 if nothing is open."""
+    return lookup(rows, debts(ledger), "customer_id").withColumn("debt", or_zero("debt"))
 
 
 def with_open_invoices(rows: DataFrame, ledger: DataFrame) -> DataFrame:

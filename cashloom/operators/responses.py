@@ -16,6 +16,8 @@ from cashloom.operators import posting
 from cashloom.operators.allocation import LINE_KEY
 from cashloom.operators.joins import lookup
 
+_BRINGS_MONEY = "NOT declined AND amount >= 0"
+
 
 def with_request(files: DataFrame, request_files: DataFrame) -> DataFrame:
     """Add the ``file_id`` of the only request that expects ``finame``, and if it is ``closed``."""
@@ -99,13 +101,11 @@ def reconcile(accepted: DataFrame, entries: DataFrame, request_lines: DataFrame)
 
 def card_payments(settled: DataFrame) -> DataFrame:
     """The reconciled lines that bring in money, with their ``amount`` in major units."""
-    return settled.where("NOT declined AND amount >= 0").select(
-        *LINE_KEY,
-        "customer_id",
-        to_major("amount").alias("amount"),
-        F.col("finame").alias("cachknum"),
-        F.col("glacode").alias("caglcash"),
-        "cagldis",
+    return (
+        settled.where(_BRINGS_MONEY)
+        .withColumn("amount", to_major("amount"))
+        .withColumnsRenamed({"finame": "cachknum", "glacode": "caglcash"})
+        .drop("cardnum", "entdate", "status", "declined")
     )
 
 
@@ -116,8 +116,8 @@ def receipts(payments: DataFrame, run_at: datetime) -> DataFrame:
 
 def outcomes(settled: DataFrame, allocated: DataFrame) -> DataFrame:
     """The reconciled lines with their receipt id, if any, and where the money went."""
-    money_flow = allocated.select(*LINE_KEY, "caxact", "applied", "advance")
-    return settled.join(money_flow, list(LINE_KEY), "left").fillna(0, ["applied", "advance"])
+    unpaid = settled.where(f"NOT ({_BRINGS_MONEY})").drop("amount", "caxact")
+    return allocated.unionByName(unpaid, allowMissingColumns=True).fillna(0, ["applied", "advance"])
 
 
 def closed_requests(request_files: DataFrame, accepted: DataFrame) -> DataFrame:

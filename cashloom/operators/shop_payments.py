@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cashloom import codes
-from cashloom.functions.money import money
 from cashloom.operators import posting
-from cashloom.operators.allocation import LINE_KEY
 from cashloom.operators.customers import with_responsible
 from cashloom.operators.duplicates import in_status
 from cashloom.operators.joins import lookup
@@ -26,23 +24,27 @@ def pending_lines(payment_files: DataFrame, payment_lines: DataFrame) -> DataFra
     return lookup(payment_lines.where(PENDING), checked, "file_id", "inner")
 
 
-def screened(pending: DataFrame, customers: DataFrame) -> DataFrame:
-    """Add ``rejection``: ``refused`` for the payer, ``error`` for the amount, or null to post."""
-    rejection = "CASE WHEN NOT responsible THEN 'refused' WHEN amount < 0 THEN 'error' END"
-    return with_responsible(pending, customers).withColumn("rejection", F.expr(rejection))
-
-
-def postable(lines: DataFrame, use_file_account: bool = False) -> DataFrame:
-    """The screened lines that become payments, with the account that receives their cash.
+def screened(pending: DataFrame, customers: DataFrame, use_file_account: bool = False) -> DataFrame:
+    """Add ``rejection``: ``refused`` for the payer, ``error`` for the amount, or null to post.
 
-    That is one account for all shops, or with ``use_file_account`` the report's own.
+    Also adds ``caglcash``, the account that receives the cash. That is one account for all shops,
+    or with ``use_file_account`` the report's own.
     """
+    rejection = "CASE WHEN NOT responsible THEN 'refused' WHEN amount < 0 THEN 'error' END"
     account = F.col("gl_code") if use_file_account else F.lit(codes.SHOP_CASH_ACCOUNT)
-    return lines.where("rejection IS NULL").select(
-        *LINE_KEY, "customer_id", "amount", account.alias("caglcash")
+    return (
+        with_responsible(pending, customers)
+        .withColumns({"rejection": F.expr(rejection), "caglcash": account})
+        .drop("responsible", "gl_code")
     )
 
 
+def postable(lines: DataFrame) -> DataFrame:
+    """The screened lines that become payments, without what only the staging table needs."""
+    staging_only = ["phone_number", "custcode", "processed", "err_message", "line_no"]
+    return lines.where("rejection IS NULL").drop(*staging_only)
+
+
 def receipts(allocated: DataFrame, run_at: datetime) -> DataFrame:
     """Receipts for allocated payments: a payment if the customer was owing, else an advance."""
     payment = posting.receipt_kind(codes.SHOP_PAYMENT_RECEIPT)
@@ -54,33 +56,24 @@ def receipts(allocated: DataFrame, run_at: datetime) -> DataFrame:
 
 
 def outcomes(lines: DataFrame, allocated: DataFrame) -> DataFrame:
-    """What became of each screened line. A posted line's ``err_message`` is its receipt id."""
-    common = [*LINE_KEY, "customer_id", "amount"]
-    posted = allocated.selectExpr(
-        *common,
-        "IF(was_owing, 'payment', 'advance') AS outcome",
-        "applied",
-        "advance",
-        "CAST(caxact AS string) AS err_message",
-    )
-    message = F.when(F.col("responsible"), NEGATIVE_AMOUNT_MESSAGE).otherwise(
-        F.format_string(NOT_RESPONSIBLE_MESSAGE, "customer_id")
-    )
-    nothing = money(F.lit(0))
-    rejected = lines.where("rejection IS NOT NULL").select(
-        *common,
-        F.col("rejection").alias("outcome"),
-        nothing.alias("applied"),
-        nothing.alias("advance"),
-        message.alias("err_message"),
+    """What became of each screened line, given the ``allocated`` ones that were posted."""
+    return (
+        allocated.unionByName(lines.where("rejection IS NOT NULL"), allowMissingColumns=True)
+        .fillna(0, ["applied", "advance"])
+        .withColumn("outcome", F.expr("coalesce(rejection, IF(was_owing, 'payment', 'advance'))"))
+        .transform(marked_lines)
     )
-    return posted.unionByName(rejected)
 
 
-def marked_lines(lines: DataFrame, results: DataFrame) -> DataFrame:
-    """The attempted lines as they are stored afterwards: processed, with their message."""
-    messages = results.select(*LINE_KEY, "err_message", F.lit(codes.FLAG).alias("processed"))
-    return lines.drop("err_message", "processed").join(messages, list(LINE_KEY))
+def marked_lines(lines: DataFrame) -> DataFrame:
+    """Screened lines as processed. The message is their receipt id, or why they got none."""
+    rejection = F.col("rejection")
+    message = (
+        F.when(rejection == "refused", F.format_string(NOT_RESPONSIBLE_MESSAGE, "customer_id"))
+        .when(rejection == "error", NEGATIVE_AMOUNT_MESSAGE)
+        .otherwise(F.col("caxact").cast("string"))
+    )
+    return lines.withColumns({"processed": F.lit(codes.FLAG), "err_message": message})
 
 
 def file_progress(payment_files: DataFrame, payment_lines: DataFrame) -> DataFrame:

@@ -1,12 +1,13 @@
-"""Posting a batch of payments to the books: the step that the card and shop jobs share."""
+"""Posting a batch of lines to the books: the step that the card and shop jobs share."""
 
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from cashloom.operators import posting
+from cashloom.operators import posting, responses, shop_payments
 from cashloom.operators.allocation import Allocation, allocate
 from cashloom.operators.code_lists import ledger_currency
 from cashloom.operators.joins import Batch
@@ -15,40 +16,36 @@ from cashloom.session import materialize
 from cashloom.sources.store import Run, Store
 
 
+@dataclass(frozen=True)
+class Channel:
+    """A way of paying: which of its lines bring in money, and how its receipts are written."""
+
+    payments: Callable[[DataFrame], DataFrame]
+    receipts: Callable[[DataFrame, datetime], DataFrame]
+
+
+CARD = Channel(responses.card_payments, responses.receipts)
+SHOP = Channel(shop_payments.postable, shop_payments.receipts)
+
+
 class Posting:
-    """What a batch of payments does to a store. Each part is computed once, when first needed.
-
-    ``payments`` has a line key, ``customer_id``, ``amount``, and whatever ``to_receipts``, the
-    channel's way of writing receipts, needs.
-    """
-
-    def __init__(
-        self,
-        store: Store,
-        payments: DataFrame,
-        to_receipts: Callable[[DataFrame, datetime], DataFrame],
-        run: Run,
-    ):
+    """What a channel's lines do to a store. Each part is computed once, when first needed."""
+
+    def __init__(self, store: Store, channel: Channel, lines: DataFrame, run: Run):
         self._store = store
         self._tables = store.snapshot
-        self._incoming = payments
-        self._to_receipts = to_receipts
+        self._channel = channel
+        self._incoming = lines
         self._run = run
 
-    @cached_property
-    def _payers(self) -> Batch:
-        numbered = posting.with_receipt_ids(self._incoming, self._tables["receipts"])
-        return Batch.of(numbered, "customer_id")
-
-    @cached_property
-    def _invoices(self) -> DataFrame:
-        """The payers' open invoices: all that the later steps need of the ledger."""
-        return materialize(self._payers.part_of(self._tables["ledger"].where(is_open_invoice())))
+    @property
+    def lines(self) -> DataFrame:
+        """All lines, each with the id that its receipt gets if it turns out to be a payment."""
+        return self._batch.rows
 
     @property
     def payments(self) -> DataFrame:
-        """The payments with the ids of their receipts."""
-        return self._payers.rows
+        return self._channel.payments(self.lines)
 
     @cached_property
     def allocation(self) -> Allocation:
@@ -57,7 +54,7 @@ class Posting:
 
     @cached_property
     def receipts(self) -> DataFrame:
-        return self._to_receipts(self.allocation.payments, self._run.at)
+        return self._channel.receipts(self.allocation.payments, self._run.at)
 
     @cached_property
     def cash_details(self) -> DataFrame:
@@ -74,11 +71,11 @@ class Posting:
 
     @cached_property
     def balances(self) -> DataFrame:
-        payers = self._payers.part_of(self._tables["customers"])
+        payers = self._batch.part_of(self._tables["customers"])
         return posting.lowered_balances(payers, self.payments)
 
     def commit(self, append: Mapping[str, DataFrame], merge: Mapping[str, DataFrame]) -> None:
-        """Commit the books together with the channel's own record that the payments are done."""
+        """Commit the books together with the channel's own record that the lines are done."""
         self._store.commit(
             self._run,
             append={
@@ -89,3 +86,13 @@ class Posting:
             },
             merge={"ledger": self.paid_invoices, "customers": self.balances, **merge},
         )
+
+    @cached_property
+    def _batch(self) -> Batch:
+        numbered = posting.with_receipt_ids(self._incoming, self._tables["receipts"])
+        return Batch.of(numbered, "customer_id")
+
+    @cached_property
+    def _invoices(self) -> DataFrame:
+        """The payers' open invoices: all that the later steps need of the ledger."""
+        return materialize(self._batch.part_of(self._tables["ledger"].where(is_open_invoice())))

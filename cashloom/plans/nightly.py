@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cashloom import codes
 from cashloom.functions.money import or_zero, to_major, total
 from cashloom.operators.layouts import LAYOUTS, Layout
+from cashloom.operators.ledger import open_rows
 from cashloom.operators.payers import UNRESOLVED
 from cashloom.plans.load import ingest_cash_files
 from cashloom.plans.request import create_requests, requested_lines
@@ -65,7 +66,7 @@ def daily_close(
     movements = [
         card.selectExpr("customer_id", "applied + advance AS card_paid", "applied", "advance"),
         shop.selectExpr("customer_id", "applied + advance AS shop_paid", "applied", "advance"),
-        store["ledger"].selectExpr("customer_id", "ohopnamt_gl AS open_amount"),
+        open_rows(store["ledger"]).selectExpr("customer_id", "ohopnamt_gl AS open_amount"),
         charges.select("customer_id", to_major("amount").alias("requested")),
     ]
     paid, owed = ["card_paid", "shop_paid", "applied", "advance"], ["open_amount", "requested"]

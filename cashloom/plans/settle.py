@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from cashloom.functions.text import base_name
 from cashloom.operators import response_text, responses
 from cashloom.operators.joins import Batch
-from cashloom.plans.books import Posting
+from cashloom.plans.books import CARD, Posting
 from cashloom.session import materialize
 from cashloom.sources.landing import BANK_AREA, LandingTree
 from cashloom.sources.store import Run, Store
@@ -48,24 +48,6 @@ class Settlement:
         self._files = files
         self._run = run
 
-    @cached_property
-    def _records(self) -> DataFrame:
-        return materialize(response_text.records(self._files))
-
-    @cached_property
-    def _addressed(self) -> Batch:
-        tables, envelopes = self._tables, response_text.envelopes(self._records)
-        files = responses.addressed(envelopes, tables["request_files"], tables["card_config"])
-        return Batch.of(files, "file_id")
-
-    @cached_property
-    def _entries(self) -> DataFrame:
-        return response_text.last_entries(self._records)
-
-    @cached_property
-    def _requested(self) -> DataFrame:
-        return self._addressed.part_of(self._tables["request_lines"])
-
     @cached_property
     def results(self) -> DataFrame:
         """Every response with its ``result`` and ``code``."""
@@ -78,7 +60,7 @@ class Settlement:
     @cached_property
     def lines(self) -> DataFrame:
         """The request lines that the accepted responses settle."""
-        return materialize(responses.reconcile(self.accepted, self._entries, self._requested))
+        return responses.reconcile(self.accepted, self._entries, self._requested)
 
     @cached_property
     def closed_requests(self) -> DataFrame:
@@ -86,13 +68,31 @@ class Settlement:
 
     @cached_property
     def posting(self) -> Posting:
-        payments = responses.card_payments(self.lines)
-        return Posting(self._store, payments, responses.receipts, self._run)
+        return Posting(self._store, CARD, self.lines, self._run)
 
     def commit(self) -> None:
         """Post the payments and close their requests together, so none can be posted again."""
-        outcomes = responses.outcomes(self.lines, self.posting.allocation.payments)
-        self.posting.commit(
+        posting = self.posting
+        outcomes = responses.outcomes(posting.lines, posting.allocation.payments)
+        posting.commit(
             append={"response_log": self.results, "card_outcomes": outcomes},
-            merge={"request_lines": self.lines, "request_files": self.closed_requests},
+            merge={"request_lines": posting.lines, "request_files": self.closed_requests},
         )
+
+    @cached_property
+    def _records(self) -> DataFrame:
+        return materialize(response_text.records(self._files))
+
+    @cached_property
+    def _addressed(self) -> Batch:
+        tables, envelopes = self._tables, response_text.envelopes(self._records)
+        files = responses.addressed(envelopes, tables["request_files"], tables["card_config"])
+        return Batch.of(files, "file_id")
+
+    @cached_property
+    def _entries(self) -> DataFrame:
+        return response_text.last_entries(self._records)
+
+    @cached_property
+    def _requested(self) -> DataFrame:
+        return self._addressed.part_of(self._tables["request_lines"])

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 
 from cashloom import codes
 from cashloom.operators import duplicates, payers, shop_payments
-from cashloom.plans.books import Posting
+from cashloom.operators.joins import Batch
+from cashloom.plans.books import SHOP, Posting
 from cashloom.session import materialize
 from cashloom.sources.snapshot import Snapshot
 from cashloom.sources.store import Run, Store
@@ -19,6 +20,9 @@ def check_duplicate_files(store: Store, run: Run, *, against_history: bool = Fal
     run = run.step("check")
     if not store.is_done(run):
         files, lines = store["payment_files"], store["payment_lines"]
+        if not against_history:
+            new_files = duplicates.in_status(files, codes.FILE_LOADED).select("file_id")
+            lines = Batch.of(new_files, "file_id").part_of(lines)
         verdicts = materialize(duplicates.check_new_files(files, lines, against_history))
         # The log names this run, while the files keep the run that loaded them.
         log = verdicts.drop("run_id")
@@ -44,7 +48,8 @@ def assign_payments(store: Store, run: Run, *, use_file_account: bool = False) -
     """
     run = run.step("assign")
     if not store.is_done(run):
-        progress = shop_payments.file_progress(store["payment_files"], store["payment_lines"])
+        waiting = payers.unresolved_lines(store["payment_lines"])
+        progress = shop_payments.file_progress(store["payment_files"], waiting)
         finished = duplicates.in_status(progress, codes.FILE_PROCESSED)
         post_lines(store, store["payment_lines"], run, finished, use_file_account)
     return store.rows_of(run, "shop_outcomes")
@@ -61,18 +66,20 @@ def post_lines(
 
     Lines are screened before anything is posted, so a bad one gets its message and stops no other.
     """
-    pending = shop_payments.pending_lines(store["payment_files"], lines)
-    attempted = materialize(shop_payments.screened(pending, store["customers"]))
-    payments = shop_payments.postable(attempted, use_file_account)
-    posting = Posting(store, payments, shop_payments.receipts, run)
-    outcomes = shop_payments.outcomes(attempted, posting.allocation.payments)
-    merge = {"payment_lines": shop_payments.marked_lines(attempted, outcomes)}
+    posting = Posting(store, SHOP, screened_lines(store.snapshot, lines, use_file_account), run)
+    outcomes = shop_payments.outcomes(posting.lines, posting.allocation.payments)
+    merge = {"payment_lines": shop_payments.marked_lines(posting.lines)}
     if finished_files is not None:
         merge["payment_files"] = finished_files
     posting.commit(append={"shop_outcomes": outcomes}, merge=merge)
 
 
+def screened_lines(tables: Snapshot, lines: DataFrame, use_file_account: bool = False) -> DataFrame:
+    """Those of the staged ``lines`` that are pending, each cleared for posting or rejected."""
+    pending = shop_payments.pending_lines(tables["payment_files"], lines)
+    return shop_payments.screened(pending, tables["customers"], use_file_account)
+
+
 def postable_lines(tables: Snapshot) -> DataFrame:
     """The payments that `assign_payments` would post."""
-    pending = shop_payments.pending_lines(tables["payment_files"], tables["payment_lines"])
-    return shop_payments.postable(shop_payments.screened(pending, tables["customers"]))
+    return shop_payments.postable(screened_lines(tables, tables["payment_lines"]))

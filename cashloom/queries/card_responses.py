@@ -131,9 +131,7 @@ def post_card_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     store, run, settlement = _settlement(spark, data_dir)
     store.commit(run, append={"receipts": responses.receipts(settlement.posting.payments, run.at)})
-    last = ["careasoncode", "causername", "carem"]
-    receipts = store.rows_of(run, "receipts")
-    return receipts.select(*LINE_KEY, *receipts.drop("channel", *LINE_KEY, *last).columns, *last)
+    return store.rows_of(run, "receipts").drop("channel")
 
 
 def build_cash_details(spark: SparkSession, data_dir: str) -> DataFrame:

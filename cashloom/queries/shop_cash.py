@@ -9,7 +9,7 @@ from cashloom.operators.code_lists import with_status_text
 from cashloom.operators.customers import with_responsible
 from cashloom.operators.ledger import with_open_invoices
 from cashloom.plans import shop_cash
-from cashloom.plans.books import Posting
+from cashloom.plans.books import SHOP, Posting
 from cashloom.queries.rehearsal import business_run, read_tables, scratch_store
 from cashloom.reports import staging, suspense
 from cashloom.session import materialize
@@ -62,11 +62,9 @@ def post_shop_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     class even if part of it is left over.
     """
     store, run = scratch_store(spark, data_dir), business_run(spark)
-    posting = Posting(store, shop_cash.postable_lines(store.snapshot), shop_payments.receipts, run)
-    store.commit(run, append={"receipts": posting.receipts})
-    return store.rows_of(run, "receipts").selectExpr(
-        *LINE_KEY, "* EXCEPT (file_id, line_num, channel, causername, carem)", "carem"
-    )
+    lines = shop_cash.screened_lines(store.snapshot, store["payment_lines"])
+    store.commit(run, append={"receipts": Posting(store, SHOP, lines, run).receipts})
+    return store.rows_of(run, "receipts").drop("channel", "causername")
 
 
 def allocate_fifo_many(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cashloom.functions.money import total
 from cashloom.operators.joins import lookup
+from cashloom.operators.ledger import open_rows
 from cashloom.sources.snapshot import Snapshot
 
 _MOVEMENTS = ["received", "allocated", "ledger_fall", "balance_fall"]
@@ -46,7 +47,7 @@ def _books(tables: Snapshot, sign: int) -> DataFrame:
     records = {
         "received": (receipts, "cachkamt"),
         "allocated": (lookup(details, receipts, "caxact"), "cadamt_gl"),
-        "ledger_fall": (tables["ledger"], "-ohopnamt_gl"),
+        "ledger_fall": (open_rows(tables["ledger"]), "-ohopnamt_gl"),
         "balance_fall": (tables["customers"], "-cscurbalance"),
     }
     signed = (

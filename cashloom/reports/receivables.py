@@ -8,13 +8,19 @@ from pyspark.sql import functions as F
 from cashloom.functions.columns import age_in_days
 from cashloom.functions.money import money, total
 from cashloom.operators.allocation import allocate
-from cashloom.operators.ledger import debts, is_open_invoice, is_payable, is_unused_advance
+from cashloom.operators.ledger import (
+    debts,
+    is_open_invoice,
+    is_payable,
+    is_unused_advance,
+    open_rows,
+)
 
 
 def open_balances(customers: DataFrame, ledger: DataFrame) -> DataFrame:
     """Each customer's debt, its payable and credit parts, and the stored balance's ``drift``."""
     amount = F.col("ohopnamt_gl")
-    sums = ledger.groupBy("customer_id").agg(
+    sums = open_rows(ledger).groupBy("customer_id").agg(
         total(amount).alias("open_amount"),
         total(amount, is_payable()).alias("payable"),
         total(amount, amount < 0).alias("credit"),
@@ -30,7 +36,7 @@ def open_balances(customers: DataFrame, ledger: DataFrame) -> DataFrame:
 def open_by_account(ledger: DataFrame, currency: str) -> DataFrame:
     """What is open per general ledger account and row status, stated in the ledger's currency."""
     return (
-        ledger.where("ohopnamt_gl != 0")
+        open_rows(ledger)
         .groupBy(F.lit(currency).alias("gl_currency"), "ohglar", "ohstatus")
         .agg(F.count("*").alias("open_rows"), total("ohopnamt_gl").alias("open_amount"))
     )

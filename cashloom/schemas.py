@@ -77,9 +77,9 @@ BILLING_TABLES = {
 # Tables that the jobs fill. They start empty.
 JOB_TABLES = {
     "receipts": Table(
-        "caxact bigint, customer_id bigint, caentdate timestamp_ntz, cachknum string, "
-        "cachkamt decimal(18,2), caglcash string, cagldis string, catype int, carem string, "
-        "causername string, careasoncode int, channel string, file_id bigint, line_num bigint, "
+        "channel string, file_id bigint, line_num bigint, caxact bigint, customer_id bigint, "
+        "caentdate timestamp_ntz, cachknum string, cachkamt decimal(18,2), caglcash string, "
+        "cagldis string, catype int, careasoncode int, causername string, carem string, "
         "run_id string"
     ),
     "cash_details": Table(

@@ -2,7 +2,6 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,17 +47,20 @@ class Snapshot:
 
 def read_table(spark: SparkSession, name: str, files: TableFiles) -> DataFrame:
     """A table's current rows."""
-    table = TABLES[name]
-    if files.parts:
-        rows = spark.read.schema(table.ddl).parquet(*files.parts)
-    else:
-        nulls = ", ".join(f"CAST(NULL AS {kind}) AS {col}" for col, kind in table.types.items())
-        rows = spark.sql(f"SELECT {nulls} LIMIT 0")
+    rows = read_parts(spark, name, files.parts)
     if files.changes is None:
         return rows
-    changes = read_changes(spark, name, files.changes)
-    unchanged = rows.join(changes, list(table.key), "left_anti")
-    return unchanged.unionByName(changes.where(~F.col(DELETED)).drop(DELETED))
+    # A store counts the changes that it keeps beside a table, and keeps only a bounded number.
+    return with_changes(name, rows, read_changes(spark, name, files.changes), are_few=True)
+
+
+def read_parts(spark: SparkSession, name: str, parts: Sequence[str]) -> DataFrame:
+    """The rows in some of a table's Parquet files or folders, possibly in none."""
+    table = TABLES[name]
+    if parts:
+        return spark.read.schema(table.ddl).parquet(*parts)
+    nulls = ", ".join(f"CAST(NULL AS {kind}) AS {column}" for column, kind in table.types.items())
+    return spark.sql(f"SELECT {nulls} LIMIT 0")
 
 
 def read_changes(spark: SparkSession, name: str, path: str) -> DataFrame:
@@ -66,22 +68,8 @@ def read_changes(spark: SparkSession, name: str, path: str) -> DataFrame:
     return spark.read.schema(f"{TABLES[name].ddl}, {DELETED} boolean").parquet(path)
 
 
-def split_by_changes(
-    spark: SparkSession, name: str, files: TableFiles
-) -> tuple[list[str], list[str]]:
-    """The table's Parquet files that hold a changed key, and those that hold none."""
-    if not files.parts:
-        return [], []
-    table = TABLES[name]
-    per_file = (
-        spark.read.schema(table.ddl)
-        .parquet(*files.parts)
-        .select(*table.key, "_metadata.file_path")
-        .join(read_changes(spark, name, files.changes), list(table.key), "left")
-        .groupBy("file_path")
-        .agg(F.count(DELETED))
-    )
-    touched, untouched = [], []
-    for uri, changed_rows in sorted(per_file.collect()):
-        (touched if changed_rows else untouched).append(unquote(uri))
-    return touched, untouched
+def with_changes(name: str, rows: DataFrame, changes: DataFrame, are_few: bool) -> DataFrame:
+    """A table's ``rows`` after ``changes`` have replaced, added or removed theirs by key."""
+    key = list(TABLES[name].key)
+    unchanged = rows.join(F.broadcast(changes) if are_few else changes, key, "left_anti")
+    return unchanged.unionByName(changes.where(~F.col(DELETED)).drop(DELETED))

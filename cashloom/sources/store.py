@@ -9,10 +9,11 @@ writer at a time; one that has fallen behind fails instead of publishing.
 import json
 import logging
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import datetime
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +26,8 @@ from cashloom.sources.snapshot import (
     Snapshot,
     TableFiles,
     read_changes,
-    read_table,
-    split_by_changes,
+    read_parts,
+    with_changes,
 )
 
 # Up to this many changed rows are kept beside a table and applied on reading, so that a small
@@ -139,9 +140,19 @@ class Store:
 
     def _fold(self, name: str, files: TableFiles) -> TableFiles:
         """Apply the changes for good. Files without a changed key stay as they are."""
-        touched, untouched = split_by_changes(self.spark, name, files)
-        current = read_table(self.spark, name, replace(files, parts=touched))
-        return TableFiles([*untouched, self._write(name, current)])
+        changes = read_changes(self.spark, name, files.changes)
+        hits = self._changes_per_file(name, files.parts, changes) if files.parts else {}
+        touched = read_parts(self.spark, name, [file for file in hits if hits[file]])
+        rewritten = self._write(name, with_changes(name, touched, changes, are_few=False))
+        return TableFiles([*(file for file in hits if not hits[file]), rewritten])
+
+    def _changes_per_file(
+        self, name: str, parts: Sequence[str], changes: DataFrame
+    ) -> dict[str, int]:
+        key = list(TABLES[name].key)
+        located = read_parts(self.spark, name, parts).select(*key, "_metadata.file_path")
+        counts = located.join(changes, key, "left").groupBy("file_path").agg(F.count(DELETED))
+        return {unquote(uri): count for uri, count in sorted(counts.collect())}
 
     def _write(self, name: str, rows: DataFrame) -> str:
         path = f"{self.root}/{name}/v{self.version + 1}-{uuid.uuid4().hex}"

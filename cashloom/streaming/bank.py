@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cashloom import codes
+from cashloom.functions.money import total
 from cashloom.functions.text import base_name
 from cashloom.operators.debits import card_debts
 from cashloom.operators.joins import lookup
-from cashloom.operators.ledger import debts
 from cashloom.operators.request_text import open_requests
 from cashloom.operators.running import Sweep, min_so_far, running, sum_so_far
 from cashloom.plans.request import debitable_cards
@@ -53,7 +53,10 @@ def list_debit_candidates(store: Store, ledger: DataFrame, pace: Pace = Pace())
         changes = rated.fillna(0, "ledger_rows").withColumn(DELETED, below)
         store.commit(run, merge={"debit_candidates": changes})
 
-    return start(store, "candidate-stream", debts(ledger), update, pace)
+    debts = ledger.groupBy("customer_id").agg(
+        total("ohopnamt_gl").alias("debt"), F.count("*").alias("ledger_rows")
+    )
+    return start(store, "candidate-stream", debts, update, pace)
 
 
 def watch_requests(
