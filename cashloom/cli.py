@@ -167,10 +167,11 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     arguments = vars(_parser().parse_args(argv))
     function, parameters = _COMMANDS[arguments.pop("command")]
     output = arguments.pop("output", None)
+    config = dict(option.split("=", 1) for option in arguments.pop("conf", []))
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger(cashloom.__name__).setLevel(logging.INFO)
 
-    spark = spark or build_session()
+    spark = spark or build_session(config=config)
     if "spark" in parameters:
         arguments["spark"] = spark
     if "store" in parameters:
@@ -200,4 +201,7 @@ def _parser() -> argparse.ArgumentParser:
             if parameter != "spark":
                 command.add_argument(f"--{parameter.replace('_', '-')}", **_OPTIONS[parameter])
         command.add_argument("--output", help="new folder for the whole result, as Parquet")
+        command.add_argument(
+            "--conf", action="append", metavar="NAME=VALUE", help="a Spark option; may be repeated"
+        )
     return parser

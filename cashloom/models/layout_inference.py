@@ -15,8 +15,8 @@ from cashloom import codes
 from cashloom.functions import text
 from cashloom.operators.joins import lookup
 from cashloom.operators.layouts import FIELDS, LAYOUTS, Layout
+from cashloom.operators.lines import file_lines
 from cashloom.operators.shop_reports import route
-from cashloom.sources.landing import file_lines
 
 _SEPARATORS = " \t|:;"
 _WORD_WITH_LEAD = rf"\G[{_SEPARATORS}]*+[^{_SEPARATORS}]++"
@@ -27,18 +27,15 @@ _EDGES = "stack(2, 'left', first, 'right', last) AS (aligned, edge)"
 def unrouted_words(files: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
     """Every ``word`` of the reports without a layout, with its ``first`` and ``last`` position."""
     reports = route(files, layouts).where("action = 'no_layout'")
-    pieces = file_lines(reports.fillna("", "source").repartition("path")).select(
-        "source",
-        "path",
-        "line_no",
-        F.posexplode(F.regexp_extract_all("raw", F.lit(_WORD_WITH_LEAD), 0)).alias("nth", "piece"),
-    )
+    spaced_words = F.posexplode(F.regexp_extract_all("raw", F.lit(_WORD_WITH_LEAD), 0))
     along_line = Window.partitionBy("path", "line_no").orderBy("nth")
     return (
-        pieces.withColumn("last", F.sum(F.length("piece")).over(along_line))
-        .withColumn("word", text.from_cp866(F.ltrim("piece", F.lit(_SEPARATORS))))
+        file_lines(reports.fillna("", "source"))
+        .select("source", "path", "first_line_no", "line_no", spaced_words.alias("nth", "spaced"))
+        .withColumn("last", F.sum(F.length("spaced")).over(along_line))
+        .withColumn("word", text.from_cp866(F.ltrim("spaced", F.lit(_SEPARATORS))))
         .withColumn("first", F.expr("last - length(word) + 1"))
-        .drop("nth", "piece")
+        .drop("nth", "spaced")
     )
 
 
@@ -99,7 +96,7 @@ def _recognised(words: DataFrame, customers: DataFrame, phone_services: DataFram
         .agg(F.expr("bool_or(is_code) AS is_code"), F.expr("bool_or(NOT is_code) AS is_phone"))
     )
     number = text.whole_number("word")
-    down_column = Window.partitionBy("path", "last").orderBy("line_no")
+    down_column = Window.partitionBy("path", "first_line_no", "last").orderBy("line_no")
     counted = words.withColumn("counts_up", F.lag(number).over(down_column) == number - 1)
     roles = F.array(
         # A company's phones or codes can count up too, but those are in the directory.

@@ -35,7 +35,8 @@ _CLUES = _REMEMBERED_CLUES | _DIRECTORY_CLUES
 # Without hand-resolved examples, all evidence counts the same, except a bare amount.
 _UNTRAINED = Logistic(-3.0, dict.fromkeys(_CLUES, 4.0) | {"used_amount": 1.0})
 
-_FOLDS = 2
+# Outside of training, all lines are in the same fold.
+_ONE_MEMORY = "true"
 
 
 @dataclass(frozen=True)
@@ -52,12 +53,13 @@ class PayerMatcher:
         """Learn from the ``lines`` that have a payer and save the model in a new ``folder``."""
         spark = lines.sparkSession
         known = lookup(lines, customers.select("customer_id"), "customer_id", "left_semi")
-        _remember(known).write.parquet(f"{folder}/memory")
+        _remember(known, _ONE_MEMORY).write.parquet(f"{folder}/memory")
 
-        # The weights are fitted on files that the memory in use has not seen, as in real life.
-        held_out = F.pmod(F.xxhash64("file_id"), F.lit(_FOLDS)) == 0
-        hard = materialize(payers.unmatched(known.where(held_out), customers, phone_services))
-        evidence = _evidence(hard, _remember(known.where(~held_out)), customers, phone_services)
+        # No line may vouch for itself, so each half of the files is scored by the other's memory.
+        half = "xxhash64(file_id) < 0"
+        hard = materialize(payers.unmatched(known, customers, phone_services))
+        memory = _remember(known, fold=half)
+        evidence = _evidence(hard, memory, f"NOT {half}", customers, phone_services)
         examples = evidence.join(hard, list(LINE_KEY)).withColumn(
             "is_payer", F.col("candidate") == F.col("customer_id")
         )
@@ -74,7 +76,7 @@ class PayerMatcher:
     ) -> DataFrame:
         """Add ``suggested_id`` and ``confidence`` to unmatched lines; null without evidence."""
         best = (
-            _evidence(hard, self.memory, customers, phone_services)
+            _evidence(hard, self.memory, _ONE_MEMORY, customers, phone_services)
             .withColumn("confidence", self.regression.probability())
             .groupBy(*LINE_KEY)
             .agg(
@@ -106,13 +108,13 @@ def _with_clues(lines: DataFrame, clues: dict[str, str], *keep: str) -> DataFram
     return lines.selectExpr(*keep, f"stack({len(clues)}, {pairs}) AS (kind, clue)").dropna()
 
 
-def _remember(known: DataFrame) -> DataFrame:
-    """Per clue, its most frequent payer. ``strength`` grows with their count and their share."""
+def _remember(known: DataFrame, fold: str) -> DataFrame:
+    """Per ``fold`` and clue, its usual payer. ``strength`` grows with their count and share."""
     return (
-        _with_clues(known, _REMEMBERED_CLUES, "customer_id")
-        .groupBy("kind", "clue", "customer_id")
+        _with_clues(known, _REMEMBERED_CLUES, "customer_id", f"{fold} AS fold")
+        .groupBy("fold", "kind", "clue", "customer_id")
         .count()
-        .groupBy("kind", "clue")
+        .groupBy("fold", "kind", "clue")
         .agg(
             F.expr("min_by(customer_id, struct(-count, customer_id)) AS candidate"),
             F.expr("max(count) / (sum(count) + 1) AS strength"),
@@ -152,12 +154,15 @@ def _look_up(hard: DataFrame, customers: DataFrame, phone_services: DataFrame) -
 
 
 def _evidence(
-    hard: DataFrame, memory: DataFrame, customers: DataFrame, phone_services: DataFrame
+    hard: DataFrame, memory: DataFrame, fold: str, customers: DataFrame, phone_services: DataFrame
 ) -> DataFrame:
     """Per line and existing ``candidate``, the strength of each kind of clue."""
     hard = hard.withColumn("typed", clean_code("custcode"))
-    leads = memory.unionByName(_look_up(hard, customers, phone_services))
-    votes = lookup(_with_clues(hard, _CLUES, *LINE_KEY), leads, ["kind", "clue"], "inner")
+    to_recall = _with_clues(hard, _REMEMBERED_CLUES, *LINE_KEY, f"{fold} AS fold")
+    recalled = lookup(to_recall, memory, ["fold", "kind", "clue"], "inner").drop("fold")
+    to_look_up = _with_clues(hard, _DIRECTORY_CLUES, *LINE_KEY)
+    leads = _look_up(hard, customers, phone_services)
+    votes = recalled.unionByName(lookup(to_look_up, leads, ["kind", "clue"], "inner"))
     return (
         lookup(votes, customers.selectExpr("customer_id AS candidate"), "candidate", "left_semi")
         .groupBy(*LINE_KEY, "candidate")

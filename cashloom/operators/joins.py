@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cashloom.operators.skew import group_sizes, hot_groups
+from cashloom.operators.skew import hot_groups
 from cashloom.session import materialize_measured, shuffle_partitions
 
 # The keys of a batch of up to this many rows are broadcast.
@@ -39,8 +40,8 @@ def salted_join(rows: DataFrame, partners: DataFrame, key: str) -> DataFrame:
     Such a key is little input and much output, so adaptive execution doesn't see it. Its partners
     are dealt out to many tasks, and each of these gets a copy of its rows.
     """
-    hot = hot_groups(group_sizes(partners, [key]), [key], MAX_UNSALTED_PARTNERS)
-    if hot is None:
+    hot = hot_groups(partners, [key], MAX_UNSALTED_PARTNERS)
+    if not hot.rows:
         return lookup(rows, partners, key, "inner")
     tasks = shuffle_partitions(rows.sparkSession)
     salts = F.when(hot.contain_row, tasks).otherwise(1)
@@ -52,7 +53,7 @@ def salted_join(rows: DataFrame, partners: DataFrame, key: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Batch:
-    """The rows that one run works on, computed once, with the count and range of an id column.
+    """The rows that one run works on, computed once, with the count and range of a key column.
 
     A night concerns a sliver of the stored history. A batch picks that sliver out of a table
     where it lies, so that the history is not shuffled for it.
@@ -61,8 +62,8 @@ class Batch:
     rows: DataFrame
     key: str
     count: int
-    lowest: int | None
-    highest: int | None
+    lowest: Any
+    highest: Any
 
     @classmethod
     def of(cls, rows: DataFrame, key: str) -> "Batch":

@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cashloom.functions import text
-from cashloom.operators.running import Sweep, latest, running
-from cashloom.sources.landing import BANK_AREA, file_lines, in_area, long_files
+from cashloom.operators.lines import file_lines, within_files
+from cashloom.operators.running import Sweep, latest
+from cashloom.sources.landing import BANK_AREA, in_area
 
 # The records of a response: "name:count;", that many "number:card:unpaid:error;", and
 # "name:total:rest". Where the rest has a colon, what precedes it must be empty or the token.
@@ -33,7 +34,7 @@ def records(files: DataFrame) -> DataFrame:
                    WHEN line_no = ficount + 2 THEN 'footer' END"""
     is_entry, is_footer = F.col("role") == "entry", F.col("role") == "footer"
     return (
-        running(lines, ["path"], from_header, sizes=long_files(files))
+        within_files(lines, files, from_header)
         .withColumn("role", F.expr(role))
         .where("role IS NOT NULL")
         .withColumn("fields", F.split("raw", ":", 4))

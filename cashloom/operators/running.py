@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cashloom.functions.columns import ColumnLike, column
-from cashloom.operators.skew import group_sizes, hot_groups
+from cashloom.operators.skew import HotGroups, hot_groups
 from cashloom.session import materialize, shuffle_partitions
 
 # Session option: groups with more rows than this are sliced.
@@ -80,18 +80,18 @@ class Sweep:
 
 
 def running(
-    rows: DataFrame, keys: Sequence[str], *sweeps: Sweep, sizes: DataFrame | None = None
+    rows: DataFrame, keys: Sequence[str], *sweeps: Sweep, hot: HotGroups | None = None
 ) -> DataFrame:
     """Add the columns of each sweep, computed within the groups of ``keys``.
 
     A later sweep may use the columns of an earlier one. Without keys, all rows are one group.
     Counting the groups reads ``rows`` once more, so either materialize costly rows first, or
-    pass ``sizes``: the keys of the groups that may be large, with an estimate of their ``rows``.
+    say which groups are ``hot``.
     """
     spark = rows.sparkSession
     limit = int(spark.conf.get(GROUP_LIMIT_OPTION, str(_DEFAULT_GROUP_LIMIT)))
-    hot = hot_groups(group_sizes(rows, keys) if sizes is None else sizes, keys, limit)
-    if hot is None:
+    hot = hot or hot_groups(rows, keys, limit)
+    if not hot.rows:
         return reduce(partial(_sweep_whole, keys), sweeps, rows)
 
     slices = min(math.ceil(2 * hot.rows / limit), 4 * shuffle_partitions(spark))

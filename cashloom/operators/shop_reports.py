@@ -18,9 +18,10 @@ from cashloom.functions.columns import local_time, translated
 from cashloom.functions.money import total
 from cashloom.operators.identifiers import highest_id
 from cashloom.operators.layouts import LAYOUTS, DetailFormat, Layout, Mark, Span
-from cashloom.operators.running import Sweep, latest, numbered, previous, running
+from cashloom.operators.lines import file_lines, within_files
+from cashloom.operators.running import Sweep, latest, numbered, previous
 from cashloom.session import materialize
-from cashloom.sources.landing import SHOP_AREA, file_lines, in_area, long_files
+from cashloom.sources.landing import SHOP_AREA, in_area
 
 # Files that the shops' own tools leave in the tree.
 DONE_SUFFIX = ".proc"
@@ -101,7 +102,7 @@ def checked_lines(files: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> Data
     by_key = Sweep(["header_line_no", "line_num", "line_no"], {"previous_key": previous(key)})
     repeat = F.when(key == F.col("previous_key"), "repeated_line")
     return (
-        running(lines, ["path"], down_the_page, by_key, sizes=long_files(files))
+        within_files(lines, files, down_the_page, by_key)
         .withColumn("reason", F.coalesce(fault, repeat))
         .drop("previous_key")
     )

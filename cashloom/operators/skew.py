@@ -19,20 +19,14 @@ class HotGroups:
     rows: int
 
 
-def group_sizes(table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The number of ``rows`` in each group."""
-    return table.groupBy(*keys).agg(F.count("*").alias("rows"))
-
-
-def hot_groups(sizes: DataFrame, keys: Sequence[str], limit: int) -> HotGroups | None:
-    """The groups with more than ``limit`` rows, or None if there are none. Runs a job.
+def hot_groups(table: DataFrame, keys: Sequence[str], limit: int) -> HotGroups:
+    """Count the table's groups now, and return those with more than ``limit`` rows.
 
     Groups are told by a hash of their keys. One that merely shares the hash of a hot group is
     treated as hot too, which changes no result.
     """
     group = f"xxhash64({', '.join(['0', *keys])})"
-    largest = sizes.where(F.col("rows") > limit).selectExpr(group, "rows").orderBy(F.desc("rows"))
-    found = dict(largest.take(_MAX_HOT_GROUPS))
-    if not found:
-        return None
-    return HotGroups(F.expr(f"{group} IN ({', '.join(map(str, found))})"), sum(found.values()))
+    sizes = table.groupBy(F.expr(group)).count().where(F.col("count") > limit)
+    found = dict(sizes.orderBy(F.desc("count")).take(_MAX_HOT_GROUPS))
+    is_listed = f"{group} IN ({', '.join(map(str, found))})" if found else "false"
+    return HotGroups(F.expr(is_listed), sum(found.values()))

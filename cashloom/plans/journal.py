@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cashloom.operators import posting, responses
 from cashloom.operators.allocation import LINE_KEY, allocate
+from cashloom.operators.joins import Batch
 from cashloom.operators.journal import journal, require_balanced
 from cashloom.plans.settle import Settlement
 from cashloom.plans.shop_cash import postable_lines
@@ -14,10 +15,11 @@ from cashloom.sources.store import Run, Store
 
 def journalize(store: Store, run: Run) -> DataFrame:
     """Write and return the journal of the receipts that a run's jobs have stored."""
-    receipts = store["receipts"].where(F.col("run_id").startswith(f"{run.id}/"))
-    details = store["cash_details"].join(receipts, F.col("cadxact") == F.col("caxact"))
+    of_run = store["receipts"].where(F.col("run_id").startswith(f"{run.id}/"))
+    receipts = Batch.of(of_run.withColumnRenamed("caxact", "cadxact"), "cadxact")
+    details = receipts.part_of(store["cash_details"]).join(receipts.rows, "cadxact")
     entries = journal(
-        receipts.selectExpr("channel", "caglcash AS account", "cachkamt AS debit"),
+        receipts.rows.selectExpr("channel", "caglcash AS account", "cachkamt AS debit"),
         details.selectExpr("channel", "cadglar AS account", "cadamt_gl AS credit"),
     )
     return _write(store, run.step("journal"), entries)

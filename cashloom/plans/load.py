@@ -84,8 +84,9 @@ def quarantine(rejects: DataFrame, keep_discards: bool = True) -> dict[str, Data
 
 def loaded_payments(store: Store, run: Run) -> DataFrame:
     """The payments that a run staged, each with the report line that it came from."""
-    lines = store["payment_lines"].where("line_no IS NOT NULL")
-    return lookup(lines, store.rows_of(run, "payment_files"), "file_id", "inner").select(
+    files = store.rows_of(run, "payment_files")
+    lines = store["payment_lines"].where(F.col("file_id") >= files.agg(F.min("file_id")).scalar())
+    return lookup(lines, files, "file_id", "inner").select(
         "path",
         "line_no",
         "header_line_no",

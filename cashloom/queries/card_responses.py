@@ -13,7 +13,7 @@ from cashloom.operators.running import numbered
 from cashloom.plans import settle
 from cashloom.plans.settle import Settlement
 from cashloom.queries.rehearsal import (
-    archive,
+    archive_by_path,
     business_run,
     read_tables,
     restored_tree,
@@ -53,7 +53,7 @@ def read_response_file(spark: SparkSession, data_dir: str) -> DataFrame:
     ``amount`` is the money that stayed unpaid, in major units, and ``line_no`` is the entry's place
     in the file.
     """
-    records = response_text.records(archive(read_tables(spark, data_dir)).repartition("path"))
+    records = response_text.records(archive_by_path(read_tables(spark, data_dir)))
     well_formed = response_text.envelopes(records).where("verdict = 'ok'")
     return lookup(response_text.last_entries(records), well_formed, "path", "left_semi").select(
         "path",
@@ -106,7 +106,7 @@ def response_discrepancies(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = read_tables(spark, data_dir)
     return cards.response_discrepancies(
-        archive(tables), tables["request_files"], tables["request_lines"]
+        archive_by_path(tables), tables["request_files"], tables["request_lines"]
     )
 
 
@@ -220,10 +220,10 @@ def close_request_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _response_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    files = in_area(archive(read_tables(spark, data_dir)), BANK_AREA)
+    files = in_area(read_tables(spark, data_dir)["landing_files"], BANK_AREA)
     return files.select("path", base_name("path").alias("finame"))
 
 
 def _settlement(spark: SparkSession, data_dir: str) -> tuple[Store, Run, Settlement]:
     store, run = scratch_store(spark, data_dir), business_run(spark)
-    return store, run, Settlement(store, archive(store.snapshot).repartition("path"), run)
+    return store, run, Settlement(store, archive_by_path(store.snapshot), run)

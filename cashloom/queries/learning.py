@@ -10,7 +10,7 @@ from cashloom.models import cash_forecast, decline_risk, layout_inference, payer
 from cashloom.models.quality import publish_quality
 from cashloom.operators import payers
 from cashloom.operators.allocation import LINE_KEY
-from cashloom.queries.rehearsal import archive, business_run, read_tables
+from cashloom.queries.rehearsal import archive_by_path, business_run, read_tables
 from cashloom.reports.payments import recorded_payments
 from cashloom.session import materialize, scratch_folder
 
@@ -93,7 +93,7 @@ def infer_report_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     and ``agreement`` says how far to trust a position when writing the folder's layout.
     """
     tables = read_tables(spark, data_dir)
-    words = layout_inference.unrouted_words(archive(tables))
+    words = layout_inference.unrouted_words(archive_by_path(tables))
     return layout_inference.infer_fields(words, tables["customers"], tables["phone_services"])
 
 
@@ -103,6 +103,6 @@ def load_inferred_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     Shows how much cash is waiting there. Nothing is staged.
     """
     tables = read_tables(spark, data_dir)
-    words = materialize(layout_inference.unrouted_words(archive(tables)))
+    words = materialize(layout_inference.unrouted_words(archive_by_path(tables)))
     fields = layout_inference.infer_fields(words, tables["customers"], tables["phone_services"])
     return layout_inference.read_payments(words, fields)

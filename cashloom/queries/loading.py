@@ -7,16 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from cashloom.functions.text import from_cp866
 from cashloom.operators import shop_reports
 from cashloom.operators.layouts import CENTER_1, CENTER_2, CENTER_3, EAST_1, LAYOUTS, Layout
+from cashloom.operators.lines import file_lines
 from cashloom.plans import load
 from cashloom.queries.rehearsal import (
     archive,
+    archive_by_path,
     business_run,
     read_tables,
     restored_tree,
     scratch_store,
 )
 from cashloom.session import materialize
-from cashloom.sources.landing import SHOP_AREA, file_lines
+from cashloom.sources.landing import SHOP_AREA
 from cashloom.sources.snapshot import Snapshot
 
 _PAYMENT = ["gl_code", "line_num", "custcode", "phone_number", "amount"]
@@ -163,7 +165,7 @@ def register_report_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the archived reports; one row per staged payment afterwards, old or new."""
     store, run = scratch_store(spark, data_dir), business_run(spark)
-    reports = archive(store.snapshot).repartition("path")
+    reports = archive(store.snapshot)
     store.commit(run, append=load.staging_rows(store, reports, run))
     staged = store["payment_lines"].join(store["payment_files"], "file_id", "left")
     return staged.select("file_id", "file_status", *_PAYMENT, "customer_id", "processed")
@@ -198,8 +200,7 @@ def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _checked(tables: Snapshot, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
-    # Moving whole files is cheaper than moving their lines.
-    return shop_reports.checked_lines(archive(tables).repartition("path"), layouts)
+    return shop_reports.checked_lines(archive_by_path(tables), layouts)
 
 
 def _details(spark: SparkSession, data_dir: str, layouts: Sequence[Layout]) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cashloom.plans import journal, nightly, shop_cash
-from cashloom.queries.rehearsal import archive, business_run, restored_tree, scratch_store
+from cashloom.queries.rehearsal import archive_by_path, business_run, restored_tree, scratch_store
 from cashloom.reports import controls
 from cashloom.session import scratch_folder
 from cashloom.sources.landing import SHOP_AREA
@@ -41,7 +41,7 @@ def posting_journal(spark: SparkSession, data_dir: str) -> DataFrame:
     channel balances.
     """
     store = scratch_store(spark, data_dir)
-    return journal.journalize_waiting(store, archive(store.snapshot), business_run(spark))
+    return journal.journalize_waiting(store, archive_by_path(store.snapshot), business_run(spark))
 
 
 def reconcile_postings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cashloom.schemas import BILLING_TABLES
 from cashloom.session import scratch_folder, tune
 from cashloom.sources.landing import LandingTree, archived_files, in_area
 from cashloom.sources.snapshot import Snapshot
@@ -17,8 +18,8 @@ _DEFAULT_RUN_AT = "2024-12-31T23:00:00"
 
 
 def business_run(spark: SparkSession) -> Run:
-    """The run that the session's queries stand for."""
-    return Run(datetime.fromisoformat(spark.conf.get(RUN_AT_OPTION, _DEFAULT_RUN_AT)))
+    """The run that the session's queries stand for. Its name keeps it apart from real runs."""
+    return Run(datetime.fromisoformat(spark.conf.get(RUN_AT_OPTION, _DEFAULT_RUN_AT)), "rehearsal")
 
 
 @contextmanager
@@ -42,11 +43,23 @@ def scratch_store(spark: SparkSession, data_dir: str) -> Store:
     return Store.create(scratch_folder(spark, "store"), read_tables(spark, data_dir))
 
 
+def replay_store(spark: SparkSession, data_dir: str) -> Store:
+    """Like `scratch_store`, but with the billing tables alone, so a replay counts nothing twice."""
+    tables = read_tables(spark, data_dir)
+    billing = Snapshot(spark, {name: tables.files_of(name) for name in BILLING_TABLES})
+    return Store.create(scratch_folder(spark, "store"), billing)
+
+
 def archive(tables: Snapshot) -> DataFrame:
     """The archived reports and responses as landed files, read straight from their table."""
     return archived_files(tables["landing_files"])
 
 
+def archive_by_path(tables: Snapshot) -> DataFrame:
+    """The `archive`, shuffled as whole files so that work within a file needs no other shuffle."""
+    return archive(tables).repartition("path")
+
+
 def empty_tree(tables: Snapshot) -> LandingTree:
     """A new landing tree for files from the archive, which keep their archived arrival times."""
     root = scratch_folder(tables.spark, "landing")

@@ -10,7 +10,7 @@ from cashloom import codes
 from cashloom.functions.columns import local_time
 from cashloom.functions.money import to_major, total
 from cashloom.plans.load import loaded_payments
-from cashloom.queries.rehearsal import business_run, empty_tree, scratch_store
+from cashloom.queries.rehearsal import business_run, empty_tree, replay_store, scratch_store
 from cashloom.session import scratch_folder
 from cashloom.sources.landing import BANK_AREA, SHOP_AREA, LandingTree, in_area
 from cashloom.sources.store import Run, Store
@@ -56,7 +56,7 @@ def stream_assign_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     Customers see their payment at once instead of the next morning. Invoices are paid in id order,
     so the final ledger doesn't depend on the order of arrival.
     """
-    store = scratch_store(spark, data_dir)
+    store = replay_store(spark, data_dir)
     shop.assign_payments(store, _replay(store, "payment_lines"), _pace(spark)).awaitTermination()
     received = (
         store["cash_details"]
@@ -74,7 +74,7 @@ def stream_resolve_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Clerks can start on the suspense table while the customer is still easy to trace.
     """
-    store = scratch_store(spark, data_dir)
+    store = replay_store(spark, data_dir)
     shop.resolve_customers(store, _replay(store, "landing_files"), _pace(spark)).awaitTermination()
     suspense = store["suspense_payments"].selectExpr(
         "path", "line_no", "amount", "'none' AS matched_by"
@@ -88,7 +88,7 @@ def stream_duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:
     A section is a header with its accepted payments. It is a duplicate if any earlier one, from any
     shop and however old, had the same total and count.
     """
-    store = scratch_store(spark, data_dir)
+    store = replay_store(spark, data_dir)
     shop.flag_duplicates(store, _replay(store, "landing_files"), _pace(spark)).awaitTermination()
     return store["section_verdicts"]
 
@@ -98,7 +98,7 @@ def stream_daily_cash_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A report that is seen late still counts for the day on which it arrived.
     """
-    store = scratch_store(spark, data_dir)
+    store = replay_store(spark, data_dir)
     shop.total_daily_cash(store, _replay(store, "landing_files"), _pace(spark)).awaitTermination()
     return store["daily_cash_totals"]
 
@@ -110,7 +110,7 @@ def stream_unanswered_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     ``waiting`` or ``overdue``. Any file with the expected name counts, unless it is older than the
     request.
     """
-    store = scratch_store(spark, data_dir)
+    store = replay_store(spark, data_dir)
     requests, files = _replay(store, "request_files"), _replay(store, "landing_files")
     bank.watch_requests(store, requests, files, _pace(spark)).awaitTermination()
     return store["request_verdicts"].drop("finame", "entdate")
@@ -122,7 +122,7 @@ def stream_debit_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     A card joins the list when its holder's debt reaches the threshold, and leaves it when credits
     bring the debt below.
     """
-    store = scratch_store(spark, data_dir)
+    store = replay_store(spark, data_dir)
     bank.list_debit_candidates(store, _replay(store, "ledger"), _pace(spark)).awaitTermination()
     return store["debit_candidates"]
 

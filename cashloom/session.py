@@ -1,7 +1,6 @@
 """Session settings, the cluster's shared scratch folder, and cutting lineage."""
 
 import atexit
-import re
 import shutil
 import tempfile
 import uuid
@@ -69,7 +68,7 @@ def shared_folder(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
         if folder is None:
-            if not re.fullmatch(r"local(\[.*\])?", context.master):
+            if not context.master.startswith("local"):
                 raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
             folder = tempfile.mkdtemp(prefix="cashloom-")
             atexit.register(shutil.rmtree, folder, ignore_errors=True)

@@ -4,8 +4,8 @@ Reading takes two steps, so that a job can drop the files it already knows befor
 
 - A *listing* has one row of (path, arrived_at, size_bytes) per file. Paths are relative to the
   root of the tree.
-- *Landed files* add ``content`` and ``first_line_no``. A file is one row, unless it is too long
-  for one task: then it comes in several pieces of whole lines.
+- *Landed files* add ``content``, ``is_piece`` and ``first_line_no``. A file is one row, unless it
+  is too long for one task: then it comes in several pieces of whole lines.
 
 The ``landing_files`` archive table gives landed files as well, through `archived_files`.
 """
@@ -36,6 +36,8 @@ PIECE_BYTES_OPTION = "spark.cashloom.maxPieceBytes"
 _DEFAULT_PIECE_BYTES = 8 * 2**20
 _BYTES_PER_TASK = 64 * 2**20
 
+_WHOLE_FILE = ["false AS is_piece", "1L AS first_line_no"]
+
 # The files that Spark's own file sources never show: empty ones, and those that look hidden.
 _OVERLOOKED = "size_bytes = 0 OR path RLIKE '/([.]|_[^/=]*(/|$))'"
 
@@ -46,29 +48,11 @@ def in_area(files: DataFrame, area: str) -> DataFrame:
 
 
 def archived_files(landing_files: DataFrame) -> DataFrame:
-    """The (path, arrived_at, content) rows of the archive as landed files."""
-    return landing_files.selectExpr(
-        "*", "bigint(length(content)) AS size_bytes", "1L AS first_line_no"
-    )
-
-
-def file_lines(files: DataFrame, keep_empty: bool = False) -> DataFrame:
-    """One row per line of the landed files, with ``line_no`` and ``raw`` for their content.
+    """The (path, arrived_at, content) rows of the archive as landed files.
 
-    With ``keep_empty``, an empty file gives one row in which both are null.
+    They stay whole: one task has to read and decode a row in any case.
     """
-    explode = F.posexplode_outer if keep_empty else F.posexplode
-    return (
-        files.select("*", explode(raw_lines("content")).alias("line_no", "raw"))
-        .withColumn("line_no", F.col("first_line_no") + F.col("line_no"))
-        .drop("size_bytes", "first_line_no", "content")
-    )
-
-
-def long_files(files: DataFrame) -> DataFrame:
-    """The ``path`` of each file that came in pieces, and roughly its number of ``rows``."""
-    later_pieces = files.where("first_line_no > 1")
-    return later_pieces.groupBy("path").agg(F.max("first_line_no").alias("rows"))
+    return landing_files.selectExpr("*", "bigint(length(content)) AS size_bytes", *_WHOLE_FILE)
 
 
 class LandingTree:
@@ -109,7 +93,10 @@ class LandingTree:
         )
 
     def batch_listing(self, batch: DataFrame, area: str) -> DataFrame:
-        """A batch of `watch` together with all the area's files that no stream ever shows."""
+        """A batch of `watch` together with all the area's files that no stream ever shows.
+
+        A file that looks hidden starts no batch by itself, so it waits for the next other file.
+        """
         return self._with_logged_arrivals(self._walk(area).where(_OVERLOOKED).unionByName(batch))
 
     def read(self, listing: DataFrame) -> DataFrame:
@@ -118,14 +105,14 @@ class LandingTree:
         A file is opened in the task that goes on to parse it. One that a later filter on its
         path drops is not opened at all.
         """
-        piece_bytes = int(self.spark.conf.get(PIECE_BYTES_OPTION, str(_DEFAULT_PIECE_BYTES)))
+        piece_bytes = _piece_bytes(self.spark)
         is_long = F.col("size_bytes") > piece_bytes
         listing, found = materialize_measured(
             listing, bytes=F.zeroifnull(F.sum("size_bytes")), long=F.count_if(is_long)
         )
         tasks = self._tasks_for(found["bytes"])
         ranges = listing.where(~is_long).selectExpr(
-            "*", "0L AS start", "size_bytes AS stop", "1L AS first_line_no"
+            "*", "0L AS start", "size_bytes AS stop", *_WHOLE_FILE
         )
         if found["long"]:
             ranges = ranges.unionByName(self._pieces(listing.where(is_long), piece_bytes, tasks))
@@ -134,7 +121,9 @@ class LandingTree:
     def _pieces(self, listing: DataFrame, piece_bytes: int, tasks: int) -> DataFrame:
         """The byte ranges of long files. Numbering their lines takes a pass of its own."""
         ranges = listing.selectExpr(
-            "*", f"explode(sequence(0L, size_bytes - 1, {piece_bytes}L)) AS start"
+            "*",
+            "true AS is_piece",
+            f"explode(sequence(0L, size_bytes - 1, {piece_bytes}L)) AS start",
         ).withColumn("stop", F.least(F.col("start") + piece_bytes, "size_bytes"))
         pieces = self._with_content(ranges, tasks)
         counted = pieces.withColumn("lines", F.size(raw_lines("content")))
@@ -181,3 +170,7 @@ class LandingTree:
         return listing.join(logged, "path", "left").select(
             "path", F.coalesce("logged_at", "arrived_at").alias("arrived_at"), "size_bytes"
         )
+
+
+def _piece_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(PIECE_BYTES_OPTION, str(_DEFAULT_PIECE_BYTES)))

@@ -67,12 +67,7 @@ class Store:
         self._log = _version_log(spark, root)
         if not self._log.holds(_version_file(0)):
             raise FileNotFoundError(f"no store has been created in {self.root}")
-        self.version = self._latest_version() if version is None else version
-        state = json.loads(self._log.read_text(_version_file(self.version)))
-        self._runs: dict[str, int] = state["runs"]
-        self.snapshot = Snapshot(
-            spark, {name: TableFiles(**files) for name, files in state["tables"].items()}
-        )
+        self._open(self._latest_version() if version is None else version)
 
     @classmethod
     def create(cls, root: str, start: Snapshot) -> "Store":
@@ -83,6 +78,10 @@ class Store:
     def __getitem__(self, name: str) -> DataFrame:
         return self.snapshot[name]
 
+    def refresh(self) -> None:
+        """Move on to what other writers have committed since this store was opened."""
+        self._open(self._latest_version())
+
     def is_done(self, run: Run) -> bool:
         """Whether the run has committed."""
         return self._runs.get(run.id, -1) >= run.batch
@@ -122,6 +121,13 @@ class Store:
         rewritten = {name: TableFiles([part]) for name, part in zip(names, parts)}
         self._publish(self.snapshot.files | rewritten, self._runs)
 
+    def _open(self, version: int) -> None:
+        state = json.loads(self._log.read_text(_version_file(version)))
+        files = {name: TableFiles(**entry) for name, entry in state["tables"].items()}
+        self.version = version
+        self.snapshot = Snapshot(self.spark, files)
+        self._runs: dict[str, int] = state["runs"]
+
     def _add(self, name: str, rows: DataFrame, run: Run) -> str:
         return self._write(name, _conform(rows, name, run))
 
@@ -161,9 +167,7 @@ class Store:
 
     def _publish(self, files: Mapping[str, TableFiles], runs: dict[str, int]) -> None:
         self._log.publish_text(_version_file(self.version + 1), _describe(files, runs))
-        self.version += 1
-        self._runs = runs
-        self.snapshot = Snapshot(self.spark, files)
+        self._open(self.version + 1)
 
     def _latest_version(self) -> int:
         """Versions have no gaps, so a galloping search finds the last without listing all."""

@@ -10,7 +10,7 @@ from cashloom import codes
 from cashloom.functions.money import total
 from cashloom.functions.text import base_name
 from cashloom.operators.debits import card_debts
-from cashloom.operators.joins import lookup
+from cashloom.operators.joins import Batch
 from cashloom.operators.request_text import open_requests
 from cashloom.operators.running import Sweep, min_so_far, running, sum_so_far
 from cashloom.plans.request import debitable_cards
@@ -79,13 +79,11 @@ def watch_requests(
         )
         known = store["request_verdicts"]
         waiting = known.where("verdict = 'waiting'")
-        names = batch.select("finame").unionByName(waiting.select("finame")).distinct()
+        names = Batch.of(batch.select("finame").unionByName(waiting.select("finame")), "finame")
         asked = batch.where("file_id IS NOT NULL").unionByName(
-            lookup(known, names, "finame", "left_semi"), allowMissingColumns=True
-        )
-        arrivals = new_arrivals.unionByName(
-            lookup(store["response_arrivals"], names, "finame", "left_semi")
+            names.part_of(known), allowMissingColumns=True
         )
+        arrivals = new_arrivals.unionByName(names.part_of(store["response_arrivals"]))
         store.commit(
             run,
             append={"response_arrivals": new_arrivals},

@@ -44,6 +44,7 @@ def start(
 
     def handle(batch: DataFrame, number: int) -> None:
         run = Run(pace.clock(), name, number)
+        store.refresh()
         if store.is_done(run):
             # Spark saves a stream's state only while the batch is being read.
             batch.write.format("noop").mode("append").save()

@@ -73,25 +73,24 @@ def flag_duplicates(store: Store, files: DataFrame, pace: Pace = Pace()) -> Stre
     """
 
     def judge(batch: DataFrame, run: Run) -> None:
-        sections = materialize(
+        sections = Batch.of(
             _checked(batch)
             .where(ACCEPTED)
             .groupBy("arrived_at", "path", F.col("header_line_no").alias("line_no"))
-            .agg(total("amount").alias("amount"), F.count("*").alias("quantity"))
+            .agg(total("amount").alias("amount"), F.count("*").alias("quantity")),
+            key="amount",
         )
         passed = store["section_verdicts"].where(F.col("file_status") == codes.FILE_CHECKED)
         # Sections of earlier batches have no arrival time here, which sorts them first.
         firsts = (
-            sections.unionByName(
-                passed.join(sections, FINGERPRINT, "left_semi"), allowMissingColumns=True
-            )
+            sections.rows.unionByName(sections.part_of(passed), allowMissingColumns=True)
             .groupBy(*FINGERPRINT)
             .agg(F.min(F.struct("arrived_at", "path", "line_no")).alias("first"))
             .selectExpr(*FINGERPRINT, "first.path AS first_path", "first.line_no AS first_line_no")
         )
         is_first = F.expr("path = first_path AND line_no = first_line_no")
         status = F.when(is_first, codes.FILE_CHECKED).otherwise(codes.FILE_DUPLICATE)
-        verdicts = lookup(sections, firsts, FINGERPRINT).withColumn("file_status", status)
+        verdicts = lookup(sections.rows, firsts, FINGERPRINT).withColumn("file_status", status)
         store.commit(run, append={"section_verdicts": verdicts})
 
     return start(store, "duplicate-stream", files, judge, pace)

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from cashloom.queries import streams
 from cashloom.sources.store import Store
 from cashloom.streaming import bank, shop
 from cashloom.streaming.batches import Pace, table_stream
@@ -181,6 +182,23 @@ def test_a_late_report_counts_for_its_own_day(spark, make_store, tmp_path):
     ]
 
 
+def test_a_stream_goes_on_from_what_another_job_has_committed(spark, make_store, tmp_path):
+    feed, store = Feed(spark, tmp_path, "landing_files"), make_store()
+    Store(spark, store.root).commit(TONIGHT)
+    feed.add(archived(f"{SHOP}/a", report(5)))
+    shop.total_daily_cash(store, feed.stream(), PACE).awaitTermination()
+    assert store.is_done(TONIGHT)
+    assert rows(store["daily_cash_totals"], "amount") == [(5,)]
+
+
+def test_a_replay_over_a_live_store_starts_from_nothing(spark, make_store, tmp_path):
+    feed, landed = Feed(spark, tmp_path, "landing_files"), archived(f"{SHOP}/a", report(5))
+    store = make_store(landing_files=[landed])
+    feed.add(landed)
+    shop.total_daily_cash(store, feed.stream(), PACE).awaitTermination()
+    assert rows(streams.stream_daily_cash_totals(spark, store.root), "amount") == [(5,)]
+
+
 def test_candidates_are_added_changed_and_removed(spark, make_store, tmp_path):
     feed = Feed(spark, tmp_path, "ledger")
 

@@ -1,10 +1,12 @@
 import os
 from datetime import datetime
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 
 from cashloom.operators import response_text, shop_reports
+from cashloom.operators.lines import file_lines
 from cashloom.schemas import TABLES
 from cashloom.session import materialize
 from cashloom.sources.landing import (
@@ -13,12 +15,12 @@ from cashloom.sources.landing import (
     SHOP_AREA,
     LandingTree,
     archived_files,
-    file_lines,
 )
 from cashloom.sources.named_files import write_text_files
-from cashloom.sources.task_files import DRAFT_SUFFIX
+from cashloom.sources.task_files import DRAFT_SUFFIX, write_files
 from tests.support.awkward import AwkwardExport
 from tests.support.files import report
+from tests.support.outages import Outage
 from tests.support.plans import plan_of
 from tests.support.tables import frame, rows
 
@@ -63,7 +65,9 @@ def test_pieces_keep_every_line_and_its_number(landing, set_option, piece_bytes)
     for name, ending in {"none": "", "lf": "\n", "crlf": "\r\n"}.items():
         landing.land(f"cash/{name}", ("\r\n".join(lines) + ending).encode())
     set_option(PIECE_BYTES_OPTION, piece_bytes)
-    found = rows(file_lines(read_area(landing), keep_empty=True), "path", "line_no", "raw")
+    pieces = read_area(landing)
+    assert pieces.count() > 3
+    found = rows(file_lines(pieces, keep_empty=True), "path", "line_no", "raw")
     assert [row[1:] for row in found] == list(enumerate(lines, 1)) * 3
 
 
@@ -111,6 +115,21 @@ def test_text_files_are_written_in_line_order(spark, tmp_path):
     assert written == {"long.txt": "".join(f"{n}\n" for n in range(1, 2001)), "short": "\n"}
 
 
+def test_a_task_that_dies_leaves_no_half_written_file(tmp_path):
+    half = pa.record_batch({"path": ["request"], "content": [b"half "]})
+
+    def dying():
+        yield half
+        raise Outage
+
+    with pytest.raises(Outage):
+        list(write_files(f"file:{tmp_path}", dying()))
+    assert not (tmp_path / "request").exists()
+
+    list(write_files(f"file:{tmp_path}", [half, half]))
+    assert (tmp_path / "request").read_bytes() == b"half half "
+
+
 def test_a_path_in_the_data_cannot_lead_out_of_the_folder(spark, tmp_path):
     with pytest.raises(PythonException, match="lies outside"):
         write_text_files(frame(spark, TEXT, [("../escaped", 1, "x")]), str(tmp_path / "outbox"))

@@ -5,8 +5,10 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import nullcontext
 
 import pytest
+from pyspark.sql import DataFrame
 
-from cashloom.queries import card_responses, catalog, shop_cash, sql, streams
+from cashloom.queries import catalog, sql
+from cashloom.session import materialize
 from tests.support.awkward import AwkwardExport
 from tests.support.options import as_if_huge
 from tests.support.tables import assert_matches_sql, rows, run_sql, write_export
@@ -26,19 +28,28 @@ def data_dir(request, spark, tmp_path_factory) -> Iterator[str]:
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, data_dir) -> Iterator[dict[str, Future[int]]]:
-    """The selected queries' comparisons. They overlap, as one alone leaves most cores idle."""
+def started(request, spark, data_dir) -> Iterator[dict[str, Future[DataFrame]]]:
+    """The queries of all selected tests. They overlap, as one alone leaves most cores idle."""
 
-    def compare(name: str) -> int:
-        return assert_matches_sql(catalog()[name](spark, data_dir), data_dir, name)
+    def run(query: str) -> DataFrame:
+        return materialize(catalog()[query](spark, data_dir))
 
-    tests = [item for item in request.session.items if item.obj is test_query_matches_its_sql]
-    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
-    pool = ThreadPoolExecutor(max_workers=5)
-    yield {name: pool.submit(compare, name) for name in names}
+    tests = [item for item in request.session.items if item.module is request.module]
+    queries = dict.fromkeys(test.callspec.params["query"] for test in tests)
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {query: pool.submit(run, query) for query in queries}
     pool.shutdown(cancel_futures=True)
 
 
+@pytest.fixture
+def result(started, query) -> DataFrame:
+    return started[query].result()
+
+
+def for_queries(*names: str):
+    return pytest.mark.parametrize("query", names)
+
+
 def highest(data_dir: str, table: str, column: str) -> int:
     return run_sql(data_dir, f"SELECT max({column}) FROM {table}").fetchall()[0][0]
 
@@ -48,14 +59,14 @@ def assert_distinct_above(ids: list[int], floor: int) -> None:
     assert min(ids) > floor
 
 
-@pytest.mark.parametrize("name", [name for name in catalog() if sql.has_statement(name)])
-def test_query_matches_its_sql(comparisons, name):
-    rows_compared = comparisons[name].result()
+@for_queries(*filter(sql.has_statement, catalog()))
+def test_query_matches_its_sql(result, data_dir, query):
+    rows_compared = assert_matches_sql(result, data_dir, query)
     assert rows_compared > 0
 
 
-def test_shop_outcomes_and_their_messages(spark, data_dir):
-    result = shop_cash.assign_payments(spark, data_dir)
+@for_queries("assign_payments")
+def test_shop_outcomes_and_their_messages(result, data_dir):
     assert_matches_sql(result.drop("err_message"), data_dir, "shop_line_outcomes")
     receipt_ids = []
     for outcome, customer_id, message in rows(result, "outcome", "customer_id", "err_message"):
@@ -68,33 +79,32 @@ def test_shop_outcomes_and_their_messages(spark, data_dir):
     assert_distinct_above(receipt_ids, 0)
 
 
-def test_attempted_lines_are_flagged(spark, data_dir):
-    result = shop_cash.record_payment_outcomes(spark, data_dir)
+@for_queries("record_payment_outcomes")
+def test_attempted_lines_are_flagged(result, data_dir):
     assert_matches_sql(result.drop("err_message"), data_dir, "processed_flags")
 
 
 @pytest.mark.parametrize(
     ("query", "values"),
     [
-        (shop_cash.post_shop_receipts, "shop_receipt_values"),
-        (card_responses.post_card_receipts, "card_receipt_values"),
+        ("post_shop_receipts", "shop_receipt_values"),
+        ("post_card_receipts", "card_receipt_values"),
     ],
 )
-def test_receipts(spark, data_dir, query, values):
-    result = query(spark, data_dir)
+def test_receipts(result, data_dir, values):
     assert_matches_sql(result.drop("caxact"), data_dir, values)
     assert_distinct_above([caxact for (caxact,) in rows(result, "caxact")], 0)
 
 
-def test_advances(spark, data_dir):
-    result = card_responses.book_advances(spark, data_dir)
+@for_queries("book_advances")
+def test_advances(result, data_dir):
     assert_matches_sql(result.drop("ohxact"), data_dir, "card_advance_values")
     ids = [ohxact for (ohxact,) in rows(result, "ohxact")]
     assert_distinct_above(ids, highest(data_dir, "ledger", "ohxact"))
 
 
-def test_cash_details(spark, data_dir):
-    result = card_responses.build_cash_details(spark, data_dir)
+@for_queries("build_cash_details")
+def test_cash_details(result, data_dir):
     assert_matches_sql(result.drop("cadxact", "cadoxact"), data_dir, "card_payment_parts")
     parts = result.collect()
     receipts = {(part.file_id, part.line_num, part.cadxact) for part in parts}
@@ -105,8 +115,8 @@ def test_cash_details(spark, data_dir):
     assert_distinct_above(advances, highest(data_dir, "ledger", "ohxact"))
 
 
-def test_streamed_load(spark, data_dir):
-    result = streams.ingest_new_files(spark, data_dir)
+@for_queries("ingest_new_files")
+def test_streamed_load(result, data_dir):
     assert_matches_sql(result.drop("file_id"), data_dir, "accepted_details")
     headers = set(rows(result, "path", "header_line_no", "file_id"))
     assert len(headers) == len({(path, line_no) for path, line_no, _ in headers})
