@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cashloom.functions.money import money
+from cashloom.operators.joins import Batch
 from cashloom.operators.ledger import is_open_invoice, is_payable
 from cashloom.operators.running import Sweep, latest, running, sum_so_far
 from cashloom.session import materialize
@@ -116,3 +117,11 @@ def allocate(payments: DataFrame, ledger: DataFrame, order: Sequence[str] = LINE
             F.expr("unpayable > 0 OR payment.lo < owed").alias("was_owing"),
         )
     )
+
+
+def allocate_batch(
+    payments: DataFrame, ledger: DataFrame, order: Sequence[str] = LINE_KEY
+) -> Allocation:
+    """Like `allocate`, but computes the payments once and shuffles only their payers' invoices."""
+    payers = Batch.of(payments, "customer_id")
+    return allocate(payers.rows, payers.part_of(ledger), order)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cashloom.operators import posting, responses
-from cashloom.operators.allocation import LINE_KEY, allocate
+from cashloom.operators.allocation import LINE_KEY, allocate_batch
 from cashloom.operators.joins import Batch
 from cashloom.operators.journal import journal, require_balanced
 from cashloom.plans.settle import Settlement
@@ -35,7 +35,7 @@ def journalize_waiting(store: Store, files: DataFrame, run: Run) -> DataFrame:
     payments = card.selectExpr("'card' AS channel", *columns).unionByName(
         postable_lines(store.snapshot).selectExpr("'shop' AS channel", *columns)
     )
-    allocation = allocate(payments, store["ledger"], ["channel", *LINE_KEY]).materialized()
+    allocation = allocate_batch(payments, store["ledger"], ["channel", *LINE_KEY]).materialized()
     entries = journal(
         allocation.payments.selectExpr("channel", "caglcash AS account", "amount AS debit"),
         posting.splits(allocation).selectExpr("channel", "ohglar AS account", "applied AS credit"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cashloom import codes
 from cashloom.operators import duplicates, payers, shop_payments
-from cashloom.operators.allocation import LINE_KEY, Allocation, allocate
+from cashloom.operators.allocation import LINE_KEY, Allocation, allocate_batch
 from cashloom.operators.code_lists import with_status_text
 from cashloom.operators.customers import with_responsible
 from cashloom.operators.ledger import with_open_invoices
@@ -274,4 +274,4 @@ def _pending(tables: Snapshot) -> DataFrame:
 
 
 def _allocation(tables: Snapshot) -> Allocation:
-    return allocate(shop_cash.postable_lines(tables), tables["ledger"])
+    return allocate_batch(shop_cash.postable_lines(tables), tables["ledger"])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cashloom.functions.money import money, to_major, total
 from cashloom.functions.text import null_if_empty
 from cashloom.operators import response_text, responses
-from cashloom.operators.allocation import LINE_KEY, allocate
+from cashloom.operators.allocation import LINE_KEY, allocate_batch
 from cashloom.operators.code_lists import labels, with_error_text
 from cashloom.operators.customers import (
     card_prefix,
@@ -118,7 +118,7 @@ def totals_audit(request_files: DataFrame, request_lines: DataFrame) -> DataFram
 def card_run_preview(due: DataFrame, ledger: DataFrame) -> DataFrame:
     """The invoices that the charges would pay if the bank took one from each customer."""
     payments = due.groupBy("customer_id").agg(F.min_by("debt", "pm_id").alias("amount"))
-    visits = allocate(materialize(payments), ledger, order=[]).visits
+    visits = allocate_batch(payments, ledger, order=[]).visits
     return visits.select("ohxact", "customer_id", "applied", "remaining")
 
 

@@ -147,18 +147,9 @@ class Store:
     def _fold(self, name: str, files: TableFiles) -> TableFiles:
         """Apply the changes for good. Files without a changed key stay as they are."""
         changes = read_changes(self.spark, name, files.changes)
-        hits = self._changes_per_file(name, files.parts, changes) if files.parts else {}
-        touched = read_parts(self.spark, name, [file for file in hits if hits[file]])
-        rewritten = self._write(name, with_changes(name, touched, changes, are_few=False))
-        return TableFiles([*(file for file in hits if not hits[file]), rewritten])
-
-    def _changes_per_file(
-        self, name: str, parts: Sequence[str], changes: DataFrame
-    ) -> dict[str, int]:
-        key = list(TABLES[name].key)
-        located = read_parts(self.spark, name, parts).select(*key, "_metadata.file_path")
-        counts = located.join(changes, key, "left").groupBy("file_path").agg(F.count(DELETED))
-        return {unquote(uri): count for uri, count in sorted(counts.collect())}
+        touched, untouched = _files_by_change(name, files.parts, changes)
+        rows = with_changes(name, read_parts(self.spark, name, touched), changes, are_few=False)
+        return TableFiles([*untouched, self._write(name, rows)])
 
     def _write(self, name: str, rows: DataFrame) -> str:
         path = f"{self.root}/{name}/v{self.version + 1}-{uuid.uuid4().hex}"
@@ -196,6 +187,23 @@ def _conform(rows: DataFrame, name: str, run: Run, *extra: str) -> DataFrame:
     return rows.selectExpr(*casts, *extra)
 
 
+def _files_by_change(
+    name: str, parts: Sequence[str], changes: DataFrame
+) -> tuple[list[str], list[str]]:
+    """A table's Parquet files that hold a changed key, and those that hold none."""
+    if not parts:
+        return [], []
+
+    def paths(rows: DataFrame) -> set[str]:
+        return {unquote(uri) for (uri,) in rows.select("file_path").distinct().collect()}
+
+    key = list(TABLES[name].key)
+    located = read_parts(changes.sparkSession, name, parts).select(*key, "_metadata.file_path")
+    recent = located.where(F.col(key[0]) >= changes.agg(F.min(key[0])).scalar())
+    touched = paths(recent.join(changes, key, "left_semi"))
+    return sorted(touched), sorted(paths(located) - touched)
+
+
 def _version_log(spark: SparkSession, root: str) -> Folder:
     return Folder(spark, f"{root}/_versions")
 

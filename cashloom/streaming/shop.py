@@ -44,7 +44,7 @@ def assign_payments(store: Store, lines: DataFrame, pace: Pace = Pace()) -> Stre
 
     def post(batch: DataFrame, run: Run) -> None:
         arrived = Batch.of(batch.where(PENDING).dropDuplicates(list(LINE_KEY)), "file_id")
-        attempted = arrived.part_of(store["shop_outcomes"])
+        attempted = arrived.part_of(store["payment_lines"].where("processed IS NOT NULL"))
         post_lines(store, arrived.rows.join(attempted, list(LINE_KEY), "left_anti"), run)
 
     return start(store, "assign-stream", lines, post, pace)

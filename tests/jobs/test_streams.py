@@ -119,11 +119,12 @@ def test_a_line_posts_once_however_often_it_is_sent(spark, make_store, tmp_path)
         customers=[customer(1)],
         ledger=[invoice(1, 1, 60), invoice(2, 1, 40)],
         payment_files=[staged_file(1, "01"), staged_file(2, "10")],
+        payment_lines=[staged_line(1, 9, 888, customer_id=1, processed="X")],
     )
     first, second = staged_line(1, 2, 70, customer_id=1), staged_line(1, 1, 50, customer_id=1)
     feed.add(first, staged_line(2, 1, 999, customer_id=1))
     store = catch_up(store, job)
-    feed.add(first, second, second)
+    feed.add(first, second, second, staged_line(1, 9, 888, customer_id=1))
     store = catch_up_with_outages(store, job)
 
     assert rows(store["receipts"], "cachkamt") == [(50,), (70,)]
