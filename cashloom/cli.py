@@ -44,6 +44,11 @@ def create_store(spark: SparkSession, data_dir: str, into: str, also: Sequence[s
     Store.create(into, Snapshot.of_folder(spark, data_dir, also))
 
 
+def resend(store: Store, outbox: str) -> DataFrame:
+    """Write the file of every unanswered request again."""
+    return request.write_open_requests(store.snapshot, outbox)
+
+
 def watch_reports(
     store: Store, landing: LandingTree, layouts: Sequence[Layout] = LAYOUTS, **pace: Any
 ) -> StreamingQuery:
@@ -119,7 +124,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "use_file_account": {"action": "store_true", "help": "post cash to each report's own account"},
     "methods": {"type": int, "nargs": "+", "help": "card methods to charge; all by default"},
     "threshold": {"type": Decimal, "help": "least debt to charge; 100.00 by default"},
-    "names": {"nargs": "+", "help": "file names of the responses to settle; all by default"},
+    "names": {"nargs": "+", "help": "responses to settle, by name; all new ones by default"},
     "job": {"required": True, "choices": _TABLE_STREAMS},
     "feed": {"required": True, "help": "folder with a subfolder of Parquet files for each table"},
     "interval": {"help": 'keep running, such as every "1 minute"; by default stop when done'},
@@ -143,6 +148,7 @@ _COMMANDS: dict[str, tuple[Callable, list[str]]] = {
     "resolve": (shop_cash.resolve_customers, ["store", "run"]),
     "assign": (shop_cash.assign_payments, ["store", "run", "use_file_account"]),
     "request": (request.create_requests, ["store", "outbox", "run", "methods", "threshold"]),
+    "resend": (resend, ["store", "outbox"]),
     "settle": (settle.settle_responses, ["store", "landing", "run", "names"]),
     "shop-cash": (nightly.shop_cash_end_to_end, ["store", "landing", "run", "layouts"]),
     "close": (nightly.daily_close, ["store", "landing", "outbox", "run", "layouts", "threshold"]),

@@ -98,9 +98,10 @@ def _recognised(words: DataFrame, customers: DataFrame, phone_services: DataFram
     number = text.whole_number("word")
     down_column = Window.partitionBy("path", "first_line_no", "last").orderBy("line_no")
     counted = words.withColumn("counts_up", F.lag(number).over(down_column) == number - 1)
+    in_directory = F.expr("coalesce(is_code OR is_phone, false)")
     roles = F.array(
-        # A company's phones or codes can count up too, but those are in the directory.
-        F.when(F.col("counts_up") & F.isnull("is_code"), "line_num"),
+        # A company's phones or codes can count up too.
+        F.when(F.col("counts_up") & ~in_directory, "line_num"),
         F.when(F.col("is_code"), "custcode"),
         F.when(F.col("is_phone"), "phone_number"),
         F.when(F.col("word").rlike(_MONEY_SHAPE), "amount"),

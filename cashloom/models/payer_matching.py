@@ -26,7 +26,6 @@ from cashloom.sources.filesystem import Folder
 _REMEMBERED_CLUES = {
     "used_code": "custcode",
     "used_phone": "phone_number",
-    "used_code_and_amount": "concat(amount, ' ', custcode)",
     "used_amount": "string(amount)",
 }
 _DIRECTORY_CLUES = {"near_code": "typed", "swapped_code": "typed", "former_phone": "dn_num"}

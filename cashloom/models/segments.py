@@ -1,6 +1,5 @@
 """Segments of customers who pay alike, by k-means."""
 
-import math
 from collections.abc import Sequence
 from datetime import date
 
@@ -18,7 +17,8 @@ HABITS = ["payments", "mean_amount", "card_share", "days_since_last"]
 # happens to add floating point numbers moves nobody to another segment.
 _DECIMALS = 6
 _SEED = 1
-_CUSTOMERS_PER_TASK = 100_000
+_MIN_TASKS = 8
+_CUSTOMERS_PER_TASK = 1_000_000
 
 
 def payer_habits(recorded: DataFrame, today: date) -> DataFrame:
@@ -49,7 +49,7 @@ def assign_segments(habits: DataFrame, segments: int = 6) -> DataFrame:
     if not stats["customers"]:
         return points.withColumn("segment", F.lit(0))
     # The seed repeats the same start only if the rows lie in the same places on every cluster.
-    tasks = math.ceil(stats["customers"] / _CUSTOMERS_PER_TASK)
+    tasks = max(_MIN_TASKS, stats["customers"] // _CUSTOMERS_PER_TASK)
     placed = points.repartition(tasks, "customer_id").sortWithinPartitions("customer_id")
     k_means = KMeans(k=segments, seed=_SEED, maxIter=50, tol=0.02)
     model = k_means.fit(placed.select(array_to_vector("point").alias("features")))

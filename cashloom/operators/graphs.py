@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cashloom.operators.joins import lookup
-from cashloom.session import materialize, materialize_measured
+from cashloom.session import as_scratch_table, materialize, materialize_measured
 
 # Sums go round a ring many times before it is recognised, so they need room to spare.
 _WIDE = "decimal(38,2)"
@@ -34,7 +34,7 @@ def nearest_marked(nodes: DataFrame) -> DataFrame:
     walking = None
     while True:
         inner, counts = materialize_measured(
-            _extend(inner, inner), walking=F.count_if(F.isnull("outcome"))
+            _extend(inner, inner), as_scratch_table, walking=F.count_if(F.isnull("outcome"))
         )
         # If a pass ends no walk, those that are left lead only to each other.
         if counts["walking"] in (0, walking):
@@ -79,6 +79,7 @@ def subtree_sums(nodes: DataFrame, values: Sequence[str]) -> DataFrame:
     while True:
         state, counts = materialize_measured(
             _double_reach(state, values),
+            as_scratch_table,
             moving=F.count("up"),
             reached=F.count_if("reached"),
             relabelled=F.count_if("relabelled"),
@@ -144,6 +145,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         )
         edges, counts = materialize_measured(
             small_star.groupBy("high", "low").agg(F.bool_or("moved").alias("moved")),
+            as_scratch_table,
             moved=F.count_if("moved"),
         )
         if counts["moved"] == 0:

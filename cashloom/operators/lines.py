@@ -26,7 +26,13 @@ def within_files(lines: DataFrame, files: DataFrame, *sweeps: Sweep) -> DataFram
 
     The long files are those that came in pieces, so the lines need not be counted first.
     """
-    lengths = files.where("is_piece").groupBy("is_piece", "path").max("first_line_no")
-    total = lengths.groupBy("is_piece").sum().first()
-    long_files = HotGroups(F.col("is_piece"), rows=total[1] if total else 0)
+    estimate = (
+        files.where("is_piece")
+        .groupBy("is_piece", "path")
+        .agg(F.max("first_line_no").alias("lines"))
+        .groupBy("is_piece")
+        .agg(F.sum("lines").alias("lines"))
+        .first()
+    )
+    long_files = HotGroups(F.col("is_piece"), rows=estimate.lines if estimate else 0)
     return running(lines, ["path"], *sweeps, hot=long_files).drop("is_piece", "first_line_no")

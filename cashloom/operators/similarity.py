@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cashloom.operators.joins import lookup, salted_join
-from cashloom.operators.running import Sweep, position, running
+from cashloom.operators.running import Sweep, numbered, position, running
 from cashloom.session import materialize
 
 # Copies of one set are paired up in blocks of about this size.
@@ -66,15 +66,9 @@ def similar_sets(items: DataFrame, threshold: Fraction, min_size: int = 1) -> Da
     originals = sets.where("id = original")
     tokens = lookup(items, originals.select("id", "size"), "id", "inner")
 
-    frequencies = tokens.groupBy("item").agg(F.count("*").alias("frequency"))
-    shareable = materialize(lookup(tokens, frequencies.where("frequency > 1"), "item", "inner"))
-    candidates = _candidates(shareable, threshold)
-    verified = (
-        lookup(shareable.select("id", "item"), candidates, "id", "inner")
-        .join(shareable.selectExpr("id AS other_id", "item"), ["other_id", "item"])
-        .groupBy("id", "other_id", "sizes")
-        .agg(F.count("*").alias("shared"))
-        .where(f"shared * {threshold.denominator} >= (sizes - shared) * {threshold.numerator}")
+    shareable = materialize(lookup(tokens, _shared_items(tokens), "item", "inner"))
+    verified = _with_overlap(_candidates(shareable, threshold), shareable).where(
+        f"shared * {threshold.denominator} >= (sizes - shared) * {threshold.numerator}"
     )
     identical = originals.where("copies > 1").selectExpr(
         "id", "id AS other_id", "2 * size AS sizes", "size AS shared"
@@ -96,6 +90,14 @@ def _with_originals(items: DataFrame, min_size: int) -> DataFrame:
     return lookup(sets, classes, ["size", "digest"]).drop("digest")
 
 
+def _shared_items(tokens: DataFrame) -> DataFrame:
+    """The items in several sets: their ``frequency``, lowest set, and number within that set."""
+    counted = tokens.groupBy("item").agg(
+        F.count("*").alias("frequency"), F.min("id").alias("owner")
+    )
+    return numbered(materialize(counted.where("frequency > 1")), ["owner"], ["item"], "bit")
+
+
 def _candidates(tokens: DataFrame, threshold: Fraction) -> DataFrame:
     """A superset of the similar pairs, by prefix filtering (Wang, Li and Feng, SIGMOD 2012).
 
@@ -131,6 +133,23 @@ def _candidates(tokens: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
+def _with_overlap(pairs: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Count the items ``shared`` by each pair, up to 64 at a time.
+
+    Near copies have most of their items from one owner, so a few bit masks describe each of them.
+    """
+    masks = tokens.groupBy("id", "owner", F.expr("bit div 64 AS word")).agg(
+        F.expr("bit_or(shiftleft(1L, int(bit % 64))) AS mask")
+    )
+    other_masks = masks.withColumnsRenamed({"id": "other_id", "mask": "other_mask"})
+    one_side = lookup(pairs, masks, "id", "inner")
+    return (
+        lookup(one_side, other_masks, ["other_id", "owner", "word"], "inner")
+        .groupBy(*pairs.columns)
+        .agg(F.expr("sum(bit_count(mask & other_mask)) AS shared"))
+    )
+
+
 def _among_copies(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Widen pairs of originals to all their copies, block by block to spread a large class."""
     blocks = f"(1 + copies div {_COPIES_PER_BLOCK})"

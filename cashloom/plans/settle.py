@@ -20,13 +20,17 @@ def settle_responses(
     """Judge the tree's new responses, or those with the given names, and post the accepted ones.
 
     Each file's result goes to ``response_log``. Returns one row per line of the answered requests.
+    A named response is judged even if it has been before, say after its method's settings were
+    repaired. If it was accepted then, it is now refused as already processed.
     """
     run = run.step("settle" if names is None else f"settle-{','.join(sorted(names))}")
     if not store.is_done(run):
         listing = landing.listing(BANK_AREA)
-        if names is not None:
-            listing = listing.where(base_name("path").isin(*names))
-        settle_listed(store, landing, listing, run)
+        if names is None:
+            settle_listed(store, landing, listing, run)
+        else:
+            named = listing.where(base_name("path").isin(*names))
+            Settlement(store, landing.read(named), run).commit()
     return store.rows_of(run, "card_outcomes")
 
 

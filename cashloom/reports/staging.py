@@ -15,7 +15,7 @@ from cashloom.operators.duplicates import (
     in_status,
     with_fingerprints,
 )
-from cashloom.operators.joins import lookup
+from cashloom.operators.joins import Batch, lookup
 from cashloom.operators.ledger import with_open_invoices
 from cashloom.operators.running import Sweep, min_so_far, previous, running, sum_so_far
 from cashloom.operators.shop_payments import pending_lines
@@ -82,26 +82,22 @@ def duplicate_evidence(payment_files: DataFrame, payment_lines: DataFrame) -> Da
     Two different reports can have the same total and count; this tells them from real copies.
     """
     verdicts = in_status(check_new_files(payment_files, payment_lines), codes.FILE_DUPLICATE)
-    flagged = materialize(verdicts.select("file_id", "kept_file_id", *FINGERPRINT))
-    kept = flagged.selectExpr("kept_file_id AS file_id").distinct()
+    flagged = Batch.of(verdicts.select("file_id", "kept_file_id", *FINGERPRINT), "file_id")
+    kept = Batch.of(flagged.rows.selectExpr("kept_file_id AS file_id"), "file_id")
 
-    in_flagged = (
-        lookup(payment_lines, flagged.select("file_id", "kept_file_id"), "file_id", "inner")
-        .groupBy("file_id", "kept_file_id", _payment().alias("payment"))
-        .agg(F.count("*").alias("times"))
-    )
-    in_kept = (
-        lookup(payment_lines, kept, "file_id", "left_semi")
-        .groupBy(F.col("file_id").alias("kept_file_id"), _payment().alias("payment"))
-        .agg(F.count("*").alias("kept_times"))
-    )
+    def payments_in(files: Batch) -> DataFrame:
+        lines = files.part_of(payment_lines).select("file_id", _payment().alias("payment"))
+        return lines.groupBy("file_id", "payment").agg(F.count("*").alias("times"))
+
+    in_flagged = lookup(payments_in(flagged), flagged.rows, "file_id")
+    in_kept = payments_in(kept).toDF("kept_file_id", "payment", "kept_times")
     shared = (
         lookup(in_flagged, in_kept, ["kept_file_id", "payment"], "inner")
         .groupBy("file_id")
         .agg(F.sum(F.least("times", "kept_times")).alias("shared_lines"))
     )
     return (
-        flagged.join(shared, "file_id", "left")
+        flagged.rows.join(shared, "file_id", "left")
         .fillna(0, "shared_lines")
         .withColumn("same_content", F.expr("shared_lines = quantity"))
     )

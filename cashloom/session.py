@@ -87,13 +87,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def as_scratch_table(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but as a Parquet table, whose true size Spark knows. Use it in loops.
+
+    A checkpoint keeps the size that was estimated for its plan. Each pass of joins multiplies
+    that estimate with itself, until the number alone is so long that planning stalls.
+    """
+    folder = scratch_folder(rows.sparkSession, "table")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def materialize_measured(
-    rows: DataFrame, /, **metrics: Column
+    rows: DataFrame, how: Callable[[DataFrame], DataFrame] = materialize, /, **metrics: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize ``rows`` and evaluate the given aggregates over them in the same pass."""
     observation = Observation()
     named = [metric.alias(name) for name, metric in metrics.items()]
-    return materialize(rows.observe(observation, *named)), observation.get
+    return how(rows.observe(observation, *named)), observation.get
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:

@@ -132,10 +132,21 @@ def test_a_corrected_file_is_judged_again_and_a_second_delivery_posts_nothing(
     landing.land("bank/in/not_asked_for", [])
     assert settle_responses(store, landing, TOMORROW, names=[NAME]).isEmpty()
     results = [result for _, result in rows(store["response_log"], "arrived_at", "result")]
-    assert results == ["malformed", "accepted", "already_processed"]
+    assert results == ["malformed", "accepted", "already_processed", "already_processed"]
     assert store["receipts"].count() == 3
 
 
+def test_a_rejected_file_gets_another_chance_only_by_name(make_store, landing, requested):
+    store = make_store(card_config=[], **requested)
+    landing.land(f"bank/in/{NAME}", response(NAME))
+    settle_responses(store, landing, TONIGHT)
+    store.commit(TONIGHT.step("repair"), append={"card_config": make_store()["card_config"]})
+
+    assert settle_responses(store, landing, TOMORROW).isEmpty()
+    assert settle_responses(store, landing, TOMORROW, names=[NAME]).count() == 3
+    assert rows(store["response_log"], "result") == [("accepted",), ("no_config",)]
+
+
 @pytest.mark.parametrize("currencies", [[], [LEDGER_CURRENCY, LEDGER_CURRENCY | {"code": "EUR"}]])
 def test_nothing_is_posted_without_exactly_one_currency(make_store, landing, requested, currencies):
     store = make_store(billing_codes=currencies, **requested)

@@ -73,3 +73,9 @@ def test_connected_components_match_merging_sets(spark):
 
 def test_no_links_make_no_components(spark):
     assert rows(graphs.connected_components(frame(spark, "a int, b int", [(1, 1)]))) == []
+
+
+def test_a_chain_of_ten_thousand_accounts_is_one_component(spark):
+    # The ids are scrambled, so that neighbours in the chain are not neighbours in id order.
+    links = spark.range(10_000).selectExpr("id * 7919 % 10007 AS a", "(id + 1) * 7919 % 10007 AS b")
+    assert rows(graphs.connected_components(links).groupBy("component").count()) == [(0, 10_000)]

@@ -35,6 +35,7 @@ def test_similar_sets_match_comparing_all_pairs(spark, monkeypatch, threshold):
     monkeypatch.setattr(similarity, "_COPIES_PER_BLOCK", 4)
     random = Random(4)
     sets = [{0, *random.sample(range(60), random.randint(1, 40))} for _ in range(40)]
+    sets += [set(range(200)), set(range(20, 230))]
     for _ in range(80):
         sets.append(random.choice(sets) ^ set(random.sample(range(90), random.randint(0, 8))))
     sets += [sets[0]] * 15

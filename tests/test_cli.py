@@ -32,7 +32,9 @@ def test_a_debt_is_collected_step_by_step(spark, command, landing, tmp_path):
     for step in ("check", "resolve", "assign"):
         command(step, *run)
     command("request", *run, "--outbox", tmp_path / "outbox", "--methods", 2, "--threshold", 50)
-    assert (tmp_path / "outbox/bank/out/BV436601.UMC").exists()
+    command("resend", *store, "--outbox", tmp_path / "again")
+    sent, resent = (tmp_path / folder / "bank/out/BV436601.UMC" for folder in ("outbox", "again"))
+    assert sent.read_bytes() == resent.read_bytes()
     landing.land("bank/in/IV436601.UMC", response("IV436601.UMC"))
     command("settle", *run, *tree)
     command("compact", *store, "--tables", "ledger")
