@@ -122,6 +122,7 @@ def allocate(payments: DataFrame, ledger: DataFrame, order: Sequence[str] = LINE
 def allocate_batch(
     payments: DataFrame, ledger: DataFrame, order: Sequence[str] = LINE_KEY
 ) -> Allocation:
-    """Like `allocate`, but computes the payments once and shuffles only their payers' invoices."""
+    """Like `allocate`, but reads either input once and shuffles only the payers' invoices."""
     payers = Batch.of(payments, "customer_id")
-    return allocate(payers.rows, payers.part_of(ledger), order)
+    invoices = materialize(payers.part_of(ledger.where(is_open_invoice())))
+    return allocate(payers.rows, invoices, order)
