@@ -2,185 +2,28 @@
 
 A merge can join two neighbouring bytes only if some token of the vocabulary holds them side by
 side. Between any other two, the token boundary is forced. Text is cut there into fragments, which
-are merged independently and concatenated. That gives the same ids as merging the whole, while
-long unbroken runs fall into short pieces and recurring pieces are merged only once per task.
+are merged independently and concatenated. That gives the same ids as merging the whole. But long
+unbroken runs fall into short pieces, and all pieces of a batch can be merged side by side.
 """
 
 import heapq
-import json
-import os
-import re
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
-from itertools import pairwise
-from struct import pack
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from cashloom.llm.corpus import id_field, texts_of
-from cashloom.llm.words import slices
+from cashloom.llm.vocabulary import Vocabulary
+from cashloom.llm.words import bytes_of, expand, opens_run, slices, strings_at
 
-# The characters with the Unicode property White_Space.
-_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_CHUNK = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
-
-# Vocabularies write these bytes as the same code points, and the others from U+0100 on.
-_VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-
-# A task remembers the ids of this many short strings at each level, then starts afresh.
-_MEMO_ENTRIES = 400_000
-_MEMO_KEY_LENGTH = 64
-
-
-@dataclass(frozen=True)
-class Vocabulary:
-    """A byte-level BPE tokenizer.
-
-    ``merges`` are rows of (left id, right id, merged id), the first to apply first. ``word_end``
-    is the suffix on the last symbol of a word. ``text_rules`` is the JSON of the normaliser and
-    pre-tokeniser. With ``decodes_bytes``, decoding restores text; otherwise it lists the tokens.
-    """
-
-    tokens: Sequence[str]
-    special: Sequence[str]
-    merges: np.ndarray
-    word_end: str
-    text_rules: str
-    decodes_bytes: bool
-
-    @classmethod
-    def load(cls, name: str, folder: str | None = None) -> "Vocabulary":
-        """Read a ``tokenizers`` JSON file in ``folder``, by default ``$TOKENIZER_DIR``.
-
-        Only the application's own machine needs the file. Its pre-tokeniser must start a new
-        word wherever white space starts, as the usual ones do. Truncation and padding are unused.
-        """
-        path = os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
-        with open(path, encoding="utf-8") as file:
-            spec = json.load(file)
-        _require_supported(spec)
-        model, added = spec["model"], spec["added_tokens"]
-        ids = model["vocab"] | {token["content"]: token["id"] for token in added}
-        names = {number: token for token, number in ids.items()}
-        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
-        rules = {step: spec[step] for step in ("normalizer", "pre_tokenizer")}
-        return cls(
-            tokens=[names.get(number, "") for number in range(max(names) + 1)],
-            special=[token["content"] for token in added],
-            merges=np.array([(ids[a], ids[b], ids[a + b]) for a, b in pairs], np.int32),
-            word_end=model.get("end_of_word_suffix") or "",
-            text_rules=json.dumps(rules | {"model": {"type": "BPE", "vocab": {}, "merges": []}}),
-            decodes_bytes=spec["decoder"] is not None,
-        )
-
-
-def _require_supported(spec: dict) -> None:
-    options = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
-    flags = ("single_word", "lstrip", "rstrip", "normalized")
-    splitting = json.dumps(spec["pre_tokenizer"])
-    if (
-        spec["model"]["type"] != "BPE"
-        or any(spec["model"].get(option) for option in options)
-        or any(token[flag] for token in spec["added_tokens"] for flag in flags)
-        or "ByteLevel" not in splitting
-        or '"add_prefix_space": true' in splitting
-        or (spec["decoder"] is not None and spec["decoder"]["type"] != "ByteLevel")
-    ):
-        raise ValueError("only plain byte-level BPE tokenizers are supported")
-
-
-class _Memo(dict):
-    """The results of a function, of bounded size. A hit runs no Python code."""
-
-    def __init__(self, function: Callable[[str], bytes]):
-        self._function = function
-
-    def __missing__(self, key: str) -> bytes:
-        value = self._function(key)
-        if len(key) <= _MEMO_KEY_LENGTH:
-            if len(self) >= _MEMO_ENTRIES:
-                self.clear()
-            self[key] = value
-        return value
-
-
-class FragmentEncoder:
-    """Turns texts into ids, packed as little-endian 32-bit integers."""
-
-    def __init__(self, vocabulary: Vocabulary):
-        self._word_end = vocabulary.word_end
-        self._ids = {token: number for number, token in enumerate(vocabulary.tokens)}
-        self._merges = {
-            (left, right): (rank, merged)
-            for rank, (left, right, merged) in enumerate(vocabulary.merges.tolist())
-        }
-        self._joinable = {
-            pair
-            for token in set(vocabulary.tokens).difference(vocabulary.special)
-            for pair in pairwise(token.removesuffix(self._word_end))
-        }
-        rules = Tokenizer.from_str(vocabulary.text_rules)
-        self._normalise = rules.normalizer.normalize_str if rules.normalizer else str
-        self._split_words = rules.pre_tokenizer.pre_tokenize_str
-        longest_first = sorted(vocabulary.special, key=len, reverse=True)
-        self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        self._chunks = _Memo(self._encode_chunk)
-        self._inner = _Memo(lambda fragment: self._merge(fragment, ""))
-        self._final = _Memo(lambda fragment: self._merge(fragment, self._word_end))
-
-    def encode(self, text: str) -> bytes:
-        return b"".join(map(self._chunks.__getitem__, _CHUNK.findall(text)))
-
-    def fragments(self, word: str) -> list[str]:
-        """Cut a word, written with one character per byte, at its forced boundaries."""
-        if self._joinable.issuperset(pairwise(word)):
-            return [word]
-        cuts = [at for at, pair in enumerate(pairwise(word), 1) if pair not in self._joinable]
-        return [word[start:end] for start, end in pairwise([0, *cuts, len(word)])]
-
-    def forget(self) -> None:
-        """Free the memory of what was encoded so far."""
-        for memo in (self._chunks, self._inner, self._final):
-            memo.clear()
-
-    def _encode_chunk(self, chunk: str) -> bytes:
-        ids = []
-        for place, part in enumerate(self._special.split(chunk)):
-            if place % 2:
-                ids.append(pack("<I", self._ids[part]))
-                continue
-            for word, _ in self._split_words(self._normalise(part)):
-                *inner, final = self.fragments(word)
-                ids += [*map(self._inner.__getitem__, inner), self._final[final]]
-        return b"".join(ids)
-
-    def _merge(self, fragment: str, suffix: str) -> bytes:
-        """Apply the best-ranked merge, leftmost first, until none is left."""
-        merges = self._merges
-        # The symbols form a linked list with None at its end and in the place of a merged one.
-        symbols = [*map(self._ids.__getitem__, [*fragment[:-1], fragment[-1] + suffix]), None]
-        following, preceding = list(range(1, len(symbols) + 1)), list(range(-1, len(symbols)))
-        queue = [(merges[pair], at) for at, pair in enumerate(pairwise(symbols)) if pair in merges]
-        heapq.heapify(queue)
-        while queue:
-            merge, at = heapq.heappop(queue)
-            right = following[at]
-            if merges.get((symbols[at], symbols[right])) is not merge:
-                continue
-            symbols[at], symbols[right] = merge[1], None
-            before, after = preceding[at], following[right]
-            following[at], preceding[after] = after, at
-            if enabled := merges.get((symbols[before], symbols[at])):
-                heapq.heappush(queue, (enabled, before))
-            if enabled := merges.get((symbols[at], symbols[after])):
-                heapq.heappush(queue, (enabled, at))
-        ids = [symbol for symbol in symbols if symbol is not None]
-        return pack(f"<{len(ids)}I", *ids)
+# A word that recurs within this much text is encoded once.
+_SLICE_BYTES = 2**23
+# Fragments up to this length are merged side by side, in one round for each of their merges.
+_SHORT_FRAGMENT = 128
+_GONE = -1
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -191,13 +34,9 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """
 
     def encode_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = FragmentEncoder(vocabulary)
-        for batch in slices(batches):
-            packed = [encoder.encode(text) for text in batch["text"].to_pylist()]
-            bounds = np.cumsum([0, *map(len, packed)]) // 4
-            ids = pa.ListArray.from_arrays(bounds, np.frombuffer(b"".join(packed), "<i4"))
-            yield pa.record_batch({"doc_id": batch["doc_id"], "token_ids": ids})
-        encoder.forget()
+        encoder = _Encoder(vocabulary)
+        for batch in slices(batches, _SLICE_BYTES):
+            yield pa.record_batch({"doc_id": batch["doc_id"], "token_ids": encoder(batch["text"])})
 
     return texts_of(docs).mapInArrow(encode_batches, f"{id_field(docs)}, token_ids array<int>")
 
@@ -205,30 +44,133 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
     """The text of an array of ids, special tokens included.
 
-    A tokenizer without a decoder gives its tokens joined by spaces. A null array gives null, null
-    and unknown ids are left out, and bytes that are no UTF-8 become replacement characters.
+    A null array gives null, null and unknown ids are left out, and bytes that are no UTF-8 become
+    replacement characters.
     """
-    if vocabulary.decodes_bytes:
-        hidden = sorted(set(range(256)).difference(_VISIBLE_BYTES))
-        to_bytes = {0x100 + place: byte for place, byte in enumerate(hidden)}
-        spelled = [
-            token.encode()
-            if token in vocabulary.special
-            else token.translate(to_bytes).encode("latin-1")
-            for token in vocabulary.tokens
-        ]
-    else:
-        spelled = [token.encode() for token in vocabulary.tokens]
-    pieces, separator = pa.array(spelled), b"" if vocabulary.decodes_bytes else b" "
+    pieces, separator = pa.array(vocabulary.pieces), vocabulary.separator
 
     @F.arrow_udf("string")
     def decoded(lists: pa.Array) -> pa.Array:
-        ids = lists.flatten().fill_null(-1).to_numpy()
-        is_known = (ids >= 0) & (ids < len(pieces))
-        bounds = np.cumsum([0, *lists.value_lengths().fill_null(0).to_pylist()])
-        bounds -= np.searchsorted(np.flatnonzero(~is_known), bounds)
-        known = pa.ListArray.from_arrays(bounds, pieces.take(ids[is_known]))
-        texts = [raw.decode(errors="replace") for raw in pc.binary_join(known, separator).tolist()]
-        return pc.if_else(lists.is_valid(), pa.array(texts, pa.string()), None)
+        def text_of(ids: pa.Array) -> str:
+            is_known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(pieces)))
+            known = pieces.take(ids.filter(is_known))
+            joined = pc.binary_join(pa.ListArray.from_arrays([0, len(known)], known), separator)
+            return joined[0].as_py().decode(errors="replace")
+
+        return pa.array((text_of(ids.values) if ids.is_valid else None for ids in lists), "string")
 
     return decoded(token_ids)
+
+
+def fragment_starts(content: np.ndarray, bounds: np.ndarray, joinable: np.ndarray) -> np.ndarray:
+    """Whether each byte of some words comes right after a word boundary or a forced one."""
+    starts = np.ones(len(content), bool)
+    starts[1:] = ~joinable[content[:-1], content[1:]]
+    starts[bounds[:-1]] = True
+    return starts
+
+
+class _Encoder:
+    """Encodes an array of texts: into chunks, words and fragments, and back up as ids."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self._vocabulary = vocabulary
+        self._split = vocabulary.word_splitter()
+        left, right, self._merged = vocabulary.merges.T
+        self._pairs = pa.array(self._pair(left, right))
+        self._rank_of = {pair: rank for rank, pair in enumerate(zip(left.tolist(), right.tolist()))}
+        self._never = len(self._merged)
+
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        chunks, text_bounds = _chunks(texts)
+        distinct = chunks.dictionary.to_numpy(zero_copy_only=False)
+        split = pa.array(map(self._split, distinct), pa.list_(pa.string()), size=len(distinct))
+        words = split.values.dictionary_encode()
+        word_ids = self._encode_words(words.dictionary)
+        chunk_ids = expand(words.indices.to_numpy(), split.offsets.to_numpy(), *word_ids)
+        ids, bounds = expand(chunks.indices.to_numpy(), text_bounds, *chunk_ids)
+        return pa.ListArray.from_arrays(bounds, ids)
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        content, bounds = bytes_of(words)
+        inner_ids, final_ids = self._vocabulary.byte_ids
+        symbols = inner_ids[content]
+        symbols[bounds[1:] - 1] = final_ids[content[bounds[1:] - 1]]
+
+        starts = np.flatnonzero(fragment_starts(content, bounds, self._vocabulary.joinable))
+        lengths = np.diff(starts, append=len(content))
+        for start, length in zip(*(each[lengths > _SHORT_FRAGMENT] for each in (starts, lengths))):
+            symbols[start : start + length] = self._merge_long(symbols[start : start + length])
+        is_short = np.repeat(lengths <= _SHORT_FRAGMENT, lengths)
+        fragments = np.repeat(np.arange(len(starts), dtype=np.int32), lengths)
+        symbols[is_short] = self._merge_short(symbols[is_short], fragments[is_short])
+
+        for special, number in self._vocabulary.special_ids.items():
+            if (word := words.index(special).as_py()) >= 0:
+                symbols[bounds[word] : bounds[word + 1]] = _GONE
+                symbols[bounds[word]] = number
+        left = np.flatnonzero(symbols != _GONE)
+        return symbols[left], np.searchsorted(left, bounds)
+
+    def _pair(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return left.astype(np.int64) * len(self._vocabulary.pieces) + right
+
+    def _merge_short(self, symbols: np.ndarray, fragments: np.ndarray) -> np.ndarray:
+        """In each round, every fragment makes its best merge; the leftmost, if there are several."""
+
+        def ranks_at(left: np.ndarray) -> np.ndarray:
+            right = (left + 1) % len(symbols)
+            known = pc.index_in(self._pair(symbols[left], symbols[right]), self._pairs)
+            are_neighbours = (fragments[left] == fragments[right]) & (right > 0)
+            return np.where(are_neighbours, known.fill_null(self._never).to_numpy(), self._never)
+
+        result, places = symbols.copy(), np.arange(len(symbols), dtype=np.int32)
+        ranks = ranks_at(places)
+        while len(symbols):
+            starts = np.flatnonzero(opens_run(fragments))
+            best = np.minimum.reduceat(ranks, starts).repeat(np.diff(starts, append=len(ranks)))
+            stays = best < self._never
+            at = np.flatnonzero(stays & (ranks == best))
+            at = at[opens_run(fragments[at])]
+            symbols[at] = result[places[at]] = self._merged[ranks[at]]
+            stays[at + 1], result[places[at + 1]], ranks[at] = False, _GONE, _GONE
+            kept = np.flatnonzero(stays)
+            symbols, fragments, places, ranks = (
+                each.take(kept) for each in (symbols, fragments, places, ranks)
+            )
+            merged = np.flatnonzero(ranks == _GONE)
+            changed = np.concatenate([merged - 1, merged])
+            ranks[changed] = ranks_at(changed)
+        return result
+
+    def _merge_long(self, fragment: np.ndarray) -> list[int]:
+        """The same merges for one fragment of any length, from a heap over a linked list."""
+        symbols, queue = [*fragment.tolist(), _GONE], []
+        following, preceding = list(range(1, len(symbols) + 1)), list(range(-1, len(symbols)))
+
+        def offer(left: int, right: int) -> None:
+            if (rank := self._rank_of.get((symbols[left], symbols[right]))) is not None:
+                heapq.heappush(queue, (rank, left))
+
+        for at in range(len(fragment)):
+            offer(at, at + 1)
+        while queue:
+            rank, at = heapq.heappop(queue)
+            right = following[at]
+            if self._rank_of.get((symbols[at], symbols[right])) == rank:
+                symbols[at], symbols[right] = int(self._merged[rank]), _GONE
+                following[at], preceding[following[right]] = following[right], at
+                offer(preceding[at], at)
+                offer(at, following[at])
+        return symbols[:-1]
+
+
+def _chunks(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """Cut texts where a run of white space begins, which no word spans. Also give their bounds."""
+    content, bounds = bytes_of(texts)
+    cuts = np.flatnonzero((content == ord(" ")) | (content == ord("\n")))
+    # All other white space is a control character, or starts with the byte C2, E1, E2 or E3.
+    one, two, three = (content.take(cuts - back, mode="clip") for back in (1, 2, 3))
+    cuts = cuts[(one > ord(" ")) & (two != 0xC2) & ((three < 0xE1) | (three > 0xE3))]
+    edges = np.sort(np.concatenate([cuts, bounds]), kind="stable")
+    return strings_at(content, edges).dictionary_encode(), np.searchsorted(edges, bounds)

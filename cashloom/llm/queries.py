@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 
 from cashloom.llm import bpe
 from cashloom.llm.corpus import read_table
+from cashloom.llm.decontamination import find_leaks
+from cashloom.llm.language_model import fit_language_model, score_documents
+from cashloom.llm.minhash import Similarity
+from cashloom.llm.near_duplicates import duplicate_groups
 from cashloom.llm.personal_data import BASE_KINDS, sanitise
 from cashloom.llm.secret_scan import BASE_RULES, BlobLedger
 from cashloom.llm.spans import describe_spans
@@ -26,6 +30,7 @@ from cashloom.llm.url_filter import (
     judge_urls,
     path_of,
 )
+from cashloom.llm.vocabulary import Vocabulary
 from cashloom.session import scratch_folder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -56,6 +61,17 @@ def _span_report(found: DataFrame, base_kinds: Sequence[str]) -> DataFrame:
     )
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents hold which benchmark items, and with how many words edited."""
+    documents = read_table(spark, data_dir, "documents")
+    return find_leaks(documents, read_table(spark, data_dir, "benchmark"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies at a similarity of 85%, and whether it is the first."""
+    return duplicate_groups(read_table(spark, data_dir, "documents"), Similarity(percent=85))
+
+
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds credentials, scanned into a new ledger.
 
@@ -111,10 +127,29 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
         packed = (ids.values.to_numpy().astype("<u4") for ids in lists)
         return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
 
-    vocabulary, ids = bpe.Vocabulary.load(TOKENIZER_FILE), F.col("token_ids")
+    vocabulary, ids = Vocabulary.load(TOKENIZER_FILE), F.col("token_ids")
     return bpe.encode(read_table(spark, data_dir, "documents"), vocabulary).select(
         "doc_id",
         F.size(ids).cast("long").alias("n_tokens"),
         sha256_of_ids(ids).alias("ids_sha256"),
         F.sha2(bpe.decode(ids, vocabulary), 256).alias("decoded_sha256"),
     )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability under a trigram model of the corpus.
+
+    A seventh of the ids is ``held_out`` from training.
+    """
+    documents, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, 7)
+    model = fit_language_model(documents.where(~held_out), scratch_folder(spark, "ngrams"))
+    return score_documents(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )

@@ -94,8 +94,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
-    """Keep the rows that score below ``threshold``. Each is judged by its own text alone."""
-    return docs.where(model.score() < threshold)
+    """Keep the rows that have no text or score below ``threshold``, whatever their ids."""
+    return docs.where((whole_text() == "") | (model.score() < threshold))
 
 
 def fit_toxicity(

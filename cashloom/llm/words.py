@@ -11,6 +11,8 @@ import xxhash
 
 # Scripts that are written without spaces. Each of their characters counts as a word.
 _UNSPACED_SCRIPTS = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
+# Lowers ASCII letters, and turns all other ASCII characters but digits into spaces.
+_ASCII_FOLDING = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
 
 
 @dataclass(frozen=True)
@@ -52,14 +54,37 @@ def plain_words(texts: pa.Array) -> Words:
 
 def normalised_words(texts: pa.Array) -> Words:
     """The runs of letters and digits in any script, regardless of case and Unicode form."""
-    raw = _split(texts)
-    # Only the distinct runs go through the costly steps. One of them may hold several words.
-    folded = pc.utf8_lower(pc.utf8_normalize(raw.distinct, "NFKD"))
-    spaced = pc.replace_substring_regex(folded, r"[^\pL\pN\pM]+", " ")
-    parts = _split(pc.replace_substring_regex(spaced, _UNSPACED_SCRIPTS, r" \1 "))
-    expanded = pa.LargeListArray.from_arrays(parts.bounds, parts.codes).take(raw.codes)
-    bounds = expanded.offsets.to_numpy()[raw.bounds]
-    return Words(parts.distinct, expanded.values.to_numpy(), bounds)
+    content, bounds = bytes_of(texts)
+    raw = _split(strings_at(content.tobytes().translate(_ASCII_FOLDING), bounds))
+    # Only distinct runs beyond ASCII go through the costly steps. One may hold several words.
+    is_wide = pc.invert(pc.string_is_ascii(raw.distinct))
+    wide = pc.utf8_lower(pc.utf8_normalize(raw.distinct.filter(is_wide), "NFKD"))
+    wide = pc.replace_substring_regex(wide, r"[^\pL\pN\pM]+", " ")
+    wide = pc.replace_substring_regex(wide, _UNSPACED_SCRIPTS, r" \1 ")
+    parts = _split(pc.replace_with_mask(raw.distinct, is_wide, wide))
+    return Words(parts.distinct, *expand(raw.codes, raw.bounds, parts.codes, parts.bounds))
+
+
+def bytes_of(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of all the strings, and the bounds between them."""
+    _, offsets, content = (strings := strings.cast(pa.large_string())).buffers()
+    bounds = np.frombuffer(offsets, np.int64)[strings.offset :][: len(strings) + 1]
+    return np.frombuffer(content or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def strings_at(content: bytes | np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The strings that lie between ``bounds`` in UTF-8 ``content``, without a copy."""
+    return pa.LargeStringArray.from_buffers(
+        len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(content)
+    )
+
+
+def expand(
+    codes: np.ndarray, bounds: np.ndarray, parts: np.ndarray, part_bounds: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Put ``parts[part_bounds[c]:part_bounds[c + 1]]`` for each code c, and move the bounds."""
+    lists = pa.LargeListArray.from_arrays(part_bounds, parts).take(codes)
+    return lists.values.to_numpy(), lists.offsets.to_numpy()[bounds]
 
 
 def _split(texts: pa.Array) -> Words:
