@@ -15,8 +15,8 @@ from cashloom.llm.corpus import whole_text
 from cashloom.llm.spans import bind
 
 # The least draw of a text is exponential with its total weight as the rate. It exceeds this many
-# times its mean in one sample of nine million, so draws that surely do are not worked out.
-_HOPELESS = 16
+# times its mean in one sample of 160,000, so draws that surely do are not worked out.
+_HOPELESS = 12
 
 
 def fingerprints(
@@ -75,17 +75,18 @@ def _draw(sample: int) -> str:
     every text. ``step`` is ``floor(ln(weight) / r + beta)``.
     """
 
-    def uniform(stream: int, field: int) -> str:
-        bits = f"xxhash64(term ^ {2 * sample + stream}L)"
-        return f"(((shiftright({bits}, {21 * field}) & {2**21 - 1}) + 0.5D) * {2**-21}D)"
+    def uniform(number: int) -> str:
+        bits = f"xxhash64(term ^ {2 * sample + number // 4}L)"
+        return f"(((shiftright({bits}, {16 * (number % 4)}) & 65535) + 0.5D) * {2**-16}D)"
 
-    exp_minus_r = f"({uniform(0, 0)} * {uniform(0, 1)})"
-    c = f"-ln({uniform(0, 2)} * {uniform(1, 0)})"
-    beta = uniform(1, 1)
+    exp_minus_r, exp_minus_c = (f"({uniform(n)} * {uniform(n + 1)})" for n in (0, 2))
+    beta = uniform(4)
     step = f"IF(log_weight = 0, 0, floor(log_weight / -ln({exp_minus_r}) + {beta}))"
-    # A bound without logarithms, which take most of the time: draw * weight >= c * exp(-r).
-    may_win = f"(1 - {uniform(0, 2)}) * {exp_minus_r} < reach"
-    return f"IF({may_win}, float({c} * exp(ln({exp_minus_r}) * ({step} - {beta} + 1))), NULL)"
+    draw = f"-ln({exp_minus_c}) * exp(ln({exp_minus_r}) * ({step} - {beta} + 1))"
+    # Logarithms take most of the time. This bound needs none, as draw * weight >= c * exp(-r)
+    # and -ln(x) >= 2 * (1 - x) / (1 + x).
+    may_win = f"2 * (1 - {exp_minus_c}) * {exp_minus_r} < reach * (1 + {exp_minus_c})"
+    return f"IF({may_win}, float({draw}), NULL)"
 
 
 def likeness(one: Column, other: Column) -> Column:
