@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 import cashloom
 from cashloom.operators.layouts import LAYOUTS, Layout, parse_layouts
-from cashloom.plans import journal, load, nightly, request, settle, shop_cash
+from cashloom.plans import journal, load, nightly, request, reverse, settle, shop_cash
 from cashloom.queries import card_requests, catalog
 from cashloom.queries.rehearsal import business_run, business_time_at
 from cashloom.reports import controls
@@ -120,6 +120,10 @@ _OPTIONS: dict[str, dict[str, Any]] = {
         "action": argparse.BooleanOptionalAction,
         "help": "store the lines that are neither header nor payment; on by default",
     },
+    "skip_stray_ids": {
+        "action": "store_true",
+        "help": "pass over new file ids that lines without a header already have",
+    },
     "against_history": {"action": "store_true", "help": "also compare with files checked before"},
     "use_file_account": {"action": "store_true", "help": "post cash to each report's own account"},
     "methods": {"type": int, "nargs": "+", "help": "card methods to charge; all by default"},
@@ -143,15 +147,26 @@ _OPTIONS: dict[str, dict[str, Any]] = {
 # Each command's function, and the parameters of it that the command line supplies.
 _COMMANDS: dict[str, tuple[Callable, list[str]]] = {
     "init": (create_store, ["spark", "data_dir", "into", "also"]),
-    "load": (load.ingest_cash_files, ["store", "landing", "run", "layouts", "keep_discards"]),
+    "load": (
+        load.ingest_cash_files,
+        ["store", "landing", "run", "layouts", "keep_discards", "skip_stray_ids"],
+    ),
     "check": (shop_cash.check_duplicate_files, ["store", "run", "against_history"]),
     "resolve": (shop_cash.resolve_customers, ["store", "run"]),
     "assign": (shop_cash.assign_payments, ["store", "run", "use_file_account"]),
-    "request": (request.create_requests, ["store", "outbox", "run", "methods", "threshold"]),
+    "request": (
+        request.create_requests,
+        ["store", "outbox", "run", "methods", "threshold", "skip_stray_ids"],
+    ),
     "resend": (resend, ["store", "outbox"]),
     "settle": (settle.settle_responses, ["store", "landing", "run", "names"]),
     "shop-cash": (nightly.shop_cash_end_to_end, ["store", "landing", "run", "layouts"]),
     "close": (nightly.daily_close, ["store", "landing", "outbox", "run", "layouts", "threshold"]),
+    "retry": (
+        nightly.retry_failed_items,
+        ["store", "landing", "outbox", "run", "layouts", "threshold"],
+    ),
+    "reverse": (reverse.reverse_wrong_receipts, ["store", "run"]),
     "journal": (journal.journalize, ["store", "run"]),
     "watch-reports": (
         watch_reports,

@@ -1,4 +1,4 @@
-"""The codes and accounts that the billing system and the bank have agreed on."""
+"""The codes that the billing system and the bank have agreed on."""
 
 from dataclasses import dataclass
 from decimal import Decimal
@@ -12,33 +12,22 @@ FILE_CHECKED = "01"
 FILE_PROCESSED = "02"
 FILE_DUPLICATE = "10"
 
-# Ledger row statuses, and the invoice types that payments may close.
+# Ledger row statuses.
 INVOICE = "IN"
 ADVANCE = "CO"
-PAYABLE_INVOICE_TYPES = (5, 8)
-
-# General ledger accounts.
-SHOP_CASH_ACCOUNT = "2012010"
-SHOP_DISCOUNT_ACCOUNT = "9999984"
-ADVANCE_ACCOUNT = "9999994"
-
-# Card debits: the payment type of a card, the length of its issuer prefix, the one method
-# that also collects unbilled usage, and the smallest debt worth charging.
-CARD_PAYMENT_TYPE = -4
-CARD_PREFIX_LENGTH = 6
-UNBILLED_USAGE_METHOD = 1
-DEBIT_THRESHOLD = Decimal("100.00")
 
-# Shops key in phone numbers without this area code.
-AREA_CODE = "50"
+# The smallest debt worth charging to a card, unless a run is given another.
+DEBIT_THRESHOLD = Decimal("100.00")
 
 # Result codes of a debit request and of a bank response. Other results have no code.
-REQUEST_RESULT_CODES = {"created": 0, "empty": 0, "unknown_method": -1}
+REQUEST_RESULT_CODES = {"created": 0, "empty": 0, "unknown_method": -1, "unwritable": -12}
 RESPONSE_RESULT_CODES = {
     "accepted": 0,
+    "posting_failed": -1,
     "wrong_name": -11,
     "bad_path": -12,
     "misplaced": -13,
+    "unreadable": -13,
     "already_processed": -14,
 }
 

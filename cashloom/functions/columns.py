@@ -21,7 +21,7 @@ def is_flagged(flag: ColumnLike) -> Column:
     return column(flag).eqNullSafe(FLAG)
 
 
-def translated(key: ColumnLike, values: Mapping[str, str | int]) -> Column:
+def translated(key: ColumnLike, values: Mapping[str | int, str | int]) -> Column:
     """The value that a short code list gives to ``key``, or null."""
     pairs = [F.lit(part) for pair in values.items() for part in pair]
     return F.try_element_at(F.create_map(*pairs), key)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cashloom.functions.columns import ColumnLike, column
 
 MONEY = "decimal(18,2)"
+MAX_MONEY = Decimal("9999999999999999.99")
 
 
 def money(amount: ColumnLike) -> Column:

@@ -1,24 +1,27 @@
 """Forecasting daily shop cash: each account's level times a weekly and a monthly rhythm.
 
 The rhythms are learned from how many reports arrive, over all accounts together. Reports follow
-the calendar as cash does, but one large report or one mistyped amount does not distort them.
+the calendar as cash does, but one large report or one mistyped amount does not distort them. The
+level is a mean in which such a day counts only up to a limit.
 """
 
 from collections import Counter
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cashloom import codes
-from cashloom.functions.money import or_zero, total
+from cashloom.functions.money import MONEY, or_zero, total
 
 # Each factor is blended with this many reports' worth of "no effect".
 _WEEKDAY_PRIOR = 10
 _MONTH_DAY_PRIOR = 60
 # A day of the month borrows at most this many reports' worth of evidence from each neighbour.
 _NEIGHBOUR_EVIDENCE = 40
+# Towards the level, a day's reports count with at most this many times the account's median cash.
+_MAX_CASH_RATIO = 10
 
 
 def daily_cash(payment_files: DataFrame, payment_lines: DataFrame) -> DataFrame:
@@ -73,10 +76,18 @@ def forecast(daily: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """
     history = daily.where(F.col("cash_date") < first_day)
     rhythm = Rhythm.learn(history, first_day)
-    expected = F.col("baseline") * rhythm.factor("cash_date")
+    expected = F.col("level") * rhythm.factor("cash_date")
+    # An account has one row per day, so the calendar bounds this window.
+    per_report = F.when(F.col("cash") > 0, F.col("cash") / F.col("reports"))
+    usual = F.median(per_report).over(Window.partitionBy("gl_code"))
+    limit = (_MAX_CASH_RATIO * usual * F.col("reports")).try_cast(MONEY)
     return (
-        history.groupBy("gl_code")
-        .agg((F.sum("cash").cast("double") / rhythm.days).alias("baseline"))
+        history.withColumn("credible", F.least("cash", limit))
+        .groupBy("gl_code")
+        .agg(
+            (F.sum("cash").cast("double") / rhythm.days).alias("baseline"),
+            (F.sum("credible").cast("double") / rhythm.days).alias("level"),
+        )
         .withColumn("cash_date", F.explode(F.sequence(F.lit(first_day), F.lit(last_day))))
         .join(daily, ["gl_code", "cash_date"], "left")
         .select(

@@ -4,6 +4,9 @@ Words give themselves away: an account code is in the customer table, a phone is
 directory, an amount has two decimals, and a line number is one more than the one above it. In a
 fixed-width report the words of one field line up on the left or on the right, so the edge that
 most of them share marks the field, and stray or shifted lines are outvoted.
+
+A folder may hold reports of several tills. So reports are first grouped by their shape, which is
+where the separators stand in their lines with an amount, and each group gets a layout of its own.
 """
 
 from collections.abc import Sequence
@@ -11,54 +14,78 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cashloom import codes
 from cashloom.functions import text
 from cashloom.operators.joins import lookup
 from cashloom.operators.layouts import FIELDS, LAYOUTS, Layout
 from cashloom.operators.lines import file_lines
 from cashloom.operators.shop_reports import route
+from cashloom.session import materialize
+from cashloom.settings import Settings
 
-_SEPARATORS = " \t|:;"
+_RULINGS = "|:;"
+_SEPARATORS = f" \t{_RULINGS}"
 _WORD_WITH_LEAD = rf"\G[{_SEPARATORS}]*+[^{_SEPARATORS}]++"
 _MONEY_SHAPE = r"\A-?[0-9]+\.[0-9]{2}\z"
 _EDGES = "stack(2, 'left', first, 'right', last) AS (aligned, edge)"
 
 
 def unrouted_words(files: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
-    """Every ``word`` of the reports without a layout, with its ``first`` and ``last`` position."""
+    """Every ``word`` of the reports without a layout, with its ``first`` and ``last`` position.
+
+    ``layout`` names the folder's reports of one shape by the first of their paths. It is null for a
+    report without any amount.
+    """
     reports = route(files, layouts).where("action = 'no_layout'")
+    rulings = F.rtrim(F.regexp_replace("raw", f"[^{_RULINGS}]", " "))
     spaced_words = F.posexplode(F.regexp_extract_all("raw", F.lit(_WORD_WITH_LEAD), 0))
     along_line = Window.partitionBy("path", "line_no").orderBy("nth")
-    return (
+    words = materialize(
         file_lines(reports.fillna("", "source"))
-        .select("source", "path", "first_line_no", "line_no", spaced_words.alias("nth", "spaced"))
+        .withColumn("ruling", F.when(rulings != "", F.xxhash64(rulings)))
+        .select("source", "path", "line_no", "ruling", spaced_words.alias("nth", "spaced"))
         .withColumn("last", F.sum(F.length("spaced")).over(along_line))
         .withColumn("word", text.from_cp866(F.ltrim("spaced", F.lit(_SEPARATORS))))
         .withColumn("first", F.expr("last - length(word) + 1"))
         .drop("nth", "spaced")
     )
+    return lookup(words.drop("ruling"), materialize(_layout_of_reports(words)), "path")
+
+
+def _layout_of_reports(words: DataFrame) -> DataFrame:
+    """The (path, layout) of each report. Lines without rulings go by where their amount ends."""
+    shape = F.struct(F.isnotnull("ruling").alias("ruled"), F.coalesce("ruling", "last").alias("id"))
+    shapes = (
+        words.where(F.col("word").rlike(_MONEY_SHAPE))
+        .groupBy("source", "path", shape.alias("shape"))
+        .count()
+        .groupBy("source", "path")
+        .agg(F.max(F.struct("count", "shape"))["shape"].alias("shape"))
+    )
+    names = shapes.groupBy("source", "shape").agg(F.min("path").alias("layout"))
+    return lookup(shapes, names, ["source", "shape"]).select("path", "layout")
 
 
 def infer_fields(words: DataFrame, customers: DataFrame, phone_services: DataFrame) -> DataFrame:
-    """Per folder and ``field``: its positions, the side it is ``aligned`` on, and the evidence.
+    """Per layout and ``field``: its positions, the side it is ``aligned`` on, and the evidence.
 
     ``matches`` counts the recognised words that lie there, and ``agreement`` is their share of
-    all words recognised as that field in the folder.
+    all words recognised as that field in the layout's reports.
     """
     edges = (
-        _recognised(words, customers, phone_services)
-        .selectExpr("source", "field", "first", "last", _EDGES)
-        .groupBy("source", "field", "aligned", "edge")
+        _recognised(words.dropna(subset="layout"), customers, phone_services)
+        .selectExpr("source", "layout", "field", "first", "last", _EDGES)
+        .groupBy("source", "layout", "field", "aligned", "edge")
         .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.count("*").alias("n"))
     )
     return (
-        edges.groupBy("source", "field")
+        edges.groupBy("source", "layout", "field")
         .agg(
             F.expr("max(struct(n, aligned, edge, first, last)) AS best"),
             F.expr("sum(n) / 2 AS recognised"),
         )
         .selectExpr(
             "source",
+            "layout",
             "field",
             "best.first AS first_position",
             "best.last AS last_position",
@@ -70,34 +97,48 @@ def infer_fields(words: DataFrame, customers: DataFrame, phone_services: DataFra
 
 
 def read_payments(words: DataFrame, fields: DataFrame) -> DataFrame:
-    """The lines that have a line number and an amount where `infer_fields` found them."""
+    """Each line that looks like a payment, read where `infer_fields` found the fields.
+
+    That is any line with an amount somewhere or a line number in its place. ``reason`` is null if
+    it could be read, and else ``no_amount``, ``no_line_num``, or ``misaligned`` if neither is in
+    its place, as in a shifted line or a total.
+    """
     edge = "IF(aligned = 'left', first_position, last_position) AS edge"
-    places = fields.selectExpr("source", "field", "aligned", edge)
-    placed = lookup(words.selectExpr("*", _EDGES), places, ["source", "aligned", "edge"], "inner")
+    places = fields.selectExpr("layout", "field", "aligned", edge)
+    placed = lookup(words.selectExpr("*", _EDGES), places, ["layout", "aligned", "edge"])
+    reason = """CASE WHEN amount IS NULL THEN IF(line_num IS NULL, 'misaligned', 'no_amount')
+                     WHEN line_num IS NULL THEN 'no_line_num' END"""
     return (
         placed.groupBy("path", "line_no")
-        .agg(*(F.expr(f"max(IF(field = '{name}', word, NULL)) AS {name}") for name in FIELDS))
+        .agg(
+            *(F.expr(f"max(IF(field = '{name}', word, NULL)) AS {name}") for name in FIELDS),
+            F.bool_or(F.col("word").rlike(_MONEY_SHAPE)).alias("has_money"),
+        )
         .withColumns(
             {"line_num": text.whole_number("line_num"), "amount": text.masked_amount("amount")}
         )
-        .dropna(subset=["line_num", "amount"])
+        .where("has_money OR line_num IS NOT NULL OR amount IS NOT NULL")
+        .withColumn("reason", F.expr(reason))
+        .drop("has_money")
     )
 
 
 def _recognised(words: DataFrame, customers: DataFrame, phone_services: DataFrame) -> DataFrame:
     """One row per word and ``field`` that it can be."""
     account_codes = customers.selectExpr("custcode AS word", "true AS is_code")
-    phones = phone_services.where(F.col("dn_num").startswith(codes.AREA_CODE)).selectExpr(
-        f"substring(dn_num, {len(codes.AREA_CODE) + 1}) AS word", "false AS is_code"
+    area_code = Settings.current().area_code
+    phones = phone_services.where(F.col("dn_num").startswith(area_code)).selectExpr(
+        f"substring(dn_num, {len(area_code) + 1}) AS word", "false AS is_code"
     )
     directory = (
         account_codes.unionByName(phones)
         .groupBy("word")
         .agg(F.expr("bool_or(is_code) AS is_code"), F.expr("bool_or(NOT is_code) AS is_phone"))
     )
-    number = text.whole_number("word")
-    down_column = Window.partitionBy("path", "first_line_no", "last").orderBy("line_no")
-    counted = words.withColumn("counts_up", F.lag(number).over(down_column) == number - 1)
+    numbers = words.withColumn("number", text.whole_number("word"))
+    column = ["path", "last", "line_no", "number"]
+    expected_below = numbers.selectExpr("path", "last", "line_no + 1", "try_add(number, 1)", "true")
+    counted = lookup(numbers, expected_below.toDF(*column, "counts_up"), column)
     in_directory = F.expr("coalesce(is_code OR is_phone, false)")
     roles = F.array(
         # A company's phones or codes can count up too.

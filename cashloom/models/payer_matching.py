@@ -16,7 +16,7 @@ from cashloom.functions.text import clean_code
 from cashloom.models.logistic import Logistic
 from cashloom.operators import payers
 from cashloom.operators.allocation import LINE_KEY
-from cashloom.operators.joins import lookup
+from cashloom.operators.joins import lookup, salted_join
 from cashloom.operators.similarity import swapped_neighbours
 from cashloom.reports.suspense import customers_near
 from cashloom.session import materialize
@@ -161,7 +161,7 @@ def _evidence(
     recalled = lookup(to_recall, memory, ["fold", "kind", "clue"], "inner").drop("fold")
     to_look_up = _with_clues(hard, _DIRECTORY_CLUES, *LINE_KEY)
     leads = _look_up(hard, customers, phone_services)
-    votes = recalled.unionByName(lookup(to_look_up, leads, ["kind", "clue"], "inner"))
+    votes = recalled.unionByName(salted_join(to_look_up, leads, ["kind", "clue"]))
     return (
         lookup(votes, customers.selectExpr("customer_id AS candidate"), "candidate", "left_semi")
         .groupBy(*LINE_KEY, "candidate")

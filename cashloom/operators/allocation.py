@@ -21,6 +21,7 @@ from cashloom.operators.joins import Batch
 from cashloom.operators.ledger import is_open_invoice, is_payable
 from cashloom.operators.running import Sweep, latest, running, sum_so_far
 from cashloom.session import materialize
+from cashloom.settings import Settings
 
 LINE_KEY = ("file_id", "line_num")
 
@@ -40,7 +41,8 @@ class Allocation:
         """Per payment and invoice it reached: ``ohxact``, ``ohglar`` and what was ``applied``.
 
         Afterwards the invoice has ``remaining`` left and the payment ``unspent``. A payment that
-        runs out exactly at the end of an invoice still visits the next, with 0.
+        runs out exactly at the end of an invoice still visits the next, with 0, unless the
+        settings say otherwise.
         """
         return self.steps.where("ohxact IS NOT NULL").drop("is_first", "advance", "was_owing")
 
@@ -97,12 +99,15 @@ def allocate(payments: DataFrame, ledger: DataFrame, order: Sequence[str] = LINE
         },
     )
 
-    overlap = F.expr("invoice.lo <= payment.hi AND invoice.hi > payment.lo")
     reached = F.least("invoice.hi", "payment.hi")
+    applied = reached - F.greatest("invoice.lo", "payment.lo")
+    overlap = F.expr("invoice.lo <= payment.hi AND invoice.hi > payment.lo")
+    if not Settings.current().keep_zero_allocations:
+        overlap &= applied > 0
     visit = {
         "ohxact": F.col("invoice.ohxact"),
         "ohglar": F.col("invoice.ohglar"),
-        "applied": money(reached - F.greatest("invoice.lo", "payment.lo")),
+        "applied": money(applied),
         "remaining": money(F.col("invoice.hi") - reached),
         "unspent": money(F.col("payment.hi") - reached),
     }

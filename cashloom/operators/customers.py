@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cashloom import codes
 from cashloom.functions.columns import is_flagged
 from cashloom.operators.joins import lookup
+from cashloom.settings import Settings
 
 
 def latest_methods(payment_methods: DataFrame) -> DataFrame:
@@ -25,7 +25,7 @@ def latest_contract_contacts(contacts: DataFrame) -> DataFrame:
 
 def card_prefix(number: str) -> Column:
     """The issuer prefix of a card number."""
-    return F.substring(number, 1, codes.CARD_PREFIX_LENGTH)
+    return F.substring(number, 1, Settings.current().card_prefix_length)
 
 
 def eligible_cards(
@@ -38,7 +38,7 @@ def eligible_cards(
     """
     cards = (
         latest_methods(payment_methods)
-        .where(F.col("payment_type") == codes.CARD_PAYMENT_TYPE)
+        .where(F.col("payment_type") == Settings.current().card_payment_type)
         .selectExpr("customer_id", "bankaccno AS cardnum")
         .distinct()
         .withColumn("card_prefix", card_prefix("cardnum"))

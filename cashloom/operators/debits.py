@@ -13,6 +13,7 @@ from cashloom.functions.money import money, or_zero, to_minor
 from cashloom.operators.identifiers import highest_id
 from cashloom.operators.joins import lookup
 from cashloom.operators.running import numbered
+from cashloom.settings import Settings
 
 # The bank's file names: a letter for the direction, the card type, the last digit of the year,
 # the day of the year in three digits, the day's sequence number in two, and the suffix.
@@ -24,7 +25,8 @@ FILE_SUFFIX = ".UMC"
 
 def card_debts(cards: DataFrame, ledger_debts: DataFrame) -> DataFrame:
     """Add ``debt`` to eligible cards: the ledger's, plus unbilled usage for the method with it."""
-    usage = F.when(F.col("pm_id") == codes.UNBILLED_USAGE_METHOD, F.col("unbilled"))
+    collects_usage = F.col("pm_id") == Settings.current().unbilled_usage_method
+    usage = F.when(collects_usage, F.col("unbilled"))
     return lookup(cards, ledger_debts, "customer_id").withColumn(
         "debt", money(or_zero("debt") + or_zero(usage))
     )
@@ -76,11 +78,16 @@ def control_totals(lines: DataFrame, key: str) -> DataFrame:
 
 
 def register(
-    methods: DataFrame, due: DataFrame, request_files: DataFrame, today: date
+    methods: DataFrame,
+    due: DataFrame,
+    request_files: DataFrame,
+    today: date,
+    unwritable: Sequence[int] = (),
 ) -> DataFrame:
     """Decide each chosen method's request: its ``outcome``, ``code``, id, names and totals.
 
-    A request is ``refused`` if it can't be given a proper, unused name or has nowhere to go.
+    A request is ``refused`` if it can't be given a proper, unused name or has nowhere to go. The
+    methods whose file has proved ``unwritable`` get that outcome, and no id.
     """
     taken = request_files.selectExpr("fbname", "true AS taken").distinct()
     named = (
@@ -98,6 +105,7 @@ def register(
     outcome = (
         F.when(~F.col("known"), "unknown_method")
         .when(F.col("fbcount") == 0, "empty")
+        .when(F.col("pm_id").isin(*unwritable), "unwritable")
         .when(F.col("pm_id") == name_owner, "created")
         .otherwise("refused")
     )
@@ -130,8 +138,8 @@ def numbered_charges(due: DataFrame) -> DataFrame:
 
 
 def new_request_lines(due: DataFrame, registered: DataFrame) -> DataFrame:
-    """The charges of the created requests as numbered, unsettled lines."""
+    """The `numbered_charges` of the created requests as unsettled lines."""
     requests = new_request_files(registered).select("pm_id", "file_id", "entdate")
-    return lookup(numbered_charges(due), requests, "pm_id", "inner").withColumns(
+    return lookup(due, requests, "pm_id", "inner").withColumns(
         {"amount_paid": F.lit(0), "err_id": F.lit("0"), "status": F.lit(None)}
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cashloom import codes
 from cashloom.functions.money import total
-from cashloom.operators.joins import lookup
+from cashloom.operators.joins import Batch, lookup
 
 FINGERPRINT = ["amount", "quantity"]
 
@@ -17,10 +17,11 @@ def in_status(payment_files: DataFrame, *statuses: str) -> DataFrame:
 
 def with_fingerprints(payment_files: DataFrame, payment_lines: DataFrame) -> DataFrame:
     """The files that have lines, with the lines' ``amount`` and ``quantity``."""
-    totals = payment_lines.groupBy("file_id").agg(
+    files = Batch.of(payment_files, "file_id")
+    totals = files.part_of(payment_lines).groupBy("file_id").agg(
         total("amount").alias("amount"), F.count("*").alias("quantity")
     )
-    return payment_files.join(totals, "file_id")
+    return files.rows.join(totals, "file_id")
 
 
 def check_new_files(

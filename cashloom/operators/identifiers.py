@@ -1,5 +1,6 @@
 """Ids for new rows, in place of a database's sequences. A retry always gives the same ids."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,6 +10,7 @@ from cashloom.operators.joins import Batch
 from cashloom.session import materialize
 
 _SERIAL_LANES = 16_384
+_LOG = logging.getLogger(__name__)
 
 
 def highest_id(table: DataFrame, name: str) -> Column:
@@ -16,14 +18,17 @@ def highest_id(table: DataFrame, name: str) -> Column:
     return table.select(F.zeroifnull(F.max(name))).scalar()
 
 
-def clear_of_strays(headers: DataFrame, lines: DataFrame) -> DataFrame:
-    """Materialize newly numbered headers, making sure that no stored line has their ``file_id``.
+def checked_for_strays(headers: DataFrame, lines: DataFrame, skip_ids: bool = False) -> DataFrame:
+    """Materialize newly numbered headers, and warn if a stored line has one of their ``file_id``.
 
-    Parquet has no foreign keys, so lines can outlive their header. Were a new header to adopt
-    them, they would be posted or debited. In that case the ids continue after the lines' instead.
+    Parquet has no foreign keys, so lines can outlive their header, and a new header would adopt
+    them. With ``skip_ids``, the new ids then continue after the lines' instead.
     """
     new, file_id = Batch.of(headers, "file_id"), F.col("file_id")
-    if not lines.where(file_id.between(new.lowest, new.highest)).count():
+    strays = lines.where(file_id.between(new.lowest, new.highest)).count()
+    if strays:
+        _LOG.warning("%d lines without a header have ids %d to %d", strays, new.lowest, new.highest)
+    if not (strays and skip_ids):
         return new.rows
     after_strays = file_id - new.lowest + 1 + highest_id(lines, "file_id")
     return materialize(new.rows.withColumn("file_id", after_strays))

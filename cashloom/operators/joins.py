@@ -34,21 +34,22 @@ def lookup(
     return rows.join(known.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
-def salted_join(rows: DataFrame, partners: DataFrame, key: str) -> DataFrame:
+def salted_join(rows: DataFrame, partners: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """The inner join of two tables that may both have many rows of one key.
 
     Such a key is little input and much output, so adaptive execution doesn't see it. Its partners
     are dealt out to many tasks, and each of these gets a copy of its rows.
     """
-    hot = hot_groups(partners, [key], MAX_UNSALTED_PARTNERS)
+    keys = [on] if isinstance(on, str) else list(on)
+    hot = hot_groups(partners, keys, MAX_UNSALTED_PARTNERS)
     if not hot.rows:
-        return lookup(rows, partners, key, "inner")
+        return lookup(rows, partners, keys, "inner")
     tasks = shuffle_partitions(rows.sparkSession)
     salts = F.when(hot.contain_row, tasks).otherwise(1)
     dealt = partners.withColumn("_salt", F.pmod(F.hash(*partners.columns), salts))
     copied = rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    dealt, copied = (side.repartition(tasks, key, "_salt") for side in (dealt, copied))
-    return copied.join(dealt, [key, "_salt"]).drop("_salt")
+    dealt, copied = (side.repartition(tasks, *keys, "_salt") for side in (dealt, copied))
+    return copied.join(dealt, [*keys, "_salt"]).drop("_salt")
 
 
 @dataclass(frozen=True)

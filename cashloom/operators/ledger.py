@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cashloom import codes
 from cashloom.functions.money import or_zero, total
 from cashloom.operators.joins import lookup
+from cashloom.settings import Settings
 
 
 def is_open_invoice() -> Column:
@@ -19,7 +20,7 @@ def is_open_invoice() -> Column:
 
 def is_payable() -> Column:
     """Whether a ledger row is an open invoice that payments may close."""
-    return is_open_invoice() & F.col("ohinvtype").isin(*codes.PAYABLE_INVOICE_TYPES)
+    return is_open_invoice() & F.col("ohinvtype").isin(*Settings.current().payable_invoice_types)
 
 
 def is_unused_advance() -> Column:

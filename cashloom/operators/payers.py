@@ -3,15 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cashloom import codes
 from cashloom.operators.joins import lookup
+from cashloom.settings import Settings
 
 UNRESOLVED = "customer_id IS NULL AND processed IS NULL"
 
 
 def full_number() -> Column:
     """A line's ``phone_number`` as the directory has it, with the area code."""
-    return F.concat(F.lit(codes.AREA_CODE), "phone_number")
+    return F.concat(F.lit(Settings.current().area_code), "phone_number")
 
 
 def unresolved_lines(payment_lines: DataFrame) -> DataFrame:

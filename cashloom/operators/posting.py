@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from cashloom import codes
 from cashloom.functions.columns import local_time
-from cashloom.functions.money import money, total
+from cashloom.functions.money import MAX_MONEY, money
 from cashloom.operators.allocation import LINE_KEY, Allocation
-from cashloom.operators.identifiers import highest_id, serial_number
+from cashloom.operators.identifiers import serial_number
+from cashloom.operators.joins import lookup
 from cashloom.operators.ledger import is_payable
+from cashloom.operators.running import Sweep, running, sum_so_far
+from cashloom.settings import Settings
 
 # A cash detail states each amount in the document's, the ledger's and the payment's currency,
 # and has columns for exchange differences, which stay empty as there is only one currency.
@@ -26,16 +29,19 @@ _EXCHANGE_DIFFERENCES = [
     "taxamt_diff_gl",
 ]
 
+# The column in which a receipt of each channel names the file of its line.
+_SOURCE_COLUMNS = {"card": "request_file_id", "shop": "payment_file_id"}
 
-def with_receipt_ids(payments: DataFrame, receipts: DataFrame) -> DataFrame:
+
+def with_receipt_ids(payments: DataFrame, last_id: int) -> DataFrame:
     """Add each payment's ``serial`` number in its batch, and a new receipt id, ``caxact``."""
     numbered = payments.withColumn("serial", serial_number(LINE_KEY))
-    return numbered.withColumn("caxact", highest_id(receipts, "caxact") + F.col("serial"))
+    return numbered.withColumn("caxact", last_id + F.col("serial"))
 
 
-def with_advance_ids(payments: DataFrame, ledger: DataFrame) -> DataFrame:
+def with_advance_ids(payments: DataFrame, last_id: int) -> DataFrame:
     """Add ``advance_id``, the new ledger id that each ``serial`` gets if money is left over."""
-    return payments.withColumn("advance_id", highest_id(ledger, "ohxact") + F.col("serial"))
+    return payments.withColumn("advance_id", last_id + F.col("serial"))
 
 
 def receipt_kind(kind: codes.ReceiptKind) -> dict[str, Column]:
@@ -48,13 +54,20 @@ def as_receipts(
 ) -> DataFrame:
     """Add the columns that every receipt has, and the channel's own ``columns``."""
     common = {
-        "channel": F.lit(channel),
+        **dict.fromkeys(_SOURCE_COLUMNS.values(), F.lit(None)),
+        _SOURCE_COLUMNS[channel]: F.col("file_id"),
         "caentdate": local_time(run_at),
         "cachkamt": F.col("amount"),
     }
     return payments.withColumns({**common, **columns})
 
 
+def receipt_channel() -> Column:
+    """Whether a stored receipt came by ``card`` or from a ``shop``; else ``unknown``."""
+    known = (F.when(F.isnotnull(source), channel) for channel, source in _SOURCE_COLUMNS.items())
+    return F.coalesce(*known, F.lit("unknown"))
+
+
 def advances(receipts: DataFrame) -> DataFrame:
     """A negative ledger row for each receipt with an ``advance``, on the receipt's cash account."""
     credit = money(-F.col("advance"))
@@ -83,7 +96,7 @@ def splits(allocation: Allocation) -> DataFrame:
     to_advances = allocation.payments.where("advance > 0").withColumns(
         {
             "kind": F.lit("advance"),
-            "ohglar": F.lit(codes.ADVANCE_ACCOUNT),
+            "ohglar": F.lit(Settings.current().advance_account),
             "applied": F.col("advance"),
         }
     )
@@ -122,10 +135,33 @@ def paid_invoices(ledger: DataFrame, visits: DataFrame) -> DataFrame:
 
 
 def lowered_balances(customers: DataFrame, payments: DataFrame) -> DataFrame:
-    """The customers who paid, with their balance lowered by all of it, advances included."""
-    paid = payments.groupBy("customer_id").agg(total("amount").alias("paid"))
+    """The customers who paid, with their balance lowered by all of it, advances included.
+
+    The new balance is exact even if it `overflows` what the table can hold.
+    """
+    paid = payments.groupBy("customer_id").agg(F.sum("amount").alias("paid"))
+    return customers.join(paid, "customer_id").withColumn(
+        "cscurbalance", F.col("cscurbalance") - F.col("paid")
+    )
+
+
+def overflows() -> Column:
+    """Whether a row of `lowered_balances` has fallen below the range of money."""
+    return F.col("cscurbalance") < -MAX_MONEY
+
+
+def unpostable(payments: DataFrame, balances: DataFrame) -> DataFrame:
+    """The keys of the payments to leave out, so that none of the `lowered_balances` overflows.
+
+    These are the ones too large by themselves, and of the others those from the first that no
+    longer fits.
+    """
+    room = (F.col("cscurbalance") + F.col("paid") + MAX_MONEY).alias("room")
+    limits = balances.where(overflows()).select("customer_id", room)
+    at_risk = lookup(payments, limits, "customer_id", "inner")
+    in_turn = Sweep(LINE_KEY, {"taken": sum_so_far(F.expr("IF(amount <= room, amount, 0)"))})
     return (
-        customers.join(paid, "customer_id")
-        .withColumn("cscurbalance", money(F.col("cscurbalance") - F.col("paid")))
-        .drop("paid")
+        running(at_risk, ["customer_id"], in_turn)
+        .where("amount > room OR taken > room")
+        .select(*LINE_KEY)
     )

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from cashloom.functions.columns import is_flagged
 from cashloom.operators.debits import control_totals
-from cashloom.operators.joins import lookup
+from cashloom.operators.joins import Batch, lookup
 from cashloom.operators.running import numbered
+from cashloom.session import materialize
 
 # The records of a request file, and the date format of a charge.
 HEADER_FORMAT = "%s:%s;"
@@ -14,25 +15,42 @@ CHARGE_FORMAT = "%s:%s:%s:%s;"
 FOOTER_FORMAT = "%s:%s:control_group;"
 DATE_FORMAT = "ddMMyyyy"
 
+_CHARGE_COLUMNS = ("file_id", "line_num", "cardnum", "amount", "entdate")
+
 
 def open_requests(request_files: DataFrame) -> DataFrame:
     """The requests that no response has closed yet."""
     return request_files.where(~is_flagged("processed"))
 
 
-def render(requests: DataFrame, request_lines: DataFrame, card_config: DataFrame) -> DataFrame:
-    """The text of each request that has lines and a folder: (file_id, line_no, path, line).
+def with_paths(requests: DataFrame, card_config: DataFrame) -> DataFrame:
+    """The requests whose method has a folder, with the ``path`` of their file."""
+    folders = card_config.where("fbpath IS NOT NULL").select("pm_id", "fbpath")
+    return requests.join(folders, "pm_id").withColumn("path", F.expr("fbpath || '/' || fbname"))
+
+
+def render_stored(requests: DataFrame, request_lines: DataFrame) -> DataFrame:
+    """Like `render`, for stored requests `with_paths`, whose line numbers may have gaps.
 
-    The count and the total are taken from the lines, so a file always agrees with itself.
+    The count and the total are taken from the lines, so a file always agrees with itself. A
+    request without lines has no text.
     """
-    targets = requests.join(card_config.where("fbpath IS NOT NULL"), "pm_id").selectExpr(
-        "file_id", "concat(fbpath, '/', fbname) AS path", "lower(fbname) AS name"
-    )
-    lines = lookup(request_lines, targets.drop("name"), "file_id", "inner")
+    wanted = Batch.of(requests.select("file_id", "fbname", "path"), "file_id")
+    lines = materialize(wanted.part_of(request_lines).select(*_CHARGE_COLUMNS))
+    totalled = wanted.rows.join(control_totals(lines, "file_id"), "file_id")
+    return render(totalled, numbered(lines, ["file_id"], ["line_num"], "place"), "place")
+
+
+def render(requests: DataFrame, lines: DataFrame, place: str = "line_num") -> DataFrame:
+    """The text of requests `with_paths` and control totals: (file_id, line_no, path, line).
+
+    The column ``place`` numbers the ``lines`` of each request from 1, without gaps.
+    """
+    targets = requests.withColumn("name", F.lower("fbname"))
     day = F.date_format("entdate", DATE_FORMAT)
-    body = numbered(lines, ["file_id"], ["line_num"], "place").select(
+    body = lookup(lines, targets.select("file_id", "path"), "file_id", "inner").select(
         "file_id",
-        (F.col("place") + 1).alias("line_no"),
+        (F.col(place) + 1).alias("line_no"),
         "path",
         F.format_string(CHARGE_FORMAT, "line_num", "cardnum", "amount", day).alias("line"),
     )
@@ -43,9 +61,7 @@ def render(requests: DataFrame, request_lines: DataFrame, card_config: DataFrame
         F.expr("fbcount + 2 AS line_no"),
         F.format_string(FOOTER_FORMAT, "name", "fbamount").alias("line"),
     )
-    envelopes = targets.join(control_totals(request_lines, "file_id"), "file_id").select(
-        "file_id", "path", F.inline(F.array(header, footer))
-    )
+    envelopes = targets.select("file_id", "path", F.inline(F.array(header, footer)))
     return body.unionByName(envelopes)
 
 

@@ -41,6 +41,7 @@ def records(files: DataFrame) -> DataFrame:
         .select(
             "path",
             "arrived_at",
+            "read_error",
             "line_no",
             "role",
             _fault().alias("fault"),
@@ -58,18 +59,24 @@ def envelopes(lines: DataFrame) -> DataFrame:
 
     ``ficount`` and ``fiamount`` are its control totals. ``total_matches`` says whether the entries
     add up to the total; a mismatch is only a warning. All three are null unless the file is ok.
+    A file with a ``read_error`` in any part is ``unreadable``.
     """
     summaries = lines.groupBy("path", "arrived_at").agg(
         F.expr("min_by(fault, line_no) FILTER (WHERE fault IS NOT NULL) AS fault"),
+        F.max("read_error").alias("read_error"),
         F.max("ficount").alias("ficount"),
         F.expr("max(amount) FILTER (WHERE role = 'footer') AS fiamount"),
         F.expr("sum(CAST(amount AS decimal(28,0))) FILTER (WHERE role = 'entry') AS listed"),
     )
-    verdict = F.expr("coalesce(fault, IF(fiamount IS NULL, 'malformed', 'ok'))")
+    verdict = F.expr(
+        """IF(read_error IS NOT NULL, 'unreadable',
+              coalesce(fault, IF(fiamount IS NULL, 'malformed', 'ok')))"""
+    )
     ok = verdict == "ok"
     return summaries.select(
         "path",
         "arrived_at",
+        "read_error",
         text.base_name("path").alias("finame"),
         verdict.alias("verdict"),
         F.when(ok, F.col("ficount")).alias("ficount"),

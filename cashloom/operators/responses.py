@@ -6,7 +6,7 @@ is not listed was paid. So a damaged response must be rejected whole, never read
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cashloom import codes
@@ -21,7 +21,8 @@ _BRINGS_MONEY = "NOT declined AND amount >= 0"
 
 def with_request(files: DataFrame, request_files: DataFrame) -> DataFrame:
     """Add the ``file_id`` of the only request that expects ``finame``, and if it is ``closed``."""
-    by_name = request_files.groupBy("finame").agg(
+    named = lookup(request_files, files.select("finame"), "finame", "left_semi")
+    by_name = named.groupBy("finame").agg(
         F.count("*").alias("requests"),
         F.min("file_id").alias("file_id"),
         F.bool_or(is_flagged("processed")).alias("closed"),
@@ -80,6 +81,25 @@ def gate(files: DataFrame, entries: DataFrame, request_lines: DataFrame) -> Data
     )
 
 
+def with_posting_failures(results: DataFrame, unpostable: DataFrame) -> DataFrame:
+    """Take back the acceptance of each response whose request has an ``unpostable`` line."""
+    failed = unpostable.selectExpr("file_id", "true AS failed").distinct()
+    result = F.expr("IF(failed AND result = 'accepted', 'posting_failed', result)")
+    return (
+        lookup(results, failed, "file_id")
+        .withColumns({"result": result, "code": translated(result, codes.RESPONSE_RESULT_CODES)})
+        .drop("failed")
+    )
+
+
+def failure() -> Column:
+    """Why a judged response deserves another try as it is; null if it doesn't."""
+    return F.expr(
+        """CASE result WHEN 'unreadable' THEN read_error
+                       WHEN 'posting_failed' THEN 'a balance would overflow' END"""
+    )
+
+
 def reconcile(accepted: DataFrame, entries: DataFrame, request_lines: DataFrame) -> DataFrame:
     """The lines of the answered requests as settled, with ``declined`` and the cash accounts."""
     listed = entries.selectExpr("path", "line_num", "unpaid", "err_id AS error")
@@ -105,7 +125,7 @@ def card_payments(settled: DataFrame) -> DataFrame:
         settled.where(_BRINGS_MONEY)
         .withColumn("amount", to_major("amount"))
         .withColumnsRenamed({"finame": "cachknum", "glacode": "caglcash"})
-        .drop("cardnum", "entdate", "status", "declined")
+        .drop("cardnum", "entdate", "status", "requested_by", "declined")
     )
 
 

@@ -7,15 +7,18 @@ from pyspark.sql import functions as F
 
 from cashloom import codes
 from cashloom.operators import posting
+from cashloom.operators.allocation import LINE_KEY
 from cashloom.operators.customers import with_responsible
 from cashloom.operators.duplicates import in_status
-from cashloom.operators.joins import lookup
+from cashloom.operators.joins import Batch, lookup
 from cashloom.operators.payers import UNRESOLVED
+from cashloom.settings import Settings
 
 PENDING = "customer_id IS NOT NULL AND processed IS NULL"
 
 NOT_RESPONSIBLE_MESSAGE = "%d is not payment responsible"
 NEGATIVE_AMOUNT_MESSAGE = "negative amount cannot be posted"
+OVERFLOW_MESSAGE = "the balance would overflow"
 
 
 def pending_lines(payment_files: DataFrame, payment_lines: DataFrame) -> DataFrame:
@@ -31,7 +34,8 @@ def screened(pending: DataFrame, customers: DataFrame, use_file_account: bool =
     or with ``use_file_account`` the report's own.
     """
     rejection = "CASE WHEN NOT responsible THEN 'refused' WHEN amount < 0 THEN 'error' END"
-    account = F.col("gl_code") if use_file_account else F.lit(codes.SHOP_CASH_ACCOUNT)
+    common_account = F.lit(Settings.current().shop_cash_account)
+    account = F.col("gl_code") if use_file_account else common_account
     return (
         with_responsible(pending, customers)
         .withColumns({"rejection": F.expr(rejection), "caglcash": account})
@@ -39,6 +43,16 @@ def screened(pending: DataFrame, customers: DataFrame, use_file_account: bool =
     )
 
 
+def with_errors(lines: DataFrame, unpostable: DataFrame) -> DataFrame:
+    """Reject those of the screened ``lines`` whose keys have turned out to be ``unpostable``."""
+    failed = unpostable.withColumn("failure", F.lit("error"))
+    return (
+        lines.join(failed, list(LINE_KEY), "left")
+        .withColumn("rejection", F.coalesce("rejection", "failure"))
+        .drop("failure")
+    )
+
+
 def postable(lines: DataFrame) -> DataFrame:
     """The screened lines that become payments, without what only the staging table needs."""
     staging_only = ["phone_number", "custcode", "processed", "err_message", "line_no"]
@@ -51,7 +65,8 @@ def receipts(allocated: DataFrame, run_at: datetime) -> DataFrame:
     advance = posting.receipt_kind(codes.SHOP_ADVANCE_RECEIPT)
     owing = F.col("was_owing")
     kind = {name: F.when(owing, payment[name]).otherwise(advance[name]) for name in payment}
-    columns = {**kind, "cachknum": kind["carem"], "cagldis": F.lit(codes.SHOP_DISCOUNT_ACCOUNT)}
+    discount_account = F.lit(Settings.current().shop_discount_account)
+    columns = {**kind, "cachknum": kind["carem"], "cagldis": discount_account}
     return posting.as_receipts(allocated, "shop", run_at, columns)
 
 
@@ -70,7 +85,8 @@ def marked_lines(lines: DataFrame) -> DataFrame:
     rejection = F.col("rejection")
     message = (
         F.when(rejection == "refused", F.format_string(NOT_RESPONSIBLE_MESSAGE, "customer_id"))
-        .when(rejection == "error", NEGATIVE_AMOUNT_MESSAGE)
+        .when(F.col("amount") < 0, NEGATIVE_AMOUNT_MESSAGE)
+        .when(rejection == "error", OVERFLOW_MESSAGE)
         .otherwise(F.col("caxact").cast("string"))
     )
     return lines.withColumns({"processed": F.lit(codes.FLAG), "err_message": message})
@@ -81,15 +97,15 @@ def file_progress(payment_files: DataFrame, payment_lines: DataFrame) -> DataFra
 
     A file is finished once no line is ``waiting`` for a payer; others get another try later.
     """
-    counts = payment_lines.groupBy("file_id").agg(
+    checked = Batch.of(in_status(payment_files, codes.FILE_CHECKED), "file_id")
+    counts = checked.part_of(payment_lines).groupBy("file_id").agg(
         F.count_if(F.expr(PENDING)).alias("attempted"),
         F.count("processed").alias("done_before"),
         F.count_if(F.expr(UNRESOLVED)).alias("waiting"),
     )
     status = F.when(F.col("waiting") == 0, codes.FILE_PROCESSED).otherwise(codes.FILE_CHECKED)
     return (
-        in_status(payment_files, codes.FILE_CHECKED)
-        .join(counts, "file_id", "left")
+        checked.rows.join(counts, "file_id", "left")
         .fillna(0, ["attempted", "done_before", "waiting"])
         .withColumn("file_status", status)
     )

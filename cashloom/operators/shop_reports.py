@@ -17,6 +17,7 @@ from cashloom.functions import text
 from cashloom.functions.columns import local_time, translated
 from cashloom.functions.money import total
 from cashloom.operators.identifiers import highest_id
+from cashloom.operators.joins import lookup
 from cashloom.operators.layouts import LAYOUTS, DetailFormat, Layout, Mark, Span
 from cashloom.operators.lines import file_lines, within_files
 from cashloom.operators.running import Sweep, latest, numbered, previous
@@ -108,6 +109,12 @@ def checked_lines(files: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> Data
     )
 
 
+def without_unreadable(checked: DataFrame) -> DataFrame:
+    """Refuse whole each report of which any piece could not be read. Its errors' rows remain."""
+    errors = checked.where("read_error IS NOT NULL")
+    return lookup(checked, errors.select("path"), "path", "left_anti").unionByName(errors)
+
+
 def rejects(checked: DataFrame) -> DataFrame:
     """The lines that are not loaded: refused payments (``bad``) and other text (``discard``)."""
     return checked.where(f"({REFUSED}) OR ({DISCARDED})").select(

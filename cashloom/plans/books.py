@@ -6,13 +6,14 @@ from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cashloom.operators import posting, responses, shop_payments
 from cashloom.operators.allocation import Allocation, allocate
 from cashloom.operators.code_lists import ledger_currency
 from cashloom.operators.joins import Batch
 from cashloom.operators.ledger import is_open_invoice
-from cashloom.session import materialize
+from cashloom.session import concurrently, materialize, materialize_measured
 from cashloom.sources.store import Run, Store
 
 
@@ -50,7 +51,8 @@ class Posting:
     @cached_property
     def allocation(self) -> Allocation:
         steps = allocate(self.payments, self._invoices).steps
-        return Allocation(posting.with_advance_ids(steps, self._tables["ledger"])).materialized()
+        numbered = posting.with_advance_ids(steps, self._tables.last_id("ledger"))
+        return Allocation(numbered).materialized()
 
     @cached_property
     def receipts(self) -> DataFrame:
@@ -58,8 +60,7 @@ class Posting:
 
     @cached_property
     def cash_details(self) -> DataFrame:
-        currency = ledger_currency(self._tables["billing_codes"])
-        return posting.cash_details(posting.splits(self.allocation), currency, self._run.at)
+        return posting.cash_details(posting.splits(self.allocation), self._currency, self._run.at)
 
     @cached_property
     def advances(self) -> DataFrame:
@@ -69,10 +70,19 @@ class Posting:
     def paid_invoices(self) -> DataFrame:
         return posting.paid_invoices(self._invoices, self.allocation.visits)
 
-    @cached_property
+    @property
     def balances(self) -> DataFrame:
-        payers = self._batch.part_of(self._tables["customers"])
-        return posting.lowered_balances(payers, self.payments)
+        return self._measured_balances[0]
+
+    @cached_property
+    def unpostable(self) -> DataFrame | None:
+        """The keys of the lines that would make a balance overflow; None if all can be posted."""
+        # What the later steps need is fetched alongside, as none of it waits for the rest.
+        spark, tables = self._store.spark, self._tables
+        concurrently(spark, [lambda: self._batch, lambda: tables.last_id("ledger")])
+        concurrently(spark, [lambda: self.balances, lambda: self._invoices, lambda: self._currency])
+        balances, overflows = self._measured_balances
+        return posting.unpostable(self.payments, balances) if overflows else None
 
     def commit(self, append: Mapping[str, DataFrame], merge: Mapping[str, DataFrame]) -> None:
         """Commit the books together with the channel's own record that the lines are done."""
@@ -89,10 +99,23 @@ class Posting:
 
     @cached_property
     def _batch(self) -> Batch:
-        numbered = posting.with_receipt_ids(self._incoming, self._tables["receipts"])
+        numbered = posting.with_receipt_ids(self._incoming, self._tables.last_id("receipts"))
         return Batch.of(numbered, "customer_id")
 
     @cached_property
     def _invoices(self) -> DataFrame:
         """The payers' open invoices: all that the later steps need of the ledger."""
         return materialize(self._batch.part_of(self._tables["ledger"].where(is_open_invoice())))
+
+    @cached_property
+    def _measured_balances(self) -> tuple[DataFrame, int]:
+        payers = self._batch.part_of(self._tables["customers"])
+        balances, counted = materialize_measured(
+            posting.lowered_balances(payers, self.payments),
+            overflows=F.count_if(posting.overflows()),
+        )
+        return balances, counted["overflows"]
+
+    @cached_property
+    def _currency(self) -> str:
+        return ledger_currency(self._tables["billing_codes"])

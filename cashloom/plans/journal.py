@@ -16,7 +16,8 @@ from cashloom.sources.store import Run, Store
 def journalize(store: Store, run: Run) -> DataFrame:
     """Write and return the journal of the receipts that a run's jobs have stored."""
     of_run = store["receipts"].where(F.col("run_id").startswith(f"{run.id}/"))
-    receipts = Batch.of(of_run.withColumnRenamed("caxact", "cadxact"), "cadxact")
+    keyed = of_run.withColumns({"cadxact": F.col("caxact"), "channel": posting.receipt_channel()})
+    receipts = Batch.of(keyed, "cadxact")
     details = receipts.part_of(store["cash_details"]).join(receipts.rows, "cadxact")
     entries = journal(
         receipts.rows.selectExpr("channel", "caglcash AS account", "cachkamt AS debit"),

@@ -1,16 +1,18 @@
 """Loading shop reports into the staging tables."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cashloom.operators import shop_reports
-from cashloom.operators.identifiers import clear_of_strays
+from cashloom.operators.identifiers import checked_for_strays
 from cashloom.operators.joins import lookup
 from cashloom.operators.layouts import LAYOUTS, Layout
-from cashloom.session import materialize
+from cashloom.plans.failures import REPORT, failure_changes, without_failed
+from cashloom.session import as_scratch_table, materialize_measured
 from cashloom.sources.landing import SHOP_AREA, LandingTree
+from cashloom.sources.snapshot import Snapshot
 from cashloom.sources.store import Run, Store
 
 
@@ -21,57 +23,83 @@ def ingest_cash_files(
     *,
     layouts: Sequence[Layout] = LAYOUTS,
     keep_discards: bool = True,
+    skip_stray_ids: bool = False,
 ) -> DataFrame:
-    """Load the tree's reports that no earlier run has loaded, and return the staged payments."""
+    """Load the tree's reports that no earlier run has loaded, and return the staged payments.
+
+    A report that cannot be read stops no other. It is logged as failed, goes to ``failed_items``,
+    and is tried again. With ``skip_stray_ids``, no new file gets the id of a line without a header.
+    """
     run = run.step("load")
     if not store.is_done(run):
-        load_listed(store, landing, landing.listing(SHOP_AREA), run, layouts, keep_discards)
+        waiting = waiting_reports(store.snapshot, landing.listing(SHOP_AREA), layouts)
+        load_listed(store, landing, waiting, run, layouts, keep_discards, skip_stray_ids)
     return loaded_payments(store, run)
 
 
+def waiting_reports(
+    tables: Snapshot, listing: DataFrame, layouts: Sequence[Layout] = LAYOUTS
+) -> DataFrame:
+    """The listed files that are to be loaded or noted as skipped, with their ``action``.
+
+    A report is known by its path. One in a folder without a layout is noted once, and loads in
+    the first run that is given a layout for it.
+    """
+    log = without_failed(tables["load_log"], tables, REPORT)
+    loaded = log.selectExpr("path", "'load' AS action")
+    skipped = tables["skipped_reports"].selectExpr("path", "'no_layout' AS action")
+    routed = shop_reports.route(listing, layouts).where("action != 'ignore'")
+    return routed.join(loaded.union(skipped), ["path", "action"], "left_anti")
+
+
 def load_listed(
     store: Store,
     landing: LandingTree,
-    listing: DataFrame,
+    waiting: DataFrame,
     run: Run,
     layouts: Sequence[Layout] = LAYOUTS,
     keep_discards: bool = True,
+    skip_stray_ids: bool = False,
 ) -> None:
-    """Load the listed reports that are new, and account for everything in them.
-
-    A report is known by its path. Files in a folder without a layout are listed in
-    ``skipped_reports``, and load in the first run that is given one.
-    """
-    fresh = landing.read(listing.join(store["load_log"], "path", "left_anti"))
-    skipped = shop_reports.route(fresh, layouts).where("action = 'no_layout' AND first_line_no = 1")
-    new_rows = staging_rows(store, fresh, run, layouts, keep_discards)
-    store.commit(run, append=new_rows, merge={"skipped_reports": skipped})
+    """Deal with `waiting_reports`. Only those that have a layout are opened."""
+    loadable = waiting.where("action = 'load'").select("path", "arrived_at", "size_bytes")
+    skipped = {"skipped_reports": waiting.where("action = 'no_layout'")}
+    load_files(store, landing.read(loadable), run, layouts, keep_discards, skip_stray_ids, skipped)
 
 
-def staging_rows(
+def load_files(
     store: Store,
     files: DataFrame,
     run: Run,
     layouts: Sequence[Layout] = LAYOUTS,
     keep_discards: bool = True,
-) -> dict[str, DataFrame]:
-    """The rows that loading landed reports adds, by table.
+    skip_stray_ids: bool = False,
+    also_merge: Mapping[str, DataFrame] | None = None,
+) -> None:
+    """Load landed reports, and account for everything in them.
 
     Headers and valid payments are staged. Refused payments go to ``bad_lines`` with their reason,
     other text goes to ``discarded_lines``, and each report gets a row in ``load_log``.
     """
-    # Reports are parsed once for all outputs, and only lines that aren't loaded keep their text.
+    # Reports are parsed once, into a table of which each output reads only its own columns. Just
+    # the lines that aren't loaded keep their text.
     unless_loaded = F.when(~F.expr(shop_reports.ACCEPTED), F.col("raw"))
-    lines = shop_reports.checked_lines(files, layouts)
-    checked = materialize(lines.withColumn("raw", unless_loaded))
+    lines = shop_reports.checked_lines(files, layouts).withColumn("raw", unless_loaded)
+    checked, found = materialize_measured(lines, as_scratch_table, errors=F.count("read_error"))
+    if found["errors"]:
+        checked = shop_reports.without_unreadable(checked)
+    tried = checked.groupBy(F.col("path").alias("item")).agg(F.max("read_error").alias("error"))
+
     numbered = shop_reports.new_payment_files(checked, store["payment_files"], run.at)
-    headers = clear_of_strays(numbered, store["payment_lines"])
-    return {
+    headers = checked_for_strays(numbered, store["payment_lines"], skip_stray_ids)
+    new_rows = {
         "payment_files": headers,
         "payment_lines": shop_reports.new_payment_lines(checked, headers),
         "load_log": shop_reports.load_log(checked),
         **quarantine(shop_reports.rejects(checked), keep_discards),
     }
+    failures = failure_changes(store.snapshot, REPORT, tried, found["errors"] > 0)
+    store.commit(run, append=new_rows, merge={**failures, **(also_merge or {})})
 
 
 def quarantine(rejects: DataFrame, keep_discards: bool = True) -> dict[str, DataFrame]:
@@ -85,7 +113,8 @@ def quarantine(rejects: DataFrame, keep_discards: bool = True) -> dict[str, Data
 def loaded_payments(store: Store, run: Run) -> DataFrame:
     """The payments that a run staged, each with the report line that it came from."""
     files = store.rows_of(run, "payment_files")
-    lines = store["payment_lines"].where(F.col("file_id") >= files.agg(F.min("file_id")).scalar())
+    is_recent = F.col("file_id") >= files.agg(F.min("file_id")).scalar()
+    lines = store["payment_lines"].where(is_recent & F.isnotnull("line_no"))
     return lookup(lines, files, "file_id", "inner").select(
         "path",
         "line_no",

@@ -12,11 +12,13 @@ from cashloom.functions.money import or_zero, to_major, total
 from cashloom.operators.layouts import LAYOUTS, Layout
 from cashloom.operators.ledger import open_rows
 from cashloom.operators.payers import UNRESOLVED
+from cashloom.plans.failures import REPORT, REQUEST, RESPONSE, open_failures
 from cashloom.plans.load import ingest_cash_files
 from cashloom.plans.request import create_requests, requested_lines
 from cashloom.plans.settle import settle_responses
 from cashloom.plans.shop_cash import assign_payments, check_duplicate_files, resolve_customers
 from cashloom.sources.landing import LandingTree
+from cashloom.sources.named_files import Outbox
 from cashloom.sources.store import Run, Store
 
 _POSTED = "outcome IN ('payment', 'advance')"
@@ -48,7 +50,7 @@ def shop_cash_end_to_end(
 def daily_close(
     store: Store,
     landing: LandingTree,
-    outbox: str,
+    outbox: str | Outbox,
     run: Run,
     *,
     layouts: Sequence[Layout] = LAYOUTS,
@@ -83,6 +85,47 @@ def daily_close(
     )
 
 
+def retry_failed_items(
+    store: Store,
+    landing: LandingTree,
+    outbox: str | Outbox,
+    run: Run,
+    *,
+    layouts: Sequence[Layout] = LAYOUTS,
+    threshold: Decimal = codes.DEBIT_THRESHOLD,
+) -> DataFrame:
+    """Run the night again for just the files and card methods that are recorded as failed.
+
+    Returns one row per item that was tried: its ``retry_result``, and the ``amount`` that was now
+    loaded, posted or requested for it. An item that fails again stays on record.
+    """
+
+    def of_run(table: str) -> DataFrame:
+        return store[table].where(F.col("run_id").startswith(f"{run.id}/"))
+
+    # A method leaves the record when its request is stored, but a resumed run has yet to send it.
+    methods = open_failures(store.snapshot, REQUEST).selectExpr("bigint(item)")
+    methods = [pm_id for (pm_id,) in methods.union(of_run("request_log").select("pm_id")).collect()]
+    paths = open_failures(store.snapshot, REPORT, RESPONSE).selectExpr("item AS path")
+
+    card = settle_responses(store, landing.only(paths), run)
+    _collect_shop_cash(store, landing.only(paths), run, layouts)
+    create_requests(store, outbox, run, methods=methods, threshold=threshold)
+
+    posted = card.where("caxact IS NOT NULL").groupBy("file_id", F.lit("accepted").alias("result"))
+    responses = of_run("response_log").join(
+        posted.agg(to_major(F.sum("amount_paid")).alias("amount")), ["file_id", "result"], "left"
+    )
+    requested = F.when(F.col("outcome") == "created", to_major("fbamount"))
+    results = [
+        of_run("load_log").select(F.lit(REPORT), "path", "outcome", "amount"),
+        responses.select(F.lit(RESPONSE), "path", "result", "amount"),
+        of_run("request_log").select(F.lit(REQUEST), F.expr("string(pm_id)"), "outcome", requested),
+    ]
+    retried = reduce(DataFrame.union, results).toDF("kind", "item", "retry_result", "amount")
+    return retried.withColumn("amount", or_zero("amount"))
+
+
 def _collect_shop_cash(
     store: Store, landing: LandingTree, run: Run, layouts: Sequence[Layout]
 ) -> DataFrame:

@@ -4,66 +4,109 @@ from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cashloom import codes
+from cashloom.functions.columns import translated
 from cashloom.operators import debits, request_text
 from cashloom.operators.customers import eligible_cards
-from cashloom.operators.identifiers import clear_of_strays
-from cashloom.operators.joins import Batch, lookup
+from cashloom.operators.identifiers import checked_for_strays
+from cashloom.operators.joins import lookup
 from cashloom.operators.ledger import debts
-from cashloom.session import materialize
-from cashloom.sources.named_files import write_text_files
+from cashloom.plans.failures import REQUEST, failure_changes
+from cashloom.session import concurrently, materialize
+from cashloom.sources.named_files import Outbox, write_text_files
 from cashloom.sources.snapshot import Snapshot
 from cashloom.sources.store import Run, Store
 
 
 def create_requests(
     store: Store,
-    outbox: str,
+    outbox: str | Outbox,
     run: Run,
     *,
     methods: Sequence[int] | None = None,
     threshold: Decimal = codes.DEBIT_THRESHOLD,
+    skip_stray_ids: bool = False,
 ) -> DataFrame:
     """Record a request for each card method with charges and write its file under ``outbox``.
 
-    Returns one row per method with its ``outcome`` and ``code``. The requests are committed
-    first and the files are rendered from what was stored, so the bank never gets a file that the
-    books don't know. A retry completes the files; once they are out, it leaves them alone.
+    Returns one row per method with its ``outcome`` and ``code``. The files are written as hidden
+    drafts, then the requests are committed, and only then do the files get their names. So the
+    bank never gets a file that the books don't know. A method whose file cannot be written is
+    ``unwritable``: it stores no request, stops no other, and goes to ``failed_items``. A retry
+    completes the files; once they are out, it leaves them alone.
+
+    With ``skip_stray_ids``, no new request gets the id of a line without a header.
     """
+    outbox = outbox if isinstance(outbox, Outbox) else Outbox(store.spark, outbox)
     chosen = "all" if methods is None else ",".join(map(str, sorted(set(methods))))
     run = run.step(f"request-{chosen}")
     if not store.is_done(run):
-        _record(store, run, methods, threshold)
-    requests = store.rows_of(run, "request_log")
-    sending = run.step("send")
-    if not store.is_done(sending):
-        created = Batch.of(requests.where("outcome = 'created'"), "file_id")
-        lines = created.part_of(store["request_lines"])
-        write_text_files(request_text.render(created.rows, lines, store["card_config"]), outbox)
-        store.commit(sending)
-    return requests
-
-
-def _record(store: Store, run: Run, methods: Sequence[int] | None, threshold: Decimal) -> None:
+        _record(store, outbox, run, methods, threshold, skip_stray_ids)
+    if not store.is_done(run.step("send")):
+        _send(store, outbox, run)
+        store.commit(run.step("send"))
+    return store.rows_of(run, "request_log")
+
+
+def _record(
+    store: Store,
+    outbox: Outbox,
+    run: Run,
+    methods: Sequence[int] | None,
+    threshold: Decimal,
+    skip_stray_ids: bool,
+) -> None:
     settings = debits.chosen_methods(store["card_config"], methods)
     cards = eligible_cards(store["customers"], store["payment_methods"], settings)
     due = materialize(debits.charges(debits.card_debts(cards, debts(store["ledger"])), threshold))
-    registered = debits.register(settings, due, store["request_files"], run.at.date())
-    requests = clear_of_strays(registered, store["request_lines"])
+
+    def register(unwritable: Sequence[int] = ()) -> DataFrame:
+        decided = debits.register(settings, due, store["request_files"], run.at.date(), unwritable)
+        return checked_for_strays(decided, store["request_lines"], skip_stray_ids)
+
+    requests, charges = concurrently(
+        store.spark, [register, lambda: materialize(debits.numbered_charges(due))]
+    )
+    files = _files_of(requests, store.snapshot)
+    text = request_text.render(files, debits.new_request_lines(charges, requests))
+    errors = {}
+    if failed_paths := outbox.stage(text, run.id):
+        failed = files.where(F.col("path").isin(*failed_paths)).collect()
+        errors = {request.pm_id: failed_paths[request.path] for request in failed}
+        requests = register(list(errors))
+
+    error = translated("pm_id", errors) if errors else F.lit(None).cast("string")
+    tried = requests.select(F.col("pm_id").cast("string").alias("item"), error.alias("error"))
+    lines = debits.new_request_lines(charges, requests)
     new_rows = {
         "request_log": requests,
         "request_files": debits.new_request_files(requests),
-        "request_lines": debits.new_request_lines(due, requests),
+        "request_lines": lines.withColumn("requested_by", F.lit(run.id)),
     }
-    store.commit(run, append=new_rows)
+    failures = failure_changes(store.snapshot, REQUEST, tried, bool(errors))
+    store.commit(run, append=new_rows, merge=failures)
+
+
+def _send(store: Store, outbox: Outbox, run: Run) -> None:
+    """Release the run's drafts. After a stop, any that are gone are rendered from the store."""
+    files = _files_of(store.rows_of(run, "request_log"), store.snapshot)
+    if missing := outbox.release([row.path for row in files.collect()], run.id):
+        files = files.where(F.col("path").isin(missing))
+        write_text_files(request_text.render(files, requested_lines(store, files)), outbox.root)
+
+
+def _files_of(requests: DataFrame, tables: Snapshot) -> DataFrame:
+    """The created requests with their paths: at most one for each card method."""
+    return request_text.with_paths(requests.where("outcome = 'created'"), tables["card_config"])
 
 
 def write_open_requests(tables: Snapshot, outbox: str) -> DataFrame:
     """Write every unanswered request under ``outbox`` again, and return the text."""
-    requests = request_text.open_requests(tables["request_files"])
-    lines, settings = tables["request_lines"], tables["card_config"]
-    text = materialize(request_text.render(requests, lines, settings))
+    unanswered = request_text.open_requests(tables["request_files"])
+    requests = request_text.with_paths(unanswered, tables["card_config"])
+    text = materialize(request_text.render_stored(requests, tables["request_lines"]))
     write_text_files(request_text.newest_per_path(text), outbox)
     return text
 
@@ -79,6 +122,8 @@ def card_debts(tables: Snapshot) -> DataFrame:
 
 
 def requested_lines(store: Store, requests: DataFrame) -> DataFrame:
-    """The stored lines of the requests that `create_requests` returned, with method and name."""
+    """The lines that `create_requests` made for the requests it returned, with method and name."""
     names = requests.select("file_id", "pm_id", "fbname")
-    return lookup(store["request_lines"], names, "file_id", "inner")
+    is_recent = F.col("file_id") >= names.agg(F.min("file_id")).scalar()
+    lines = store["request_lines"].where(is_recent & F.isnotnull("requested_by"))
+    return lookup(lines, names, "file_id", "inner")

@@ -4,13 +4,16 @@ from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cashloom.functions.text import base_name
 from cashloom.operators import response_text, responses
 from cashloom.operators.joins import Batch
 from cashloom.plans.books import CARD, Posting
-from cashloom.session import materialize
+from cashloom.plans.failures import RESPONSE, failure_changes, without_failed
+from cashloom.session import concurrently, materialize, materialize_measured
 from cashloom.sources.landing import BANK_AREA, LandingTree
+from cashloom.sources.snapshot import Snapshot
 from cashloom.sources.store import Run, Store
 
 
@@ -21,26 +24,27 @@ def settle_responses(
 
     Each file's result goes to ``response_log``. Returns one row per line of the answered requests.
     A named response is judged even if it has been before, say after its method's settings were
-    repaired. If it was accepted then, it is now refused as already processed.
+    repaired. If it was accepted then, it is now refused as already processed. A response that
+    cannot be read or posted stops no other. It goes to ``failed_items``, and is tried again.
     """
     run = run.step("settle" if names is None else f"settle-{','.join(sorted(names))}")
     if not store.is_done(run):
         listing = landing.listing(BANK_AREA)
         if names is None:
-            settle_listed(store, landing, listing, run)
+            listing = waiting_responses(store.snapshot, listing)
         else:
-            named = listing.where(base_name("path").isin(*names))
-            Settlement(store, landing.read(named), run).commit()
+            listing = listing.where(base_name("path").isin(*names))
+        Settlement(store, landing.read(listing), run).commit()
     return store.rows_of(run, "card_outcomes")
 
 
-def settle_listed(store: Store, landing: LandingTree, listing: DataFrame, run: Run) -> None:
-    """Settle the listed responses that have not been judged yet.
+def waiting_responses(tables: Snapshot, listing: DataFrame) -> DataFrame:
+    """The listed responses that have not been judged yet, or have failed.
 
     A rejected file that is corrected in place has a new arrival time, so it is judged again.
     """
-    fresh = listing.join(store["response_log"], ["path", "arrived_at"], "left_anti")
-    Settlement(store, landing.read(fresh), run).commit()
+    judged = without_failed(tables["response_log"], tables, RESPONSE)
+    return listing.join(judged, ["path", "arrived_at"], "left_anti")
 
 
 class Settlement:
@@ -55,34 +59,55 @@ class Settlement:
     @cached_property
     def results(self) -> DataFrame:
         """Every response with its ``result`` and ``code``."""
-        return materialize(responses.gate(self._addressed.rows, self._entries, self._requested))
+        return self._gated[0]
 
-    @cached_property
+    @property
     def accepted(self) -> DataFrame:
         return self.results.where("result = 'accepted'")
 
-    @cached_property
+    @property
     def lines(self) -> DataFrame:
         """The request lines that the accepted responses settle."""
-        return responses.reconcile(self.accepted, self._entries, self._requested)
+        return responses.reconcile(self.accepted, *self._entries_and_requested)
 
-    @cached_property
+    @property
     def closed_requests(self) -> DataFrame:
-        return responses.closed_requests(self._tables["request_files"], self.accepted)
+        answered = self._addressed.part_of(self._tables["request_files"])
+        return responses.closed_requests(answered, self.accepted)
 
     @cached_property
     def posting(self) -> Posting:
         return Posting(self._store, CARD, self.lines, self._run)
 
     def commit(self) -> None:
-        """Post the payments and close their requests together, so none can be posted again."""
+        """Post the payments and close their requests together, so none can be posted again.
+
+        A response with a line that cannot be posted is taken out first, and posts nothing.
+        """
+        unpostable = self.posting.unpostable
+        if unpostable is not None:
+            self.results = materialize(responses.with_posting_failures(self.results, unpostable))
+            del self.posting
+        tried = self.results.select(F.col("path").alias("item"), responses.failure().alias("error"))
+        any_failed = unpostable is not None or self._gated[1]["unreadable"] > 0
+
         posting = self.posting
         outcomes = responses.outcomes(posting.lines, posting.allocation.payments)
         posting.commit(
             append={"response_log": self.results, "card_outcomes": outcomes},
-            merge={"request_lines": posting.lines, "request_files": self.closed_requests},
+            merge={
+                "request_lines": posting.lines,
+                "request_files": self.closed_requests,
+                **failure_changes(self._tables, RESPONSE, tried, any_failed),
+            },
         )
 
+    @cached_property
+    def _gated(self) -> tuple[DataFrame, dict[str, int]]:
+        entries, requested = self._entries_and_requested
+        results = responses.gate(self._addressed.rows, entries, requested)
+        return materialize_measured(results, unreadable=F.count(responses.failure()))
+
     @cached_property
     def _records(self) -> DataFrame:
         return materialize(response_text.records(self._files))
@@ -94,9 +119,10 @@ class Settlement:
         return Batch.of(files, "file_id")
 
     @cached_property
-    def _entries(self) -> DataFrame:
-        return response_text.last_entries(self._records)
-
-    @cached_property
-    def _requested(self) -> DataFrame:
-        return self._addressed.part_of(self._tables["request_lines"])
+    def _entries_and_requested(self) -> list[DataFrame]:
+        """The responses' entries and their requests' lines, stored as two stages read them."""
+        entries, lines = response_text.last_entries(self._records), self._tables["request_lines"]
+        return concurrently(
+            self._store.spark,
+            [lambda: materialize(entries), lambda: materialize(self._addressed.part_of(lines))],
+        )

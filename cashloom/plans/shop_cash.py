@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 
 from cashloom import codes
 from cashloom.operators import duplicates, payers, shop_payments
-from cashloom.operators.joins import Batch
 from cashloom.plans.books import SHOP, Posting
 from cashloom.session import materialize
 from cashloom.sources.snapshot import Snapshot
@@ -20,9 +19,6 @@ def check_duplicate_files(store: Store, run: Run, *, against_history: bool = Fal
     run = run.step("check")
     if not store.is_done(run):
         files, lines = store["payment_files"], store["payment_lines"]
-        if not against_history:
-            new_files = duplicates.in_status(files, codes.FILE_LOADED).select("file_id")
-            lines = Batch.of(new_files, "file_id").part_of(lines)
         verdicts = materialize(duplicates.check_new_files(files, lines, against_history))
         # The log names this run, while the files keep the run that loaded them.
         log = verdicts.drop("run_id")
@@ -67,6 +63,9 @@ def post_lines(
     Lines are screened before anything is posted, so a bad one gets its message and stops no other.
     """
     posting = Posting(store, SHOP, screened_lines(store.snapshot, lines, use_file_account), run)
+    if posting.unpostable is not None:
+        screened = shop_payments.with_errors(posting.lines, posting.unpostable)
+        posting = Posting(store, SHOP, screened, run)
     outcomes = shop_payments.outcomes(posting.lines, posting.allocation.payments)
     merge = {"payment_lines": shop_payments.marked_lines(posting.lines)}
     if finished_files is not None:

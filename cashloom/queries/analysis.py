@@ -1,5 +1,7 @@
 """Receivables, payment history, declines, account structure and data quality."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cashloom.operators import code_lists
@@ -8,7 +10,7 @@ from cashloom.operators.ledger import is_payable
 from cashloom.operators.shop_payments import pending_lines
 from cashloom.plans.request import debitable_cards
 from cashloom.queries.rehearsal import business_run, read_tables
-from cashloom.reports import accounts, declines, integrity, payments, receivables
+from cashloom.reports import accounts, declines, integrity, payments, periods, receivables
 
 
 def open_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +45,29 @@ def receivables_aging(spark: SparkSession, data_dir: str) -> DataFrame:
     return receivables.aging(read_tables(spark, data_dir)["ledger"], business_run(spark).at.date())
 
 
+def receivables_roll_forward(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's receivables at the end of every month of this year and the last.
+
+    The period close needs the opening amount, what was billed and collected, and the closing
+    amount. They are rebuilt from the invoices and the cash applied to them, and the last closing is
+    checked against the ledger.
+    """
+    tables, today = read_tables(spark, data_dir), business_run(spark).at.date()
+    history = tables["ledger"], tables["receipts"], tables["cash_details"]
+    return periods.roll_forward(*history, first=date(today.year - 1, 1, 1), last=today)
+
+
+def days_to_pay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days invoices waited for their money, by month, channel and price group.
+
+    Waits are weighted by the money paid, and what is still unpaid doesn't count. Shows whether card
+    debits bring cash in sooner than shops do, and which customers are slowing down.
+    """
+    tables = read_tables(spark, data_dir)
+    history = tables["ledger"], tables["receipts"], tables["cash_details"]
+    return periods.days_to_pay(*history, tables["customers"])
+
+
 def apply_credits_to_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """How booked advances would pay off open invoices, oldest first.
 

@@ -20,6 +20,7 @@ from cashloom.queries.rehearsal import (
     scratch_store,
 )
 from cashloom.reports import cards
+from cashloom.session import materialize
 from cashloom.sources.landing import BANK_AREA, in_area
 from cashloom.sources.store import Run, Store
 
@@ -44,7 +45,7 @@ def validate_response(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     landing = restored_tree(read_tables(spark, data_dir), BANK_AREA)
     records = response_text.records(landing.read(landing.listing(BANK_AREA)))
-    return response_text.envelopes(records).drop("arrived_at")
+    return response_text.envelopes(records).drop("arrived_at", "read_error")
 
 
 def read_response_file(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +54,7 @@ def read_response_file(spark: SparkSession, data_dir: str) -> DataFrame:
     ``amount`` is the money that stayed unpaid, in major units, and ``line_no`` is the entry's place
     in the file.
     """
-    records = response_text.records(archive_by_path(read_tables(spark, data_dir)))
+    records = materialize(response_text.records(archive_by_path(read_tables(spark, data_dir))))
     well_formed = response_text.envelopes(records).where("verdict = 'ok'")
     return lookup(response_text.last_entries(records), well_formed, "path", "left_semi").select(
         "path",
@@ -131,7 +132,8 @@ def post_card_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     store, run, settlement = _settlement(spark, data_dir)
     store.commit(run, append={"receipts": responses.receipts(settlement.posting.payments, run.at)})
-    return store.rows_of(run, "receipts").drop("channel")
+    receipts = store.rows_of(run, "receipts").withColumnRenamed("request_file_id", "file_id")
+    return receipts.drop("payment_file_id")
 
 
 def build_cash_details(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,7 +87,7 @@ def learned_payer_matching(
 
 
 def infer_report_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The positions of the payment fields in each folder that has no layout.
+    """The positions of the payment fields in each kind of report in the folders without a layout.
 
     Their reports are skipped, so their cash is not posted. Fields are recognised by their content,
     and ``agreement`` says how far to trust a position when writing the folder's layout.
@@ -100,9 +100,10 @@ def infer_report_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_inferred_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payments in the folders without a layout, read with the inferred positions.
 
-    Shows how much cash is waiting there. Nothing is staged.
+    Shows how much cash is waiting there. A line that cannot be read has a ``reason``. Nothing is
+    staged.
     """
     tables = read_tables(spark, data_dir)
-    words = materialize(layout_inference.unrouted_words(archive_by_path(tables)))
+    words = layout_inference.unrouted_words(archive_by_path(tables))
     fields = layout_inference.infer_fields(words, tables["customers"], tables["phone_services"])
     return layout_inference.read_payments(words, fields)

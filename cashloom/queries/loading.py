@@ -68,7 +68,8 @@ def scan_cp866_files(spark: SparkSession, data_dir: str) -> DataFrame:
     numbered from 1 and not trimmed. The two tests are independent: a line may pass both or neither.
     """
     landing = restored_tree(read_tables(spark, data_dir), SHOP_AREA)
-    return shop_reports.typed_lines(landing.read(landing.listing(SHOP_AREA))).select(
+    loadable = shop_reports.route(landing.listing(SHOP_AREA)).where("action = 'load'")
+    return shop_reports.typed_lines(landing.read(loadable)).select(
         "path", "line_no", from_cp866("raw").alias("line"), "is_header", "is_detail"
     )
 
@@ -165,8 +166,7 @@ def register_report_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the archived reports; one row per staged payment afterwards, old or new."""
     store, run = scratch_store(spark, data_dir), business_run(spark)
-    reports = archive(store.snapshot)
-    store.commit(run, append=load.staging_rows(store, reports, run))
+    load.load_files(store, archive(store.snapshot), run)
     staged = store["payment_lines"].join(store["payment_files"], "file_id", "left")
     return staged.select("file_id", "file_status", *_PAYMENT, "customer_id", "processed")
 

@@ -1,8 +1,10 @@
-"""Chains of jobs, up to the whole night."""
+"""Chains of jobs, up to the whole night, and putting the books right afterwards."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cashloom.plans import journal, nightly, shop_cash
+from cashloom.operators.joins import lookup
+from cashloom.operators.ledger import with_debt
+from cashloom.plans import journal, nightly, reverse, shop_cash
 from cashloom.queries.rehearsal import archive_by_path, business_run, restored_tree, scratch_store
 from cashloom.reports import controls
 from cashloom.session import scratch_folder
@@ -54,3 +56,17 @@ def reconcile_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     before = store.snapshot
     shop_cash.assign_payments(store, business_run(spark))
     return controls.reconcile_postings(before, store.snapshot)
+
+
+def reverse_wrong_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take back the receipts that should not have been posted; one row per receipt.
+
+    These are second postings of a line, cash from duplicate files, and charges that the bank
+    declined. What they had paid is ``restored`` to the ledger, except for the ``unplaced`` part
+    whose rows are gone. The row also shows the customer's balance and debt after all reversals.
+    """
+    store = scratch_store(spark, data_dir)
+    reversed_receipts = reverse.reverse_wrong_receipts(store, business_run(spark))
+    balances = store["customers"].select("customer_id", "cscurbalance")
+    with_balance = lookup(reversed_receipts, balances, "customer_id")
+    return with_debt(with_balance, store["ledger"]).withColumnRenamed("debt", "open_amount")

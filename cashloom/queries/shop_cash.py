@@ -64,7 +64,8 @@ def post_shop_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     store, run = scratch_store(spark, data_dir), business_run(spark)
     lines = shop_cash.screened_lines(store.snapshot, store["payment_lines"])
     store.commit(run, append={"receipts": Posting(store, SHOP, lines, run).receipts})
-    return store.rows_of(run, "receipts").drop("channel", "causername")
+    receipts = store.rows_of(run, "receipts").withColumnRenamed("payment_file_id", "file_id")
+    return receipts.drop("request_file_id", "causername")
 
 
 def allocate_fifo_many(spark: SparkSession, data_dir: str) -> DataFrame:

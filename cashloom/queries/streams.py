@@ -12,6 +12,7 @@ from cashloom.functions.money import to_major, total
 from cashloom.plans.load import loaded_payments
 from cashloom.queries.rehearsal import business_run, empty_tree, replay_store, scratch_store
 from cashloom.session import scratch_folder
+from cashloom.sources.filesystem import Folder
 from cashloom.sources.landing import BANK_AREA, SHOP_AREA, LandingTree, in_area
 from cashloom.sources.store import Run, Store
 from cashloom.streaming import bank, shop
@@ -135,9 +136,11 @@ def _pace(spark: SparkSession) -> Pace:
 def _replay(store: Store, name: str) -> DataFrame:
     """A table as a stream, read in place if it lies in one piece."""
     files = store.snapshot.files_of(name)
-    if len(files.parts) == 1 and files.changes is None:
+    if files.export and not (files.parts or files.changes):
+        if Folder(store.spark, files.export).exists():
+            return table_stream(store.spark, name, files.export)
         # A file stream takes a single Parquet file only if its name is given as a pattern.
-        folder, _, last = files.parts[0].rpartition("/")
+        folder, _, last = files.export.rpartition("/")
         return table_stream(store.spark, name, f"{folder}/{{{last}}}")
     folder = scratch_folder(store.spark, name)
     store[name].write.parquet(folder)

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cashloom import codes
 from cashloom.functions.columns import is_flagged
 from cashloom.functions.money import money
 from cashloom.operators import graphs
 from cashloom.operators.joins import lookup
 from cashloom.operators.ledger import with_debt
 from cashloom.operators.payers import active_services
+from cashloom.settings import Settings
 
 _WHOLE_CARD_NUMBER = r"\A[0-9]{16}\z"
 
@@ -54,7 +54,7 @@ def linked_groups(
     whole company shares makes as many links as it has holders, not their square.
     """
     cards = payment_methods.where(
-        (F.col("payment_type") == codes.CARD_PAYMENT_TYPE)
+        (F.col("payment_type") == Settings.current().card_payment_type)
         & F.col("bankaccno").rlike(_WHOLE_CARD_NUMBER)
     ).selectExpr("customer_id", "concat('card ', bankaccno) AS held")
     phones = active_services(phone_services).selectExpr(

@@ -17,7 +17,8 @@ def reconcile_postings(before: Snapshot, after: Snapshot) -> DataFrame:
     """For each customer whose books moved between two snapshots, whether four records agree.
 
     The money ``received`` in new receipts must equal what new cash details have ``allocated``, the
-    fall in the ledger's open amounts, and the fall in the stored balance where there is one.
+    fall in the ledger's open amounts, and the fall in the stored balance where there is one. A
+    reversal counts against the first two, so money that it could not put back shows up here.
     """
     sums = (
         _books(after, sign=1)
@@ -44,14 +45,16 @@ def _books(tables: Snapshot, sign: int) -> DataFrame:
         .groupBy(F.col("cadxact").alias("caxact"))
         .agg(F.sum("cadamt_gl").alias("cadamt_gl"))
     )
-    records = {
-        "received": (receipts, "cachkamt"),
-        "allocated": (lookup(details, receipts, "caxact"), "cadamt_gl"),
-        "ledger_fall": (open_rows(tables["ledger"]), "-ohopnamt_gl"),
-        "balance_fall": (tables["customers"], "-cscurbalance"),
-    }
+    records = [
+        ("received", receipts, "cachkamt"),
+        ("received", tables["reversals"], "-amount"),
+        ("allocated", lookup(details, receipts, "caxact"), "cadamt_gl"),
+        ("allocated", tables["reversals"], "-restored"),
+        ("ledger_fall", open_rows(tables["ledger"]), "-ohopnamt_gl"),
+        ("balance_fall", tables["customers"], "-cscurbalance"),
+    ]
     signed = (
         rows.select("customer_id", (sign * F.expr(amount)).alias(name))
-        for name, (rows, amount) in records.items()
+        for name, rows, amount in records
     )
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), signed)

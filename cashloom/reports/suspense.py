@@ -58,7 +58,7 @@ def customers_near(typed: DataFrame, customers: DataFrame) -> DataFrame:
     """For cleaned ``typed`` codes, each customer whose cleaned code is at most one edit away."""
     known = customers.select(clean_code("custcode").alias("known"), "customer_id")
     near = within_one_edit(typed.select("typed"), known.select("known"))
-    return known.join(near, "known").select("typed", "customer_id", "distance")
+    return salted_join(near, known, "known").select("typed", "customer_id", "distance")
 
 
 def suggestions_by_code(
@@ -69,7 +69,7 @@ def suggestions_by_code(
     lines = materialize(unmatched.select(*LINE_KEY, clean_code("custcode").alias("typed")).dropna())
     near = materialize(customers_near(lines, customers))
     counts = near.groupBy("typed").agg(F.count("*").alias("candidates"))
-    return lookup(lines, lookup(near, counts, "typed"), "typed", "inner").drop("typed")
+    return salted_join(lines, lookup(near, counts, "typed"), "typed").drop("typed")
 
 
 def phone_holders_as_of(

@@ -9,10 +9,16 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Table:
-    """A table's columns as DDL, and the key by which its rows are merged, if they ever are."""
+    """A table's columns as DDL, and the key by which its rows are merged, if they ever are.
+
+    Jobs draw new ids for the ``serial`` column. Files are sorted by the ``clustered`` column, so
+    that a job that wants a range of it can skip the rest.
+    """
 
     ddl: str
     key: tuple[str, ...] = ()
+    serial: str | None = None
+    clustered: str | None = None
 
     @property
     def types(self) -> dict[str, str]:
@@ -21,7 +27,8 @@ class Table:
 
 
 # Tables that come from the billing system. The last columns of the two staging tables say
-# which report line a row was loaded from; they read as null for rows staged elsewhere.
+# which report line a row was loaded from, and that of the request lines which run made it. They
+# read as null for rows that were made elsewhere.
 BILLING_TABLES = {
     "landing_files": Table("path string, arrived_at timestamp_ntz, content binary"),
     "payment_files": Table(
@@ -34,6 +41,7 @@ BILLING_TABLES = {
         "custcode string, customer_id bigint, processed string, err_message string, "
         "line_no bigint",
         key=("file_id", "line_num"),
+        clustered="file_id",
     ),
     "request_files": Table(
         "file_id bigint, pm_id bigint, entdate date, seq_id int, fbname string, fbcount bigint, "
@@ -42,19 +50,23 @@ BILLING_TABLES = {
     ),
     "request_lines": Table(
         "file_id bigint, line_num bigint, customer_id bigint, cardnum string, amount bigint, "
-        "entdate date, amount_paid bigint, err_id string, status string",
+        "entdate date, amount_paid bigint, err_id string, status string, requested_by string",
         key=("file_id", "line_num"),
+        clustered="file_id",
     ),
     "ledger": Table(
         "ohxact bigint, customer_id bigint, ohstatus string, ohinvtype int, "
         "ohopnamt_gl decimal(18,2), ohopnamt_doc decimal(18,2), ohglar string, "
         "reference string, entdate timestamp_ntz",
         key=("ohxact",),
+        serial="ohxact",
+        clustered="customer_id",
     ),
     "customers": Table(
         "customer_id bigint, custcode string, prgcode string, cscurbalance decimal(18,2), "
         "paymntresp string, parent_id bigint, unbilled decimal(18,2)",
         key=("customer_id",),
+        clustered="customer_id",
     ),
     "payment_methods": Table("customer_id bigint, seq_id int, payment_type int, bankaccno string"),
     "contacts": Table(
@@ -74,13 +86,15 @@ BILLING_TABLES = {
     ),
 }
 
-# Tables that the jobs fill. They start empty.
-JOB_TABLES = {
+# What earlier postings left. The jobs add to these tables, which start empty unless an export has
+# them. A receipt names the shop line or the request line that it was posted from.
+HISTORY_TABLES = {
     "receipts": Table(
-        "channel string, file_id bigint, line_num bigint, caxact bigint, customer_id bigint, "
-        "caentdate timestamp_ntz, cachknum string, cachkamt decimal(18,2), caglcash string, "
-        "cagldis string, catype int, careasoncode int, causername string, carem string, "
-        "run_id string"
+        "caxact bigint, customer_id bigint, caentdate timestamp_ntz, cachknum string, "
+        "cachkamt decimal(18,2), caglcash string, cagldis string, catype int, carem string, "
+        "causername string, careasoncode int, payment_file_id bigint, request_file_id bigint, "
+        "line_num bigint, run_id string",
+        serial="caxact",
     ),
     "cash_details": Table(
         "cadxact bigint, cadassocxact bigint, cadoxact bigint, cadglar string, "
@@ -93,6 +107,17 @@ JOB_TABLES = {
         "glacode_diff string, jobcost_id_diff bigint, cadamt_exchange_gl decimal(18,2), "
         "taxamt_diff_gl decimal(18,2), rec_version int"
     ),
+}
+
+# Tables that the jobs fill. They start empty.
+JOB_TABLES = {
+    "reversals": Table(
+        "caxact bigint, customer_id bigint, reason string, amount decimal(18,2), "
+        "restored decimal(18,2), unplaced decimal(18,2), run_id string"
+    ),
+    "failed_items": Table(
+        "kind string, item string, error string, run_id string", key=("kind", "item")
+    ),
     "journal": Table(
         "channel string, account string, debit decimal(18,2), credit decimal(18,2), run_id string"
     ),
@@ -156,4 +181,4 @@ JOB_TABLES = {
     ),
 }
 
-TABLES = BILLING_TABLES | JOB_TABLES
+TABLES = BILLING_TABLES | HISTORY_TABLES | JOB_TABLES

@@ -19,7 +19,7 @@ class Folder:
         return self._fs.makeQualified(self._path).toString()
 
     def exists(self) -> bool:
-        return self._fs.exists(self._path)
+        return self._fs.isDirectory(self._path)
 
     def create(self) -> None:
         """Make the folder, unless it exists."""

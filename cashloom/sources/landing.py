@@ -4,15 +4,17 @@ Reading takes two steps, so that a job can drop the files it already knows befor
 
 - A *listing* has one row of (path, arrived_at, size_bytes) per file. Paths are relative to the
   root of the tree.
-- *Landed files* add ``content``, ``is_piece`` and ``first_line_no``. A file is one row, unless it
-  is too long for one task: then it comes in several pieces of whole lines.
+- *Landed files* add ``content``, ``is_piece``, ``first_line_no`` and ``read_error``. A file is one
+  row, unless it is too long for one task: then it comes in several pieces of whole lines. A row
+  that could not be read is empty and has an error.
 
 The ``landing_files`` archive table gives landed files as well, through `archived_files`.
 """
 
+import copy
 import math
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -28,18 +30,14 @@ from cashloom.sources.named_files import write_binary_files
 SHOP_AREA = "cash"
 BANK_AREA = "bank"
 
-# By default a file stream ignores files a week older than the newest one it has seen.
-KEEP_LATE_FILES = {"maxFileAge": "36500d"}
-
 # Session option: files of more bytes than this are read in pieces of that size.
 PIECE_BYTES_OPTION = "spark.cashloom.maxPieceBytes"
 _DEFAULT_PIECE_BYTES = 8 * 2**20
 _BYTES_PER_TASK = 64 * 2**20
+_LISTERS_PER_CORE = 4
 
 _WHOLE_FILE = ["false AS is_piece", "1L AS first_line_no"]
-
-# The files that Spark's own file sources never show: empty ones, and those that look hidden.
-_OVERLOOKED = "size_bytes = 0 OR path RLIKE '/([.]|_[^/=]*(/|$))'"
+_NO_ERROR = "CAST(NULL AS string) AS read_error"
 
 
 def in_area(files: DataFrame, area: str) -> DataFrame:
@@ -52,7 +50,8 @@ def archived_files(landing_files: DataFrame) -> DataFrame:
 
     They stay whole: one task has to read and decode a row in any case.
     """
-    return landing_files.selectExpr("*", "bigint(length(content)) AS size_bytes", *_WHOLE_FILE)
+    size = "bigint(length(content)) AS size_bytes"
+    return landing_files.selectExpr("*", size, *_WHOLE_FILE, _NO_ERROR)
 
 
 class LandingTree:
@@ -67,6 +66,13 @@ class LandingTree:
         self.spark = spark
         self.root = Folder(spark, root).uri
         self._arrivals = arrivals
+        self._wanted: DataFrame | None = None
+
+    def only(self, paths: DataFrame) -> "LandingTree":
+        """The same tree, with only the files named in a ``path`` column left in its listings."""
+        narrowed = copy.copy(self)
+        narrowed._wanted = paths
+        return narrowed
 
     def deliver(self, landing_files: DataFrame) -> int:
         """Restore rows of the archive as files in the tree, and return how many there were."""
@@ -74,36 +80,16 @@ class LandingTree:
 
     def listing(self, area: str) -> DataFrame:
         """Every file now under one top folder."""
-        return self._with_logged_arrivals(self._walk(area))
-
-    def watch(self, area: str, files_per_batch: int | None = None) -> DataFrame:
-        """A stream that lists each file landing under one top folder; see `batch_listing`."""
-        folder = Folder(self.spark, f"{self.root}/{area}")
-        folder.create()
-        reader = self.spark.readStream.format("binaryFile").options(
-            recursiveFileLookup=True, **KEEP_LATE_FILES
-        )
-        if files_per_batch is not None:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        schema = "path string, modificationTime timestamp, length bigint, content binary"
-        return reader.load(folder.uri, schema=schema).select(
-            F.substr("path", F.lit(len(self.root) + 2)).alias("path"),
-            F.col("modificationTime").cast("timestamp_ntz").alias("arrived_at"),
-            F.col("length").alias("size_bytes"),
-        )
-
-    def batch_listing(self, batch: DataFrame, area: str) -> DataFrame:
-        """A batch of `watch` together with all the area's files that no stream ever shows.
-
-        A file that looks hidden starts no batch by itself, so it waits for the next other file.
-        """
-        return self._with_logged_arrivals(self._walk(area).where(_OVERLOOKED).unionByName(batch))
+        files = self._walk(area)
+        if self._wanted is not None:
+            files = files.join(self._wanted, "path", "left_semi")
+        return self._with_logged_arrivals(files)
 
     def read(self, listing: DataFrame) -> DataFrame:
         """The listed files as landed files.
 
-        A file is opened in the task that goes on to parse it. One that a later filter on its
-        path drops is not opened at all.
+        A file is opened in the task that goes on to parse it. A long one is also read here and
+        now, to number its lines, so drop the files that aren't wanted from the listing first.
         """
         piece_bytes = int(self.spark.conf.get(PIECE_BYTES_OPTION, str(_DEFAULT_PIECE_BYTES)))
         is_long = F.col("size_bytes") > piece_bytes
@@ -112,7 +98,7 @@ class LandingTree:
         )
         tasks = self._tasks_for(found["bytes"])
         ranges = listing.where(~is_long).selectExpr(
-            "*", "0L AS start", "size_bytes AS stop", *_WHOLE_FILE
+            "*", "0L AS start", "size_bytes AS stop", *_WHOLE_FILE, _NO_ERROR
         )
         if found["long"]:
             ranges = ranges.unionByName(self._pieces(listing.where(is_long), piece_bytes, tasks))
@@ -123,6 +109,7 @@ class LandingTree:
         ranges = listing.selectExpr(
             "*",
             "true AS is_piece",
+            _NO_ERROR,
             f"explode(sequence(0L, size_bytes - 1, {piece_bytes}L)) AS start",
         ).withColumn("stop", F.least(F.col("start") + piece_bytes, "size_bytes"))
         pieces = self._with_content(ranges, tasks)
@@ -131,19 +118,26 @@ class LandingTree:
         return materialize(
             counted.drop("content")
             .withColumn("first_line_no", lines_so_far - F.col("lines") + 1)
-            .where("lines > 0")
+            .where("lines > 0 OR read_error IS NOT NULL")
             .drop("lines")
         )
 
     def _with_content(self, ranges: DataFrame, tasks: int) -> DataFrame:
         read_ranges = partial(task_files.read_ranges, self.root)
 
-        @F.arrow_udf("binary")
-        def content(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        @F.arrow_udf(task_files.READ_COLUMNS)
+        def read(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
             return read_ranges(batches)
 
-        spread = ranges.repartition(tasks, "path", "start")
-        return spread.withColumn("content", content("path", "start", "stop"))
+        return (
+            ranges.repartition(tasks, "path", "start")
+            .withColumn("read", read("path", "start", "stop"))
+            .selectExpr(
+                "* EXCEPT (read, read_error)",
+                "read.content",
+                "coalesce(read_error, read.error) AS read_error",
+            )
+        )
 
     def _tasks_for(self, total_bytes: int) -> int:
         """Enough tasks to use every core, but none for less than a megabyte or for too much."""
@@ -151,16 +145,27 @@ class LandingTree:
         return max(1, math.ceil(total_bytes / min(max(per_core, 2**20), _BYTES_PER_TASK)))
 
     def _walk(self, area: str) -> DataFrame:
-        """List an area on the executors, spreading the folders of its first two levels."""
+        """List an area on the executors.
+
+        A task lists only so much, and the folders that it leaves are dealt out again. So a small
+        tree takes one round, and a large one is spread over the cluster at whatever depth it fans
+        out.
+        """
         # Spark takes the size of a frame made from a list as unknown, and so of all that is
         # derived from it. From a one-row range it would deem the lines small enough to broadcast.
-        entries = self.spark.createDataFrame([(area, True, None, None)], task_files.ENTRY_COLUMNS)
-        cores = self.spark.sparkContext.defaultParallelism
-        for tasks, recursive in ((1, False), (cores, False), (cores, True)):
-            descend = partial(task_files.open_folders, self.root, recursive)
-            entries = entries.repartition(tasks, "path").mapInArrow(descend, entries.schema)
+        context = self.spark.sparkContext
+        folders = self.spark.createDataFrame(context.parallelize([(area,)], 1), "path string")
+        descend, rounds = partial(task_files.open_folders, self.root), []
+        while folders is not None:
+            entries, left = materialize_measured(
+                folders.mapInArrow(descend, task_files.ENTRY_COLUMNS),
+                folders=F.count_if("is_folder"),
+            )
+            rounds.append(entries.where("NOT is_folder"))
+            tasks = min(left["folders"], _LISTERS_PER_CORE * context.defaultParallelism)
+            folders = entries.where("is_folder").repartition(tasks, "path") if tasks else None
+        files = reduce(DataFrame.union, rounds)
         modified = F.timestamp_millis("modified_ms").cast("timestamp_ntz")
-        files = entries.where("NOT is_folder")
         return files.select("path", modified.alias("arrived_at"), "size_bytes")
 
     def _with_logged_arrivals(self, listing: DataFrame) -> DataFrame:

@@ -1,8 +1,10 @@
-"""A sink for files whose names are given by the data."""
+"""Sinks for files whose names are given by the data."""
 
+import hashlib
+from collections.abc import Iterable
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cashloom.sources import task_files
@@ -13,22 +15,65 @@ _LINES_PER_BLOCK = 512
 
 def write_binary_files(files: DataFrame, root: str) -> int:
     """Write each (path, content) row as a file under ``root`` and return how many there were."""
-    return _write(files.select("path", "content").repartition("path"), root)
+    return _write_all(files.select("path", "content").repartition("path"), root)
 
 
 def write_text_files(lines: DataFrame, root: str) -> int:
     """Write (path, line_no, line) rows as LF-terminated files and return how many there were.
 
-    The whole cluster orders and joins the lines in blocks of bounded size. The one task that
-    owns a file only copies finished blocks into it, however long the file is.
+    If some cannot be written, the others still are, and then `OSError` is raised.
+    """
+    return _write_all(_blocks(lines), root)
+
+
+class Outbox:
+    """A folder from which files are collected. They are written in two steps.
+
+    Staging does all that can go wrong, under hidden names. A job thus learns which files will go
+    out before it commits anything, and releases them once it has.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.root = Folder(spark, root).uri
+
+    def stage(self, lines: DataFrame, owner: str) -> dict[str, str]:
+        """Write the drafts of a few files, given as for `write_text_files`.
+
+        Returns the error of each path that cannot be written. Nothing is left of such a file.
+        """
+        outcomes = _write(_blocks(lines), self.root, _tag(owner))
+        return dict(outcomes.where("error IS NOT NULL").collect())
+
+    def release(self, paths: Iterable[str], owner: str) -> list[str]:
+        """Give the drafts of ``owner`` their real names. Returns the paths that had no draft."""
+        return [path for path in paths if not task_files.release(self.root, path, _tag(owner))]
+
+
+def _tag(owner: str) -> str:
+    return hashlib.sha256(owner.encode()).hexdigest()[:16]
+
+
+def _blocks(lines: DataFrame) -> DataFrame:
+    """The lines as (path, content) blocks of bounded size, in order within each file's task.
+
+    The whole cluster orders and joins the lines. The one task that owns a file only copies
+    finished blocks into it, however long the file is.
     """
     ordered = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
     blocks = lines.groupBy("path", F.expr(f"line_no div {_LINES_PER_BLOCK}").alias("block")).agg(
         F.concat(F.array_join(ordered, "\n"), F.lit("\n")).cast("binary").alias("content")
     )
-    return _write(blocks.repartition("path").sortWithinPartitions("path", "block"), root)
+    return blocks.repartition("path").sortWithinPartitions("path", "block")
+
+
+def _write(pieces: DataFrame, root_uri: str, draft_tag: str = "") -> DataFrame:
+    writer = partial(task_files.write_files, root_uri, draft_tag=draft_tag)
+    return pieces.mapInArrow(writer, "path string, error string")
 
 
-def _write(pieces: DataFrame, root: str) -> int:
-    writer = partial(task_files.write_files, Folder(pieces.sparkSession, root).uri)
-    return sum(task.files for task in pieces.mapInArrow(writer, "files bigint").collect())
+def _write_all(pieces: DataFrame, root: str) -> int:
+    outcomes = _write(pieces, Folder(pieces.sparkSession, root).uri)
+    files, failed, example = outcomes.selectExpr("count(*)", "count(error)", "min(error)").first()
+    if failed:
+        raise OSError(f"{failed} of {files} files could not be written, such as: {example}")
+    return files

@@ -1,24 +1,45 @@
 """A consistent, read-only view of all tables."""
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cashloom.schemas import BILLING_TABLES, TABLES
+from cashloom.schemas import BILLING_TABLES, HISTORY_TABLES, TABLES
 from cashloom.sources.filesystem import Folder
 
 # Marks a changed row that removes its key from the table.
 DELETED = "deleted"
+# The version of the store that made a change.
+VERSION = "store_version"
+# The Parquet file that a row was read from.
+FILE = "_metadata.file_path"
 
 
 @dataclass(frozen=True)
 class TableFiles:
-    """Where a table's Parquet data lies: its ``parts``, and ``changes`` that override by key."""
+    """Where a table's Parquet data lies.
 
+    Its rows are those of the ``export``, which may be partitioned by any columns, and of the flat
+    ``parts`` that were added since, without the files that the JSON list at ``retired`` names.
+    ``changes`` override them by key, and hold ``changed_rows`` in all. ``last_id`` is the highest
+    value of the table's serial column, once that is known.
+    """
+
+    export: str | None = None
     parts: Sequence[str] = ()
-    changes: str | None = None
+    retired: str | None = None
+    changes: Sequence[str] = ()
+    changed_rows: int = 0
+    last_id: int | None = None
+
+    @property
+    def is_blank(self) -> bool:
+        """Whether nothing was ever put into the table."""
+        return not (self.export or self.parts or self.changes)
 
 
 class Snapshot:
@@ -31,10 +52,14 @@ class Snapshot:
 
     @classmethod
     def of_folder(cls, spark: SparkSession, folder: str, also: Iterable[str] = ()) -> "Snapshot":
-        """An export with one ``<name>.parquet`` per billing table and per table in ``also``."""
-        uri = Folder(spark, folder).uri
-        names = [*BILLING_TABLES, *also]
-        return cls(spark, {name: TableFiles([f"{uri}/{name}.parquet"]) for name in names})
+        """An export with one ``<name>.parquet`` per billing table and per table in ``also``.
+
+        The history of earlier postings is taken over if the export has it.
+        """
+        export = Folder(spark, folder)
+        history = (name for name in HISTORY_TABLES if export.holds(f"{name}.parquet"))
+        uri, names = export.uri, [*BILLING_TABLES, *history, *also]
+        return cls(spark, {name: TableFiles(f"{uri}/{name}.parquet") for name in names})
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
@@ -44,32 +69,79 @@ class Snapshot:
     def files_of(self, name: str) -> TableFiles:
         return self.files.get(name, TableFiles())
 
+    def last_id(self, name: str) -> int:
+        """The highest id that a table has given out, or 0.
+
+        The table is scanned for it once. From then on, a store carries it from commit to commit.
+        """
+        files = self.files_of(name)
+        if files.last_id is None:
+            highest = F.zeroifnull(F.max(TABLES[name].serial))
+            found = 0 if files.is_blank else self[name].select(highest).first()[0]
+            files = self.files[name] = replace(files, last_id=found)
+        return files.last_id
+
 
 def read_table(spark: SparkSession, name: str, files: TableFiles) -> DataFrame:
     """A table's current rows."""
-    rows = read_parts(spark, name, files.parts)
-    if files.changes is None:
+    rows = read_unchanged(spark, name, files)
+    if not files.changes:
         return rows
     # A store counts the changes that it keeps beside a table, and keeps only a bounded number.
     return with_changes(name, rows, read_changes(spark, name, files.changes), are_few=True)
 
 
-def read_parts(spark: SparkSession, name: str, parts: Sequence[str]) -> DataFrame:
-    """The rows in some of a table's Parquet files or folders, possibly in none."""
-    table = TABLES[name]
-    if parts:
-        return spark.read.schema(table.ddl).parquet(*parts)
-    nulls = ", ".join(f"CAST(NULL AS {kind}) AS {column}" for column, kind in table.types.items())
-    return spark.sql(f"SELECT {nulls} LIMIT 0")
-
+def read_unchanged(
+    spark: SparkSession,
+    name: str,
+    files: TableFiles,
+    columns: Sequence[str] = (),
+    only: Iterable[str] | None = None,
+) -> DataFrame:
+    """A table's rows before its changes, from all its files or ``only`` some.
 
-def read_changes(spark: SparkSession, name: str, path: str) -> DataFrame:
-    """A table's changed rows, deletions included."""
-    return spark.read.schema(f"{TABLES[name].ddl}, {DELETED} boolean").parquet(path)
+    ``columns``, all by default, may include `FILE`. Files that are left out are never opened.
+    """
+    table = TABLES[name]
+    # The export is read by itself, as its own folder is what makes sense of its partitions.
+    sources = [paths for paths in ([files.export], files.parts) if any(paths)]
+    if not sources:
+        nulls = ", ".join(f"CAST(NULL AS {kind}) AS {col}" for col, kind in table.types.items())
+        return spark.sql(f"SELECT {nulls} LIMIT 0")
+    scans = [spark.read.schema(table.ddl).parquet(*paths) for paths in sources]
+    if only is not None:
+        scans = [scan.where(_is_from(only)) for scan in scans]
+    elif files.retired:
+        is_retired = _is_from(retired_files(spark, files))
+        scans = [scan.where(~is_retired) for scan in scans]
+    return reduce(DataFrame.union, (scan.selectExpr(*(columns or table.types)) for scan in scans))
+
+
+def retired_files(spark: SparkSession, files: TableFiles) -> list[str]:
+    """The files of a table that newer copies have replaced."""
+    if files.retired is None:
+        return []
+    folder, _, name = files.retired.rpartition("/")
+    return json.loads(Folder(spark, folder).read_text(name))
+
+
+def _is_from(paths: Iterable[str]) -> Column:
+    literals = ", ".join("'" + path.replace("'", r"\'") + "'" for path in paths)
+    return F.expr(f"{FILE} IN ({literals})" if literals else "false")
+
+
+def read_changes(spark: SparkSession, name: str, paths: Sequence[str]) -> DataFrame:
+    """The latest change to each key of a table, deletions included."""
+    table = TABLES[name]
+    changes = spark.read.schema(f"{table.ddl}, {DELETED} boolean, {VERSION} int").parquet(*paths)
+    if len(paths) == 1:
+        return changes
+    newest = F.max(VERSION).over(Window.partitionBy(*table.key))
+    return changes.withColumn("newest", newest).where(f"{VERSION} = newest").drop("newest")
 
 
 def with_changes(name: str, rows: DataFrame, changes: DataFrame, are_few: bool) -> DataFrame:
     """A table's ``rows`` after ``changes`` have replaced, added or removed theirs by key."""
     key = list(TABLES[name].key)
     unchanged = rows.join(F.broadcast(changes) if are_few else changes, key, "left_anti")
-    return unchanged.unionByName(changes.where(~F.col(DELETED)).drop(DELETED))
+    return unchanged.unionByName(changes.where(~F.col(DELETED)).drop(DELETED, VERSION))

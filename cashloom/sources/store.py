@@ -9,11 +9,10 @@ writer at a time; one that has fallen behind fails instead of publishing.
 import json
 import logging
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, replace
 from datetime import datetime
 from functools import partial
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -23,17 +22,23 @@ from cashloom.session import concurrently
 from cashloom.sources.filesystem import Folder
 from cashloom.sources.snapshot import (
     DELETED,
+    FILE,
+    VERSION,
     Snapshot,
     TableFiles,
     read_changes,
-    read_parts,
+    read_unchanged,
+    retired_files,
     with_changes,
 )
 
 # Up to this many changed rows are kept beside a table and applied on reading, so that a small
 # batch rewrites nothing. More than that are folded into new copies of the files they touch.
 MAX_CHANGED_ROWS = 1_000_000
+# Each commit adds its own folder of changes. More folders than this are combined into one.
+MAX_CHANGE_FOLDERS = 30
 
+_RETIRED_LIST = "_retired.json"
 _LOG = logging.getLogger(__name__)
 
 
@@ -86,6 +91,10 @@ class Store:
         """Whether the run has committed."""
         return self._runs.get(run.id, -1) >= run.batch
 
+    def next_batch(self, name: str, at: datetime) -> Run:
+        """The run of the first batch that the stream of that name has not committed."""
+        return Run(at, name, self._runs.get(name, -1) + 1)
+
     def rows_of(self, run: Run, name: str) -> DataFrame:
         """The rows that a run added to a table with a ``run_id`` column."""
         return self[name].where(F.col("run_id") == run.id).drop("run_id")
@@ -104,12 +113,13 @@ class Store:
         if self.is_done(run):
             return
         append, merge = append or {}, merge or {}
+        files = dict(self.snapshot.files)
         merging = [partial(self._merge, name, rows, run) for name, rows in merge.items()]
         appending = [partial(self._add, name, rows, run) for name, rows in append.items()]
         written = concurrently(self.spark, merging + appending)
-        files = self.snapshot.files | dict(zip(merge, written))
-        for name, part in zip(append, written[len(merge) :]):
-            earlier = files.get(name, TableFiles())
+        files |= zip(merge, written)
+        for name, (part, highest) in zip(append, written[len(merge) :]):
+            earlier = _with_id(files.get(name, TableFiles()), highest)
             files[name] = replace(earlier, parts=[*earlier.parts, part])
         self._publish(files, self._runs | {run.id: run.batch})
         _LOG.info("%s committed version %d of %s", run.id, self.version, self.root)
@@ -117,8 +127,11 @@ class Store:
     def compact(self, names: Iterable[str]) -> None:
         """Rewrite tables that many small commits have scattered. Their rows stay the same."""
         names = list(names)
-        parts = concurrently(self.spark, [partial(self._write, n, self[n]) for n in names])
-        rewritten = {name: TableFiles([part]) for name, part in zip(names, parts)}
+        writing = [partial(self._write, name, _in_ranges(name, self[name])) for name in names]
+        rewritten = {
+            name: TableFiles(parts=[part], last_id=self.snapshot.files_of(name).last_id)
+            for name, part in zip(names, concurrently(self.spark, writing))
+        }
         self._publish(self.snapshot.files | rewritten, self._runs)
 
     def _open(self, version: int) -> None:
@@ -128,32 +141,58 @@ class Store:
         self.snapshot = Snapshot(self.spark, files)
         self._runs: dict[str, int] = state["runs"]
 
-    def _add(self, name: str, rows: DataFrame, run: Run) -> str:
-        return self._write(name, _conform(rows, name, run))
+    def _add(self, name: str, rows: DataFrame, run: Run) -> tuple[str, int | None]:
+        """Write new rows. Return their folder, and their highest id if the table has a serial."""
+        if TABLES[name].serial is None:
+            return self._write(name, _conform(rows, name, run)), None
+        path, _, highest = self._write_measured(name, _conform(rows, name, run))
+        return path, highest
 
     def _merge(self, name: str, rows: DataFrame, run: Run) -> TableFiles:
         files = self.snapshot.files_of(name)
         deleted = DELETED if DELETED in rows.columns else f"false AS {DELETED}"
-        changes = _conform(rows, name, run, deleted)
-        if files.changes is not None:
-            earlier = read_changes(self.spark, name, files.changes)
-            kept = earlier.join(changes, list(TABLES[name].key), "left_anti")
-            changes = changes.unionByName(kept)
-        size = Observation()
-        path = self._write(name, changes.observe(size, F.count("*").alias("rows")))
-        files = replace(files, changes=path)
-        return files if size.get["rows"] <= MAX_CHANGED_ROWS else self._fold(name, files)
+        changes = _conform(rows, name, run, deleted, f"{self.version + 1} AS {VERSION}")
+        path, count, highest = self._write_measured(name, changes)
+        if not count:
+            return files
+        files = replace(
+            _with_id(files, highest),
+            changes=[*files.changes, path],
+            changed_rows=files.changed_rows + count,
+        )
+        if files.changed_rows > MAX_CHANGED_ROWS:
+            return self._fold(name, files)
+        if len(files.changes) > MAX_CHANGE_FOLDERS:
+            latest = read_changes(self.spark, name, files.changes)
+            path, count, _ = self._write_measured(name, latest)
+            return replace(files, changes=[path], changed_rows=count)
+        return files
 
     def _fold(self, name: str, files: TableFiles) -> TableFiles:
         """Apply the changes for good. Files without a changed key stay as they are."""
         changes = read_changes(self.spark, name, files.changes)
-        touched, untouched = _files_by_change(name, files.parts, changes)
-        rows = with_changes(name, read_parts(self.spark, name, touched), changes, are_few=False)
-        return TableFiles([*untouched, self._write(name, rows)])
+        touched = _touched_files(name, files, changes)
+        old_rows = read_unchanged(self.spark, name, files, only=touched)
+        new_rows = with_changes(name, old_rows, changes, are_few=False)
+        part = self._write(name, _in_ranges(name, new_rows))
+        # The list lies beside the data, so that later commits only repeat its name.
+        retired = json.dumps([*retired_files(self.spark, files), *touched], indent=1)
+        Folder(self.spark, part).publish_text(_RETIRED_LIST, retired)
+        return TableFiles(
+            files.export, [*files.parts, part], f"{part}/{_RETIRED_LIST}", last_id=files.last_id
+        )
+
+    def _write_measured(self, name: str, rows: DataFrame) -> tuple[str, int, int | None]:
+        """Write rows, and return their folder, their number and their highest serial id."""
+        seen, highest = Observation(), F.expr(f"max({TABLES[name].serial or 'NULL'}) AS highest")
+        path = self._write(name, rows.observe(seen, F.expr("count(*) AS count"), highest))
+        measured = seen.get
+        return path, measured["count"], measured["highest"]
 
     def _write(self, name: str, rows: DataFrame) -> str:
         path = f"{self.root}/{name}/v{self.version + 1}-{uuid.uuid4().hex}"
-        rows.write.parquet(path)
+        order = TABLES[name].clustered
+        (rows.sortWithinPartitions(order) if order else rows).write.parquet(path)
         return path
 
     def _publish(self, files: Mapping[str, TableFiles], runs: dict[str, int]) -> None:
@@ -187,21 +226,28 @@ def _conform(rows: DataFrame, name: str, run: Run, *extra: str) -> DataFrame:
     return rows.selectExpr(*casts, *extra)
 
 
-def _files_by_change(
-    name: str, parts: Sequence[str], changes: DataFrame
-) -> tuple[list[str], list[str]]:
-    """A table's Parquet files that hold a changed key, and those that hold none."""
-    if not parts:
-        return [], []
+def _with_id(files: TableFiles, new_id: int | None) -> TableFiles:
+    """Carry a table's highest id forward, if it is known."""
+    if files.last_id is None or new_id is None:
+        return files
+    return replace(files, last_id=max(files.last_id, new_id))
+
+
+def _in_ranges(name: str, rows: DataFrame) -> DataFrame:
+    """Give each file of a large rewrite its own range of the table's clustered column."""
+    order = TABLES[name].clustered
+    return rows.repartitionByRange(order, *TABLES[name].key) if order else rows
 
-    def paths(rows: DataFrame) -> set[str]:
-        return {unquote(uri) for (uri,) in rows.select("file_path").distinct().collect()}
 
+def _touched_files(name: str, files: TableFiles, changes: DataFrame) -> list[str]:
+    """The files that hold a changed key. Only keys from the lowest changed one on are read."""
+    if not (files.export or files.parts):
+        return []
     key = list(TABLES[name].key)
-    located = read_parts(changes.sparkSession, name, parts).select(*key, "_metadata.file_path")
+    located = read_unchanged(changes.sparkSession, name, files, [*key, f"{FILE} AS file"])
     recent = located.where(F.col(key[0]) >= changes.agg(F.min(key[0])).scalar())
-    touched = paths(recent.join(changes, key, "left_semi"))
-    return sorted(touched), sorted(paths(located) - touched)
+    touched = recent.join(changes, key, "left_semi").select("file").distinct()
+    return sorted(row.file for row in touched.collect())
 
 
 def _version_log(spark: SparkSession, root: str) -> Folder:

@@ -9,7 +9,9 @@ import io
 import posixpath
 import sys
 import uuid
+from collections import deque
 from collections.abc import Iterable, Iterator
+from contextlib import suppress
 from itertools import groupby
 from operator import itemgetter
 
@@ -30,77 +32,140 @@ _ENTRY = pa.schema(
     }
 )
 
-# Marks a file that a task is writing, or was writing when its executor was lost.
+READ_COLUMNS = "content binary, error string"
+_READ = pa.struct({"content": pa.binary(), "error": pa.string()})
+_WRITTEN = pa.schema({"path": pa.string(), "error": pa.string()})
+
+# Marks a file that is being written or is staged, or was when its task or job was lost.
 DRAFT_SUFFIX = ".cashloom-draft"
 
 # Content is handed to Spark whenever this much has been read.
 _BATCH_BYTES = 4 * 2**20
+# Listings and outcomes are handed to Spark in batches of this many files.
+_BATCH_FILES = 10_000
+
+# Besides those that it was dealt, a task opens folders that it finds until it has opened this
+# many or listed this many entries. The others go back to Spark, to be spread again.
+FURTHER_FOLDERS = 1_000
+FURTHER_ENTRIES = 20_000
+
+# What a failure of one file looks like, as opposed to a failure of its task.
+_FILE_ERRORS = (OSError, ValueError)
 
 
-def write_files(root_uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Stream (path, content) rows, sorted by path, into one file per path; yield the count.
+def write_file(root_uri: str, path: str, pieces: Iterable[bytes], draft_tag: str = "") -> None:
+    """Write a file that appears only when complete. With a tag, it stays a draft until `release`.
 
-    Each file is written under a draft name and renamed when complete. A repeated task writes
-    the same bytes again, so retries and speculation are harmless.
+    A repeated task writes the same bytes again, so retries and speculation are harmless.
     """
     system, root = _connect(root_uri)
-    rows = (row for batch in batches for row in batch.to_pylist())
-    written = 0
-    for path, pieces in groupby(rows, key=itemgetter("path")):
-        target = _inside(root, path)
-        folder = posixpath.dirname(target)
-        draft = f"{folder}/.{uuid.uuid4().hex}{DRAFT_SUFFIX}"
-        system.create_dir(folder)
-        with system.open_output_stream(draft, compression=None) as stream:
+    target = _inside(root, path)
+    if system.get_file_info(target).type == fs.FileType.Directory:
+        raise IsADirectoryError(f"{target!r} is a folder")
+    system.create_dir(posixpath.dirname(target))
+    attempt = f"{posixpath.dirname(target)}/.{uuid.uuid4().hex}{DRAFT_SUFFIX}"
+    try:
+        with system.open_output_stream(attempt, compression=None) as stream:
             for piece in pieces:
-                stream.write(piece["content"])
-        system.move(draft, target)
-        written += 1
-    yield pa.record_batch({"files": [written]})
+                stream.write(piece)
+        system.move(attempt, _draft_of(target, draft_tag) if draft_tag else target)
+    except OSError:
+        with suppress(OSError):
+            system.delete_file(attempt)
+        raise
 
 
-def open_folders(
-    root_uri: str, recursive: bool, batches: Iterable[pa.RecordBatch]
+def write_files(
+    root_uri: str, batches: Iterable[pa.RecordBatch], draft_tag: str = ""
 ) -> Iterator[pa.RecordBatch]:
-    """Replace each folder entry by the entries inside it, and pass file entries through."""
+    """Stream (path, content) rows, sorted by path, into files; yield the (path, error) of each."""
+    rows, outcomes = (row for batch in batches for row in batch.to_pylist()), []
+    for path, pieces in groupby(_unless_broken(rows), key=itemgetter("path")):
+        outcomes.append({"path": path})
+        try:
+            write_file(root_uri, path, map(itemgetter("content"), pieces), draft_tag)
+        except _FILE_ERRORS as error:
+            outcomes[-1]["error"] = str(error)
+        if len(outcomes) == _BATCH_FILES:
+            yield pa.RecordBatch.from_pylist(outcomes, _WRITTEN)
+            outcomes = []
+    yield pa.RecordBatch.from_pylist(outcomes, _WRITTEN)
+
+
+def _unless_broken(rows: Iterable[dict]) -> Iterator[dict]:
+    """Keeps the loss of a task's input from passing for a fault of the file at hand."""
+    try:
+        yield from rows
+    except _FILE_ERRORS as error:
+        raise RuntimeError("the task lost its input") from error
+
+
+def release(root_uri: str, path: str, draft_tag: str) -> bool:
+    """Give a tagged draft its real name. False if there is no such draft."""
+    system, root = _connect(root_uri)
+    target = _inside(root, path)
+    if system.get_file_info(_draft_of(target, draft_tag)).type != fs.FileType.File:
+        return False
+    system.move(_draft_of(target, draft_tag), target)
+    return True
+
+
+def _draft_of(target: str, tag: str) -> str:
+    folder, name = posixpath.split(target)
+    return f"{folder}/.{name}.{tag}{DRAFT_SUFFIX}"
+
+
+def open_folders(root_uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """List the given folders, level by level. Yield the files, and the folders left unopened."""
     system, root = _connect(root_uri)
-    for batch in batches:
-        entries = batch.to_pylist()
-        yield pa.RecordBatch.from_pylist([e for e in entries if not e["is_folder"]], _ENTRY)
-        for folder in (entry["path"] for entry in entries if entry["is_folder"]):
-            selector = fs.FileSelector(
-                _inside(root, folder), allow_not_found=True, recursive=recursive
-            )
-            found = [
-                {
-                    "path": info.path.removeprefix(f"{root}/"),
-                    "is_folder": info.type == fs.FileType.Directory,
-                    "size_bytes": info.size,
-                    "modified_ms": (info.mtime_ns or 0) // 1_000_000,
-                }
-                for info in system.get_file_info(selector)
-                if info.type in (fs.FileType.File, fs.FileType.Directory)
-                and not info.path.endswith(DRAFT_SUFFIX)
-            ]
-            yield pa.RecordBatch.from_pylist(found, _ENTRY)
+    waiting = deque(path for batch in batches for path in batch["path"].to_pylist())
+    dealt, opened, listed, found = len(waiting), 0, 0, []
+    while waiting:
+        folder = waiting.popleft()
+        if opened >= dealt and (opened - dealt >= FURTHER_FOLDERS or listed >= FURTHER_ENTRIES):
+            found.append({"path": folder, "is_folder": True})
+            continue
+        entries = system.get_file_info(fs.FileSelector(_inside(root, folder), allow_not_found=True))
+        opened, listed = opened + 1, listed + len(entries)
+        for entry in entries:
+            path = entry.path.removeprefix(f"{root}/")
+            if entry.type == fs.FileType.Directory:
+                waiting.append(path)
+            elif entry.type == fs.FileType.File and not path.endswith(DRAFT_SUFFIX):
+                found.append(_file_entry(path, entry))
+            if len(found) >= _BATCH_FILES:
+                yield pa.RecordBatch.from_pylist(found, _ENTRY)
+                found = []
+    yield pa.RecordBatch.from_pylist(found, _ENTRY)
+
+
+def _file_entry(path: str, info: fs.FileInfo) -> dict:
+    modified_ms = (info.mtime_ns or 0) // 1_000_000
+    return {"path": path, "is_folder": False, "size_bytes": info.size, "modified_ms": modified_ms}
 
 
 def read_ranges(
     root_uri: str, batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]
 ) -> Iterator[pa.Array]:
-    """For each (path, start, stop), the bytes of all the lines that begin in that byte range."""
+    """For each (path, start, stop), the ``content`` of all the lines that begin in that byte range.
+
+    A range that cannot be read has no content, and its ``error`` says why.
+    """
     system, root = _connect(root_uri)
     for columns in batches:
         pieces, held = [], 0
         for path, start, stop in zip(*(column.to_pylist() for column in columns)):
-            with io.BufferedReader(system.open_input_file(_inside(root, path))) as stream:
-                pieces.append(_whole_lines(stream, start, stop))
-            held += len(pieces[-1])
+            try:
+                with io.BufferedReader(system.open_input_file(_inside(root, path))) as stream:
+                    pieces.append({"content": _whole_lines(stream, start, stop)})
+            except _FILE_ERRORS as error:
+                pieces.append({"content": b"", "error": str(error)})
+            held += len(pieces[-1]["content"])
             if held >= _BATCH_BYTES:
-                yield pa.array(pieces, pa.binary())
+                yield pa.array(pieces, _READ)
                 pieces, held = [], 0
         if pieces:
-            yield pa.array(pieces, pa.binary())
+            yield pa.array(pieces, _READ)
 
 
 def _whole_lines(stream: io.BufferedReader, start: int, stop: int) -> bytes:

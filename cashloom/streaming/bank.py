@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,12 +14,12 @@ from cashloom.operators.joins import Batch
 from cashloom.operators.request_text import open_requests
 from cashloom.operators.running import Sweep, min_so_far, running, sum_so_far
 from cashloom.plans.request import debitable_cards
-from cashloom.plans.settle import settle_listed
+from cashloom.plans.settle import Settlement, waiting_responses
 from cashloom.session import materialize
 from cashloom.sources.landing import BANK_AREA, LandingTree, in_area
 from cashloom.sources.snapshot import DELETED
 from cashloom.sources.store import Run, Store
-from cashloom.streaming.batches import Pace, start
+from cashloom.streaming.batches import Pace, start, ticks, watch_files
 
 SETTLE_STREAM = "settle-stream"
 
@@ -30,10 +30,13 @@ DAYS_TO_ANSWER = 5
 def settle_responses(store: Store, landing: LandingTree, pace: Pace = Pace()) -> StreamingQuery:
     """Judge and post each response that lands, against the tables that earlier ones left."""
 
+    def find_waiting() -> DataFrame:
+        return waiting_responses(store.snapshot, landing.listing(BANK_AREA))
+
     def settle(batch: DataFrame, run: Run) -> None:
-        settle_listed(store, landing, landing.batch_listing(batch, BANK_AREA), run)
+        Settlement(store, landing.read(batch), run).commit()
 
-    return start(store, SETTLE_STREAM, landing.watch(BANK_AREA, pace.files_per_batch), settle, pace)
+    return watch_files(store, SETTLE_STREAM, find_waiting, settle, pace)
 
 
 def list_debit_candidates(store: Store, ledger: DataFrame, pace: Pace = Pace()) -> StreamingQuery:
@@ -65,21 +68,24 @@ def watch_requests(
     """Match streams of requests and of landed files, and keep ``request_verdicts`` current.
 
     Either side may be seen first and any time later, so both are remembered in the store and
-    no watermark drops a row. Each batch also turns waiting requests overdue as the clock moves.
+    no watermark drops a row. Every run and interval also turns waiting requests overdue as the
+    clock moves, whether or not anything has arrived.
     """
     requests = open_requests(request_files).select("finame", "file_id", "entdate")
     deliveries = in_area(files, BANK_AREA).select(base_name("path").alias("finame"), "arrived_at")
 
     def match(batch: DataFrame, run: Run) -> None:
-        batch = materialize(batch)
+        batch = materialize(batch.where("tick IS NULL").drop("tick"))
         new_arrivals = (
             batch.where("file_id IS NULL")
             .groupBy("finame", F.to_date("arrived_at").alias("arrival_date"))
             .agg(F.count("*").alias("deliveries"), F.min("arrived_at").alias("first_arrival"))
         )
         known = store["request_verdicts"]
-        waiting = known.where("verdict = 'waiting'")
-        names = Batch.of(batch.select("finame").unionByName(waiting.select("finame")), "finame")
+        expired = known.where((F.col("verdict") == "waiting") & (_deadline() < run.at.date()))
+        names = Batch.of(batch.select("finame").unionByName(expired.select("finame")), "finame")
+        if not names.count:
+            return
         asked = batch.where("file_id IS NOT NULL").unionByName(
             names.part_of(known), allowMissingColumns=True
         )
@@ -91,7 +97,12 @@ def watch_requests(
         )
 
     events = requests.unionByName(deliveries, allowMissingColumns=True)
-    return start(store, "answer-stream", events, match, pace)
+    clocked = events.unionByName(ticks(store.spark), allowMissingColumns=True)
+    return start(store, "answer-stream", clocked, match, pace)
+
+
+def _deadline() -> Column:
+    return F.date_add("entdate", DAYS_TO_ANSWER)
 
 
 def answer_verdicts(requests: DataFrame, arrivals: DataFrame, today: date) -> DataFrame:
@@ -105,7 +116,7 @@ def answer_verdicts(requests: DataFrame, arrivals: DataFrame, today: date) -> Da
     )
     since = {"since": sum_so_far("deliveries"), "first_since": min_so_far("first_arrival")}
     backwards = Sweep(["entdate", F.isnull("file_id"), "file_id"], since, descending=True)
-    deadline = F.date_add("entdate", DAYS_TO_ANSWER)
+    deadline = _deadline()
     verdict = (
         F.when(F.to_date("first_since") <= deadline, "on_time")
         .when(F.isnotnull("first_since"), "late")

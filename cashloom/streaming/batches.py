@@ -1,7 +1,10 @@
 """Running a stream against a store, each batch exactly once.
 
-Spark's checkpoint fixes what belongs to a batch and repeats an interrupted one. The store
-records the batch number in the same commit as its rows, so a repeat changes nothing.
+For a stream of rows, Spark's checkpoint fixes what belongs to a batch and repeats an interrupted
+one. The store records the batch number in the same commit as its rows, so a repeat changes nothing.
+
+For a stream of files, the store's own log says what is done. Spark's file source would list the
+tree on one machine, remember every path, and never show a file that is empty or looks hidden.
 """
 
 from collections.abc import Callable
@@ -9,12 +12,17 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cashloom.operators.running import numbered
 from cashloom.schemas import TABLES
-from cashloom.sources.landing import KEEP_LATE_FILES
+from cashloom.session import materialize, materialize_measured
 from cashloom.sources.store import Run, Store
 
+# By default a file stream ignores files a week older than the newest one it has seen.
+_KEEP_LATE_FILES = {"maxFileAge": "36500d"}
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -31,12 +39,18 @@ class Pace:
 
 def table_stream(spark: SparkSession, name: str, folder: str, pace: Pace = Pace()) -> DataFrame:
     """The rows of a table as a stream, from Parquet files that appear in a folder."""
-    reader = spark.readStream.schema(TABLES[name].ddl).options(**KEEP_LATE_FILES)
+    reader = spark.readStream.schema(TABLES[name].ddl).options(**_KEEP_LATE_FILES)
     if pace.files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
     return reader.parquet(folder)
 
 
+def ticks(spark: SparkSession) -> DataFrame:
+    """A stream of one row for every run or interval, for work that is due even without input."""
+    clock = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1)
+    return clock.load().selectExpr("value AS tick")
+
+
 def start(
     store: Store, name: str, rows: DataFrame, apply: Callable[[DataFrame, Run], None], pace: Pace
 ) -> StreamingQuery:
@@ -51,6 +65,40 @@ def start(
         else:
             apply(batch, run)
 
+    return _run(store, name, rows, handle, pace)
+
+
+def watch_files(
+    store: Store,
+    name: str,
+    find_waiting: Callable[[], DataFrame],
+    apply: Callable[[DataFrame, Run], None],
+    pace: Pace,
+) -> StreamingQuery:
+    """Start the store's stream of that name over landed files.
+
+    On every tick, ``find_waiting`` lists the tree once and takes off what the store has logged.
+    ``apply`` gets the rest in order of arrival, and must log each batch in its run's commit.
+    """
+
+    def handle(_tick: DataFrame, _number: int) -> None:
+        store.refresh()
+        waiting, found = materialize_measured(find_waiting(), files=F.count("*"))
+        size = pace.files_per_batch or found["files"]
+        batches = [waiting] if found["files"] else []
+        if found["files"] > size:
+            queue = materialize(numbered(waiting, [], ["arrived_at", "path"], "place"))
+            firsts = range(1, found["files"] + 1, size)
+            batches = (queue.where(F.col("place").between(n, n + size - 1)) for n in firsts)
+        for batch in batches:
+            apply(batch.drop("place"), store.next_batch(name, pace.clock()))
+
+    return _run(store, name, ticks(store.spark), handle, pace)
+
+
+def _run(
+    store: Store, name: str, rows: DataFrame, handle: Callable[[DataFrame, int], None], pace: Pace
+) -> StreamingQuery:
     trigger = {"availableNow": True} if pace.interval is None else {"processingTime": pace.interval}
     return (
         rows.writeStream.outputMode("update")

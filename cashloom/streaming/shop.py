@@ -15,12 +15,12 @@ from cashloom.operators.joins import Batch, lookup
 from cashloom.operators.layouts import LAYOUTS, Layout
 from cashloom.operators.shop_payments import PENDING
 from cashloom.operators.shop_reports import ACCEPTED, REFUSED, checked_lines
-from cashloom.plans.load import load_listed
+from cashloom.plans.load import load_listed, waiting_reports
 from cashloom.plans.shop_cash import post_lines
 from cashloom.session import materialize
 from cashloom.sources.landing import SHOP_AREA, LandingTree, archived_files
 from cashloom.sources.store import Run, Store
-from cashloom.streaming.batches import Pace, start
+from cashloom.streaming.batches import Pace, start, watch_files
 
 LOAD_STREAM = "load-stream"
 
@@ -30,10 +30,13 @@ def ingest_new_files(
 ) -> StreamingQuery:
     """Load each report that lands in the tree into the staging tables."""
 
+    def find_waiting() -> DataFrame:
+        return waiting_reports(store.snapshot, landing.listing(SHOP_AREA), layouts)
+
     def load(batch: DataFrame, run: Run) -> None:
-        load_listed(store, landing, landing.batch_listing(batch, SHOP_AREA), run, layouts)
+        load_listed(store, landing, batch, run, layouts)
 
-    return start(store, LOAD_STREAM, landing.watch(SHOP_AREA, pace.files_per_batch), load, pace)
+    return watch_files(store, LOAD_STREAM, find_waiting, load, pace)
 
 
 def assign_payments(store: Store, lines: DataFrame, pace: Pace = Pace()) -> StreamingQuery:

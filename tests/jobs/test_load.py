@@ -1,8 +1,10 @@
 from datetime import datetime
 from decimal import Decimal
+from unittest.mock import patch
 
 from cashloom.operators.layouts import LAYOUTS, parse_layouts
 from cashloom.plans.load import ingest_cash_files
+from cashloom.sources.landing import PIECE_BYTES_OPTION
 from tests.support.files import WEST_LAYOUT, center_header, center_line, report
 from tests.support.tables import TOMORROW, TONIGHT, rows, staged_file, staged_line
 
@@ -67,6 +69,21 @@ def test_details_belong_to_the_header_above_and_the_first_valid_number_wins(make
     assert reasons == [(1, "no_header"), (3, "bad_amount"), (5, "repeated_line")]
 
 
+def test_ids_continue_from_the_files_even_if_a_stray_line_has_the_next(make_store, landing):
+    store = make_store(payment_files=[staged_file(40, "02")], payment_lines=[staged_line(41, 7, 9)])
+    landing.land(CENTER, report(5))
+    assert rows(ingest_cash_files(store, landing, TONIGHT), "file_id", "amount") == [(41, 5)]
+
+
+def test_long_files_that_are_not_to_be_loaded_are_never_opened(make_store, landing, set_option):
+    set_option(PIECE_BYTES_OPTION, 100)
+    for path in (CENTER, f"{CENTER}.proc", "cash/west/shop_1/monday"):
+        landing.land(path, report(1, 2, 3))
+    with patch.object(landing, "read", wraps=landing.read) as read:
+        assert ingest_cash_files(make_store(), landing, TONIGHT).count() == 3
+    assert [rows(call.args[0], "path") for call in read.call_args_list] == [[(CENTER,)]]
+
+
 def test_bad_files_stop_no_other(make_store, landing):
     store = make_store()
     landing.land("cash/center/shop_1/empty", b"")

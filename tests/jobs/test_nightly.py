@@ -17,6 +17,7 @@ from tests.support.tables import (
     customer,
     frame,
     invoice,
+    receipt,
     request_file,
     response_name,
     rows,
@@ -82,7 +83,7 @@ def test_a_night_without_any_work(make_store, landing, tmp_path):
 
 def test_an_unbalanced_journal_is_not_written(spark, make_store):
     store = make_store()
-    without_details = frame(spark, TABLES["receipts"].ddl, [{"channel": "shop", "cachkamt": 5}])
+    without_details = frame(spark, TABLES["receipts"].ddl, [receipt(1, 1, 5, payment_file_id=1)])
     store.commit(TONIGHT.step("by-hand"), append={"receipts": without_details.drop("run_id")})
     with pytest.raises(UnbalancedJournalError, match="shop debits exceed credits by 5"):
         journalize(store, TONIGHT)

@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from cashloom.plans.request import create_requests, write_open_requests
+from cashloom.plans.request import create_requests, requested_lines, write_open_requests
 from cashloom.sources.store import Run
 from tests.support.tables import CARD_METHOD, card, charge, customer, invoice, request_file, rows
 
@@ -112,8 +112,9 @@ def test_a_negative_threshold_is_refused(make_store, tmp_path):
 
 def test_a_line_that_lost_its_header_is_not_sent_with_a_new_request(make_store, debtors, tmp_path):
     store = make_store(request_lines=[charge(1, 9, 77, 123456)], **debtors)
-    create_requests(store, str(tmp_path), RUN)
+    requests = create_requests(store, str(tmp_path), RUN)
     assert "123456" not in files_in(tmp_path)["bank/out/BV303601.UMC"]
+    assert rows(requested_lines(store, requests), "file_id", "line_num") == [(1, 1), (1, 2), (1, 3)]
 
 
 def test_open_requests_are_written_again_and_the_newest_of_a_name_wins(make_store, tmp_path):

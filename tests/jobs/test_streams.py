@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from dataclasses import replace
 from datetime import date, datetime
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from cashloom.plans.load import ingest_cash_files
 from cashloom.queries import streams
 from cashloom.sources.store import Store
 from cashloom.streaming import bank, shop
@@ -87,6 +89,19 @@ def test_reports_load_once_however_late_or_odd(make_store, landing):
     assert catch_up(store, job).version == store.version
 
 
+def test_a_report_of_any_name_loads_even_if_it_lands_alone(make_store, landing):
+    store = make_store()
+    for n, name in enumerate(["_x", ".x", "x._COPYING_", "empty"], 1):
+        landing.land(f"{SHOP}/{name}", b"" if name == "empty" else report(n))
+        store = catch_up(store, lambda store: shop.ingest_new_files(store, landing, PACE))
+        assert store["load_log"].count() == n
+
+    in_one_batch = make_store()
+    ingest_cash_files(in_one_batch, landing, TONIGHT)
+    for table in ("payment_files", "payment_lines", "load_log"):
+        assert rows(store[table].drop("run_id")) == rows(in_one_batch[table].drop("run_id"))
+
+
 def test_responses_settle_against_what_earlier_batches_left(make_store, landing):
     def job(store: Store) -> StreamingQuery:
         return bank.settle_responses(store, landing, replace(PACE, files_per_batch=None))
@@ -100,7 +115,7 @@ def test_responses_settle_against_what_earlier_batches_left(make_store, landing)
     landing.land(f"bank/in/{response_name(2)}", response(response_name(2)))
     store = catch_up(store, job)
     for name in map(response_name, (1, 2)):
-        landing.land(f"bank/in/later/{name}", response(name))
+        landing.land(f"bank/in/_late/{name}", response(name))
     store = catch_up_with_outages(store, job)
 
     flows = rows(store["card_outcomes"], "file_id", "applied", "advance")
@@ -244,3 +259,15 @@ def test_requests_and_answers_meet_in_either_order(spark, make_store, tmp_path):
     files.add(answer(1, day=11), answer(3, day=11))
     store = catch_up_with_outages(store, on_day(11))
     assert verdicts(store) == [(1, 1, "late"), (2, 0, "overdue"), (3, 2, "on_time")]
+
+
+def test_a_request_turns_overdue_although_nothing_arrives(spark, make_store, tmp_path):
+    requests, files = Feed(spark, tmp_path, "request_files"), Feed(spark, tmp_path, "landing_files")
+    requests.add(request_file(1))
+    files.add()
+    store, states = make_store(), []
+    for day in (9, 10, 11):
+        pace = replace(PACE, clock=partial(datetime, 2024, 12, day))
+        bank.watch_requests(store, requests.stream(), files.stream(), pace).awaitTermination()
+        states.append((store.version, store["request_verdicts"].first().verdict))
+    assert states == [(1, "waiting"), (1, "waiting"), (2, "overdue")]

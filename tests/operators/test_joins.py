@@ -3,7 +3,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cashloom.operators import joins
-from cashloom.operators.identifiers import clear_of_strays, serial_number
+from cashloom.operators.identifiers import checked_for_strays, serial_number
 from cashloom.operators.joins import Batch, lookup, salted_join
 from tests.support.plans import plan_of
 from tests.support.tables import frame, rows
@@ -76,7 +76,13 @@ def test_serial_numbers_are_distinct_and_ignore_partitioning(spark):
     assert min(first.values()) > 0
 
 
-def test_new_ids_move_only_if_a_stray_line_has_one(spark):
-    headers = ids(spark, 11, 12, None)
-    assert rows(clear_of_strays(headers, ids(spark, 10, 500))) == [(None,), (11,), (12,)]
-    assert rows(clear_of_strays(headers, ids(spark, 12, 500))) == [(None,), (501,), (502,)]
+def test_a_stray_line_with_a_new_id_is_logged_and_moves_the_ids_only_on_request(spark, caplog):
+    def new_ids(stray: int, **options) -> list:
+        headers = checked_for_strays(ids(spark, 11, 12, None), ids(spark, stray, 500), **options)
+        return [file_id for (file_id,) in rows(headers)]
+
+    assert new_ids(10, skip_ids=True) == [None, 11, 12]
+    assert "without a header" not in caplog.text
+    assert new_ids(12) == [None, 11, 12]
+    assert "without a header" in caplog.text
+    assert new_ids(12, skip_ids=True) == [None, 501, 502]

@@ -3,12 +3,13 @@ from datetime import datetime
 
 import pyarrow as pa
 import pytest
-from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from cashloom.operators import response_text, shop_reports
 from cashloom.operators.lines import file_lines
 from cashloom.schemas import TABLES
 from cashloom.session import materialize
+from cashloom.sources import task_files
 from cashloom.sources.landing import (
     BANK_AREA,
     PIECE_BYTES_OPTION,
@@ -49,6 +50,16 @@ def test_a_file_arrives_when_it_was_modified(landing):
     assert rows(landing.listing(SHOP_AREA)) == [("cash/a", datetime(2024, 12, 3, 4, 5), 3)]
 
 
+def test_folders_at_any_depth_are_listed_by_different_tasks(landing, monkeypatch):
+    monkeypatch.setattr(task_files, "FURTHER_FOLDERS", 2)
+    paths = sorted(f"cash/center/shop_1/2024/12/{day}/report" for day in range(20))
+    for path in paths:
+        landing.land(path, b"")
+    listed = rows(landing.listing(SHOP_AREA).select("path", F.spark_partition_id()))
+    assert [path for path, _ in listed] == paths
+    assert len({task for _, task in listed}) > 5
+
+
 def test_a_missing_area_is_empty(landing):
     assert rows(read_area(landing)) == []
 
@@ -131,6 +142,7 @@ def test_a_task_that_dies_leaves_no_half_written_file(tmp_path):
 
 
 def test_a_path_in_the_data_cannot_lead_out_of_the_folder(spark, tmp_path):
-    with pytest.raises(PythonException, match="lies outside"):
-        write_text_files(frame(spark, TEXT, [("../escaped", 1, "x")]), str(tmp_path / "outbox"))
-    assert not (tmp_path / "escaped").exists()
+    lines = frame(spark, TEXT, [("../escaped", 1, "x"), ("inside", 1, "y")])
+    with pytest.raises(OSError, match="1 of 2 files .* lies outside"):
+        write_text_files(lines, str(tmp_path / "outbox"))
+    assert [path.name for path in tmp_path.rglob("*") if path.is_file()] == ["inside"]

@@ -1,5 +1,6 @@
 from dataclasses import replace
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import pytest
 from pyspark.sql import DataFrame
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cashloom.schemas import TABLES
 from cashloom.sources import store as store_module
-from cashloom.sources.snapshot import DELETED
+from cashloom.sources.snapshot import DELETED, FILE, Snapshot, read_unchanged
 from cashloom.sources.store import Store, open_tables
 from tests.support.tables import TOMORROW, TONIGHT, frame, invoice, rows
 
@@ -27,6 +28,10 @@ def amounts(store: Store, version: int | None = None) -> list[tuple]:
     return rows(Store(store.spark, store.root, version)["ledger"], "ohxact", "ohopnamt_gl")
 
 
+def files_in_use(store: Store) -> set[tuple]:
+    return set(rows(read_unchanged(store.spark, "ledger", store.snapshot.files["ledger"], [FILE])))
+
+
 def test_a_commit_appends_and_merges_and_leaves_earlier_versions_readable(store):
     append, merge = invoices(store, {3: 30}), invoices(store, {2: 0, 4: 40})
     store.commit(TONIGHT, append={"ledger": append}, merge={"ledger": merge})
@@ -46,12 +51,37 @@ def test_later_merges_override_and_delete(store, monkeypatch, max_changed_rows):
 
 def test_a_large_merge_rewrites_only_the_files_it_touches(store, monkeypatch, tmp_path):
     monkeypatch.setattr(store_module, "MAX_CHANGED_ROWS", 0)
-    store = Store.create(str(tmp_path / "100% of the books"), store.snapshot)
+    store = Store.create(str(tmp_path / "100% of Ann's books"), store.snapshot)
     store.commit(TONIGHT, append={"ledger": invoices(store, {3: 30, 4: 40})})
-    before = set(store["ledger"].inputFiles())
+    before = files_in_use(store)
     store.commit(TOMORROW, merge={"ledger": invoices(store, {4: 0})})
     assert amounts(store) == [(1, 10), (2, 20), (3, 30), (4, 0)]
-    assert len(before & set(store["ledger"].inputFiles())) == 2
+    assert len(before & files_in_use(store)) == 2
+
+    # The file that was replaced is not opened again, so damaging it does no harm.
+    ((replaced,),) = before - files_in_use(store)
+    Path(unquote(urlparse(replaced).path)).write_bytes(b"made-up damage")
+    assert amounts(store) == [(1, 10), (2, 20), (3, 30), (4, 0)]
+
+
+def test_a_merge_writes_only_its_own_rows_until_the_folders_are_many(store, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_CHANGE_FOLDERS", 2)
+    sizes = []
+    for batch, changes in enumerate([{1: 9, 2: 19}, {1: 8}, {1: 7}]):
+        store.commit(replace(TONIGHT, batch=batch), merge={"ledger": invoices(store, changes)})
+        folders = store.snapshot.files["ledger"].changes
+        sizes.append([store.spark.read.parquet(folder).count() for folder in folders])
+    assert sizes == [[2], [2, 1], [2]]
+    assert amounts(store) == [(1, 7), (2, 19)]
+
+
+def test_the_last_id_is_scanned_for_once_and_then_committed(store, monkeypatch):
+    assert store.snapshot.last_id("ledger") == 2
+    store.commit(TONIGHT, append={"ledger": invoices(store, {70: 1})})
+    store.commit(TOMORROW, merge={"ledger": invoices(store, {1: 0, 80: 1})})
+    store.compact(["ledger"])
+    monkeypatch.delattr(Snapshot, "__getitem__")
+    assert Store(store.spark, store.root).snapshot.last_id("ledger") == 80
 
 
 def test_a_run_or_batch_commits_once(store):

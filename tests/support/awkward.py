@@ -60,6 +60,8 @@ class AwkwardExport:
                 {"path": path, "arrived_at": self._moment(), "content": content}
                 for path, content in landed.items()
             ],
+            "receipts": [self._receipt(caxact, self._any(charges)) for caxact in range(-3, 300)],
+            "cash_details": [row for caxact in range(310) for row in self._cash_details(caxact)],
         }
 
     def _sometimes(self, odd, usual, chance: float = 0.1):
@@ -225,6 +227,25 @@ class AwkwardExport:
             for line_num in self._line_numbers(self._any([0, 1, 3, 10, 25]))
         ]
 
+    def _receipt(self, caxact: int, charge: dict) -> dict:
+        shop_line = {"payment_file_id": self._any(range(70, 95)), "line_num": self._any([1, None])}
+        card_line = {"request_file_id": charge["file_id"], "line_num": charge["line_num"]}
+        outside = datetime(self._any([2021, 2026]), 6, 1)
+        return {
+            "caxact": caxact,
+            "customer_id": self._sometimes(None, self._customer_id()),
+            "caentdate": self._sometimes(outside, self._moment()),
+            "cachkamt": self._payment()["amount"],
+            **self._any([shop_line, card_line, shop_line | card_line, {}]),
+        }
+
+    def _cash_details(self, caxact: int) -> list[dict]:
+        paid_rows = {self._any(range(1500, 2100, 5)) for _ in range(self._any(range(4)))}
+        return [
+            {"cadxact": caxact, "cadoxact": ohxact, "cadamt_gl": self._payment()["amount"]}
+            for ohxact in sorted(paid_rows)
+        ]
+
     def _report_path(self, number: int) -> str:
         odd_names = ["{}.proc", "_{}", ".{}", "a b%20+#[1]*{}.gz", "отчёт за декабрь {}.txt"]
         name = self._sometimes(self._any([*odd_names, "payments.fifo"]), "{}.txt", 0.3)

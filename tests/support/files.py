@@ -1,12 +1,15 @@
 """Made-up shop reports and bank responses, and a landing tree to put them in."""
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 from pyspark.sql import SparkSession
 
-from cashloom.sources.landing import LandingTree
+from cashloom.sources.landing import BANK_AREA, SHOP_AREA, LandingTree
 
 EAST_HEADER = "         daily cash report                       till 33                   *"
 
@@ -63,3 +66,15 @@ class Landing(LandingTree):
         target.write_bytes(content if isinstance(content, bytes) else encode(content))
         moment = (at or self.now).timestamp()
         os.utime(target, (moment, moment))
+
+    @contextmanager
+    def unopenable(self, *paths: str) -> Iterator[None]:
+        """Inside the block, these files are still listed but are not there to be opened."""
+        listings = {area: self.listing(area) for area in (SHOP_AREA, BANK_AREA)}
+        away = {self.folder / path: self.folder / f"away-{n}" for n, path in enumerate(paths)}
+        for place, elsewhere in away.items():
+            place.rename(elsewhere)
+        with patch.object(self, "listing", listings.get):
+            yield
+        for place, elsewhere in away.items():
+            elsewhere.rename(place)

@@ -14,9 +14,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cashloom.queries import sql
-from cashloom.schemas import BILLING_TABLES
+from cashloom.schemas import BILLING_TABLES, HISTORY_TABLES
 from cashloom.sources.store import Run
 
+EXPORTED = BILLING_TABLES | HISTORY_TABLES
+
 TONIGHT = Run(datetime(2024, 12, 31, 23))
 TOMORROW = Run(datetime(2025, 1, 1, 23))
 
@@ -90,16 +92,25 @@ def charge(file_id: int, line_num: int, customer_id: int, amount: int, **columns
     }
 
 
+def receipt(caxact: int, customer_id: int | None, amount: int | str, **columns) -> dict:
+    usual = {"caentdate": datetime(2024, 11, 1), "cachkamt": Decimal(amount)}
+    return {"caxact": caxact, "customer_id": customer_id, **usual, **columns}
+
+
+def cash_detail(caxact: int, ohxact: int, amount: int | str) -> dict:
+    return {"cadxact": caxact, "cadoxact": ohxact, "cadamt_gl": Decimal(amount)}
+
+
 def write_table(path: Path, name: str, rows: Iterable[dict]) -> None:
     """Write rows of a billing table as a Parquet file. Columns that they lack are null."""
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(list(rows), _arrow_schema(BILLING_TABLES[name].ddl)), path)
+    pq.write_table(pa.Table.from_pylist(list(rows), _arrow_schema(EXPORTED[name].ddl)), path)
 
 
 def write_export(folder: Path, **tables: Iterable[dict]) -> str:
     """Write all billing tables. By default there is one card method, one currency and no more."""
     tables = {"card_config": [CARD_METHOD], "billing_codes": [LEDGER_CURRENCY], **tables}
-    for name in BILLING_TABLES:
+    for name in EXPORTED:
         write_table(folder / f"{name}.parquet", name, tables.get(name, []))
     return str(folder)
 
@@ -120,7 +131,7 @@ def rows(result: DataFrame, *columns: str) -> list[tuple]:
 def run_sql(data_dir: str, statement: str) -> duckdb.DuckDBPyConnection:
     """Run a statement in DuckDB over the billing tables of an export."""
     connection = duckdb.connect(config={"threads": 2})
-    for name in BILLING_TABLES:
+    for name in EXPORTED:
         connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
     return connection.execute(statement)
 

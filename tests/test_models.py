@@ -1,7 +1,8 @@
 """The models on held-out data, with every figure worked out again outside Spark."""
 
 import json
-from datetime import date, timedelta
+import random
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 
@@ -9,15 +10,25 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from cashloom.models import cash_forecast, decline_risk, payer_matching, segments
-from cashloom.operators.layouts import CENTER_DETAIL, FIELDS
+from cashloom.models import cash_forecast, decline_risk, layout_inference, payer_matching, segments
+from cashloom.operators.layouts import CENTER_DETAIL, EAST_1, FIELDS
 from cashloom.operators.payers import unmatched
 from cashloom.queries import learning, sql
 from cashloom.schemas import BILLING_TABLES
+from cashloom.sources.landing import PIECE_BYTES_OPTION, SHOP_AREA
 from cashloom.sources.store import open_tables
 from tests.support.awkward import AwkwardExport
-from tests.support.files import center_header, center_line, encode
-from tests.support.tables import TONIGHT, customer, frame, rows, run_sql, write_export
+from tests.support.files import center_header, center_line, east_line, encode
+from tests.support.tables import (
+    TONIGHT,
+    customer,
+    frame,
+    rows,
+    run_sql,
+    staged_file,
+    staged_line,
+    write_export,
+)
 
 HARD_LINES = """
     SELECT file_id, line_num, customer_id,
@@ -149,6 +160,28 @@ def test_the_cash_forecast_learns_a_weekly_rhythm_from_earlier_days_alone(spark)
     assert dict(rows(result, "cash_date", "forecast")) == pytest.approx(expected, rel=0.01)
 
 
+def test_the_cash_forecast_gains_a_fifth_on_ten_thousand_files_with_typos(spark, tmp_path):
+    chance, days = random.Random(1), [datetime(2024, 1, 1) + timedelta(n) for n in range(366)]
+    traffic = [(0.5 if d.weekday() > 4 else 1) * (1.5 if 10 <= d.day <= 20 else 1) for d in days]
+    files = [
+        staged_file(n, "02", entdate=day, gl_code=chance.choice("aabcd"))
+        for n, day in enumerate(chance.choices(days, traffic, k=11_000))
+    ]
+    # Made-up typos: one amount in a thousand is a hundred times too high, and one is absurd.
+    lines = [
+        staged_line(n, line, chance.randrange(20, 300) * (100 if chance.random() < 0.001 else 1))
+        for n in range(len(files))
+        for line in range(chance.randrange(1, 30))
+    ]
+    early = next(file["file_id"] for file in files if file["entdate"].month == 3)
+    data_dir = write_export(
+        tmp_path, payment_files=files, payment_lines=[*lines, staged_line(early, 99, 9_999_999)]
+    )
+    assert sum(file["entdate"].month < 12 for file in files) >= 10_000
+    learning.forecast_daily_cash(spark, data_dir, str(tmp_path))
+    assert quality_in(tmp_path)["ratio"] <= 0.8
+
+
 def test_segments_are_tight_repeatable_and_saved(spark, data_dir, tmp_path):
     result = learning.segment_payers(spark, data_dir, str(tmp_path))
 
@@ -194,7 +227,37 @@ def test_reports_without_a_layout_are_read_as_they_were_written(spark, tmp_path)
     for row in fields:
         span = getattr(CENTER_DETAIL, row.field)
         assert span.first <= row.first_position <= row.last_position <= span.last
-    assert rows(learning.load_inferred_reports(spark, data_dir), *FIELDS) == payments
+    read = learning.load_inferred_reports(spark, data_dir)
+    assert rows(read.where("reason IS NULL"), *FIELDS) == payments
+    unread = rows(read.where("reason IS NOT NULL"), "line_no", "reason")
+    assert unread == [(123, "misaligned"), (124, "misaligned")]
+
+
+def test_two_layouts_in_one_folder_are_both_read_in_pieces_too(make_store, landing, set_option):
+    payments = [(n, f"7.{n}.0", f"{2000000 + n}", Decimal(n * 137) / 100) for n in range(1, 13)]
+    for name, write in {"a": center_line, "b": east_line, "c": center_line}.items():
+        lines = [write(n, f"{amount:.2f}", code, phone) for n, code, phone, amount in payments]
+        landing.land(f"cash/north/{name}", [*lines, write(13, "1x.00")])
+    store = make_store(
+        customers=[customer(n, custcode=code) for n, code, _, _ in payments],
+        phone_services=[{"dn_num": f"50{phone}"} for _, _, phone, _ in payments],
+    )
+
+    def infer() -> tuple[list[tuple], list[tuple]]:
+        words = layout_inference.unrouted_words(landing.read(landing.listing(SHOP_AREA)))
+        fields = layout_inference.infer_fields(words, store["customers"], store["phone_services"])
+        return rows(fields), rows(layout_inference.read_payments(words, fields), *FIELDS, "reason")
+
+    fields, read = infer()
+    expected = [*((*each, None) for each in payments), (13, None, None, None, "no_amount")]
+    assert read == sorted(expected * 3)
+    formats = {"cash/north/a": CENTER_DETAIL, "cash/north/b": EAST_1.detail}
+    assert len(fields) == 2 * len(FIELDS)
+    for _, layout, field, first, last, *_ in fields:
+        span = getattr(formats[layout], field)
+        assert span.first <= first <= last <= span.last
+    set_option(PIECE_BYTES_OPTION, 100)
+    assert infer() == (fields, read)
 
 
 @pytest.mark.parametrize(

@@ -1,10 +1,12 @@
 """What makes the reports affordable on large tables, read from their plans."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 
-from cashloom.queries import analysis, card_requests, loading, shop_cash
+from cashloom.operators import running
+from cashloom.queries import analysis, card_requests, card_responses, loading, shop_cash
 from tests.support.plans import plan_of
 
 
@@ -63,3 +65,20 @@ def test_the_report_on_one_request_reads_only_its_lines(spark, data_dir):
 
 def test_top_debtors_are_cut_before_the_shuffle(spark, data_dir):
     assert re.search(r"row_number\(\), 20, Partial", plan_of(analysis.top_debtors(spark, data_dir)))
+
+
+@pytest.mark.parametrize("query", [shop_cash.file_fingerprints, shop_cash.rank_duplicate_files])
+def test_the_new_files_are_picked_before_their_lines_are_added_up(spark, data_dir, query):
+    plan = plan_of(query(spark, data_dir))
+    assert "GreaterThanOrEqual(file_id" in plan
+    assert plan.index("Join type: LeftSemi") < plan.index("partial_sum")
+
+
+def test_responses_are_parsed_once_for_their_verdicts_and_their_entries(spark, data_dir):
+    assert "landing_files" not in plan_of(card_responses.read_response_file(spark, data_dir))
+
+
+def test_charges_are_numbered_once_for_the_table_and_the_file(spark, data_dir):
+    with patch.object(running, "running", wraps=running.running) as sweep:
+        card_requests.create_requests(spark, data_dir)
+    assert sweep.call_count == 1
