@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark import SparkFiles
 
 from cashloom.llm.words import opens_run, place_in, scramble
-from cashloom.sources.task_files import write_files
+from cashloom.sources.task_files import write_file
 
 # The ids that no word has.
 UNKNOWN, BEGIN = 0, 1
@@ -57,7 +57,7 @@ class Layout:
             if isinstance(content, np.ndarray):
                 np.save(buffer := io.BytesIO(), content)
                 content = buffer.getvalue()
-            list(write_files(self.folder, [pa.record_batch({"path": [name], "content": [content]})]))
+            write_file(self.folder, name, [content])
 
 
 def _top_bits(hashes: np.ndarray, bits: int) -> np.ndarray:
