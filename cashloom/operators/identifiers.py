@@ -18,20 +18,23 @@ def highest_id(table: DataFrame, name: str) -> Column:
     return table.select(F.zeroifnull(F.max(name))).scalar()
 
 
-def checked_for_strays(headers: DataFrame, lines: DataFrame, skip_ids: bool = False) -> DataFrame:
-    """Materialize newly numbered headers, and warn if a stored line has one of their ``file_id``.
-
-    Parquet has no foreign keys, so lines can outlive their header, and a new header would adopt
-    them. With ``skip_ids``, the new ids then continue after the lines' instead.
+def checked_for_strays(
+    headers: DataFrame, lines: DataFrame, skip_ids: bool = False
+) -> tuple[DataFrame, bool]:
+    """Materialize newly numbered headers, and tell whether they adopt any stored ``lines``.
+
+    Parquet has no foreign keys, so lines can outlive their header and meet a new one with their
+    ``file_id``. That is logged. With ``skip_ids``, the new ids then continue after the lines'
+    instead. Otherwise the new lines must be merged, so that they replace strays of the same number.
     """
     new, file_id = Batch.of(headers, "file_id"), F.col("file_id")
     strays = lines.where(file_id.between(new.lowest, new.highest)).count()
     if strays:
         _LOG.warning("%d lines without a header have ids %d to %d", strays, new.lowest, new.highest)
     if not (strays and skip_ids):
-        return new.rows
+        return new.rows, strays > 0
     after_strays = file_id - new.lowest + 1 + highest_id(lines, "file_id")
-    return materialize(new.rows.withColumn("file_id", after_strays))
+    return materialize(new.rows.withColumn("file_id", after_strays)), False
 
 
 def serial_number(key: Sequence[str]) -> Column:

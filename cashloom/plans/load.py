@@ -91,15 +91,17 @@ def load_files(
     tried = checked.groupBy(F.col("path").alias("item")).agg(F.max("read_error").alias("error"))
 
     numbered = shop_reports.new_payment_files(checked, store["payment_files"], run.at)
-    headers = checked_for_strays(numbered, store["payment_lines"], skip_stray_ids)
+    headers, meet_strays = checked_for_strays(numbered, store["payment_lines"], skip_stray_ids)
     new_rows = {
         "payment_files": headers,
         "payment_lines": shop_reports.new_payment_lines(checked, headers),
         "load_log": shop_reports.load_log(checked),
         **quarantine(shop_reports.rejects(checked), keep_discards),
     }
-    failures = failure_changes(store.snapshot, REPORT, tried, found["errors"] > 0)
-    store.commit(run, append=new_rows, merge={**failures, **(also_merge or {})})
+    merge = failure_changes(store.snapshot, REPORT, tried, found["errors"] > 0)
+    if meet_strays:
+        merge["payment_lines"] = new_rows.pop("payment_lines")
+    store.commit(run, append=new_rows, merge={**merge, **(also_merge or {})})
 
 
 def quarantine(rejects: DataFrame, keep_discards: bool = True) -> dict[str, DataFrame]:

@@ -62,11 +62,11 @@ def _record(
     cards = eligible_cards(store["customers"], store["payment_methods"], settings)
     due = materialize(debits.charges(debits.card_debts(cards, debts(store["ledger"])), threshold))
 
-    def register(unwritable: Sequence[int] = ()) -> DataFrame:
+    def register(unwritable: Sequence[int] = ()) -> tuple[DataFrame, bool]:
         decided = debits.register(settings, due, store["request_files"], run.at.date(), unwritable)
         return checked_for_strays(decided, store["request_lines"], skip_stray_ids)
 
-    requests, charges = concurrently(
+    (requests, meet_strays), charges = concurrently(
         store.spark, [register, lambda: materialize(debits.numbered_charges(due))]
     )
     files = _files_of(requests, store.snapshot)
@@ -75,7 +75,7 @@ def _record(
     if failed_paths := outbox.stage(text, run.id):
         failed = files.where(F.col("path").isin(*failed_paths)).collect()
         errors = {request.pm_id: failed_paths[request.path] for request in failed}
-        requests = register(list(errors))
+        requests, meet_strays = register(list(errors))
 
     error = translated("pm_id", errors) if errors else F.lit(None).cast("string")
     tried = requests.select(F.col("pm_id").cast("string").alias("item"), error.alias("error"))
@@ -85,8 +85,10 @@ def _record(
         "request_files": debits.new_request_files(requests),
         "request_lines": lines.withColumn("requested_by", F.lit(run.id)),
     }
-    failures = failure_changes(store.snapshot, REQUEST, tried, bool(errors))
-    store.commit(run, append=new_rows, merge=failures)
+    merge = failure_changes(store.snapshot, REQUEST, tried, bool(errors))
+    if meet_strays:
+        merge["request_lines"] = new_rows.pop("request_lines")
+    store.commit(run, append=new_rows, merge=merge)
 
 
 def _send(store: Store, outbox: Outbox, run: Run) -> None:

@@ -70,9 +70,11 @@ def test_details_belong_to_the_header_above_and_the_first_valid_number_wins(make
 
 
 def test_ids_continue_from_the_files_even_if_a_stray_line_has_the_next(make_store, landing):
-    store = make_store(payment_files=[staged_file(40, "02")], payment_lines=[staged_line(41, 7, 9)])
+    strays = [staged_line(41, 1, 8), staged_line(41, 7, 9)]
+    store = make_store(payment_files=[staged_file(40, "02")], payment_lines=strays)
     landing.land(CENTER, report(5))
     assert rows(ingest_cash_files(store, landing, TONIGHT), "file_id", "amount") == [(41, 5)]
+    assert rows(store["payment_lines"], "line_num", "amount") == [(1, 5), (7, 9)]
 
 
 def test_long_files_that_are_not_to_be_loaded_are_never_opened(make_store, landing, set_option):

@@ -78,7 +78,7 @@ def test_serial_numbers_are_distinct_and_ignore_partitioning(spark):
 
 def test_a_stray_line_with_a_new_id_is_logged_and_moves_the_ids_only_on_request(spark, caplog):
     def new_ids(stray: int, **options) -> list:
-        headers = checked_for_strays(ids(spark, 11, 12, None), ids(spark, stray, 500), **options)
+        headers, _ = checked_for_strays(ids(spark, 11, 12, None), ids(spark, stray, 500), **options)
         return [file_id for (file_id,) in rows(headers)]
 
     assert new_ids(10, skip_ids=True) == [None, 11, 12]
