@@ -116,7 +116,7 @@ class _Encoder:
         return left.astype(np.int64) * len(self._vocabulary.pieces) + right
 
     def _merge_short(self, symbols: np.ndarray, fragments: np.ndarray) -> np.ndarray:
-        """In each round, every fragment makes its best merge; the leftmost, if there are several."""
+        """In each round, every fragment makes its best merge, the leftmost of equals."""
 
         def ranks_at(left: np.ndarray) -> np.ndarray:
             right = (left + 1) % len(symbols)

@@ -36,8 +36,8 @@ class Search:
     ``min_words``: a shorter item, such as "Yes", is no evidence and leaks nowhere.
     ``tables``, ``width``: hash tables per embedding and item size, and samples per table. Wider
     tables propose fewer false windows, which pays with many thousands of items.
-    ``index_bytes``: how much benchmark text is indexed and sent to tasks at once. A larger benchmark
-    is dealt into parts of about this size, with one pass over the corpus each.
+    ``index_bytes``: how much benchmark text is indexed and sent to tasks at once. A larger one is
+    dealt into parts of about this size, with one pass over the corpus each.
     """
 
     max_edit_share: float = 0.2

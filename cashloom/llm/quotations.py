@@ -139,7 +139,8 @@ def _depth_first(links: DataFrame) -> DataFrame:
         F.max("number").alias("last_reply")
     )
     sizes = links.groupBy("thread").agg((2 * F.count("*")).alias("stops"))
-    siblings = running(links, ["thread", "parent"], Sweep(["number"], {"elder": previous("number")}))
+    by_age = Sweep(["number"], {"elder": previous("number")})
+    siblings = running(links, ["thread", "parent"], by_age)
     tour = lookup(siblings.join(last_replies, _MESSAGE, "left"), sizes, "thread").selectExpr(
         "thread",
         "stops",
@@ -160,15 +161,17 @@ def _count_along(tour: DataFrame) -> Iterator[DataFrame]:
     """Double each stop's reach until it is at the start. Short threads are yielded early."""
     longest, reach = tour.select(F.max("stops")).first()[0] or 0, 1
     while reach < longest:
-        further = tour.selectExpr("thread", "stop AS behind", "struct(behind, entries, exits) AS on")
+        further = tour.selectExpr(
+            "thread", "stop AS behind", "struct(behind, entries, exits) AS earlier"
+        )
         doubled = as_scratch_table(
             lookup(tour, further, ["thread", "behind"]).selectExpr(
                 "thread",
                 "stops",
                 "stop",
-                "on.behind",
-                "entries + coalesce(on.entries, 0) AS entries",
-                "exits + coalesce(on.exits, 0) AS exits",
+                "earlier.behind",
+                "entries + coalesce(earlier.entries, 0) AS entries",
+                "exits + coalesce(earlier.exits, 0) AS exits",
             )
         )
         reach *= 2

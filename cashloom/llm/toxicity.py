@@ -104,8 +104,8 @@ def fit_toxicity(
     """Learn from the documents that ``labels`` (doc_id, toxic) marks with 0 or 1.
 
     Labels with a null in either column are ignored, and of conflicting ones the toxic wins.
-    Repeated rows count once. Without any example every text scores just under 0.5, so none is
-    rejected.
+    Copies of a text count once, so that one much-copied page cannot make all its words telling.
+    Without any example every text scores just under 0.5, so none is rejected.
     """
     examples = as_scratch_table(_sample(docs, labels, training.max_examples))
     total, toxic = examples.select(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
@@ -134,7 +134,8 @@ def _sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
     )
     # Of several texts under one id the greatest is taken, so that the bound holds for rows too.
     labelled = texts_of(docs).join(F.broadcast(chosen), "doc_id")
-    return labelled.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")).drop("doc_id")
+    examples = labelled.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
+    return examples.groupBy("text").agg(F.max("toxic").alias("toxic"))
 
 
 def _feature_matrix(
@@ -197,8 +198,8 @@ def _select_features(examples: DataFrame, total: int, toxic: int, training: Trai
 
 
 def counterfactuals(text: str, groups: Sequence[Sequence[str]], count: int) -> list[str]:
-    """``count`` versions of a text, in each of which every identity term is another of its group."""
-    peers = {term: [other for other in group if other != term] for group in groups for term in group}
+    """``count`` versions of a text in which every identity term is another of its group."""
+    peers = {term: [peer for peer in group if peer != term] for group in groups for term in group}
     pieces = re.split(r"(\w+)", text)
     named = sorted(term for term in {piece.lower() for piece in pieces} if peers.get(term))
     chance = random.Random(text)

@@ -27,7 +27,7 @@ _FOLDING = [
 ]
 
 # Up to the end of Cyrillic, all Unicode versions in use agree on the characters' properties.
-_LAST_SETTLED_CHARACTER = "ԯ"
+_LAST_SETTLED_CHARACTER = "\u052f"
 
 
 @dataclass(frozen=True)
@@ -113,7 +113,8 @@ class Vocabulary:
             if lacks_specials(text):
                 return plain_words(text)
             parts = enumerate(around_specials(text))
-            return [word for at, part in parts for word in ([part] if at % 2 else plain_words(part))]
+            groups = ([part] if place % 2 else plain_words(part) for place, part in parts)
+            return [word for group in groups for word in group]
 
         return words
 

@@ -29,7 +29,8 @@ def hard_texts() -> list[str]:
     texts = ["".join(chance.choices(pieces, k=chance.randrange(30))) for _ in range(1500)]
     characters = [chr(n) for n in [*range(0x600), *range(0x600, 0x20000, 23)]]
     texts += [f"A{c}\u0301b{c} {c}" for c in characters if not "\ud800" <= c <= "\udfff"]
-    runs = ["a" * 129, "a" * 5001, "ab" * 64, "!" * 3000, "".join(chance.choices("aeinrst", k=9000))]
+    runs = ["a" * 129, "a" * 5001, "ab" * 64, "!" * 3000]
+    runs.append("".join(chance.choices("aeinrst", k=9000)))
     return [*texts, *runs, " ".join(texts) * 3]
 
 

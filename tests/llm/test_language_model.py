@@ -43,7 +43,8 @@ class PlainKneserNey:
         if not seen:
             return self.probability(gram[1:])
         count, freed = seen.get(gram[-1], 0), sum(off[min(c, 3)] for c in seen.values())
-        return (count - off[min(count, 3)] + freed * self.probability(gram[1:])) / sum(seen.values())
+        own = count - off[min(count, 3)]
+        return (own + freed * self.probability(gram[1:])) / sum(seen.values())
 
     def score(self, text: str) -> float:
         return sum(math.log10(self.probability(gram)) for gram in self.grams(text))

@@ -36,7 +36,7 @@ def borderline_corpus() -> list[str | None]:
     texts += [prose(20, 400)[start : start + 100] for start in range(0, 300, 6)]
     texts += [prose(21, 70) + prose(100 + n, chance.randrange(2, 40)) for n in range(60)]
     # Exactly 17 of 20 shingles are shared, and one fewer.
-    texts += [[f"{mark}{n}" for n in range(length)] for mark, length in zip("xxyy", (24, 21, 24, 20))]
+    texts += [[f"{mark}{n}" for n in range(size)] for mark, size in zip("xxyy", (24, 21, 24, 20))]
     joined = [*map(" ".join, texts), None, "", " ", "A b", "a\nB ", "a b c", "É", "é"]
     chance.shuffle(joined)
     return joined

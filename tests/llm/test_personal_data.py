@@ -46,9 +46,10 @@ def test_patterns_match_brute_force(spark):
 
 
 def test_disclosing_terms_are_generalised_or_removed(spark):
-    about_ann = [f"Note {n}: the Oboist of Tarn, born 1987, is ann@example.org." for n in "abcdefgh"]
-    others = [f"Note {'abcdefgh'[n % 8]}: the cellist of {n} is born 198{n % 7}." for n in range(200)]
-    docs = documents(spark, [*about_ann, "A view of Tarn.", "Zither: bo@example.org", *others])
+    ann = [f"Note {n}: the Oboist of Tarn, born 1987, is ann@example.org." for n in "abcdefgh"]
+    notes = enumerate("abcdefgh" * 25)
+    others = [f"Note {note}: the cellist of {n} is born 198{n % 7}." for n, note in notes]
+    docs = documents(spark, [*ann, "A view of Tarn.", "Zither: bo@example.org", *others])
     broader = {"oboist": ["reed player", "musician"], "cellist": ["musician"]}
 
     texts = dict(rows(sanitise(docs, Policy(broader=broader)), "doc_id", "text"))

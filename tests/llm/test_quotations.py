@@ -61,7 +61,8 @@ def test_a_huge_deep_thread_equals_a_recursive_walk(spark, set_option):
 
 def test_odd_rows(spark):
     long = "So. " * 100_000
-    given = [(None, None, None, None), (None, 0, "a", ""), *[(1, 0, "a", "Hi")] * 2, (2, 0, "", long)]
+    given = [(None, None, None, None), (None, 0, "a", ""), *[(1, 0, "a", "Hi")] * 2]
+    given.append((2, 0, "", long))
     threaded = thread_conversations(with_clashes(frame(spark, MESSAGES, given)))
     assert rows(threaded, "conv_id", "position", "turn", "text") == [
         (None, 0, 0, ""),

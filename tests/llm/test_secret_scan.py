@@ -59,7 +59,8 @@ def test_only_unseen_blobs_and_rule_versions_are_scanned(spark, tmp_path):
 
 def test_redaction_keeps_every_row_and_column(spark, ledger):
     key = "-----BEGIN RSA PRIVATE KEY-----\nTWFkZSB1cA==\n-----END RSA PRIVATE KEY-----"
-    formats = f"{key} ghp_{'x' * 36} xoxb-made-up-token Bearer {'x' * 20} eyJ{'x' * 9}.eyJ{'x' * 9}.x"
+    fill = "x" * 36
+    formats = f"{key} ghp_{fill} xoxb-{fill} Bearer {fill} eyJ{fill}.eyJ{fill}.{fill}"
     given = [(None, f'é token = "{HEX}"'), (1, None), (2, ""), (3, formats)]
     given += [(4, "db://me:made-up@host")] * 2
     redacted = ledger.redact(with_clashes(documents(spark, given)))
