@@ -97,7 +97,8 @@ class DeclineModel:
 def quality(scored: DataFrame) -> dict[str, dict[str, float | None]]:
     """Area under the ROC curve and mean squared error on settled charges, for each scorer.
 
-    Scores are put into 10,000 bins first, so the curve's size does not depend on the data.
+    Scores are put into 10,000 bins first, so the curve's size does not depend on the data. That
+    makes the area approximate.
     """
     scorers = ["p_decline", "customer_share", "overall_share"]
     bins = (
@@ -119,7 +120,7 @@ def quality(scored: DataFrame) -> dict[str, dict[str, float | None]]:
             F.expr("sum(error) / sum(declined + paid) AS mse"),
         )
     )
-    return {row.scorer: {"auc": row.auc, "mse": row.mse} for row in figures.collect()}
+    return {row.scorer: {"approx_auc": row.auc, "mse": row.mse} for row in figures.collect()}
 
 
 def _record(settled: DataFrame, key: str, subject: str) -> DataFrame:

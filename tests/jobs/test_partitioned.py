@@ -36,7 +36,12 @@ def night(spark: SparkSession, data_dir: str) -> dict[str, list[tuple]]:
 
 @pytest.fixture(scope="module")
 def flat(spark, tmp_path_factory) -> str:
-    return write_export(tmp_path_factory.mktemp("flat"), **AwkwardExport(seed=4).tables())
+    tables = AwkwardExport(seed=4).tables()
+    # A folder's name cannot hold an empty string.
+    for name, columns in PARTITIONS.items():
+        for row in tables[name]:
+            row.update({column: None for column in columns if row.get(column) == ""})
+    return write_export(tmp_path_factory.mktemp("flat"), **tables)
 
 
 @pytest.fixture(scope="module")

@@ -81,7 +81,8 @@ def test_decline_risk_beats_the_customers_record_without_seeing_outcomes(spark,
     assert scores.where("p_decline BETWEEN 0 AND 1").count() == (~earlier).sum()
     assert area > area_under_curve(baseline, held_out.declined)
     assert error < ((overall - held_out.declined) ** 2).mean()
-    assert quality_in(tmp_path)["p_decline"] == pytest.approx({"auc": area, "mse": error}, abs=1e-3)
+    saved = quality_in(tmp_path)["p_decline"]
+    assert saved == pytest.approx({"approx_auc": area, "mse": error}, abs=1e-3)
 
     without_outcomes = """
         FROM request_lines WHERE entdate < '2024-01-01'
