@@ -10,6 +10,7 @@ work is linear in payments plus invoices, and no payment is ever compared with e
     applied   |      60      |10|   30  |   30   | 20 left over as an advance
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -59,11 +60,17 @@ class Allocation:
         )
 
 
-def allocate(payments: DataFrame, ledger: DataFrame, order: Sequence[str] = LINE_KEY) -> Allocation:
+def allocate(
+    payments: DataFrame,
+    ledger: DataFrame,
+    order: Sequence[str] = LINE_KEY,
+    at_most: float = math.inf,
+) -> Allocation:
     """Apply each customer's payments in ``order``, each to what the earlier ones left open.
 
     ``payments`` has a ``customer_id`` and an ``amount`` that is not negative. The ``order``
-    columns must tell a customer's payments apart.
+    columns must tell a customer's payments apart. If both tables are known to hold ``at_most`` so
+    many rows together, a small batch is spared the search for hot customers.
     """
     invoices = ledger.where(is_open_invoice() & F.isnotnull("customer_id")).select(
         "customer_id",
@@ -111,9 +118,9 @@ def allocate(payments: DataFrame, ledger: DataFrame, order: Sequence[str] = LINE
         "remaining": money(F.col("invoice.hi") - reached),
         "unspent": money(F.col("payment.hi") - reached),
     }
-    steps = running(events, ["customer_id"], lay_out, walk).where(F.col("is_payment") | overlap)
+    steps = running(events, ["customer_id"], lay_out, walk, at_most=at_most)
     return Allocation(
-        steps.select(
+        steps.where(F.col("is_payment") | overlap).select(
             "customer_id",
             "payment.cash.*",
             *(F.when(overlap, value).alias(name) for name, value in visit.items()),
@@ -129,5 +136,5 @@ def allocate_batch(
 ) -> Allocation:
     """Like `allocate`, but reads either input once and shuffles only the payers' invoices."""
     payers = Batch.of(payments, "customer_id")
-    invoices = materialize(payers.part_of(ledger.where(is_open_invoice())))
-    return allocate(payers.rows, invoices, order)
+    invoices = Batch.of(payers.part_of(ledger.where(is_open_invoice())), "customer_id")
+    return allocate(payers.rows, invoices.rows, order, at_most=payers.count + invoices.count)

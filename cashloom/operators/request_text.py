@@ -7,7 +7,6 @@ from cashloom.functions.columns import is_flagged
 from cashloom.operators.debits import control_totals
 from cashloom.operators.joins import Batch, lookup
 from cashloom.operators.running import numbered
-from cashloom.session import materialize
 
 # The records of a request file, and the date format of a charge.
 HEADER_FORMAT = "%s:%s;"
@@ -36,9 +35,10 @@ def render_stored(requests: DataFrame, request_lines: DataFrame) -> DataFrame:
     request without lines has no text.
     """
     wanted = Batch.of(requests.select("file_id", "fbname", "path"), "file_id")
-    lines = materialize(wanted.part_of(request_lines).select(*_CHARGE_COLUMNS))
-    totalled = wanted.rows.join(control_totals(lines, "file_id"), "file_id")
-    return render(totalled, numbered(lines, ["file_id"], ["line_num"], "place"), "place")
+    lines = Batch.of(wanted.part_of(request_lines).select(*_CHARGE_COLUMNS), "file_id")
+    totalled = wanted.rows.join(control_totals(lines.rows, "file_id"), "file_id")
+    placed = numbered(lines.rows, ["file_id"], ["line_num"], "place", at_most=lines.count)
+    return render(totalled, placed, "place")
 
 
 def render(requests: DataFrame, lines: DataFrame, place: str = "line_num") -> DataFrame:

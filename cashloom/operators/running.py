@@ -80,18 +80,24 @@ class Sweep:
 
 
 def running(
-    rows: DataFrame, keys: Sequence[str], *sweeps: Sweep, hot: HotGroups | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    *sweeps: Sweep,
+    hot: HotGroups | None = None,
+    at_most: float = math.inf,
 ) -> DataFrame:
     """Add the columns of each sweep, computed within the groups of ``keys``.
 
     A later sweep may use the columns of an earlier one. Without keys, all rows are one group.
     Counting the groups reads ``rows`` once more, so either materialize costly rows first, or
-    say which groups are ``hot``.
+    say which groups are ``hot``. A batch that is known to hold ``at_most`` as many rows as one
+    ordinary group is not counted either.
     """
     spark = rows.sparkSession
     limit = int(spark.conf.get(GROUP_LIMIT_OPTION, str(_DEFAULT_GROUP_LIMIT)))
-    hot = hot or hot_groups(rows, keys, limit)
-    if not hot.rows:
+    if hot is None and at_most > limit:
+        hot = hot_groups(rows, keys, limit)
+    if hot is None or not hot.rows:
         return reduce(partial(_sweep_whole, keys), sweeps, rows)
 
     slices = min(math.ceil(2 * hot.rows / limit), 4 * shuffle_partitions(spark))
@@ -103,10 +109,14 @@ def running(
 
 
 def numbered(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike], name: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnLike],
+    name: str,
+    at_most: float = math.inf,
 ) -> DataFrame:
     """Number each group's rows from 1 in ``order``, as the column ``name``."""
-    return running(rows, keys, Sweep(order, {name: position()}))
+    return running(rows, keys, Sweep(order, {name: position()}), at_most=at_most)
 
 
 def _sweep_whole(keys: Sequence[str], rows: DataFrame, sweep: Sweep) -> DataFrame:

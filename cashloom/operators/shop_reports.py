@@ -21,7 +21,7 @@ from cashloom.operators.joins import lookup
 from cashloom.operators.layouts import LAYOUTS, DetailFormat, Layout, Mark, Span
 from cashloom.operators.lines import file_lines, within_files
 from cashloom.operators.running import Sweep, latest, numbered, previous
-from cashloom.session import materialize
+from cashloom.session import materialize_measured
 from cashloom.sources.landing import SHOP_AREA, in_area
 
 # Files that the shops' own tools leave in the tree.
@@ -145,12 +145,14 @@ def new_payment_files(checked: DataFrame, payment_files: DataFrame, run_at: date
 
     ``details`` counts the header's detail lines, valid or not.
     """
-    sections = materialize(
+    sections, counted = materialize_measured(
         checked.where("header_line_no IS NOT NULL")
         .groupBy("arrived_at", "path", "header_line_no", "gl_code")
-        .agg(F.count_if("is_detail").alias("details"))
+        .agg(F.count_if("is_detail").alias("details")),
+        rows=F.count("*"),
     )
-    return numbered(sections, [], ["arrived_at", "path", "header_line_no"], "place").select(
+    in_order = ["arrived_at", "path", "header_line_no"]
+    return numbered(sections, [], in_order, "place", at_most=counted["rows"]).select(
         (highest_id(payment_files, "file_id") + F.col("place")).alias("file_id"),
         F.substring(text.base_name("path"), 1, MAX_FILE_NAME).alias("file_name"),
         local_time(run_at).alias("entdate"),

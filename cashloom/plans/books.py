@@ -13,7 +13,7 @@ from cashloom.operators.allocation import Allocation, allocate
 from cashloom.operators.code_lists import ledger_currency
 from cashloom.operators.joins import Batch
 from cashloom.operators.ledger import is_open_invoice
-from cashloom.session import concurrently, materialize, materialize_measured
+from cashloom.session import concurrently, materialize_measured
 from cashloom.sources.store import Run, Store
 
 
@@ -50,7 +50,8 @@ class Posting:
 
     @cached_property
     def allocation(self) -> Allocation:
-        steps = allocate(self.payments, self._invoices).steps
+        size = self._batch.count + self._invoices.count
+        steps = allocate(self.payments, self._invoices.rows, at_most=size).steps
         numbered = posting.with_advance_ids(steps, self._tables.last_id("ledger"))
         return Allocation(numbered).materialized()
 
@@ -68,7 +69,7 @@ class Posting:
 
     @cached_property
     def paid_invoices(self) -> DataFrame:
-        return posting.paid_invoices(self._invoices, self.allocation.visits)
+        return posting.paid_invoices(self._invoices.rows, self.allocation.visits)
 
     @property
     def balances(self) -> DataFrame:
@@ -77,10 +78,11 @@ class Posting:
     @cached_property
     def unpostable(self) -> DataFrame | None:
         """The keys of the lines that would make a balance overflow; None if all can be posted."""
-        # What the later steps need is fetched alongside, as none of it waits for the rest.
+        # Overflows are rare, so what the commit needs is computed alongside the check.
         spark, tables = self._store.spark, self._tables
-        concurrently(spark, [lambda: self._batch, lambda: tables.last_id("ledger")])
-        concurrently(spark, [lambda: self.balances, lambda: self._invoices, lambda: self._currency])
+        lookups = [lambda: tables.last_id("ledger"), lambda: self._currency]
+        concurrently(spark, [lambda: self._batch, *lookups])
+        concurrently(spark, [lambda: self.balances, lambda: self.allocation])
         balances, overflows = self._measured_balances
         return posting.unpostable(self.payments, balances) if overflows else None
 
@@ -103,9 +105,10 @@ class Posting:
         return Batch.of(numbered, "customer_id")
 
     @cached_property
-    def _invoices(self) -> DataFrame:
+    def _invoices(self) -> Batch:
         """The payers' open invoices: all that the later steps need of the ledger."""
-        return materialize(self._batch.part_of(self._tables["ledger"].where(is_open_invoice())))
+        open_invoices = self._tables["ledger"].where(is_open_invoice())
+        return Batch.of(self._batch.part_of(open_invoices), "customer_id")
 
     @cached_property
     def _measured_balances(self) -> tuple[DataFrame, int]:

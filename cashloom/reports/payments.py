@@ -12,7 +12,7 @@ from cashloom.operators.allocation import LINE_KEY
 from cashloom.operators.duplicates import in_status
 from cashloom.operators.joins import lookup
 from cashloom.operators.running import Sweep, previous, running, sum_so_far
-from cashloom.session import materialize
+from cashloom.session import materialize_measured
 from cashloom.sources.snapshot import Snapshot
 
 # 2^14 registers give distinct counts a standard error of 0.8%.
@@ -54,7 +54,8 @@ def statement(recorded: DataFrame) -> DataFrame:
         ["pay_date", "channel", *LINE_KEY],
         {"so_far": sum_so_far("amount"), "previous_date": previous("pay_date")},
     )
-    return running(materialize(recorded), ["customer_id"], history).select(
+    stored, counted = materialize_measured(recorded, rows=F.count("*"))
+    return running(stored, ["customer_id"], history, at_most=counted["rows"]).select(
         *recorded.columns,
         money("so_far").alias("running_total"),
         F.datediff("pay_date", "previous_date").alias("days_since_previous"),

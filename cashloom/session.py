@@ -20,7 +20,9 @@ _SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column triples the time spent building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Only file names change case, and loading the ICU tables for that takes seconds.
+    # Adaptive execution describes the whole plan anew after every stage, by default at length.
+    "spark.sql.ui.explainMode": "simple",
+    # Java's own case mappings do, and loading the ICU tables takes seconds.
     "spark.sql.icu.caseMappings.enabled": "false",
     # A nightly run generates far more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "4000",
