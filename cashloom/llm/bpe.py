@@ -21,7 +21,7 @@ from cashloom.llm.words import bytes_of, expand, opens_run, slices, strings_at
 
 # A word that recurs within this much text is encoded once.
 _SLICE_BYTES = 2**23
-# Fragments up to this length are merged side by side, in one round for each of their merges.
+# Fragments up to this length are merged side by side, in one step for each of their merges.
 _SHORT_FRAGMENT = 128
 _GONE = -1
 
@@ -116,7 +116,7 @@ class _Encoder:
         return left.astype(np.int64) * len(self._vocabulary.pieces) + right
 
     def _merge_short(self, symbols: np.ndarray, fragments: np.ndarray) -> np.ndarray:
-        """In each round, every fragment makes its best merge, the leftmost of equals."""
+        """In each step, every fragment makes its best merge, the leftmost of equals."""
 
         def ranks_at(left: np.ndarray) -> np.ndarray:
             right = (left + 1) % len(symbols)

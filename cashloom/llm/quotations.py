@@ -132,7 +132,7 @@ def _quoted_parents(in_turn: DataFrame) -> DataFrame:
 def _depth_first(links: DataFrame) -> DataFrame:
     """The ``position`` and ``depth`` of each (thread, number, parent) message in its tree.
 
-    A walk round a tree enters message n at the stop n and leaves it at the stop -n. Each stop knows
+    A tour of a tree enters message n at the stop n and leaves it at the stop -n. Each stop knows
     the one ``behind`` it, and the entries and exits up to a stop give its position and depth.
     """
     last_replies = links.groupBy("thread", F.col("parent").alias("number")).agg(

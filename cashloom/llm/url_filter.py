@@ -18,7 +18,6 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cashloom.llm.spans import bind
 from cashloom.operators.joins import lookup
 from cashloom.session import as_scratch_table
 
@@ -106,9 +105,7 @@ def _shape(path: Column) -> Column:
 
 
 def _at_root(shapes: DataFrame, levels: int) -> DataFrame:
-    segments = bind(
-        F.split(F.btrim("shape", F.lit("/")), "/+", levels), lambda parts: F.array_remove(parts, "")
-    )
+    segments = F.array_remove(F.split(F.btrim("shape", F.lit("/")), "/+", levels), "")
     return shapes.withColumns({"segments": segments, "template": F.lit("")})
 
 
