@@ -148,23 +148,22 @@ class LandingTree:
         """List an area on the executors.
 
         A task lists only so much, and the folders that it leaves are dealt out again. So a small
-        tree takes one round, and a large one is spread over the cluster at whatever depth it fans
-        out.
+        tree takes one pass, and a large one is spread over the cluster at whatever depth it fans out.
         """
         # Spark takes the size of a frame made from a list as unknown, and so of all that is
         # derived from it. From a one-row range it would deem the lines small enough to broadcast.
         context = self.spark.sparkContext
         folders = self.spark.createDataFrame(context.parallelize([(area,)], 1), "path string")
-        descend, rounds = partial(task_files.open_folders, self.root), []
+        descend, passes = partial(task_files.open_folders, self.root), []
         while folders is not None:
             entries, left = materialize_measured(
                 folders.mapInArrow(descend, task_files.ENTRY_COLUMNS),
                 folders=F.count_if("is_folder"),
             )
-            rounds.append(entries.where("NOT is_folder"))
+            passes.append(entries.where("NOT is_folder"))
             tasks = min(left["folders"], _LISTERS_PER_CORE * context.defaultParallelism)
             folders = entries.where("is_folder").repartition(tasks, "path") if tasks else None
-        files = reduce(DataFrame.union, rounds)
+        files = reduce(DataFrame.union, passes)
         modified = F.timestamp_millis("modified_ms").cast("timestamp_ntz")
         return files.select("path", modified.alias("arrived_at"), "size_bytes")
 

@@ -38,6 +38,8 @@ MAX_CHANGED_ROWS = 1_000_000
 # Each commit adds its own folder of changes. More folders than this are combined into one.
 MAX_CHANGE_FOLDERS = 30
 
+# Changes whenever a version file or a stored table can no longer be read as before.
+_FORMAT = 2
 _RETIRED_LIST = "_retired.json"
 _LOG = logging.getLogger(__name__)
 
@@ -136,6 +138,8 @@ class Store:
 
     def _open(self, version: int) -> None:
         state = json.loads(self._log.read_text(_version_file(version)))
+        if state.get("format") != _FORMAT:
+            raise ValueError(f"{self.root} has another format; export its tables and start anew")
         files = {name: TableFiles(**entry) for name, entry in state["tables"].items()}
         self.version = version
         self.snapshot = Snapshot(self.spark, files)
@@ -260,4 +264,4 @@ def _version_file(version: int) -> str:
 
 def _describe(files: Mapping[str, TableFiles], runs: Mapping[str, int]) -> str:
     tables = {name: asdict(entry) for name, entry in files.items()}
-    return json.dumps({"tables": tables, "runs": runs}, indent=1)
+    return json.dumps({"format": _FORMAT, "tables": tables, "runs": runs}, indent=1)

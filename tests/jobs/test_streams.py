@@ -139,11 +139,15 @@ def test_a_line_posts_once_however_often_it_is_sent(spark, make_store, tmp_path)
     first, second = staged_line(1, 2, 70, customer_id=1), staged_line(1, 1, 50, customer_id=1)
     feed.add(first, staged_line(2, 1, 999, customer_id=1))
     store = catch_up(store, job)
+    after_first = store.snapshot.files
     feed.add(first, second, second, staged_line(1, 9, 888, customer_id=1))
     store = catch_up_with_outages(store, job)
 
     assert rows(store["receipts"], "cachkamt") == [(50,), (70,)]
     assert rows(store["ledger"], "ohopnamt_gl") == [(-20,), (0,), (0,)]
+    # The second batch had no need to scan for ids, and rewrote nothing of the first.
+    assert after_first["receipts"].last_id and after_first["ledger"].last_id
+    assert store.snapshot.files["ledger"].changes[:-1] == after_first["ledger"].changes
 
 
 def test_payments_go_to_their_payer_or_to_suspense(spark, make_store, tmp_path):
