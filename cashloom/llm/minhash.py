@@ -3,6 +3,11 @@
 Plain banding needs fresh minhashes for every hash table. Here a document gets a left and a right
 collection of *half keys*, each made of a few minhashes, and every pair of a left and a right half
 is the key of one table. So m * m tables cost the minhashes of only m.
+
+Two short summaries dismiss most false candidates without their sets. The *sketch* has a few bits
+of each minhash, and tells distant sets of any size apart. The *parity* has one bit flipped by each
+shingle. Two sets differ in at least as many shingles as parity bits, and for ordinary documents in
+hardly more, so it settles even pairs that miss the threshold by a word or two.
 """
 
 import math
@@ -18,6 +23,7 @@ from cashloom.llm.words import opens_run, plain_words, scramble
 
 # A sketch keeps four bits of each minhash, so a long holds sixteen.
 DIGITS_PER_LONG = 16
+PARITY_LONGS = 16
 _FACTOR = np.uint64(0xD6E8FEB86659FD93)
 _BLOCK = 2**15
 
@@ -86,7 +92,7 @@ def shingle_sets(texts: pa.Array, size: int) -> pa.LargeListArray:
 
 
 def signatures(texts: pa.Array, similarity: Similarity) -> dict[str, pa.Array]:
-    """Each text's ``n_shingles``, a ``digest`` of its set, its ``halves`` and its ``sketch``."""
+    """The ``n_shingles``, ``digest``, ``halves``, ``sketch`` and ``parity`` of each text's set."""
     sets = shingle_sets(texts, similarity.shingle_words)
     shingles, bounds = sets.values.to_numpy().view(np.uint64), sets.offsets.to_numpy()
     minima = scramble(_minhashes(shingles, bounds, similarity.minhashes))
@@ -101,9 +107,18 @@ def signatures(texts: pa.Array, similarity: Similarity) -> dict[str, pa.Array]:
         "digest": pa.array([xxhash.xxh3_128_digest(shingles[a:b]) for a, b in pairwise(bounds)]),
         "halves": _rows_as_lists(halves),
         "sketch": _rows_as_lists(sketch),
+        "parity": _rows_as_lists(_parities(shingles, bounds)),
     }
 
 
+def _parities(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    parities = np.zeros((len(bounds) - 1) * PARITY_LONGS, np.uint64)
+    firsts = np.repeat(np.arange(0, len(parities), PARITY_LONGS), np.diff(bounds))
+    longs = (shingles >> np.uint64(6)).view(np.int64) % PARITY_LONGS
+    np.bitwise_xor.at(parities, firsts + longs, np.uint64(1) << (shingles & np.uint64(63)))
+    return parities.reshape(-1, PARITY_LONGS)
+
+
 def _minhashes(shingles: np.ndarray, bounds: np.ndarray, count: int) -> np.ndarray:
     """A row of minima for each set. As shingles are hashes, an odd factor permutes them well."""
     factors = scramble(np.arange(count, dtype=np.uint64)) | np.uint64(1)

@@ -5,19 +5,19 @@ connect. Candidates come from tensored MinHash tables (see `cashloom.llm.minhash
 is confirmed on the full sets. A large group is connected without comparing all its members:
 
 1. Documents with the same set become one *node*.
-2. Each node is compared with the first node of its buckets, which connects most groups.
+2. Each node is compared with the most central node of its buckets, which connects most groups.
 3. What is left are nodes that share a bucket but not yet a group. The joins that compare their
-   sketches are salted, and pass each plausible pair on once. No bucket is capped.
+   summaries are salted, and pass each plausible pair on once. No bucket is capped.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cashloom.llm.corpus import id_field, pick_rows, row_key, side_table, whole_text
-from cashloom.llm.minhash import Similarity, shingle_sets, signatures
+from cashloom.llm.minhash import PARITY_LONGS, Similarity, shingle_sets, signatures
 from cashloom.llm.words import slices
 from cashloom.operators.graphs import connected_components
 from cashloom.operators.joins import lookup
@@ -25,6 +25,7 @@ from cashloom.session import as_scratch_table
 
 # A bucket is dealt out in blocks of about this many nodes.
 _BLOCK_NODES = 2_000
+_SIGNATURE = ("halves", "sketch", "parity")
 
 
 def duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -65,7 +66,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def _grouped_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """(row_key, n_shingles, leader) for every row, where ``leader`` is the first row of its group."""
+    """(row_key, n_shingles, leader) for every row. The ``leader`` is its group's first row."""
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -73,7 +74,7 @@ def _grouped_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
             yield pa.record_batch(columns)
 
     texts = docs.select(row_key().alias("row_key"), whole_text().alias("text"))
-    columns = "n_shingles long, digest binary, halves array<long>, sketch array<long>"
+    columns = "n_shingles long, digest binary, " + ", ".join(f"{s} array<long>" for s in _SIGNATURE)
     rows = as_scratch_table(
         texts.mapInArrow(sign, f"{id_field(texts, 'row_key')}, {columns}")
         # Written once and then only read, so these numbers hold whatever tasks are repeated.
@@ -109,17 +110,19 @@ def _link(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFra
     all_halves = nodes.select("node", F.posexplode("halves").alias("slot", "half"))
     halves = as_scratch_table(_contested(all_halves, "node"))
     # The tables on the diagonal share no minhash, so they find the most links for their number.
-    members = as_scratch_table(_buckets(halves, similarity, diagonal=True))
-    firsts = members.groupBy("bucket").agg(F.min("node").alias("a"))
-    stars = lookup(members, firsts, "bucket").where("a != node").selectExpr("a", "node AS b")
+    members = as_scratch_table(_buckets(halves, ["node"], similarity, diagonal=True))
+    # The original of many edited copies shares its halves with more nodes than any copy does.
+    centres = members.groupBy("bucket").agg(F.expr("max_by(node, struct(reach, node)) AS a"))
+    stars = lookup(members, centres, "bucket").where("a != node").selectExpr("a", "node AS b")
     sketched = lookup(
         lookup(stars.distinct(), _side(nodes, "a"), "a", "inner"), _side(nodes, "b"), "b", "inner"
     )
     links = _confirm(sketched.where(_is_plausible(similarity)), nodes, texts, similarity)
     components = connected_components(links)
 
-    undecided = _buckets(_contested(_with_group(halves, components), "group"), similarity)
-    pairs = _pairs_across_groups(as_scratch_table(undecided), nodes, similarity)
+    undecided = _contested(_with_group(halves.drop("holders"), components), "group")
+    members = as_scratch_table(_buckets(undecided, ["node", "group"], similarity).drop("reach"))
+    pairs = _pairs_across_groups(members, nodes, similarity)
     more_links = _confirm(pairs, nodes, texts, similarity)
     if more_links.isEmpty():
         return components
@@ -127,43 +130,58 @@ def _link(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFra
 
 
 def _contested(halves: DataFrame, owner: str) -> DataFrame:
-    """The rows of the half keys that have more than one ``owner``. No other can add a link."""
-    shared = halves.groupBy("half").agg((F.min(owner) < F.max(owner)).alias("is_shared"))
-    return lookup(halves, side_table(shared.where("is_shared").select("half")), "half", "semi")
+    """The rows of the half keys with more than one ``owner``, and their number of ``holders``.
+
+    No other half key can add a link.
+    """
+    shared = (
+        halves.groupBy("half")
+        .agg(F.when(F.min(owner) < F.max(owner), F.count("*")).alias("holders"))
+        .dropna()
+    )
+    return lookup(halves, side_table(shared), "half", "inner")
 
 
-def _buckets(halves: DataFrame, similarity: Similarity, diagonal: bool = False) -> DataFrame:
-    """For each node, the ``bucket`` of every pair of a ``left`` and a ``right`` half."""
-    size, owner = similarity.halves, [c for c in halves.columns if c not in ("slot", "half")]
+def _buckets(
+    halves: DataFrame, owner: Sequence[str], similarity: Similarity, diagonal: bool = False
+) -> DataFrame:
+    """For each node, the ``bucket`` of every pair of a ``left`` and a ``right`` half.
+
+    Its ``reach`` adds up the holders of all its halves.
+    """
+    size = similarity.halves
     partners = f"h.slot = l.slot + {size}" if diagonal else f"h.slot >= {size}"
     return (
         halves.groupBy(*owner)
-        .agg(F.collect_list(F.struct("slot", "half")).alias("own"))
+        .agg(F.collect_list(F.struct("slot", "half")).alias("own"), F.sum("holders").alias("reach"))
         .selectExpr("*", f"explode(filter(own, h -> h.slot < {size})) AS l")
         .selectExpr("*", f"explode(filter(own, h -> {partners})) AS r")
-        .selectExpr(*owner, "l.slot AS left", "r.slot AS right", "xxhash64(l, r) AS bucket")
+        .selectExpr("*", "l.slot AS left", "r.slot AS right", "xxhash64(l, r) AS bucket")
+        .drop("own", "l", "r")
     )
 
 
 def _side(nodes: DataFrame, name: str) -> DataFrame:
     """The nodes' signatures, with columns named for one side of a pair."""
-    parts = (f"{part} AS {name}_{part}" for part in ("n_shingles", "halves", "sketch"))
+    parts = (f"{part} AS {name}_{part}" for part in ("n_shingles", *_SIGNATURE))
     return nodes.selectExpr(f"node AS {name}", *parts)
 
 
 def _is_plausible(similarity: Similarity) -> Column:
-    """Whether the sizes and sketches of nodes ``a`` and ``b`` leave room for a link."""
+    """Whether the sizes, sketches and parities of nodes ``a`` and ``b`` leave room for a link."""
 
     def unequal_digits(place: int) -> str:
         bits = f"(a_sketch[{place}] ^ b_sketch[{place}])"
         any_bit = " | ".join(f"shiftright({bits}, {shift})" for shift in range(4))
         return f"bit_count(({any_bit}) & {0x1111111111111111}L)"
 
-    sizes = "a_n_shingles, b_n_shingles"
-    differences = " + ".join(map(unequal_digits, range(similarity.sketch_longs)))
+    percent, sizes = similarity.percent, "a_n_shingles, b_n_shingles"
+    digits = " + ".join(map(unequal_digits, range(similarity.sketch_longs)))
+    flips = " + ".join(f"bit_count(a_parity[{n}] ^ b_parity[{n}])" for n in range(PARITY_LONGS))
     return F.expr(
-        f"100 * least({sizes}) >= {similarity.percent} * greatest({sizes})"
-        f" AND {differences} <= {similarity.max_differences}"
+        f"100 * least({sizes}) >= {percent} * greatest({sizes})"
+        f" AND {100 + percent} * ({flips}) <= {100 - percent} * (a_n_shingles + b_n_shingles)"
+        f" AND {digits} <= {similarity.max_differences}"
     )
 
 
@@ -234,4 +252,5 @@ def _confirm(
     # 100 * shared >= percent * (sizes - shared), rearranged to intersect once.
     shared, sizes = F.size(F.array_intersect("a_set", "b_set")), F.size("a_set") + F.size("b_set")
     percent = F.lit(similarity.percent).cast("long")
-    return as_scratch_table(both.where((100 + percent) * shared >= percent * sizes).select("a", "b"))
+    links = both.where((100 + percent) * shared >= percent * sizes)
+    return as_scratch_table(links.select("a", "b"))
