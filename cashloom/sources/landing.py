@@ -148,7 +148,7 @@ class LandingTree:
         """List an area on the executors.
 
         A task lists only so much, and the folders that it leaves are dealt out again. So a small
-        tree takes one pass, and a large one is spread over the cluster at whatever depth it fans out.
+        tree takes one pass, and a large one is spread over the cluster wherever it fans out.
         """
         # Spark takes the size of a frame made from a list as unknown, and so of all that is
         # derived from it. From a one-row range it would deem the lines small enough to broadcast.
