@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cashloom.session import as_scratch_table, tune
+from cashloom.session import as_scratch_table, materialize_measured, tune
 
 # A table of up to this many short, fixed-width entries is broadcast.
 MAX_BROADCAST_ENTRIES = 500_000
@@ -39,9 +39,9 @@ def side_table(rows: DataFrame, entries_per_row: Column | None = None) -> DataFr
 
     The corpus is then read where it lies. With more entries, the join shuffles both sides.
     """
-    table = as_scratch_table(rows)
-    entries = table.select(F.sum(F.lit(1) if entries_per_row is None else entries_per_row))
-    return F.broadcast(table) if (entries.first()[0] or 0) <= MAX_BROADCAST_ENTRIES else table
+    entries = F.count("*") if entries_per_row is None else F.zeroifnull(F.sum(entries_per_row))
+    table, found = materialize_measured(rows, as_scratch_table, entries=entries)
+    return F.broadcast(table) if found["entries"] <= MAX_BROADCAST_ENTRIES else table
 
 
 def pick_rows(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:

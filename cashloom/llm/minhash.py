@@ -22,10 +22,12 @@ import xxhash
 from cashloom.llm.words import opens_run, plain_words, scramble
 
 # A sketch keeps four bits of each minhash, so a long holds sixteen.
-DIGITS_PER_LONG = 16
-PARITY_LONGS = 16
+_DIGITS_PER_LONG = 16
+_LOW_BITS = np.uint64(0x1111111111111111)
+_PARITY_LONGS = 16
 _FACTOR = np.uint64(0xD6E8FEB86659FD93)
 _BLOCK = 2**15
+_PAIRS_AT_ONCE = 2**12
 
 
 @dataclass(frozen=True)
@@ -33,8 +35,8 @@ class Similarity:
     """When two documents are linked, and how surely the link is found.
 
     ``percent``: the least Jaccard similarity of their sets of ``shingle_words`` words in a row.
-    ``miss``: the chance that hashing overlooks a pair right at that similarity, and again that
-    the sketches dismiss it. For closer pairs it is far smaller.
+    ``miss``: the chance that hashing overlooks a pair right at that similarity. Each of the two
+    tests that count equal hashes adds as much again. For closer pairs it is far smaller.
     ``half_width``: the minhashes in a half key. More give fewer false candidates but more tables.
     """
 
@@ -59,13 +61,28 @@ class Similarity:
 
     @property
     def sketch_longs(self) -> int:
-        return math.ceil(self.minhashes / DIGITS_PER_LONG)
+        return math.ceil(self.minhashes / _DIGITS_PER_LONG)
+
+    @property
+    def summary_longs(self) -> int:
+        return 1 + _PARITY_LONGS + self.sketch_longs
 
     @property
     def max_differences(self) -> int:
         """A linked pair differs in more minhashes than this with a chance below ``miss``."""
-        n, p = self.minhashes, 1 - self.percent / 100
-        chances = (math.comb(n, k) * p**k * (1 - p) ** (n - k) for k in range(n))
+        return self._most_failures(self.minhashes, self.percent / 100)
+
+    @property
+    def min_equal_halves(self) -> int:
+        """A linked pair shares fewer half keys than this with a chance below ``miss``."""
+        both_sides = 2 * self.halves
+        return both_sides - self._most_failures(both_sides, (self.percent / 100) ** self.half_width)
+
+    def _most_failures(self, trials: int, success: float) -> int:
+        chances = (
+            math.comb(trials, k) * (1 - success) ** k * success ** (trials - k)
+            for k in range(trials)
+        )
         return sum(total < 1 - self.miss for total in accumulate(chances))
 
 
@@ -92,31 +109,56 @@ def shingle_sets(texts: pa.Array, size: int) -> pa.LargeListArray:
 
 
 def signatures(texts: pa.Array, similarity: Similarity) -> dict[str, pa.Array]:
-    """The ``n_shingles``, ``digest``, ``halves``, ``sketch`` and ``parity`` of each text's set."""
+    """Each text's ``n_shingles``, a ``digest`` of its set, its ``halves`` and its ``summary``.
+
+    The left halves come first. The summary is the number of shingles, the parity and the sketch.
+    """
     sets = shingle_sets(texts, similarity.shingle_words)
     shingles, bounds = sets.values.to_numpy().view(np.uint64), sets.offsets.to_numpy()
     minima = scramble(_minhashes(shingles, bounds, similarity.minhashes))
 
     halves = minima.reshape(len(texts), -1, similarity.half_width).sum(axis=2)
-    spare = similarity.sketch_longs * DIGITS_PER_LONG - similarity.minhashes
+    spare = similarity.sketch_longs * _DIGITS_PER_LONG - similarity.minhashes
     digits = np.pad(minima & np.uint64(15), ((0, 0), (0, spare)))
     shifts = np.arange(0, 64, 4, dtype=np.uint64)
-    sketch = (digits.reshape(len(texts), -1, DIGITS_PER_LONG) << shifts).sum(axis=2)
+    sketch = (digits.reshape(len(texts), -1, _DIGITS_PER_LONG) << shifts).sum(axis=2)
+    sizes = np.diff(bounds).astype(np.uint64)
     return {
         "n_shingles": pa.array(np.diff(bounds)),
         "digest": pa.array([xxhash.xxh3_128_digest(shingles[a:b]) for a, b in pairwise(bounds)]),
         "halves": _rows_as_lists(halves),
-        "sketch": _rows_as_lists(sketch),
-        "parity": _rows_as_lists(_parities(shingles, bounds)),
+        "summary": _rows_as_lists(np.column_stack([sizes, _parities(shingles, bounds), sketch])),
     }
 
 
+def are_plausible(a: np.ndarray, b: np.ndarray, similarity: Similarity) -> np.ndarray:
+    """Whether two summaries leave room for a link. All but their last axis are broadcast."""
+    percent, a_size, b_size, differing = similarity.percent, a[..., 0], b[..., 0], a ^ b
+    flips = np.bitwise_count(differing[..., 1 : 1 + _PARITY_LONGS]).sum(axis=-1, dtype=np.uint32)
+    fits = (100 + percent) * flips <= (100 - percent) * (a_size + b_size)
+    fits &= 100 * np.minimum(a_size, b_size) >= percent * np.maximum(a_size, b_size)
+    digits = differing[fits][:, 1 + _PARITY_LONGS :]
+    for shift in (1, 2):
+        digits |= digits >> np.uint64(shift)
+    fits[fits] = np.bitwise_count(digits & _LOW_BITS).sum(axis=1) <= similarity.max_differences
+    return fits
+
+
+def plausible_pairs(a: np.ndarray, b: np.ndarray, similarity: Similarity) -> Iterator[np.ndarray]:
+    """The places in two lists of summaries that `are_plausible` together, a few at a time."""
+    step = max(_PAIRS_AT_ONCE // len(b), 1)
+    for first in range(0, len(a), step):
+        places = np.argwhere(are_plausible(a[first : first + step, None], b, similarity))
+        if len(places):
+            yield (places + (first, 0)).T
+
+
 def _parities(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    parities = np.zeros((len(bounds) - 1) * PARITY_LONGS, np.uint64)
-    firsts = np.repeat(np.arange(0, len(parities), PARITY_LONGS), np.diff(bounds))
-    longs = (shingles >> np.uint64(6)).view(np.int64) % PARITY_LONGS
+    parities = np.zeros((len(bounds) - 1) * _PARITY_LONGS, np.uint64)
+    firsts = np.repeat(np.arange(0, len(parities), _PARITY_LONGS), np.diff(bounds))
+    longs = (shingles >> np.uint64(6)).view(np.int64) % _PARITY_LONGS
     np.bitwise_xor.at(parities, firsts + longs, np.uint64(1) << (shingles & np.uint64(63)))
-    return parities.reshape(-1, PARITY_LONGS)
+    return parities.reshape(-1, _PARITY_LONGS)
 
 
 def _minhashes(shingles: np.ndarray, bounds: np.ndarray, count: int) -> np.ndarray:

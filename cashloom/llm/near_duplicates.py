@@ -6,26 +6,34 @@ is confirmed on the full sets. A large group is connected without comparing all
 
 1. Documents with the same set become one *node*.
 2. Each node is compared with the most central node of its buckets, which connects most groups.
-3. What is left are nodes that share a bucket but not yet a group. The joins that compare their
-   summaries are salted, and pass each plausible pair on once. No bucket is capped.
+3. What is left are nodes that share a bucket but not yet a group. All tables of one left half are
+   searched together, in tiles of bounded size that pass on only the plausible pairs, each once.
+   No bucket is capped.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
+from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cashloom.llm.corpus import id_field, pick_rows, row_key, side_table, whole_text
-from cashloom.llm.minhash import PARITY_LONGS, Similarity, shingle_sets, signatures
+from cashloom.llm.minhash import (
+    Similarity,
+    are_plausible,
+    plausible_pairs,
+    shingle_sets,
+    signatures,
+)
 from cashloom.llm.words import slices
 from cashloom.operators.graphs import connected_components
 from cashloom.operators.joins import lookup
 from cashloom.session import as_scratch_table
 
-# A bucket is dealt out in blocks of about this many nodes.
-_BLOCK_NODES = 2_000
-_SIGNATURE = ("halves", "sketch", "parity")
+# Each side of a tile has about this many nodes at most.
+_BLOCK_NODES = 1_000
 
 
 def duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -74,7 +82,7 @@ def _grouped_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
             yield pa.record_batch(columns)
 
     texts = docs.select(row_key().alias("row_key"), whole_text().alias("text"))
-    columns = "n_shingles long, digest binary, " + ", ".join(f"{s} array<long>" for s in _SIGNATURE)
+    columns = "n_shingles long, digest binary, halves array<long>, summary array<long>"
     rows = as_scratch_table(
         texts.mapInArrow(sign, f"{id_field(texts, 'row_key')}, {columns}")
         # Written once and then only read, so these numbers hold whatever tasks are repeated.
@@ -101,130 +109,129 @@ def _first(key: str) -> Column:
 
 
 def _with_group(rows: DataFrame, components: DataFrame) -> DataFrame:
-    labelled = rows.join(components.withColumnRenamed("id", "node"), "node", "left")
+    labelled = rows.join(side_table(components.withColumnRenamed("id", "node")), "node", "left")
     return labelled.withColumn("group", F.coalesce("component", "node")).drop("component")
 
 
 def _link(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The (id, component) of each node that is linked with a lower one."""
-    all_halves = nodes.select("node", F.posexplode("halves").alias("slot", "half"))
-    halves = as_scratch_table(_contested(all_halves, "node"))
-    # The tables on the diagonal share no minhash, so they find the most links for their number.
-    members = as_scratch_table(_buckets(halves, ["node"], similarity, diagonal=True))
-    # The original of many edited copies shares its halves with more nodes than any copy does.
-    centres = members.groupBy("bucket").agg(F.expr("max_by(node, struct(reach, node)) AS a"))
-    stars = lookup(members, centres, "bucket").where("a != node").selectExpr("a", "node AS b")
-    sketched = lookup(
-        lookup(stars.distinct(), _side(nodes, "a"), "a", "inner"), _side(nodes, "b"), "b", "inner"
-    )
-    links = _confirm(sketched.where(_is_plausible(similarity)), nodes, texts, similarity)
-    components = connected_components(links)
+    halves = nodes.select("node", F.posexplode("halves").alias("slot", "half"))
+    shared = halves.groupBy("half").agg(F.count("*").alias("holders")).where("holders > 1")
+    halves = as_scratch_table(lookup(halves, side_table(shared), "half", "inner"))
 
-    undecided = _contested(_with_group(halves.drop("holders"), components), "group")
-    members = as_scratch_table(_buckets(undecided, ["node", "group"], similarity).drop("reach"))
-    pairs = _pairs_across_groups(members, nodes, similarity)
+    links = _confirm(_pairs_with_centres(halves, nodes, similarity), nodes, texts, similarity)
+    components = connected_components(links)
+    pairs = _pairs_across_groups(_with_group(halves, components), nodes, similarity)
     more_links = _confirm(pairs, nodes, texts, similarity)
     if more_links.isEmpty():
         return components
     return connected_components(components.toDF("a", "b").union(more_links))
 
 
-def _contested(halves: DataFrame, owner: str) -> DataFrame:
-    """The rows of the half keys with more than one ``owner``, and their number of ``holders``.
-
-    No other half key can add a link.
-    """
-    shared = (
-        halves.groupBy("half")
-        .agg(F.when(F.min(owner) < F.max(owner), F.count("*")).alias("holders"))
-        .dropna()
-    )
-    return lookup(halves, side_table(shared), "half", "inner")
-
-
-def _buckets(
-    halves: DataFrame, owner: Sequence[str], similarity: Similarity, diagonal: bool = False
-) -> DataFrame:
-    """For each node, the ``bucket`` of every pair of a ``left`` and a ``right`` half.
-
-    Its ``reach`` adds up the holders of all its halves.
-    """
-    size = similarity.halves
-    partners = f"h.slot = l.slot + {size}" if diagonal else f"h.slot >= {size}"
+def _by_node(halves: DataFrame, similarity: Similarity, *also: Column) -> DataFrame:
+    """Gather each node's ``own`` half keys. A node with too few of them cannot be linked."""
     return (
-        halves.groupBy(*owner)
-        .agg(F.collect_list(F.struct("slot", "half")).alias("own"), F.sum("holders").alias("reach"))
-        .selectExpr("*", f"explode(filter(own, h -> h.slot < {size})) AS l")
-        .selectExpr("*", f"explode(filter(own, h -> {partners})) AS r")
-        .selectExpr("*", "l.slot AS left", "r.slot AS right", "xxhash64(l, r) AS bucket")
-        .drop("own", "l", "r")
+        halves.groupBy("node")
+        .agg(F.collect_list(F.struct(*halves.drop("node", "group").columns)).alias("own"), *also)
+        .where(F.size("own") >= similarity.min_equal_halves)
     )
 
 
-def _side(nodes: DataFrame, name: str) -> DataFrame:
-    """The nodes' signatures, with columns named for one side of a pair."""
-    parts = (f"{part} AS {name}_{part}" for part in ("n_shingles", *_SIGNATURE))
-    return nodes.selectExpr(f"node AS {name}", *parts)
+def _pairs_with_centres(halves: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """The plausible pairs (a, b) of the centre of a bucket and another node in it.
 
+    The original of many edited copies shares its halves with more nodes than any copy does. Only
+    the tables that pair the i-th left half with the i-th right are used here. They have no minhash
+    in common, so they find the most links for their number.
+    """
 
-def _is_plausible(similarity: Similarity) -> Column:
-    """Whether the sizes, sketches and parities of nodes ``a`` and ``b`` leave room for a link."""
-
-    def unequal_digits(place: int) -> str:
-        bits = f"(a_sketch[{place}] ^ b_sketch[{place}])"
-        any_bit = " | ".join(f"shiftright({bits}, {shift})" for shift in range(4))
-        return f"bit_count(({any_bit}) & {0x1111111111111111}L)"
+    @F.arrow_udf("boolean")
+    def is_plausible(a: pa.Array, b: pa.Array) -> pa.Array:
+        a, b = (side.flatten().to_numpy().view(np.uint64).reshape(len(side), -1) for side in (a, b))
+        return pa.array(are_plausible(a, b, similarity))
 
-    percent, sizes = similarity.percent, "a_n_shingles, b_n_shingles"
-    digits = " + ".join(map(unequal_digits, range(similarity.sketch_longs)))
-    flips = " + ".join(f"bit_count(a_parity[{n}] ^ b_parity[{n}])" for n in range(PARITY_LONGS))
-    return F.expr(
-        f"100 * least({sizes}) >= {percent} * greatest({sizes})"
-        f" AND {100 + percent} * ({flips}) <= {100 - percent} * (a_n_shingles + b_n_shingles)"
-        f" AND {digits} <= {similarity.max_differences}"
+    members = as_scratch_table(
+        _by_node(halves, similarity, F.sum("holders").alias("reach"))
+        .selectExpr("*", "explode(own) AS l")
+        .selectExpr("*", f"explode(filter(own, h -> h.slot = l.slot + {similarity.halves})) AS r")
+        .selectExpr("node", "reach", "xxhash64(l.half, r.half) AS bucket")
     )
+    centres = members.groupBy("bucket").agg(F.expr("max_by(node, struct(reach, node)) AS a"))
+    stars = lookup(members, side_table(centres), "bucket").selectExpr("a", "node AS b")
+    a, b = (nodes.selectExpr(f"node AS {side}", f"summary AS of_{side}") for side in "ab")
+    rays = b.join(side_table(stars.where("a != b").distinct()), "b")
+    return lookup(rays, a, "a", "inner").where(is_plausible("of_a", "of_b"))
 
 
-def _pairs_across_groups(members: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The plausible pairs (a, b) that share a bucket but not a group.
+def _pairs_across_groups(halves: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """The plausible pairs (a, b) that share a bucket in any table, but not a ``group``.
 
-    Side ``a`` leaves out the largest group of each bucket. So a huge group and a few strays cost
-    time in proportion to the group, not to its square.
+    The holders of a left half that are outside its largest group are its *strays*, and a tile sets
+    some strays against some holders. So a huge group and a few strays cost time in proportion to
+    the group, not to its square.
     """
-    buckets = (
-        members.groupBy("bucket", "group")
+    contested = (
+        halves.groupBy("half", "group")
         .count()
-        .groupBy("bucket")
+        .groupBy("half")
+        .agg(F.expr("max_by(group, count) AS largest"), F.expr("sum(count) - max(count) AS strays"))
+        .where("strays > 0")
+    )
+    undecided = lookup(halves, side_table(contested), "half", "inner")
+    gathered = _by_node(undecided, similarity, F.min("group").alias("group"))
+
+    def tiles(is_row: bool, own: str, others: str) -> Column:
+        block = F.pmod(F.xxhash64("node"), F.ceil(F.col(own) / _BLOCK_NODES))
+        return F.transform(
+            F.sequence(F.lit(0), F.ceil(F.col(others) / _BLOCK_NODES) - 1),
+            lambda other: F.struct(
+                (F.array(block, other) if is_row else F.array(other, block)).alias("tile"),
+                F.lit(is_row).alias("is_row"),
+            ),
+        )
+
+    is_stray = F.col("group") != F.col("largest")
+    as_stray = F.when(is_stray, tiles(True, "strays", "holders")).otherwise(F.array())
+    entry = F.concat(F.array("node", "group", is_stray.cast("long")), "halves", "summary")
+    return (
+        nodes.join(side_table(gathered, F.size("own")), "node")
+        .selectExpr("*", f"inline(filter(own, h -> h.slot < {similarity.halves}))")
+        .select("*", F.inline(F.concat(as_stray, tiles(False, "holders", "strays"))))
+        .repartition("slot", "half", "tile")
+        .groupBy("slot", "half", "tile")
         .agg(
-            F.max_by("group", "count").alias("largest"),
-            F.ceil(F.sum("count") / _BLOCK_NODES).alias("blocks"),
-            F.count("*").alias("groups"),
+            F.flatten(F.collect_list(F.when(F.col("is_row"), entry))).alias("strays"),
+            F.flatten(F.collect_list(F.when(~F.col("is_row"), entry))).alias("holders"),
         )
-        .where("groups > 1")
+        .where("size(strays) > 0 AND size(holders) > 0")
+        .mapInArrow(partial(_search_tiles, similarity), "a long, b long")
     )
-    # Stored, so that both sides agree on the largest of equal groups.
-    members = as_scratch_table(lookup(members, buckets, "bucket", "inner"))
-    strays = (
-        members.where("group != largest")
-        .selectExpr("bucket", "left", "right", "blocks", "node AS a", "group AS a_group")
-        .join(_side(nodes, "a"), "a")
-        .withColumn("block", F.expr("explode(sequence(0, blocks - 1))"))
-    )
-    everyone = members.selectExpr(
-        "bucket", "pmod(hash(node), blocks) AS block", "largest", "node AS b", "group AS b_group"
-    ).join(_side(nodes, "b"), "b")
-
-    # Close nodes meet in many tables. Only that of their first equal halves passes them on.
-    is_first_meeting = " AND ".join(
-        f"({slot} >= {side} OR a_halves[{slot}] != b_halves[{slot}])"
-        for slot, side in enumerate(["left"] * similarity.halves + ["right"] * similarity.halves)
-    )
-    return (
-        strays.join(everyone, ["bucket", "block"])
-        .where("a_group != b_group AND (b_group = largest OR a < b)")
-        .where(is_first_meeting)
-        .where(_is_plausible(similarity))
+
+
+def _search_tiles(
+    similarity: Similarity, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    size = similarity.halves
+    entry = np.dtype(
+        [
+            *((name, "i8") for name in ("node", "group", "is_stray")),
+            *((name, "u8", (size,)) for name in ("left", "right")),
+            ("summary", "u8", (similarity.summary_longs,)),
+        ]
     )
+    for batch in batches:
+        found = [np.empty((2, 0), np.int64)]
+        for slot, *sides in zip(batch["slot"].to_pylist(), batch["strays"], batch["holders"]):
+            strays, holders = (side.values.to_numpy().view(entry) for side in sides)
+            for rows, columns in plausible_pairs(strays["summary"], holders["summary"], similarity):
+                a, b = strays[rows], holders[columns]
+                # With this left half, any equal right one completes the key of a table.
+                is_due = (a["right"] == b["right"]).any(axis=1) & (a["group"] != b["group"])
+                # Close nodes meet under many left halves. Only their first passes them on.
+                is_due &= (a["left"] != b["left"])[:, :slot].all(axis=1)
+                is_due &= (b["is_stray"] == 0) | (a["node"] < b["node"])
+                found.append(np.array([a["node"], b["node"]])[:, is_due])
+        yield pa.record_batch(list(np.hstack(found)), names=["a", "b"])
 
 
 def _confirm(
@@ -241,7 +248,7 @@ def _confirm(
     if pairs.isEmpty():
         return pairs
     involved = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = side_table(nodes.join(involved, "node").select("row_key", "node"))
+    wanted = side_table(nodes.join(side_table(involved), "node").select("row_key", "node"))
     sets = as_scratch_table(
         lookup(texts, wanted, "row_key", "inner")
         .select("node", "text")
