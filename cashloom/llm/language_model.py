@@ -13,7 +13,7 @@ memory-maps the arrays and shuffles nothing.
 
 import json
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import groupby
@@ -32,8 +32,10 @@ from cashloom.llm.ngram_tables import (
     TOTAL,
     Layout,
     MappedTables,
+    from_halves,
     pack_grams,
-    unpack_grams,
+    pack_words,
+    unpack,
     write_grams,
     write_words,
 )
@@ -42,8 +44,8 @@ from cashloom.sources.filesystem import Folder
 
 # No word holds a space, so this one can stand for the end of a text.
 _END = " "
-_BLOCKS = "shard long, grams long, block binary"
-_SLICE_BYTES = 2**22
+_BLOCKS = "shard long, entries long, block binary"
+_SLICE_BYTES = 2**23
 # The discounts of counts of 1, 2 and more where a corpus is too small to estimate them.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
@@ -115,7 +117,7 @@ def _weigh(discounts: np.ndarray, tallies: np.ndarray) -> tuple[np.ndarray, np.n
 def fit_language_model(
     docs: DataFrame, folder: str, order: int = 3, shard_tokens: int = 2_000_000
 ) -> LanguageModel:
-    """Count all n-grams up to ``order`` in ``docs``, and store the model in a new shared ``folder``.
+    """Count all n-grams of ``docs`` up to ``order``, and store the model in a new shared folder.
 
     There is a shard for every ``shard_tokens`` tokens or fewer. Ids are not used, and a repeated
     row counts again. A model of no documents gives every token the probability 1.
@@ -128,7 +130,7 @@ def fit_language_model(
 
     # Room for a hundred new words per document, which is several times the usual.
     layout = Layout(target.uri, _bits_for(texts.count() * 100 / shard_tokens))
-    tokens, highest_id = _store_vocabulary(texts, layout)
+    tokens, highest_id = _store_vocabulary(texts, layout, shard_tokens)
     if highest_id >= 2**32:
         raise ValueError("the vocabulary has more words than 32-bit ids can name")
     layout = replace(
@@ -137,8 +139,8 @@ def fit_language_model(
 
     blocks = texts.mapInArrow(partial(_cut_grams, layout, order), _BLOCKS)
     for each in range(order, 0, -1):
-        dealt = blocks.repartition("shard").sortWithinPartitions("shard")
-        blocks = dealt.mapInArrow(partial(_store_order, layout, each, shard_tokens), _BLOCKS)
+        store = partial(_store_order, layout, each, shard_tokens)
+        blocks = _one_task_per_shard(blocks, layout.gram_shard_bits).mapInArrow(store, _BLOCKS)
     blocks.write.format("noop").mode("append").save()
 
     if not target.uri.startswith("file:"):
@@ -152,6 +154,11 @@ def _bits_for(shards: float) -> int:
     return math.ceil(math.log2(max(shards, 1)))
 
 
+def _one_task_per_shard(blocks: DataFrame, shard_bits: int) -> DataFrame:
+    dealt = blocks.repartitionById(2**shard_bits, F.col("shard").cast("int"))
+    return dealt.sortWithinPartitions("shard")
+
+
 def _tokens(texts: pa.Array) -> Words:
     words = plain_words(texts)
     return Words(
@@ -171,32 +178,22 @@ def _grams(tokens: Words, ids: np.ndarray, order: int) -> np.ndarray:
     return grams
 
 
-def _store_vocabulary(texts: DataFrame, layout: Layout) -> tuple[int, int]:
+def _store_vocabulary(texts: DataFrame, layout: Layout, shard_tokens: int) -> tuple[int, int]:
     """Count and store the words. Return the number of tokens and the highest id."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 4 * _SLICE_BYTES):
+        for batch in slices(batches, 2 * _SLICE_BYTES):
             tokens = _tokens(batch["text"])
-            hashes = hash_strings(tokens.distinct)
-            yield pa.record_batch(
-                {
-                    "shard": layout.word_shards(hashes).astype(np.int32),
-                    "word": hashes.view(np.int64),
-                    "count": np.bincount(tokens.codes),
-                }
-            )
+            yield pack_words(layout, hash_strings(tokens.distinct), np.bincount(tokens.codes))
 
-    def store(words: pa.Table) -> pa.Table:
-        hashes, counts = words["word"].to_numpy().view(np.uint64), words["count"].to_numpy()
-        highest = write_words(layout, words["shard"][0].as_py(), hashes, counts)
-        return pa.table({"tokens": [counts.sum()], "highest": [highest]})
+    def store(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard, hashes, _, counts in _summed_shards(batches, 2, from_halves, shard_tokens):
+            highest = write_words(layout, shard, hashes, counts)
+            yield pa.record_batch({"tokens": [counts.sum()], "highest": [highest]})
 
     tokens, highest = (
-        texts.mapInArrow(count, "shard int, word long, count long")
-        .groupBy("shard", "word")
-        .agg(F.sum("count").alias("count"))
-        .groupBy("shard")
-        .applyInArrow(store, "tokens long, highest long")
+        _one_task_per_shard(texts.mapInArrow(count, _BLOCKS), layout.word_shard_bits)
+        .mapInArrow(store, "tokens long, highest long")
         .select(F.sum("tokens"), F.max("highest"))
         .first()
     )
@@ -218,10 +215,11 @@ def _store_order(
     layout: Layout, order: int, shard_tokens: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Store each shard of one order, and yield the blocks of the next lower one."""
-    rows = (row for batch in batches for row in batch.to_pylist())
-    for shard, blocks in groupby(rows, itemgetter("shard")):
-        parts = (unpack_grams(row["block"], row["grams"], order) for row in blocks)
-        keys, grams, counts = _sum_up(layout, parts, 2 * shard_tokens)
+
+    def keys_of(grams: np.ndarray) -> np.ndarray:
+        return layout.gram_shards_and_keys(grams)[1]
+
+    for shard, keys, grams, counts in _summed_shards(batches, order, keys_of, shard_tokens):
         write_grams(layout, order, shard, keys, counts)
         summary = {"order": order, "grams": len(counts), "total": int(counts.sum())}
         summary["with_count"] = [int(np.count_nonzero(counts == k)) for k in (1, 2, 3, 4)]
@@ -233,27 +231,34 @@ def _store_order(
             yield pack_grams(layout, grams[1:], suffix_counts)
 
 
-def _sum_up(
-    layout: Layout, parts: Iterable[tuple[np.ndarray, np.ndarray]], limit: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sorted keys, n-grams and total counts. Repeats are folded every ``limit`` n-grams."""
+def _summed_shards(
+    batches: Iterable[pa.RecordBatch],
+    width: int,
+    keys_of: Callable[[np.ndarray], np.ndarray],
+    shard_tokens: int,
+) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Each shard with the sorted keys, the columns and the total counts of its distinct entries.
+
+    Repeats are folded along the way, so a shard with a very frequent context needs no more memory.
+    """
 
     def fold(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, ...]:
-        grams, counts = map(np.hstack, zip(*held))
+        columns, counts = map(np.hstack, zip(*held))
         held.clear()
-        _, keys = layout.gram_shards_and_keys(grams)
-        order = np.argsort(keys)
+        order = np.argsort(keys := keys_of(columns))
         starts = np.flatnonzero(opens_run(keys[order]))
         firsts = order[starts]
-        return keys[firsts], grams.take(firsts, axis=1), np.add.reduceat(counts[order], starts)
-
-    held, unfolded = [], 0
-    for part in parts:
-        held.append(part)
-        unfolded += len(part[1])
-        if unfolded > limit:
-            held, unfolded = [fold(held)[1:]], 0
-    return fold(held)
+        return keys[firsts], columns.take(firsts, axis=1), np.add.reduceat(counts[order], starts)
+
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for shard, blocks in groupby(rows, itemgetter("shard")):
+        held, unfolded = [], 0
+        for block in blocks:
+            held.append(unpack(block["block"], block["entries"], width))
+            unfolded += block["entries"]
+            if unfolded > 2 * shard_tokens:
+                held, unfolded = [fold(held)[1:]], 0
+        yield shard, *fold(held)
 
 
 def _order_totals(spark: SparkSession, layout: Layout) -> list[OrderTotals]:

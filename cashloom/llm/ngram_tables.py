@@ -71,21 +71,22 @@ def runs(ordered: np.ndarray) -> Iterator[tuple[int, slice]]:
 
 
 def write_words(layout: Layout, shard: int, hashes: np.ndarray, counts: np.ndarray) -> int:
-    """Store one shard of the vocabulary, and return its highest id.
+    """Store one shard of the vocabulary, given in hash order, and return its highest id.
 
     Frequent words get low ids, which compress well. The shards take turns with the ids, so none
     needs to know of another.
     """
-    order = np.argsort(hashes)
-    hashes, counts = hashes[order], counts[order]
     ranks = np.argsort(np.argsort(-counts, kind="stable"))
     ids = (ranks << layout.word_shard_bits) + shard + _FIRST_WORD
     values = np.column_stack([ids, counts])
+    values = values.astype(np.min_scalar_type(values.max()))
     layout.write({f"words/{shard}.keys.npy": hashes, f"words/{shard}.values.npy": values})
     return int(ids.max())
 
 
-def write_grams(layout: Layout, order: int, shard: int, keys: np.ndarray, counts: np.ndarray) -> None:
+def write_grams(
+    layout: Layout, order: int, shard: int, keys: np.ndarray, counts: np.ndarray
+) -> None:
     """Store one shard of distinct n-grams, given in the order of their keys."""
     starts = np.flatnonzero(opens_run(keys >> np.uint64(layout.id_bits)))
     parts = (counts, counts == 1, counts == 2, counts > 2)
@@ -169,13 +170,20 @@ class MappedTables:
 def _by_shard(shards: np.ndarray, keys: np.ndarray, shard_bits: int) -> np.ndarray:
     """An order by shard and then by the leading bits of the key. Quicker than an exact argsort."""
     place_bits = np.uint64(len(keys).bit_length())
-    ranks = keys >> np.uint64(shard_bits + 1) | shards.astype(np.uint64) << np.uint64(63 - shard_bits)
+    ranks = shards.astype(np.uint64) << np.uint64(63 - shard_bits)
+    ranks |= keys >> np.uint64(shard_bits + 1)
     packed = np.sort(ranks >> place_bits << place_bits | np.arange(len(keys), dtype=np.uint64))
     return (packed & np.uint64(2 ** int(place_bits) - 1)).view(np.int64)
 
 
+def pack_words(layout: Layout, hashes: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    """Compress distinct words into a block for each shard, with a hash as two 32-bit halves."""
+    order = np.argsort(hashes)
+    return _blocks(layout.word_shards(hashes[order]), _halves(hashes[order]), counts[order])
+
+
 def pack_grams(layout: Layout, grams: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    """Sum up equal n-grams, and compress them into a (shard, block) row for each shard."""
+    """Sum up equal n-grams, and compress them into a block for each shard."""
     shards, keys = layout.gram_shards_and_keys(grams)
     # In the order of their first word, which makes that column all but vanish.
     leading = grams[0].astype(np.uint64) << np.uint64(64 - layout.id_bits)
@@ -184,18 +192,31 @@ def pack_grams(layout: Layout, grams: np.ndarray, counts: np.ndarray) -> pa.Reco
     )
     starts = np.flatnonzero(opens_run(keys[order]) | opens_run(shards[order]))
     counts, order = np.add.reduceat(counts[order], starts), order[starts]
-    halves = counts.astype("<u8").view("<u4").reshape(-1, 2).T
-    columns = np.concatenate([grams.take(order, axis=1), halves]).astype("<u4", order="C")
+    return _blocks(shards[order], grams.take(order, axis=1), counts)
+
+
+def _blocks(shards: np.ndarray, columns: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    """Rows of (shard, entries, block). The bytes of equal weight go together, to compress well."""
+    columns = np.concatenate([columns, _halves(counts)]).astype("<u4", order="C")
     planes = columns.view(np.uint8).reshape(len(columns), -1, 4).transpose(0, 2, 1)
     rows = [
         (shard, part.stop - part.start, pa.compress(planes[..., part].tobytes(), "zstd", True))
-        for shard, part in runs(shards[order])
+        for shard, part in runs(shards)
     ]
-    return pa.record_batch(list(zip(*rows)), names=["shard", "grams", "block"])
+    return pa.record_batch(list(zip(*rows)), names=["shard", "entries", "block"])
+
+
+def unpack(block: bytes, entries: int, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``width`` columns and the counts in a block of `pack_words` or `pack_grams`."""
+    planes = np.frombuffer(pa.decompress(block, (width + 2) * 4 * entries, "zstd"), np.uint8)
+    columns = planes.reshape(width + 2, 4, entries).transpose(0, 2, 1).copy().view("<u4")[..., 0]
+    return columns[:width], from_halves(columns[width:]).view(np.int64)
+
+
+def _halves(values: np.ndarray) -> np.ndarray:
+    return values.astype("<u8").view("<u4").reshape(-1, 2).T
 
 
-def unpack_grams(block: bytes, size: int, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams and counts in a block of `pack_grams`."""
-    planes = np.frombuffer(pa.decompress(block, (order + 2) * 4 * size, "zstd"), np.uint8)
-    columns = planes.reshape(order + 2, 4, size).transpose(0, 2, 1).copy().view("<u4")[..., 0]
-    return columns[:order], columns[order] + (columns[order + 1].astype(np.int64) << 32)
+def from_halves(halves: np.ndarray) -> np.ndarray:
+    """64-bit values from a row of their low and a row of their high halves."""
+    return halves[1].astype(np.uint64) << np.uint64(32) | halves[0]
