@@ -7,7 +7,7 @@ unbroken runs fall into short pieces, and all pieces of a batch can be merged si
 """
 
 import heapq
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,25 +20,29 @@ from cashloom.llm.vocabulary import Vocabulary
 from cashloom.llm.words import bytes_of, expand, opens_run, slices, strings_at
 
 # A word that recurs within this much text is encoded once.
-_SLICE_BYTES = 2**23
+_SLICE_BYTES = 2**22
 # Fragments up to this length are merged side by side, in one step for each of their merges.
 _SHORT_FRAGMENT = 128
 _GONE = -1
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, with_decoded: bool = False) -> DataFrame:
     """Return (doc_id, token_ids) for every row, also where ids are null or repeat.
 
     A null or empty text has no tokens. No special token is added, but one that is spelled out in
-    a text becomes its id. Nothing is shuffled.
+    a text becomes its id. Nothing is shuffled. ``with_decoded`` adds the column ``decoded``, as
+    `decode` would, but without a second Python worker for each task.
     """
 
     def encode_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _Encoder(vocabulary)
+        encoder, decoder = _Encoder(vocabulary), _decoder(vocabulary)
         for batch in slices(batches, _SLICE_BYTES):
-            yield pa.record_batch({"doc_id": batch["doc_id"], "token_ids": encoder(batch["text"])})
+            ids = encoder(batch["text"])
+            extra = {"decoded": decoder(ids)} if with_decoded else {}
+            yield pa.record_batch({"doc_id": batch["doc_id"], "token_ids": ids, **extra})
 
-    return texts_of(docs).mapInArrow(encode_batches, f"{id_field(docs)}, token_ids array<int>")
+    columns = f"{id_field(docs)}, token_ids array<int>{', decoded string' if with_decoded else ''}"
+    return texts_of(docs).mapInArrow(encode_batches, columns)
 
 
 def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
@@ -47,19 +51,22 @@ def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
     A null array gives null, null and unknown ids are left out, and bytes that are no UTF-8 become
     replacement characters.
     """
+    return F.arrow_udf(_decoder(vocabulary), "string")(token_ids)
+
+
+def _decoder(vocabulary: Vocabulary) -> Callable[[pa.Array], pa.Array]:
     pieces, separator = pa.array(vocabulary.pieces), vocabulary.separator
 
-    @F.arrow_udf("string")
-    def decoded(lists: pa.Array) -> pa.Array:
-        def text_of(ids: pa.Array) -> str:
-            is_known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(pieces)))
-            known = pieces.take(ids.filter(is_known))
-            joined = pc.binary_join(pa.ListArray.from_arrays([0, len(known)], known), separator)
-            return joined[0].as_py().decode(errors="replace")
+    def text_of(ids: pa.Array) -> str:
+        is_known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(pieces)))
+        known = pieces.take(ids.filter(is_known))
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(known)], known), separator)
+        return joined[0].as_py().decode(errors="replace")
 
+    def decoded(lists: pa.Array) -> pa.Array:
         return pa.array((text_of(ids.values) if ids.is_valid else None for ids in lists), "string")
 
-    return decoded(token_ids)
+    return decoded
 
 
 def fragment_starts(content: np.ndarray, bounds: np.ndarray, joinable: np.ndarray) -> np.ndarray:

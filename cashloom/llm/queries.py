@@ -127,12 +127,12 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
         packed = (ids.values.to_numpy().astype("<u4") for ids in lists)
         return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
 
-    vocabulary, ids = Vocabulary.load(TOKENIZER_FILE), F.col("token_ids")
-    return bpe.encode(read_table(spark, data_dir, "documents"), vocabulary).select(
+    documents, ids = read_table(spark, data_dir, "documents"), F.col("token_ids")
+    return bpe.encode(documents, Vocabulary.load(TOKENIZER_FILE), with_decoded=True).select(
         "doc_id",
         F.size(ids).cast("long").alias("n_tokens"),
         sha256_of_ids(ids).alias("ids_sha256"),
-        F.sha2(bpe.decode(ids, vocabulary), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

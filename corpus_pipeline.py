@@ -45,11 +45,9 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return (doc_id, token_ids, n_tokens, decoded), where ``decoded`` is what the ids spell."""
-    vocabulary, ids = Vocabulary.load(TOKENIZER_FILE), F.col("token_ids")
-    return bpe.encode(docs, vocabulary).withColumns(
-        {"n_tokens": F.size(ids).cast("long"), "decoded": bpe.decode(ids, vocabulary)}
-    )
+    """Return (doc_id, token_ids, decoded, n_tokens), where ``decoded`` is what the ids spell."""
+    encoded = bpe.encode(docs, Vocabulary.load(TOKENIZER_FILE), with_decoded=True)
+    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
 STAGES = [
