@@ -7,7 +7,7 @@ costs one pass of that rule. The ledger holds positions, never the secrets thems
 """
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import astuple, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -110,26 +110,29 @@ class BlobLedger:
         """Run each rule on the blobs that it has not seen, and record the outcome."""
         texts = versions.select(_blob(), whole_text().alias("text"))
         unseen = side_table(self._unseen(texts.select("blob").distinct()))
-        findings = [
-            F.when(F.array_contains("rules", rule.version), rule.findings(F.col("text")))
-            for rule in self._rules
-        ]
+
+        def where_due(values: Iterable[Column]) -> Column:
+            is_due = (F.substring("due", n + 1, 1) == "1" for n in range(len(self._rules)))
+            return F.array_compact(F.array(*map(F.when, is_due, values)))
+
+        rules = where_due(F.lit(rule.version) for rule in self._rules)
+        findings = F.flatten(where_due(rule.findings(F.col("text")) for rule in self._rules))
         entries = (
             texts.join(unseen, "blob")
             .dropDuplicates(["blob"])
-            .select("blob", "rules", F.flatten(F.array_compact(F.array(*findings))))
-            .toDF("blob", "rules", "findings")
+            .select("blob", rules.alias("rules"), findings.alias("findings"))
         )
         entries.write.mode("append").parquet(self._folder)
 
     def _unseen(self, blobs: DataFrame) -> DataFrame:
+        """The blobs that some rule has not seen. ``due`` has a 1 or a 0 for each rule."""
         seen = self.entries().groupBy("blob").agg(F.flatten(F.collect_set("rules")).alias("seen"))
-        current = F.lit([rule.version for rule in self._rules])
-        missing = F.array_except(current, F.coalesce("seen", F.array()))
+        has_seen = (F.array_contains("seen", rule.version) for rule in self._rules)
+        due = F.concat(*(F.when(each, "0").otherwise("1") for each in has_seen))
         return (
             blobs.join(seen, "blob", "left")
-            .select("blob", missing.alias("rules"))
-            .where(F.size("rules") > 0)
+            .select("blob", due.alias("due"))
+            .where(F.col("due").contains("1"))
         )
 
     def findings(self, versions: DataFrame, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
