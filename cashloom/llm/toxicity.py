@@ -242,14 +242,30 @@ def _design_rows(
         yield pa.RecordBatch.from_pylist(rows)
 
 
+def _by_column(design: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row and value of all cells in column order, and the bounds of the columns.
+
+    The cells are put in place batch by batch, which takes no more memory than the result.
+    """
+    batches = design.to_batches(max_chunksize=1_000)
+    columns = [batch["columns"].flatten().to_numpy() for batch in batches]
+    bounds = np.cumsum([0, *sum(np.bincount(each, minlength=width) for each in columns)])
+    rows, values = np.empty(bounds[-1], np.int32), np.empty(bounds[-1], np.float32)
+    filled, first_row = bounds[:-1].copy(), 0
+    for batch, each in zip(batches, columns):
+        order, counts = np.argsort(each, kind="stable"), np.bincount(each, minlength=width)
+        filled += counts
+        places = np.repeat(filled - np.cumsum(counts), counts) + np.arange(len(each))
+        rows[places] = first_row + pc.list_parent_indices(batch["columns"]).to_numpy()[order]
+        values[places] = batch["values"].flatten().to_numpy()[order]
+        first_row += len(batch)
+    return rows, values, bounds
+
+
 def _descend(design: pa.Table, width: int, prior: float, sparsity: float) -> np.ndarray:
     """Minimise the penalised logistic loss by Newton steps on one weight at a time."""
     targets, importance = design["target"].to_numpy(), design["weight"].to_numpy()
-    columns = pc.list_flatten(design["columns"]).to_numpy()
-    by_column = np.argsort(columns, kind="stable")
-    rows = pc.list_parent_indices(design["columns"].combine_chunks()).to_numpy()[by_column]
-    values = pc.list_flatten(design["values"]).to_numpy()[by_column]
-    bounds = np.searchsorted(columns[by_column], np.arange(width + 2))
+    rows, values, bounds = _by_column(design, width + 1)
 
     weights, logits = np.zeros(width + 1), np.zeros(len(design))
     weights[width] = logits[rows[bounds[width] :]] = prior
