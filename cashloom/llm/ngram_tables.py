@@ -3,7 +3,8 @@
 The vocabulary turns a word's hash into an id. The key of an n-gram is the hash of its context,
 with the id of its last word in the low bits. So all n-grams of a context are neighbours, and one
 binary search finds the n-gram or else learns whether its context was seen. Beside each key is the
-number of a row of tallies. Rare n-grams share a few such rows, so an entry takes about ten bytes.
+number of a row of tallies. Rare n-grams share a few such rows, and a directory stands for the two
+leading bytes of the keys, so an entry takes about eight bytes.
 """
 
 import io
@@ -70,6 +71,46 @@ def runs(ordered: np.ndarray) -> Iterator[tuple[int, slice]]:
         yield int(ordered[start]), slice(start, end)
 
 
+class PackedKeys:
+    """Sorted 64-bit keys in six bytes each, searched where they lie.
+
+    ``starts`` says where each value of the two leading bytes begins, and ``tails`` holds the rest.
+    """
+
+    def __init__(self, starts: np.ndarray, tails: np.ndarray):
+        self._starts = starts
+        # Overlapping numbers: each has a tail in its high bytes, over two bytes that mean nothing.
+        self._tails = np.ndarray(len(tails) // 6, "<u8", tails, strides=6)
+
+    @staticmethod
+    def pack(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ``starts`` and ``tails`` of one or more sorted keys."""
+        starts = np.searchsorted(keys >> np.uint64(48), np.arange(2**16 + 1, dtype=np.uint64))
+        tails = keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6]
+        return _narrowed(starts), np.pad(tails.ravel(), (2, 0))
+
+    def nearest(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The place of a key that starts most like each wanted one, and the bits that differ.
+
+        Where no key has the same two leading bytes, all bits count as different.
+        """
+        heads, tails = (wanted >> np.uint64(48)).view(np.int64), wanted << np.uint64(16)
+        first, end = (self._starts[heads + each].astype(np.int64) for each in (0, 1))
+        below, last = first - 1, end - 1
+        for power in reversed(range(int((end - first).max(initial=0)).bit_length())):
+            probe = np.minimum(below + 2**power, last)
+            below += (probe - below) * (self._tails[probe] < tails)
+
+        left, right = np.minimum(np.maximum(below, first), last), np.minimum(below + 1, last)
+        to_left, to_right = ((self._tails[at] ^ tails) >> np.uint64(16) for at in (left, right))
+        differences = np.where(first < end, np.minimum(to_left, to_right), ~np.uint64(0))
+        return np.where(to_left < to_right, left, right), differences
+
+
+def _narrowed(values: np.ndarray) -> np.ndarray:
+    return values.astype(np.min_scalar_type(values.max()))
+
+
 def write_words(layout: Layout, shard: int, hashes: np.ndarray, counts: np.ndarray) -> int:
     """Store one shard of the vocabulary, given in hash order, and return its highest id.
 
@@ -78,8 +119,7 @@ def write_words(layout: Layout, shard: int, hashes: np.ndarray, counts: np.ndarr
     """
     ranks = np.argsort(np.argsort(-counts, kind="stable"))
     ids = (ranks << layout.word_shard_bits) + shard + _FIRST_WORD
-    values = np.column_stack([ids, counts])
-    values = values.astype(np.min_scalar_type(values.max()))
+    values = _narrowed(np.column_stack([ids, counts]))
     layout.write({f"words/{shard}.keys.npy": hashes, f"words/{shard}.values.npy": values})
     return int(ids.max())
 
@@ -101,11 +141,9 @@ def write_grams(
     examples[codes] = np.arange(len(codes))
     tallies = np.column_stack([counts[examples], *(c[context_of[examples]] for c in contexts)])
 
-    name = f"{order}-grams/{shard}"
-    codes = codes.astype(np.min_scalar_type(len(tallies)))
-    layout.write(
-        {f"{name}.keys.npy": keys, f"{name}.codes.npy": codes, f"{name}.tallies.npy": tallies}
-    )
+    arrays = {"codes": _narrowed(codes), "tallies": _narrowed(tallies)}
+    arrays["starts"], arrays["tails"] = PackedKeys.pack(keys)
+    layout.write({f"{order}-grams/{shard}.{name}.npy": array for name, array in arrays.items()})
 
 
 class MappedTables:
@@ -152,16 +190,14 @@ class MappedTables:
         wanted, chances = wanted[order], lower[order]
         for shard, stretch in runs(shards[order]):
             name = f"{len(grams)}-grams/{shard}"
-            if (keys := self._array(f"{name}.keys")) is None:
+            if (starts := self._array(f"{name}.starts")) is None:
                 continue
-            query = wanted[stretch]
-            places = np.searchsorted(keys, query)
-            after, before = (keys.take(places - back, mode="clip") ^ query for back in (0, 1))
-            codes = self._array(f"{name}.codes").take(places - (before < after), mode="clip")
-            own, weight = weigh(self._array(f"{name}.tallies"))
-            mixed = own[codes] * (after == 0) + weight[codes] * chances[stretch]
-            is_seen = np.minimum(after, before) < 2**self._layout.id_bits
-            np.copyto(chances[stretch], mixed, where=is_seen)
+            keys = PackedKeys(starts, self._array(f"{name}.tails"))
+            places, differences = keys.nearest(wanted[stretch])
+            codes = self._array(f"{name}.codes")[places]
+            own, weight = weigh(self._array(f"{name}.tallies").take(codes, axis=0))
+            mixed = own * (differences == 0) + weight * chances[stretch]
+            np.copyto(chances[stretch], mixed, where=differences < 2**self._layout.id_bits)
         result = np.empty_like(lower)
         result[order] = chances
         return result
