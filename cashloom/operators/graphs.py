@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cashloom.operators.joins import lookup
-from cashloom.session import as_scratch_table, materialize, materialize_measured
+from cashloom.session import LoopState, materialize, materialize_measured
 
 # Sums go round a ring many times before it is recognised, so they need room to spare.
 _WIDE = "decimal(38,2)"
@@ -31,10 +31,10 @@ def nearest_marked(nodes: DataFrame) -> DataFrame:
     # Only nodes that some walk passes through need to be iterated on.
     passed = walks.where("outcome IS NULL").selectExpr("at AS id").distinct()
     inner = walks.join(passed, "id", "left_semi")
-    walking = None
+    passes, walking = LoopState(), None
     while True:
         inner, counts = materialize_measured(
-            _extend(inner, inner), as_scratch_table, walking=F.count_if(F.isnull("outcome"))
+            _extend(inner, inner), passes.replace, walking=F.count_if(F.isnull("outcome"))
         )
         # If a pass ends no walk, those that are left lead only to each other.
         if counts["walking"] in (0, walking):
@@ -75,11 +75,11 @@ def subtree_sums(nodes: DataFrame, values: Sequence[str]) -> DataFrame:
         )
     )
     state = inner.withColumns({"own": F.struct(*values), "lowest": F.col("id")})
-    reached = None
+    passes, reached = LoopState(), None
     while True:
         state, counts = materialize_measured(
             _double_reach(state, values),
-            as_scratch_table,
+            passes.replace,
             moving=F.count("up"),
             reached=F.count_if("reached"),
             relabelled=F.count_if("relabelled"),
@@ -136,6 +136,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = materialize(
         links.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct()
     )
+    passes = LoopState()
     while True:
         large_star = lookup(edges, _lowest_neighbours(edges, "low"), "low").selectExpr(
             "high", "coalesce(lowest, low) AS low", "lowest IS NOT NULL AS moved"
@@ -145,7 +146,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         )
         edges, counts = materialize_measured(
             small_star.groupBy("high", "low").agg(F.bool_or("moved").alias("moved")),
-            as_scratch_table,
+            passes.replace,
             moved=F.count_if("moved"),
         )
         if counts["moved"] == 0:

@@ -90,16 +90,37 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def as_scratch_table(rows: DataFrame) -> DataFrame:
-    """Like `materialize`, but as a Parquet table, whose true size Spark knows. Use it in loops.
+    """Like `materialize`, but as a Parquet table, whose true size Spark knows."""
+    return _written(rows, scratch_folder(rows.sparkSession, "table"))
 
-    A checkpoint keeps the size that was estimated for its plan. Each pass of joins multiplies
-    that estimate with itself, until the number alone is so long that planning stalls.
-    """
-    folder = scratch_folder(rows.sparkSession, "table")
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+class LoopState:
+    """Stores the passes of a loop as scratch tables, of which it keeps only the latest.
+
+    A checkpoint would keep the size that was estimated for its plan. Each pass of joins multiplies
+    that estimate with itself, until the number alone is so long that planning stalls.
+    """
+
+    def __init__(self) -> None:
+        self._latest: str | None = None
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Store ``rows``. Once they are complete, remove the table that the last call wrote."""
+        spark = rows.sparkSession
+        folder = scratch_folder(spark, "pass")
+        table = _written(rows, folder)
+        if self._latest is not None:
+            outdated = spark._jvm.org.apache.hadoop.fs.Path(self._latest)
+            outdated.getFileSystem(spark._jsc.hadoopConfiguration()).delete(outdated, True)
+        self._latest = folder
+        return table
+
+
 def materialize_measured(
     rows: DataFrame, how: Callable[[DataFrame], DataFrame] = materialize, /, **metrics: Column
 ) -> tuple[DataFrame, dict[str, Any]]:

@@ -1,8 +1,11 @@
+from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
+from pyspark.errors import PySparkException
 
-from cashloom.session import materialize, scratch_folder, shared_folder, tune
+from cashloom.session import LoopState, materialize, scratch_folder, shared_folder, tune
 
 
 def cluster_session(**options: str) -> Mock:
@@ -31,6 +34,23 @@ def test_materialized_rows_no_longer_need_their_source(spark):
     assert kept.count() == 5
 
 
+def test_a_loop_keeps_only_its_latest_pass(spark):
+    passes, state, folders = LoopState(), spark.range(1), []
+    for _ in range(3):
+        state = passes.replace(state.selectExpr("id + 1 AS id"))
+        folders.append(Path(urlparse(state.inputFiles()[0]).path).parent)
+    assert [folder.exists() for folder in folders] == [False, False, True]
+    assert state.first().id == 3
+
+
+def test_a_failed_pass_leaves_the_one_before_it(spark):
+    passes = LoopState()
+    state = passes.replace(spark.range(5))
+    with pytest.raises(PySparkException, match="broken"):
+        passes.replace(state.selectExpr("IF(id = 3, raise_error('broken'), id) AS id"))
+    assert state.count() == 5
+
+
 def test_tuning_respects_what_the_user_has_set(spark, set_option):
     set_option("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
     assert tune(spark).conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "false"
