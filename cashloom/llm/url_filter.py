@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cashloom.operators.joins import lookup
-from cashloom.session import as_scratch_table
+from cashloom.session import LoopState, as_scratch_table
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 # A UUID or a long hexadecimal string.
@@ -123,11 +123,11 @@ def fit_templates(urls: DataFrame, settings: TreeSettings = TreeSettings()) -> T
     tallies = urls.groupBy(host_of(url).alias("host"), _shape(path_of(url)).alias("shape")).agg(
         F.count("*").alias("urls"), F.count(bad).alias("labelled"), F.count_if(bad).alias("bad")
     )
-    shapes = as_scratch_table(_at_root(tallies, settings.levels))
-    edges = []
+    passes, edges = LoopState(), []
+    shapes = passes.replace(_at_root(tallies, settings.levels))
     for level in range(shapes.select(F.max(F.size("segments"))).first()[0] or 0):
         edges.append(as_scratch_table(_edges(shapes, level, settings)))
-        shapes = as_scratch_table(_descend(shapes, edges[-1], level))
+        shapes = passes.replace(_descend(shapes, edges[-1], level))
 
     weight = settings.prior_weight
     bad_share = (F.col("bad") + weight * settings.prior) / (F.col("labelled") + weight)
