@@ -11,8 +11,9 @@ leaves about the square root of the work.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
@@ -44,6 +45,40 @@ def walk(
             places, renumbering = places.compress(is_first), np.cumsum(is_first) - 1
 
 
+@dataclass(frozen=True)
+class Collisions:
+    """Keys of ``items`` that windows share, without a row for each pair of item and window.
+
+    The word at ``offsets[i]`` of ``items[i]`` was met at ``hits[i]`` ``places`` from ``first[i]``.
+    """
+
+    items: np.ndarray
+    offsets: np.ndarray
+    first: np.ndarray
+    hits: np.ndarray
+    places: np.ndarray
+
+    def rows(self, low: int, high: int) -> np.ndarray:
+        """Rows of (item, offset, place) for the items from ``low`` to before ``high``."""
+        hits = self.hits * ((low <= self.items) & (self.items < high))
+        places = self.places[_ranges(self.first, hits)]
+        return np.column_stack([self.items.repeat(hits), self.offsets.repeat(hits), places])
+
+
+def proposals(found: Sequence[Collisions], size: int) -> Iterator[np.ndarray]:
+    """All rows of (item, offset, place), in batches of whole items and about ``size`` rows.
+
+    Thousands of items may open with the same instruction, and a text may repeat it as often. Only
+    one batch of that product is in memory at a time.
+    """
+    if found:
+        items, hits = np.hstack([(each.items, each.hits) for each in found])
+        totals = np.cumsum(np.bincount(items, hits))
+        cuts = np.flatnonzero(np.diff(totals // size)) + 1
+        for low, high in pairwise([0, *cuts, len(totals)]):
+            yield np.concatenate([each.rows(low, high) for each in found])
+
+
 @dataclass(frozen=True)
 class Embedding:
     """One random embedding with its hash tables, filled with some items.
@@ -91,11 +126,11 @@ class Embedding:
         table, item = table[order], item[order].astype(np.int32)
         return cls(seed, samples, keys[order], item, offsets[-1][table, item], prefixes)
 
-    def collisions(self, words: np.ndarray) -> np.ndarray:
-        """Rows of (item, offset, place) for the windows that share a key with an item.
+    def collisions(self, words: np.ndarray) -> Collisions:
+        """The windows of ``words`` that share a key with an item.
 
-        The item's word at ``offset`` was met at ``place``. A window leaves a table as soon as the
-        samples so far start no key, which spares most of the hashing and loses nothing.
+        A window leaves a table as soon as the samples so far start no key, which spares most of
+        the hashing and loses nothing.
         """
         steps, due = self.samples.max() + 1, defaultdict(list)
         for (table, _), step in np.ndenumerate(self.samples):
@@ -121,10 +156,22 @@ class Embedding:
                     finished.append((places.take(on), keys))
 
         places, keys = map(np.concatenate, zip(*finished))
-        first, end = (np.searchsorted(self.keys, keys, side) for side in ("left", "right"))
-        hits = end - first
-        entries = np.repeat(end - np.cumsum(hits), hits) + np.arange(hits.sum())
-        return np.column_stack([self.items[entries], self.offsets[entries], places.repeat(hits)])
+        order = np.argsort(keys)
+        places, keys = places[order], keys[order]
+        entries = _ranges(*_stretches(self.keys, keys[opens_run(keys)]))
+        first, hits = _stretches(keys, self.keys[entries])
+        return Collisions(self.items[entries], self.offsets[entries], first, hits, places)
+
+
+def _stretches(ordered: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each wanted value starts in a sorted array, and how often it is there."""
+    first, end = (np.searchsorted(ordered, wanted, side) for side in ("left", "right"))
+    return first, end - first
+
+
+def _ranges(first: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """All the numbers of the given ranges, one range after the other."""
+    return np.repeat(first + lengths - np.cumsum(lengths), lengths) + np.arange(lengths.sum())
 
 
 def _extend(keys: np.ndarray, words: np.ndarray) -> np.ndarray:

@@ -17,13 +17,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cashloom.llm.cgk import Embedding
+from cashloom.llm.cgk import Embedding, proposals
 from cashloom.llm.corpus import id_field, pick_rows, row_key, side_table, texts_of, whole_text
 from cashloom.llm.words import normalised_words, opens_run, slices
 
 _PROBES = 1_000
 _MAX_EMBEDDINGS = 200
 _SLICE_BYTES = 2**20
+# Proposed windows are verified in batches of about this many. It changes no result.
+BATCH_WINDOWS = 2**18
 
 
 @dataclass(frozen=True)
@@ -128,10 +130,15 @@ class ItemIndex:
                     best[doc, item] = min(found, best.get((doc, item), found))
         return (pair + found for pair, found in best.items())
 
-    def _regions(self, words: np.ndarray, bounds: np.ndarray) -> list[list[int]]:
+    def _regions(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[list[int]]:
         """The (document, item, start, end) of stretches that hold all the proposed windows."""
         found = [embedding.collisions(words) for embedding in self.embeddings]
-        items, offsets, places = np.concatenate([np.empty((0, 3), int), *found]).T
+        for windows in proposals(found, BATCH_WINDOWS):
+            yield from self._joined(windows, bounds)
+
+    def _joined(self, windows: np.ndarray, bounds: np.ndarray) -> list[list[int]]:
+        """Give each window room for the allowed edits, and join those of an item that overlap."""
+        items, offsets, places = windows.T
         docs = np.searchsorted(bounds, places, "right") - 1
         slack = 2 * self.allowed[items]
         starts = np.maximum(places - offsets - slack, bounds[docs])
@@ -159,8 +166,9 @@ def _enough_embeddings(
     for seed in range(_MAX_EMBEDDINGS):
         embedding = Embedding.of(words, bounds, seed, search.tables, search.width)
         yield embedding
-        items, _, places = embedding.collisions(trial).T
-        is_found[owners[places][items == sources[owners[places]]]] = True
+        for windows in proposals([embedding.collisions(trial)], BATCH_WINDOWS):
+            items, _, places = windows.T
+            is_found[owners[places][items == sources[owners[places]]]] = True
         has_key[embedding.items] = True
         if has_key.all() and is_found.mean() >= min(wanted, 1):
             return

@@ -1,11 +1,18 @@
 import random
 
 import numpy as np
-
-from cashloom.llm import queries
-from cashloom.llm.cgk import walk
-from cashloom.llm.decontamination import Search, best_window, drop_contaminated, find_leaks
-from cashloom.llm.words import scramble
+import pyarrow as pa
+
+from cashloom.llm import decontamination, queries
+from cashloom.llm.cgk import proposals, walk
+from cashloom.llm.decontamination import (
+    ItemIndex,
+    Search,
+    best_window,
+    drop_contaminated,
+    find_leaks,
+)
+from cashloom.llm.words import normalised_words, scramble
 from tests.llm.support import CLASHING, column_by_id, documents, prose, with_clashes
 from tests.support.tables import frame, rows
 
@@ -58,6 +65,20 @@ def test_the_target_recall_is_reached_and_nothing_else_is_reported(spark):
     assert len(found) >= 0.95 * len(wanted)
 
 
+def test_items_with_one_opening_are_verified_in_bounded_batches(monkeypatch):
+    opening = prose(0, 20)
+    items = [" ".join(opening + prose(n, 20)) for n in range(1, 301)]
+    index = ItemIndex.of(pa.table({"item_id": range(300), "text": items}), Search())
+    texts = normalised_words(pa.array([" ".join(opening * 100), f"{items[7]} and {items[299]}"]))
+
+    found = [embedding.collisions(texts.hashes()) for embedding in index.embeddings]
+    sizes = [len(windows) for windows in proposals(found, 5_000)]
+    assert sum(sizes) >= 300 * 100 and max(sizes) < 10_000
+    for size in (1, 5_000, 10**9):
+        monkeypatch.setattr(decontamination, "BATCH_WINDOWS", size)
+        assert sorted(index.leaks(texts.hashes(), texts.bounds)) == [(1, 7, 0, 40), (1, 299, 0, 81)]
+
+
 def test_odd_rows_and_a_benchmark_in_several_parts(spark):
     question, chinese = "Which café is the oldest in all of the town?", "哪一家咖啡馆是全城最古老的"
     items = [(1, question), (None, chinese), (2, None), (3, ""), (4, "Yes"), (1, question)]
