@@ -136,6 +136,7 @@ def fit_language_model(
     layout = replace(
         layout, gram_shard_bits=_bits_for(tokens / shard_tokens), id_bits=highest_id.bit_length()
     )
+    layout.publish(spark, layout.table())
 
     blocks = texts.mapInArrow(partial(_cut_grams, layout, order), _BLOCKS)
     for each in range(order, 0, -1):
@@ -143,9 +144,8 @@ def fit_language_model(
         blocks = _one_task_per_shard(blocks, layout.gram_shard_bits).mapInArrow(store, _BLOCKS)
     blocks.write.format("noop").mode("append").save()
 
-    if not target.uri.startswith("file:"):
-        # Only a mounted folder can be mapped where it lies. Of any other, Spark hands out copies.
-        spark.sparkContext.addFile(target.uri, recursive=True)
+    for each in range(1, order + 1):
+        layout.publish(spark, layout.table(each))
     totals = _order_totals(spark, layout) if tokens else [OrderTotals()] * order
     return LanguageModel(layout, tokens, totals)
 

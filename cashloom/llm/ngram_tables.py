@@ -8,17 +8,20 @@ leading bytes of the keys, so an entry takes about eight bytes.
 """
 
 import io
-import os
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import pairwise
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark import SparkFiles
+from pyspark.sql import SparkSession
 
 from cashloom.llm.words import opens_run, place_in, scramble
+from cashloom.sources.filesystem import Folder
 from cashloom.sources.task_files import write_file
 
 # The ids that no word has.
@@ -30,6 +33,7 @@ _FIRST_WORD = 2
 COUNT, TOTAL, FOLLOWERS = 0, 1, slice(2, 5)
 
 _OPEN_FILES = 768
+_COMPLETE = "_SUCCESS"
 
 
 @dataclass(frozen=True)
@@ -41,6 +45,26 @@ class Layout:
     gram_shard_bits: int = 0
     id_bits: int = 32
 
+    @property
+    def is_mounted(self) -> bool:
+        """Whether executors can map the files where they lie."""
+        return self.folder.startswith("file:")
+
+    def table(self, order: int | None = None) -> str:
+        """The subfolder of the n-grams of an ``order``, or else of the vocabulary.
+
+        Spark knows what it hands out by name alone, so no two models share such a name.
+        """
+        model = xxhash.xxh3_64_hexdigest(self.folder.encode())
+        return f"{order}-grams-{model}" if order else f"words-{model}"
+
+    def publish(self, spark: SparkSession, table: str) -> None:
+        """Mark a table as complete. Unless it is mounted, have Spark copy it to the executors."""
+        folder = Folder(spark, f"{self.folder}/{table}")
+        folder.publish_text(_COMPLETE, "")
+        if not self.is_mounted:
+            spark.sparkContext.addFile(folder.uri, recursive=True)
+
     def word_shards(self, hashes: np.ndarray) -> np.ndarray:
         return _top_bits(hashes, self.word_shard_bits)
 
@@ -120,7 +144,8 @@ def write_words(layout: Layout, shard: int, hashes: np.ndarray, counts: np.ndarr
     ranks = np.argsort(np.argsort(-counts, kind="stable"))
     ids = (ranks << layout.word_shard_bits) + shard + _FIRST_WORD
     values = _narrowed(np.column_stack([ids, counts]))
-    layout.write({f"words/{shard}.keys.npy": hashes, f"words/{shard}.values.npy": values})
+    stem = f"{layout.table()}/{shard}"
+    layout.write({f"{stem}.keys.npy": hashes, f"{stem}.values.npy": values})
     return int(ids.max())
 
 
@@ -143,7 +168,8 @@ def write_grams(
 
     arrays = {"codes": _narrowed(codes), "tallies": _narrowed(tallies)}
     arrays["starts"], arrays["tails"] = PackedKeys.pack(keys)
-    layout.write({f"{order}-grams/{shard}.{name}.npy": array for name, array in arrays.items()})
+    stem = f"{layout.table(order)}/{shard}"
+    layout.write({f"{stem}.{name}.npy": array for name, array in arrays.items()})
 
 
 class MappedTables:
@@ -151,26 +177,27 @@ class MappedTables:
 
     def __init__(self, layout: Layout):
         self._layout = layout
-        if layout.folder.startswith("file:"):
+        if layout.is_mounted:
             self._root = layout.folder.removeprefix("file:")
         else:
-            self._root = SparkFiles.get(layout.folder.rpartition("/")[2])
-        if not os.path.isdir(self._root):
-            raise FileNotFoundError(f"this executor cannot see the model in {layout.folder}")
+            self._root = SparkFiles.getRootDirectory()
         self._array = lru_cache(_OPEN_FILES)(self._map)
 
     def _map(self, name: str) -> np.ndarray | None:
         """None for a shard that nothing fell into."""
-        path = f"{self._root}/{name}.npy"
-        return np.load(path, mmap_mode="r").view(np.ndarray) if os.path.exists(path) else None
+        path = Path(self._root, f"{name}.npy")
+        if not path.with_name(_COMPLETE).exists():
+            raise FileNotFoundError(f"this executor cannot see the model in {self._layout.folder}")
+        return np.load(path, mmap_mode="r").view(np.ndarray) if path.exists() else None
 
     def words(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The id and training count of each word; `UNKNOWN` and 0 for a new one."""
         found, order = np.zeros((len(hashes), 2), np.int64), np.argsort(hashes)
         for shard, stretch in runs(self._layout.word_shards(hashes[order])):
-            if (keys := self._array(f"words/{shard}.keys")) is not None:
+            name = f"{self._layout.table()}/{shard}"
+            if (keys := self._array(f"{name}.keys")) is not None:
                 places = place_in(keys, hashes[order[stretch]])
-                values = self._array(f"words/{shard}.values")
+                values = self._array(f"{name}.values")
                 found[order[stretch][places >= 0]] = values[places[places >= 0]]
         return found[:, 0].astype(np.uint32), found[:, 1]
 
@@ -189,7 +216,7 @@ class MappedTables:
         order = _by_shard(shards, wanted, self._layout.gram_shard_bits)
         wanted, chances = wanted[order], lower[order]
         for shard, stretch in runs(shards[order]):
-            name = f"{len(grams)}-grams/{shard}"
+            name = f"{self._layout.table(len(grams))}/{shard}"
             if (starts := self._array(f"{name}.starts")) is None:
                 continue
             keys = PackedKeys(starts, self._array(f"{name}.tails"))

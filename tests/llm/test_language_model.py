@@ -4,10 +4,12 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyarrow import fs
 
 from cashloom.llm import queries
 from cashloom.llm.language_model import fit_language_model, score_documents
-from cashloom.llm.ngram_tables import BEGIN, UNKNOWN, MappedTables
+from cashloom.llm.ngram_tables import BEGIN, UNKNOWN, Layout, MappedTables
+from cashloom.sources import task_files
 from tests.llm.support import column_by_id, documents, plain_words, prose, with_clashes
 from tests.support.tables import rows
 
@@ -70,6 +72,36 @@ def test_probabilities_add_up_to_one_after_any_context(spark, tmp_path):
         assert model.probabilities(MappedTables(model.layout), grams).sum() == pytest.approx(1)
 
 
+@pytest.fixture
+def unmounted_folder(spark, tmp_path, monkeypatch):
+    """The test's folder under a scheme that, like an object store's, cannot be memory-mapped."""
+
+    def connect(uri: str) -> tuple[fs.FileSystem, str]:
+        return fs.LocalFileSystem(), uri.partition(":")[2]
+
+    # Arrow doesn't know Hadoop's view file system, so the tasks that write are told the way.
+    monkeypatch.setattr(task_files, "_connect", connect)
+    hadoop, mount = spark._jsc.hadoopConfiguration(), "fs.viewfs.mounttable.default.linkFallback"
+    hadoop.set(mount, "file:///")
+    yield f"viewfs://{tmp_path}"
+    hadoop.unset(mount)
+
+
+@pytest.mark.parametrize("learned", [50, 0])
+def test_a_model_in_an_unmounted_folder_scores_the_same(spark, tmp_path, unmounted_folder, learned):
+    docs = documents(spark, [" ".join(prose(n, 20, 60)) for n in range(60)])
+    mounted, unmounted = (
+        rows(score_documents(docs, fit_language_model(docs.where(docs.doc_id < learned), folder)))
+        for folder in (f"{tmp_path}/mounted", f"{unmounted_folder}/model")
+    )
+    assert unmounted == mounted
+
+
+def test_a_model_out_of_reach_is_not_taken_for_an_empty_one(tmp_path):
+    with pytest.raises(FileNotFoundError, match="cannot see the model"):
+        MappedTables(Layout(f"file:{tmp_path}", 0)).words(np.ones(1, np.uint64))
+
+
 def test_odd_rows(spark, tmp_path):
     given = [(None, None), (1, ""), (2, "A\ta"), (2, "A\ta"), (3, "a " * 300_000)]
     docs = with_clashes(documents(spark, given))
