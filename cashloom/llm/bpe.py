@@ -26,12 +26,15 @@ _SHORT_FRAGMENT = 128
 _GONE = -1
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, with_decoded: bool = False) -> DataFrame:
+def encode(
+    docs: DataFrame, vocabulary: Vocabulary, with_decoded: bool = False, packed: bool = False
+) -> DataFrame:
     """Return (doc_id, token_ids) for every row, also where ids are null or repeat.
 
     A null or empty text has no tokens. No special token is added, but one that is spelled out in
     a text becomes its id. Nothing is shuffled. ``with_decoded`` adds the column ``decoded``, as
-    `decode` would, but without a second Python worker for each task.
+    `decode` would, but without a second Python worker for each task. ``packed`` gives the ids not
+    as an array but as little-endian unsigned 32-bit integers, ready for a training shard.
     """
 
     def encode_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -39,12 +42,19 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, with_decoded: bool = False)
         for batch in slices(batches, _SLICE_BYTES):
             ids = encoder(batch["text"])
             extra = {"decoded": decoder(ids)} if with_decoded else {}
-            yield pa.record_batch({"doc_id": batch["doc_id"], "token_ids": ids, **extra})
+            token_ids = _pack(ids) if packed else ids
+            yield pa.record_batch({"doc_id": batch["doc_id"], "token_ids": token_ids, **extra})
 
-    columns = f"{id_field(docs)}, token_ids array<int>{', decoded string' if with_decoded else ''}"
+    columns = f"{id_field(docs)}, token_ids {'binary' if packed else 'array<int>'}"
+    if with_decoded:
+        columns += ", decoded string"
     return texts_of(docs).mapInArrow(encode_batches, columns)
 
 
+def _pack(lists: pa.Array) -> pa.Array:
+    return pa.array([ids.values.to_numpy().astype("<u4").tobytes() for ids in lists], pa.binary())
+
+
 def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
     """The text of an array of ids, special tokens included.
 

@@ -5,10 +5,8 @@ text) and ``pages`` (page_id, url). Long outputs are given as digests, so that t
 to compare.
 """
 
-import hashlib
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -121,17 +119,12 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of their decoded text."""
-
-    @F.arrow_udf("string")
-    def sha256_of_ids(lists: pa.Array) -> pa.Array:
-        packed = (ids.values.to_numpy().astype("<u4") for ids in lists)
-        return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
-
-    documents, ids = read_table(spark, data_dir, "documents"), F.col("token_ids")
-    return bpe.encode(documents, Vocabulary.load(TOKENIZER_FILE), with_decoded=True).select(
+    documents = read_table(spark, data_dir, "documents")
+    encoded = bpe.encode(documents, Vocabulary.load(TOKENIZER_FILE), with_decoded=True, packed=True)
+    return encoded.select(
         "doc_id",
-        F.size(ids).cast("long").alias("n_tokens"),
-        sha256_of_ids(ids).alias("ids_sha256"),
+        F.expr("length(token_ids) DIV 4").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

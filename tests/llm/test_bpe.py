@@ -59,6 +59,8 @@ def test_odd_rows(spark):
     assert rows(bpe.encode(docs.repartition(5), vocabulary)) == expected
     assert rows(bpe.encode(docs.coalesce(1), vocabulary)) == expected
     assert bpe.encode(documents(spark, []), vocabulary).isEmpty()
+    packed = [(doc_id, struct.pack(f"<{len(ids)}I", *ids)) for doc_id, ids in expected]
+    assert rows(bpe.encode(docs.repartition(5), vocabulary, packed=True)) == packed
 
 
 def test_damaged_ids_decode_as_far_as_they_can(spark):
