@@ -9,6 +9,10 @@ term t discloses of an entity c is measured over the whole corpus as
 which is 1 if the term never occurs without the entity. A term that reaches the threshold gives
 way to its first generalisation that stays below it, or is removed. This is the model of Sanchez
 and Batet, "C-sanitized: a privacy model for document redaction and sanitization" (2016).
+
+Every entity is scored, also one that occurs in a single text. But every rare word of that text
+would score 1 by chance alone, so a term that meets an entity in only one text must stand near a
+mention there. If they meet again in another text, the term may stand anywhere.
 """
 
 import re
@@ -32,7 +36,7 @@ class Policy:
     """What to protect, and how strictly.
 
     ``max_disclosure``: a term is masked once it discloses this share of an entity.
-    ``min_texts``: term and entity must meet in this many different texts to count as related.
+    ``near_words``: so many words on either side of a mention are near it, about a sentence.
     ``protected``: words or phrases to treat as entities too, such as names or diagnoses.
     ``broader``: generalisations of lower-case terms, the narrowest first. Numbers need none, as
     they lose their last digits: 1987, 198x, 19xx.
@@ -40,7 +44,7 @@ class Policy:
     """
 
     max_disclosure: float = 0.9
-    min_texts: int = 3
+    near_words: int = 20
     protected: Sequence[str] = ()
     broader: Mapping[str, Sequence[str]] = field(default_factory=dict)
     everywhere: bool = False
@@ -96,7 +100,7 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     Besides the `BASE_KINDS` there are ``protected`` for the policy's phrases and ``term`` for what
     discloses an entity. A document without findings keeps its text, and a null text comes back
     empty. The result depends on the texts alone, so ids may be null or repeat. Copies of a text
-    count in the probabilities, but only once towards ``min_texts``.
+    count in the probabilities, but are no second meeting of its terms and entities.
     """
     texts = texts_of(docs).withColumn("content", F.unhex(F.sha2("text", 256)))
     marked = texts.select("content", "text", _entities(F.col("text"), policy).alias("entities"))
@@ -104,8 +108,8 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     if_any = F.filter(F.array("entities"), lambda entities: F.size(entities) > 0)
     holders = as_scratch_table(_distinct_texts(marked.withColumn("entities", F.explode(if_any))))
 
-    mentions = as_scratch_table(_mentions(holders, policy))
-    meetings = _forms_of(holders.join(mentions, "content"), policy)
+    mentions = as_scratch_table(_mentions(holders))
+    meetings = _meetings(holders.join(mentions, "content"), policy)
     risks = as_scratch_table(_disclosing(meetings, texts, policy))
     if policy.everywhere:
         at_risk = lookup(_forms_of(texts, policy), risks.select("form").distinct(), "form", "semi")
@@ -115,7 +119,7 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
         exposed = holders
     unsafe = at_risk.groupBy("content").agg(F.collect_set("form").alias("unsafe"))
 
-    masks = F.transform("entities", lambda span: span.dropFields("entity"))
+    masks = F.transform("entities", lambda span: span.dropFields("entity", "value"))
     spans = in_text_order(F.concat(masks, _term_spans(policy)), _KINDS)
     edits = exposed.join(unsafe, "content", "left").select("content", spans.alias("spans"))
     edited = lookup(texts, side_table(edits, 1 + F.size("spans")), "content")
@@ -144,7 +148,7 @@ def _span(kind: str, found: Column, replacement: Column) -> Column:
 
 
 def _entities(text: Column, policy: Policy) -> Column:
-    """The spans of all protected values, each with the ``entity`` that it names."""
+    """The spans of all protected values, each with its ``value`` and the ``entity`` it names."""
     patterns = dict(_PATTERNS)
     if phrases := sorted(filter(None, policy.protected), key=len, reverse=True):
         choice = "|".join(map(re.escape, phrases))
@@ -155,16 +159,18 @@ def _entities(text: Column, policy: Policy) -> Column:
         pattern, accept, hint, spelling = patterns[kind]
         return F.transform(
             find_spans(text, pattern, accept, hint),
-            lambda found: _span(kind, found, F.lit(f"[{kind.upper()}]")).withField(
-                "entity", F.concat(F.lit(f"{kind}:"), spelling(found["value"]))
+            lambda found: (
+                _span(kind, found, F.lit(f"[{kind.upper()}]"))
+                .withField("entity", F.concat(F.lit(f"{kind}:"), spelling(found["value"])))
+                .withField("value", found["value"])
             ),
         )
 
     return F.concat(*map(of_kind, patterns))
 
 
-def _mentions(holders: DataFrame, policy: Policy) -> DataFrame:
-    """(content, entity, entity_docs) for the entities that occur in enough texts.
+def _mentions(holders: DataFrame) -> DataFrame:
+    """(content, entity, entity_docs) for every entity of every text.
 
     Entities that occur in exactly the same texts have the same statistics, so they are taken as
     one. A long address list thus meets its terms once, not once per address.
@@ -172,14 +178,8 @@ def _mentions(holders: DataFrame, policy: Policy) -> DataFrame:
     named = holders.select(
         "content", "copies", F.explode(F.array_distinct("entities.entity")).alias("name")
     )
-    entities = (
-        named.groupBy("name")
-        .agg(
-            F.bit_xor(F.xxhash64("content")).alias("entity"),
-            F.sum("copies").alias("entity_docs"),
-            F.count("*").alias("texts"),
-        )
-        .where(F.col("texts") >= policy.min_texts)
+    entities = named.groupBy("name").agg(
+        F.bit_xor(F.xxhash64("content")).alias("entity"), F.sum("copies").alias("entity_docs")
     )
     mentions = lookup(named, entities, "name", "inner")
     return mentions.select("content", "entity", "entity_docs").distinct()
@@ -195,23 +195,68 @@ def _generalisations(term: Column, policy: Policy) -> Column:
     return F.coalesce(F.map_from_arrays(F.lit(list(policy.broader)), chains)[term], of_number)
 
 
-def _forms_of(texts: DataFrame, policy: Policy) -> DataFrame:
-    """One row for each distinct ``form`` in a text: its terms and their generalisations."""
+def _terms(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(_TERM), 0)
+
+
+def _forms(terms: Column, policy: Policy) -> Column:
+    """The distinct terms and their generalisations."""
 
     def with_broader(terms: Column) -> Column:
         broader = F.array_compact(F.transform(terms, lambda term: _generalisations(term, policy)))
         return F.array_union(terms, F.flatten(broader))
 
-    terms = F.regexp_extract_all(F.lower("text"), F.lit(_TERM), 0)
-    return texts.withColumn("form", F.explode(bind(terms, with_broader))).drop("text")
+    return bind(terms, with_broader)
+
+
+def _forms_of(texts: DataFrame, policy: Policy) -> DataFrame:
+    """One row for each distinct ``form`` in a text."""
+    return texts.withColumn("form", F.explode(_forms(_terms(F.col("text")), policy))).drop("text")
+
+
+def _near_terms(policy: Policy) -> Column:
+    """The terms in and around the mentions of a text's ``entities``."""
+
+    def at_edges(gaps: Column) -> Column:
+        def of_gap(terms: Column, place: Column) -> Column:
+            after = F.when(place > 0, policy.near_words).otherwise(0)
+            before = F.when(place < F.size(gaps) - 1, policy.near_words).otherwise(0)
+            return F.concat(F.slice(terms, 1, after), F.slice(F.reverse(terms), 1, before))
+
+        return F.transform(gaps, of_gap)
+
+    # With the text on one line, a line break can stand for each mention.
+    line = F.replace(F.col("text"), F.lit("\n"), F.lit(" "))
+    cut = replace_spans(line, in_text_order(F.col("entities"), _KINDS), lambda _: F.lit("\n"))
+    around = bind(F.transform(F.split(cut, "\n"), _terms), at_edges)
+    return F.flatten(F.concat(around, F.transform("entities.value", _terms)))
+
+
+def _meetings(mentioning: DataFrame, policy: Policy) -> DataFrame:
+    """A row for each entity and ``form`` of a text, and whether the form ``is_near`` a mention."""
+
+    def flagged(forms: Column, is_near: bool) -> Column:
+        flag = F.lit(is_near).alias("is_near")
+        return F.transform(forms, lambda form: F.struct(form.alias("form"), flag))
+
+    def near_and_far(forms: Column, near: Column) -> Column:
+        far = F.array_except(forms, near)
+        return F.concat(flagged(F.array_intersect(forms, near), True), flagged(far, False))
+
+    both = F.array(_forms(_terms(F.col("text")), policy), _forms(_near_terms(policy), policy))
+    forms = F.inline(bind(both, lambda pair: near_and_far(pair[0], pair[1])))
+    return mentioning.select("content", "copies", "entity", "entity_docs", forms)
 
 
 def _disclosing(meetings: DataFrame, texts: DataFrame, policy: Policy) -> DataFrame:
     """The (entity, form) pairs in which the form discloses too much of the entity."""
     together = (
         meetings.groupBy("entity", "entity_docs", "form")
-        .agg(F.sum("copies").alias("shared_docs"), F.count("*").alias("texts"))
-        .where(F.col("texts") >= policy.min_texts)
+        .agg(
+            F.sum("copies").alias("shared_docs"),
+            (F.bool_or("is_near") | (F.count("*") > 1)).alias("are_related"),
+        )
+        .where("are_related")
     )
     frequencies = _forms_of(texts, policy).groupBy("form").agg(F.count("*").alias("form_docs"))
     information = F.log(F.lit(texts.count()) / F.col("entity_docs"))

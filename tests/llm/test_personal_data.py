@@ -4,6 +4,8 @@ import hashlib
 import random
 import re
 
+import pytest
+
 from cashloom.llm import queries
 from cashloom.llm.personal_data import BASE_KINDS, Policy, sanitise
 from tests.llm.support import column_by_id, documents, with_clashes
@@ -54,7 +56,7 @@ def test_disclosing_terms_are_generalised_or_removed(spark):
 
     texts = dict(rows(sanitise(docs, Policy(broader=broader)), "doc_id", "text"))
     assert texts[0] == "Note a: the musician of [REMOVED], born 198x, is [EMAIL]."
-    assert (texts[8], texts[9]) == ("A view of Tarn.", "Zither: [EMAIL]")
+    assert (texts[8], texts[9]) == ("A view of Tarn.", "[REMOVED]: [EMAIL]")
     assert list(texts.values())[10:] == others
 
     strict = Policy(everywhere=True, protected=["a view"])
@@ -64,14 +66,35 @@ def test_disclosing_terms_are_generalised_or_removed(spark):
     assert list(texts.values())[10:] == others
 
 
+@pytest.mark.parametrize("copies", [1, 300])
+def test_an_entity_of_a_single_text_is_scored(spark, copies):
+    others = [f"Write to {n} of the lane, born 198{n % 7}, at home." for n in range(20)]
+    text = "Write to Quillon of the lane,\nborn 1987, at q@example.org, Tarn."
+    masked = "Write to [REMOVED] of the lane,\nborn 198x, at [EMAIL], [REMOVED]."
+    docs = documents(spark, [text] * copies + others * copies)
+    assert set(rows(sanitise(docs).select("text").distinct())) == set(zip([masked, *others]))
+
+
+def test_a_term_far_from_the_mention_must_meet_the_entity_again(spark):
+    gap = "and so " * (Policy().near_words // 2 - 1) + "on"
+    once = f"Quillon Gorse Heath {gap} quillon@example.org {gap} Moor Fen"
+    twice = [f"Tarn {gap} {gap} bo@example.org{end}" for end in ".!"]
+    found = rows(sanitise(documents(spark, [once, *twice, *[gap] * 50])), "doc_id", "text")
+    assert [text for _, text in found] == [
+        f"[REMOVED] Gorse [REMOVED] {gap} [EMAIL] {gap} [REMOVED] Fen",
+        *(f"[REMOVED] {gap} {gap} [EMAIL]{end}" for end in ".!"),
+        *[gap] * 50,
+    ]
+
+
 def test_odd_rows(spark):
     long_runs = f"{'7' * 100_000} x {'a' * 100_000}@ a@{'b.' * 20_000}c {'1.1.1.1, ' * 3000}"
     given = [(None, None), (1, ""), *[(2, "Rare word a@b.cd")] * 3, (3, long_runs)]
     assert rows(sanitise(with_clashes(documents(spark, given))), "doc_id", "text") == [
         (None, ""),
         (1, ""),
-        *[(2, "Rare word [EMAIL]")] * 3,
-        (3, f"{'7' * 100_000} x {'a' * 100_000}@ [EMAIL] {'[IP], ' * 3000}"),
+        *[(2, "[REMOVED] [REMOVED] [EMAIL]")] * 3,
+        (3, f"[REMOVED] [REMOVED] [REMOVED]@ [EMAIL] {'[IP], ' * 3000}"),
     ]
     assert sanitise(documents(spark, [])).isEmpty()
 
