@@ -24,6 +24,7 @@ from cashloom.llm.url_filter import (
     UrlRule,
     fit_templates,
     fitting_rule,
+    holds_word,
     host_of,
     judge_urls,
     path_of,
@@ -41,6 +42,9 @@ URL_RULES = (
     UrlRule("block", "com", "/de/"),
 )
 
+# Words that hint at gambling, drug or adult spam when a host or path holds them.
+SPAM_WORDS = "casino poker bets betting jackpot pills viagra cialis porn xxx".split()
+
 
 def _in_fold(fold: int, folds: int) -> Column:
     """Whether the checksum of ``doc_id`` leaves the remainder ``fold``; never so for a null id."""
@@ -109,11 +113,14 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block each page by `URL_RULES`, else by its path template.
 
-    The URLs that the rules decide are the labels from which the templates are learned.
+    The templates are learned from a label for every URL: the verdict of its rule, or else whether
+    it holds one of the `SPAM_WORDS`. Such a word is weak evidence, and blocks no page by itself.
     """
     pages, url = read_table(spark, data_dir, "pages"), F.col("url")
-    is_blocked = fitting_rule(host_of(url), path_of(url), URL_RULES)["verdict"] == "block"
-    tree = fit_templates(pages.select("url", is_blocked.alias("bad")))
+    host, path = host_of(url), path_of(url)
+    is_blocked = fitting_rule(host, path, URL_RULES)["verdict"] == "block"
+    is_suspect = holds_word(F.concat(host, path), SPAM_WORDS)
+    tree = fit_templates(pages.select("url", F.coalesce(is_blocked, is_suspect).alias("bad")))
     return judge_urls(pages, tree, URL_RULES)
 
 

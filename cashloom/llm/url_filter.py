@@ -11,6 +11,7 @@ Each host gets a tree of its paths, built one level at a time:
 All steps are sums and joins on distinct path shapes, so a huge host is spread like any other.
 """
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
@@ -100,6 +101,12 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[UrlRule]) -> Column
     return F.coalesce(*choices, F.lit(None).cast("struct<name: string, verdict: string>"))
 
 
+def holds_word(text: Column, words: Sequence[str]) -> Column:
+    """Whether a whole run of letters is one of the ``words``, regardless of case."""
+    choice = "|".join(map(re.escape, words))
+    return text.rlike(rf"(?iu)(?<!\p{{L}})(?=\p{{L}})(?:{choice})(?!\p{{L}})")
+
+
 def _shape(path: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(path, _OPAQUE_ID, "{id}"), "[0-9]+", "{n}")
 

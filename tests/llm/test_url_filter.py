@@ -67,6 +67,21 @@ def test_empty_tables(spark):
     assert rows(judge_urls(frame(spark, PAGES, [(1, "x://a/b")]), tree), "verdict") == [("allow",)]
 
 
+def test_the_query_learns_to_block_where_no_rule_fits(spark, tmp_path):
+    # The hosts are made up for the test.
+    verdicts = {"http://news.example.net/en/casino-closes": "allow"}
+    for n in range(8):
+        verdicts[f"http://Casino-win.example.net/en/{n}"] = "block"
+        verdicts[f"http://free-bets.example.com/en/{n}"] = "block"
+        verdicts[f"http://free-bets.example.com/fr/{n}"] = "allow"
+        verdicts[f"http://news.example.net/pills/{n}"] = "block"
+        verdicts[f"http://news.example.net/en/{n}"] = "allow"
+        verdicts[f"http://alphabets.example.net/en/{n}"] = "allow"
+    frame(spark, PAGES, enumerate(verdicts)).write.parquet(f"{tmp_path}/pages.parquet")
+    found = rows(queries.url_verdicts(spark, str(tmp_path)), "page_id", "verdict")
+    assert found == list(enumerate(verdicts.values()))
+
+
 def test_the_query_follows_the_rules_without_python(spark, sample_data):
     result = queries.url_verdicts(spark, str(sample_data / "sf0.01"))
     assert not re.search("Python|Arrow|Pandas|html", plan_of(result))
