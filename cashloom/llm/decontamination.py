@@ -3,7 +3,8 @@
 Texts are compared as words, regardless of case, punctuation and spacing. A document *leaks* an
 item if some window of it is within a share of the item's length in edit distance. Hashing of CGK
 embeddings (see `cashloom.llm.cgk`) proposes windows, and the exact distance decides. The index
-goes to the documents, so the corpus is read in place and never shuffled.
+goes to the documents, so the corpus is read in place and never shuffled. Short items are matched
+word for word in the same scan.
 """
 
 import math
@@ -14,12 +15,13 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cashloom.llm.cgk import Embedding, proposals
+from cashloom.llm.cgk import Collisions, Embedding, proposals
 from cashloom.llm.corpus import id_field, pick_rows, row_key, side_table, texts_of, whole_text
-from cashloom.llm.words import normalised_words, opens_run, slices
+from cashloom.llm.words import Words, normalised_words, opens_run, place_in, scramble, slices
 
 _PROBES = 1_000
 _MAX_EMBEDDINGS = 200
@@ -35,7 +37,8 @@ class Search:
     ``max_edit_share``: the words that may be inserted, dropped or replaced, per word of the item.
     ``recall``: embeddings are added until this share of trial copies of the items is found, each
     with as many edits as allowed. Closer copies are found more often, and exact ones always.
-    ``min_words``: a shorter item, such as "Yes", is no evidence and leaks nowhere.
+    ``min_words``: a shorter item leaks only word for word, as an edit makes it another phrase.
+    Only a trivial one, such as "Yes", is no evidence and leaks nowhere.
     ``tables``, ``width``: hash tables per embedding and item size, and samples per table. Wider
     tables propose fewer false windows, which pays with many thousands of items.
     ``index_bytes``: how much benchmark text is indexed and sent to tasks at once. A larger one is
@@ -95,6 +98,44 @@ def _scan(texts: DataFrame, items: DataFrame, search: Search) -> DataFrame:
     return texts.mapInArrow(scan, f"{ids}, item_words int, edits int, end_word int")
 
 
+@dataclass(frozen=True)
+class Phrases:
+    """Finds ``items`` word for word, by the sorted ``keys`` that hash all their words.
+
+    ``prefixes`` has the sorted hashes of their first one, two or more words.
+    """
+
+    keys: np.ndarray
+    items: np.ndarray
+    prefixes: Sequence[np.ndarray]
+
+    @classmethod
+    def of(cls, words: np.ndarray, bounds: np.ndarray, items: np.ndarray) -> "Phrases":
+        """Hash the chosen ``items`` of those between ``bounds``."""
+        lengths, keys, prefixes = np.diff(bounds)[items], np.zeros(len(items), np.uint64), []
+        for step in range(lengths.max()):
+            goes_on = lengths > step
+            keys[goes_on] = scramble(keys[goes_on] + words[bounds[items[goes_on]] + step])
+            prefixes.append(np.unique(keys[goes_on]))
+        order = np.argsort(keys)
+        return cls(keys[order], items[order], prefixes)
+
+    def collisions(self, words: np.ndarray) -> Collisions:
+        """The windows of ``words`` that have the key of an item."""
+        padded, running = np.pad(words, (0, len(self.prefixes))), []
+        places, keys = np.arange(len(words)), np.zeros(len(words), np.uint64)
+        for step, prefixes in enumerate(self.prefixes):
+            keys = scramble(keys + padded[places + step])
+            is_alive = place_in(prefixes, keys) >= 0
+            places, keys = places[is_alive], keys[is_alive]
+            running.append((places, keys))
+
+        places, keys = map(np.concatenate, zip(*running))
+        order = np.argsort(keys)
+        first, end = (np.searchsorted(keys[order], self.keys, side) for side in ("left", "right"))
+        return Collisions(self.items, np.zeros_like(self.items), first, end - first, places[order])
+
+
 @dataclass(frozen=True)
 class ItemIndex:
     """Items as word hashes between ``bounds``, the edits ``allowed`` in each, and hash tables."""
@@ -104,17 +145,23 @@ class ItemIndex:
     bounds: np.ndarray
     allowed: np.ndarray
     embeddings: Sequence[Embedding]
+    phrases: Phrases | None
 
     @classmethod
     def of(cls, items: pa.Table, search: Search) -> "ItemIndex":
         """Index (item_id, text) rows with as many embeddings as the wanted recall takes."""
-        counts = normalised_words(items["text"].combine_chunks()).counts
-        items = items.take(np.flatnonzero(counts >= max(search.min_words, search.width)))
+        given = normalised_words(items["text"].combine_chunks())
+        is_long = given.counts >= max(search.min_words, search.width)
+        long, short = np.flatnonzero(is_long), np.flatnonzero(~is_long & ~_is_trivial(given))
+        items, cut = items.take(np.concatenate([long, short])), len(long)
         split = normalised_words(items["text"].combine_chunks())
         words, bounds = split.hashes(), split.bounds
         allowed = (split.counts * search.max_edit_share + 1e-9).astype(int)
-        embeddings = list(_enough_embeddings(words, bounds, allowed, search)) if len(items) else []
-        return cls(items["item_id"].combine_chunks(), words, bounds, allowed, embeddings)
+        allowed[cut:] = 0
+        embedded = words[: bounds[cut]], bounds[: cut + 1], allowed[:cut]
+        embeddings = list(_enough_embeddings(*embedded, search)) if cut else []
+        phrases = Phrases.of(words, bounds, np.arange(cut, len(items))) if len(short) else None
+        return cls(items["item_id"].combine_chunks(), words, bounds, allowed, embeddings, phrases)
 
     def leaks(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
         """The (document, item, edits, end) of each leak in the documents between ``bounds``."""
@@ -133,6 +180,8 @@ class ItemIndex:
     def _regions(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[list[int]]:
         """The (document, item, start, end) of stretches that hold all the proposed windows."""
         found = [embedding.collisions(words) for embedding in self.embeddings]
+        if self.phrases is not None:
+            found.append(self.phrases.collisions(words))
         for windows in proposals(found, BATCH_WINDOWS):
             yield from self._joined(windows, bounds)
 
@@ -151,6 +200,12 @@ class ItemIndex:
         return regions[is_first].tolist()
 
 
+def _is_trivial(items: Words) -> np.ndarray:
+    """Whether each item is one word or, as a word of an unspaced script is, up to three letters."""
+    letters = pc.utf8_length(items.distinct).to_numpy()[items.codes]
+    return (items.counts <= 1) | (np.bincount(items.owners(), letters, len(items.counts)) <= 3)
+
+
 def _enough_embeddings(
     words: np.ndarray, bounds: np.ndarray, allowed: np.ndarray, search: Search
 ) -> Iterator[Embedding]:

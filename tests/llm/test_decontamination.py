@@ -79,6 +79,27 @@ def test_items_with_one_opening_are_verified_in_bounded_batches(monkeypatch):
         assert sorted(index.leaks(texts.hashes(), texts.bounds)) == [(1, 7, 0, 40), (1, 299, 0, 81)]
 
 
+def test_short_items_leak_word_for_word(spark):
+    items = ["Who wrote the Ballad of Tarn?", "Define entropy", "谁写了红楼梦", "Yes", "是的"]
+    items.append(" ".join(prose(1, 20)))
+    texts = ["So, WHO wrote the ballad of Tarn", "Who wrote the Ballad of Fen?", "Yes, 是的: define"]
+    texts += ["entropy", f"{items[5]} define entropy", "问：谁写了红楼梦？"]
+    docs, benchmark = documents(spark, texts).coalesce(1), frame(spark, ITEMS, enumerate(items))
+    leaks = rows(find_leaks(docs, benchmark))
+    assert leaks == [(0, 0, 6, 0, 7), (4, 1, 2, 0, 22), (4, 5, 20, 0, 20), (5, 2, 6, 0, 7)]
+    assert rows(drop_contaminated(docs, benchmark), "doc_id") == [(1,), (2,), (3,)]
+
+
+def test_short_items_match_brute_force():
+    items = [" ".join(prose(n, 2 + n % 6, 6)) for n in range(90)]
+    texts = [" ".join(prose(100 + n, n, 6)) for n in range(60)]
+    index = ItemIndex.of(pa.table({"item_id": range(90), "text": items}), Search())
+    words = normalised_words(pa.array(texts))
+    found = sorted(leak[:2] for leak in index.leaks(words.hashes(), words.bounds))
+    pairs = np.ndindex(len(texts), len(items))
+    assert found and found == [(n, m) for n, m in pairs if f" {items[m]} " in f" {texts[n]} "]
+
+
 def test_odd_rows_and_a_benchmark_in_several_parts(spark):
     question, chinese = "Which café is the oldest in all of the town?", "哪一家咖啡馆是全城最古老的"
     items = [(1, question), (None, chinese), (2, None), (3, ""), (4, "Yes"), (1, question)]
