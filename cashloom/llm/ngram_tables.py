@@ -7,22 +7,23 @@ number of a row of tallies. Rare n-grams share a few such rows, and a directory
 leading bytes of the keys, so an entry takes about eight bytes.
 """
 
+import fcntl
 import io
+import uuid
 from collections.abc import Callable, Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
 from cashloom.llm.words import opens_run, place_in, scramble
 from cashloom.sources.filesystem import Folder
-from cashloom.sources.task_files import write_file
+from cashloom.sources.task_files import copy_file, write_file
 
 # The ids that no word has.
 UNKNOWN, BEGIN = 0, 1
@@ -38,12 +39,16 @@ _COMPLETE = "_SUCCESS"
 
 @dataclass(frozen=True)
 class Layout:
-    """Where a model lies, and into how many shards, as powers of two, its tables are cut."""
+    """Where a model lies, and into how many shards, as powers of two, its tables are cut.
+
+    ``tag`` keeps its cached files apart from those of any other model, even of the same folder.
+    """
 
     folder: str
     word_shard_bits: int
     gram_shard_bits: int = 0
     id_bits: int = 32
+    tag: str = field(default_factory=lambda: uuid.uuid4().hex)
 
     @property
     def is_mounted(self) -> bool:
@@ -51,19 +56,12 @@ class Layout:
         return self.folder.startswith("file:")
 
     def table(self, order: int | None = None) -> str:
-        """The subfolder of the n-grams of an ``order``, or else of the vocabulary.
-
-        Spark knows what it hands out by name alone, so no two models share such a name.
-        """
-        model = xxhash.xxh3_64_hexdigest(self.folder.encode())
-        return f"{order}-grams-{model}" if order else f"words-{model}"
+        """The subfolder of the n-grams of an ``order``, or else of the vocabulary."""
+        return f"{order}-grams" if order else "words"
 
     def publish(self, spark: SparkSession, table: str) -> None:
-        """Mark a table as complete. Unless it is mounted, have Spark copy it to the executors."""
-        folder = Folder(spark, f"{self.folder}/{table}")
-        folder.publish_text(_COMPLETE, "")
-        if not self.is_mounted:
-            spark.sparkContext.addFile(folder.uri, recursive=True)
+        """Mark a table as complete."""
+        Folder(spark, f"{self.folder}/{table}").publish_text(_COMPLETE, "")
 
     def word_shards(self, hashes: np.ndarray) -> np.ndarray:
         return _top_bits(hashes, self.word_shard_bits)
@@ -173,22 +171,38 @@ def write_grams(
 
 
 class MappedTables:
-    """A task's view of a model. Pages are read on demand and shared by a machine's workers."""
+    """A task's view of a model. Pages are read on demand and shared by a machine's workers.
+
+    Unless the model is mounted, a file is copied to the executor when a task first needs it. The
+    copies lie among the application's own files, and go when those do.
+    """
 
     def __init__(self, layout: Layout):
         self._layout = layout
         if layout.is_mounted:
             self._root = layout.folder.removeprefix("file:")
         else:
-            self._root = SparkFiles.getRootDirectory()
+            self._root = Path(SparkFiles.getRootDirectory(), f"ngrams-{layout.tag}").resolve()
         self._array = lru_cache(_OPEN_FILES)(self._map)
 
     def _map(self, name: str) -> np.ndarray | None:
         """None for a shard that nothing fell into."""
         path = Path(self._root, f"{name}.npy")
-        if not path.with_name(_COMPLETE).exists():
+        if not self._fetch(path.with_name(_COMPLETE)):
             raise FileNotFoundError(f"this executor cannot see the model in {self._layout.folder}")
-        return np.load(path, mmap_mode="r").view(np.ndarray) if path.exists() else None
+        return np.load(path, mmap_mode="r").view(np.ndarray) if self._fetch(path) else None
+
+    def _fetch(self, path: Path) -> bool:
+        """Have a file of the model at hand. False if the model has no such file."""
+        if not (self._layout.is_mounted or path.exists()):
+            path.parent.mkdir(parents=True, exist_ok=True)
+            # An executor's workers want the same files at the same time. One copies, the rest wait.
+            with open(f"{path}.lock", "a") as lock:
+                fcntl.flock(lock, fcntl.LOCK_EX)
+                if not path.exists():
+                    name = path.relative_to(self._root).as_posix()
+                    copy_file(self._layout.folder, name, f"file:{self._root}")
+        return path.exists()
 
     def words(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The id and training count of each word; `UNKNOWN` and 0 for a new one."""

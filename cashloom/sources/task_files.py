@@ -144,6 +144,15 @@ def _file_entry(path: str, info: fs.FileInfo) -> dict:
     return {"path": path, "is_folder": False, "size_bytes": info.size, "modified_ms": modified_ms}
 
 
+def copy_file(root_uri: str, path: str, target_uri: str) -> None:
+    """Copy a file, if it exists, to the same path under another root, where it appears whole."""
+    system, root = _connect(root_uri)
+    source = _inside(root, path)
+    if system.get_file_info(source).type != fs.FileType.NotFound:
+        with system.open_input_stream(source, compression=None) as stream:
+            write_file(target_uri, path, iter(lambda: stream.read(_BATCH_BYTES), b""))
+
+
 def read_ranges(
     root_uri: str, batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]
 ) -> Iterator[pa.Array]:

@@ -5,11 +5,13 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 from pyarrow import fs
+from pyspark import SparkContext, SparkFiles
 
 from cashloom.llm import queries
 from cashloom.llm.language_model import fit_language_model, score_documents
-from cashloom.llm.ngram_tables import BEGIN, UNKNOWN, Layout, MappedTables
+from cashloom.llm.ngram_tables import BEGIN, UNKNOWN, Layout, MappedTables, write_words
 from cashloom.sources import task_files
+from cashloom.sources.filesystem import Folder
 from tests.llm.support import column_by_id, documents, plain_words, prose, with_clashes
 from tests.support.tables import rows
 
@@ -97,6 +99,26 @@ def test_a_model_in_an_unmounted_folder_scores_the_same(spark, tmp_path, unmount
     assert unmounted == mounted
 
 
+def test_a_task_copies_only_the_shards_it_needs(spark, tmp_path, unmounted_folder, monkeypatch):
+    cache = tmp_path / "cache"
+    monkeypatch.delattr(SparkContext, "addFile")
+    monkeypatch.setattr(SparkFiles, "getRootDirectory", lambda: str(cache))
+    layout = Layout(Folder(spark, f"{unmounted_folder}/model").uri, 2)
+    hashes = np.arange(3, dtype=np.uint64) << np.uint64(62)
+    for shard in (0, 1):
+        write_words(layout, shard, hashes[[shard]], np.array([7]))
+    with pytest.raises(FileNotFoundError, match="cannot see the model"):
+        MappedTables(layout).words(hashes)
+
+    layout.publish(spark, layout.table())
+    assert MappedTables(layout).words(hashes[1:])[1].tolist() == [7, 0]
+    assert sorted(path.name for path in cache.rglob("*.npy")) == ["1.keys.npy", "1.values.npy"]
+
+    write_words(layout, 1, hashes[[1]], np.array([9]))
+    assert MappedTables(layout).words(hashes[[1]])[1].tolist() == [7]
+    assert MappedTables(Layout(layout.folder, 2)).words(hashes[[1]])[1].tolist() == [9]
+
+
 def test_a_model_out_of_reach_is_not_taken_for_an_empty_one(tmp_path):
     with pytest.raises(FileNotFoundError, match="cannot see the model"):
         MappedTables(Layout(f"file:{tmp_path}", 0)).words(np.ones(1, np.uint64))
