@@ -4,6 +4,8 @@ People repeat themselves: the same wrong code, a relative's phone, the same odd
 of lines whose payer is known keeps the usual payer behind each such clue. The directories add
 the owners of codes that are a slip of the finger away, and the last holder of the phone. A
 regression learns from lines that clerks resolved by hand how far to trust each kind of evidence.
+
+The memory, the directories and the evidence all grow with the customers, so none is broadcast.
 """
 
 from dataclasses import dataclass
@@ -16,7 +18,7 @@ from cashloom.functions.text import clean_code
 from cashloom.models.logistic import Logistic
 from cashloom.operators import payers
 from cashloom.operators.allocation import LINE_KEY
-from cashloom.operators.joins import lookup, salted_join
+from cashloom.operators.joins import lookup, salted_join, shuffled
 from cashloom.operators.similarity import swapped_neighbours
 from cashloom.reports.suspense import customers_near
 from cashloom.session import materialize
@@ -51,7 +53,9 @@ class PayerMatcher:
     ) -> "PayerMatcher":
         """Learn from the ``lines`` that have a payer and save the model in a new ``folder``."""
         spark = lines.sparkSession
-        known = lookup(lines, customers.select("customer_id"), "customer_id", "left_semi")
+        existing = shuffled(customers.select("customer_id"))
+        with_payer = lines.where("customer_id IS NOT NULL").drop("processed", "err_message")
+        known = materialize(lookup(with_payer, existing, "customer_id", "left_semi"))
         _remember(known, _ONE_MEMORY).write.parquet(f"{folder}/memory")
 
         # No line may vouch for itself, so each half of the files is scored by the other's memory.
@@ -59,7 +63,7 @@ class PayerMatcher:
         hard = materialize(payers.unmatched(known, customers, phone_services))
         memory = _remember(known, fold=half)
         evidence = _evidence(hard, memory, f"NOT {half}", customers, phone_services)
-        examples = evidence.join(hard, list(LINE_KEY)).withColumn(
+        examples = evidence.join(shuffled(hard), list(LINE_KEY)).withColumn(
             "is_payer", F.col("candidate") == F.col("customer_id")
         )
         _UNTRAINED.fitted_to(examples, "is_payer").save(Folder(spark, folder))
@@ -83,7 +87,7 @@ class PayerMatcher:
                 F.max("confidence").alias("confidence"),
             )
         )
-        return hard.join(best, list(LINE_KEY), "left")
+        return hard.join(shuffled(best), list(LINE_KEY), "left")
 
 
 def quality(suggested: DataFrame, customers: DataFrame) -> dict[str, int]:
@@ -94,7 +98,7 @@ def quality(suggested: DataFrame, customers: DataFrame) -> dict[str, int]:
         .groupBy("typed")
         .agg(F.expr("min_by(customer_id, struct(distance, customer_id)) AS nearest_id"))
     )
-    hits = lookup(known, nearest, "typed").selectExpr(
+    hits = lookup(known, shuffled(nearest), "typed").selectExpr(
         "count(*) AS lines",
         "count_if(suggested_id = customer_id) AS model_hits",
         "count_if(nearest_id = customer_id) AS baseline_hits",
@@ -134,13 +138,13 @@ def _look_up(hard: DataFrame, customers: DataFrame, phone_services: DataFrame) -
     swaps = hard.select("typed", F.explode(swapped_neighbours("typed")).alias("custcode"))
     services = phone_services.where("customer_id IS NOT NULL")
     last_holders = (
-        lookup(services, hard.select("dn_num").distinct(), "dn_num", "left_semi")
+        lookup(services, shuffled(hard.select("dn_num").distinct()), "dn_num", "left_semi")
         .groupBy("dn_num")
         .agg(F.expr("max(struct(cs_deactiv_date, customer_id)).customer_id AS customer_id"))
     )
     found = {
         "near_code": customers_near(hard, owners),
-        "swapped_code": lookup(swaps.distinct(), owners, "custcode", "inner"),
+        "swapped_code": lookup(swaps.distinct(), shuffled(owners), "custcode", "inner"),
         "former_phone": last_holders,
     }
     listed = [
@@ -149,7 +153,7 @@ def _look_up(hard: DataFrame, customers: DataFrame, phone_services: DataFrame) -
     ]
     fits = materialize(reduce(DataFrame.unionByName, listed).dropna().distinct())
     shares = fits.groupBy("kind", "clue").agg((1 / F.count("*")).alias("strength"))
-    return lookup(fits, shares, ["kind", "clue"])
+    return lookup(fits, shuffled(shares), ["kind", "clue"])
 
 
 def _evidence(
@@ -158,12 +162,13 @@ def _evidence(
     """Per line and existing ``candidate``, the strength of each kind of clue."""
     hard = hard.withColumn("typed", clean_code("custcode"))
     to_recall = _with_clues(hard, _REMEMBERED_CLUES, *LINE_KEY, f"{fold} AS fold")
-    recalled = lookup(to_recall, memory, ["fold", "kind", "clue"], "inner").drop("fold")
+    recalled = lookup(to_recall, shuffled(memory), ["fold", "kind", "clue"], "inner").drop("fold")
     to_look_up = _with_clues(hard, _DIRECTORY_CLUES, *LINE_KEY)
     leads = _look_up(hard, customers, phone_services)
-    votes = recalled.unionByName(salted_join(to_look_up, leads, ["kind", "clue"]))
+    votes = recalled.unionByName(salted_join(shuffled(to_look_up), leads, ["kind", "clue"]))
+    existing = shuffled(customers.selectExpr("customer_id AS candidate"))
     return (
-        lookup(votes, customers.selectExpr("customer_id AS candidate"), "candidate", "left_semi")
+        lookup(votes, existing, "candidate", "left_semi")
         .groupBy(*LINE_KEY, "candidate")
         .agg(*(F.expr(f"max(IF(kind = '{kind}', strength, 0)) AS {kind}") for kind in _CLUES))
     )

@@ -17,6 +17,15 @@ MAX_BROADCAST_KEYS = 1_000_000
 MAX_UNSALTED_PARTNERS = 1_000
 
 
+def shuffled(table: DataFrame) -> DataFrame:
+    """Make the next join of ``table`` shuffle both sides, so that neither passes the driver.
+
+    Spark decides on a broadcast from compressed bytes, and takes no account of exploded rows. So a
+    few columns of a table that grows with the business can look small and take a gigabyte.
+    """
+    return table.hint("merge")
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left"
 ) -> DataFrame:

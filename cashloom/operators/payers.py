@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cashloom.operators.joins import lookup
+from cashloom.operators.joins import lookup, shuffled
 from cashloom.settings import Settings
 
 UNRESOLVED = "customer_id IS NULL AND processed IS NULL"
@@ -69,6 +69,6 @@ def resolve(lines: DataFrame, customers: DataFrame, phone_services: DataFrame) -
 
 def unmatched(lines: DataFrame, customers: DataFrame, phone_services: DataFrame) -> DataFrame:
     """The lines for which `resolve` finds nobody, with their ``dn_num``."""
-    no_code = lookup(lines, code_directory(customers), "custcode", "left_anti")
+    no_code = lookup(lines, shuffled(code_directory(customers)), "custcode", "left_anti")
     dialled = no_code.withColumn("dn_num", full_number())
-    return lookup(dialled, phone_directory(phone_services), "dn_num", "left_anti")
+    return lookup(dialled, shuffled(phone_directory(phone_services)), "dn_num", "left_anti")

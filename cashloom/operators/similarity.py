@@ -5,7 +5,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cashloom.operators.joins import lookup, salted_join
+from cashloom.operators.joins import lookup, salted_join, shuffled
 from cashloom.operators.running import Sweep, numbered, position, running
 from cashloom.session import materialize
 
@@ -29,7 +29,7 @@ def within_one_edit(typed: DataFrame, known: DataFrame) -> DataFrame:
     too_long = F.transform(replaced, lambda cut: cut.withField("gap", F.lit(0)))
     probes = _texts(typed).select("typed", F.inline(F.concat(equal_or_short, replaced, too_long)))
     return (
-        probes.join(index, ["gap", "rest"])
+        probes.join(shuffled(index), ["gap", "rest"])
         .selectExpr("typed", "known", "IF(typed = known, 0, 1) AS distance")
         .distinct()
     )

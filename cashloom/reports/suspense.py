@@ -11,7 +11,7 @@ from cashloom.functions.text import clean_code
 from cashloom.operators import payers
 from cashloom.operators.allocation import LINE_KEY
 from cashloom.operators.duplicates import in_status
-from cashloom.operators.joins import lookup, salted_join
+from cashloom.operators.joins import lookup, salted_join, shuffled
 from cashloom.operators.similarity import within_one_edit
 from cashloom.session import materialize
 
@@ -58,7 +58,7 @@ def customers_near(typed: DataFrame, customers: DataFrame) -> DataFrame:
     """For cleaned ``typed`` codes, each customer whose cleaned code is at most one edit away."""
     known = customers.select(clean_code("custcode").alias("known"), "customer_id")
     near = within_one_edit(typed.select("typed"), known.select("known"))
-    return salted_join(near, known, "known").select("typed", "customer_id", "distance")
+    return salted_join(shuffled(near), known, "known").select("typed", "customer_id", "distance")
 
 
 def suggestions_by_code(

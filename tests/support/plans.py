@@ -1,9 +1,11 @@
 """Looking at the plans that Spark makes."""
 
 import io
-from contextlib import redirect_stdout
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
+from unittest.mock import patch
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def plan_of(result: DataFrame) -> str:
@@ -11,3 +13,20 @@ def plan_of(result: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         result.explain("formatted")
     return printed.getvalue()
+
+
+@contextmanager
+def stored_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """Gathers the plan of everything that is checkpointed or written inside the block."""
+    kind, plans = type(spark.range(0)), []
+
+    def recording(store):
+        def record(rows: DataFrame):
+            plans.append(plan_of(rows))
+            return store(rows)
+
+        return record
+
+    checkpoint, write = recording(kind.checkpoint), property(recording(kind.write.fget))
+    with patch.multiple(kind, checkpoint=checkpoint, write=write):
+        yield plans
