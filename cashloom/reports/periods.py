@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from cashloom import codes
 from cashloom.functions.columns import month_label
 from cashloom.functions.money import money, or_zero, total
-from cashloom.operators.joins import lookup
+from cashloom.operators.joins import lookup, shuffled
 from cashloom.operators.posting import receipt_channel
-from cashloom.session import as_scratch_table, materialize
+from cashloom.session import as_scratch_table, materialize, shuffle_partitions
 
 _UNKNOWN = "unknown"
 
@@ -48,8 +48,10 @@ def roll_forward(
         .agg(F.collect_list(F.struct("month", "amount")).alias("paid"))
     )
     sums = [F.sum(name).alias(name) for name in ("billed", "collected", "opened")]
+    # These rows compress tenfold, so partitions merged by their shuffled size would be too large.
     movements = (
-        invoices.join(payments, "ohxact", "left")
+        invoices.repartition(shuffle_partitions(ledger.sparkSession), "ohxact")
+        .join(shuffled(payments), "ohxact", "left")
         .select("account", F.inline(_movements(F.coalesce("paid", F.array()))))
         .groupBy("account", "month")
         .agg(F.struct(*sums).alias("sums"))
@@ -150,4 +152,4 @@ def _applied_cash(receipts: DataFrame, cash_details: DataFrame) -> DataFrame:
     """The (ohxact, cadamt_gl, caentdate, channel) of the cash details whose receipt exists."""
     dated = receipts.select("caxact", "caentdate", receipt_channel().alias("channel"))
     details = cash_details.selectExpr("cadxact AS caxact", "cadoxact AS ohxact", "cadamt_gl")
-    return lookup(details, dated, "caxact", "inner").drop("caxact")
+    return lookup(details, shuffled(dated), "caxact", "inner").drop("caxact")
