@@ -17,6 +17,8 @@ DELETED = "deleted"
 VERSION = "store_version"
 # The Parquet file that a row was read from.
 FILE = "_metadata.file_path"
+# The row's position in that file, from 0.
+POSITION = "_metadata.row_index"
 
 
 @dataclass(frozen=True)
@@ -87,8 +89,10 @@ def read_table(spark: SparkSession, name: str, files: TableFiles) -> DataFrame:
     rows = read_unchanged(spark, name, files)
     if not files.changes:
         return rows
+    changes = read_changes(spark, name, files.changes)
     # A store counts the changes that it keeps beside a table, and keeps only a bounded number.
-    return with_changes(name, rows, read_changes(spark, name, files.changes), are_few=True)
+    unchanged = rows.join(F.broadcast(changes), list(TABLES[name].key), "left_anti")
+    return unchanged.unionByName(as_rows(changes))
 
 
 def read_unchanged(
@@ -100,7 +104,8 @@ def read_unchanged(
 ) -> DataFrame:
     """A table's rows before its changes, from all its files or ``only`` some.
 
-    ``columns``, all by default, may include `FILE`. Files that are left out are never opened.
+    ``columns``, all by default, may include `FILE` and `POSITION`. Files that are left out are
+    never opened.
     """
     table = TABLES[name]
     # The export is read by itself, as its own folder is what makes sense of its partitions.
@@ -140,8 +145,6 @@ def read_changes(spark: SparkSession, name: str, paths: Sequence[str]) -> DataFr
     return changes.withColumn("newest", newest).where(f"{VERSION} = newest").drop("newest")
 
 
-def with_changes(name: str, rows: DataFrame, changes: DataFrame, are_few: bool) -> DataFrame:
-    """A table's ``rows`` after ``changes`` have replaced, added or removed theirs by key."""
-    key = list(TABLES[name].key)
-    unchanged = rows.join(F.broadcast(changes) if are_few else changes, key, "left_anti")
-    return unchanged.unionByName(changes.where(~F.col(DELETED)).drop(DELETED, VERSION))
+def as_rows(changes: DataFrame) -> DataFrame:
+    """The table rows that ``changes`` leave under their keys."""
+    return changes.where(~F.col(DELETED)).drop(DELETED, VERSION)

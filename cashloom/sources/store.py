@@ -17,19 +17,22 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from cashloom.operators.joins import shuffled
+from cashloom.operators.marks import Marks
 from cashloom.schemas import TABLES
-from cashloom.session import concurrently
+from cashloom.session import concurrently, materialize
 from cashloom.sources.filesystem import Folder
 from cashloom.sources.snapshot import (
     DELETED,
     FILE,
+    POSITION,
     VERSION,
     Snapshot,
     TableFiles,
+    as_rows,
     read_changes,
     read_unchanged,
     retired_files,
-    with_changes,
 )
 
 # Up to this many changed rows are kept beside a table and applied on reading, so that a small
@@ -173,12 +176,21 @@ class Store:
         return files
 
     def _fold(self, name: str, files: TableFiles) -> TableFiles:
-        """Apply the changes for good. Files without a changed key stay as they are."""
-        changes = read_changes(self.spark, name, files.changes)
-        touched = _touched_files(name, files, changes)
-        old_rows = read_unchanged(self.spark, name, files, only=touched)
-        new_rows = with_changes(name, old_rows, changes, are_few=False)
-        part = self._write(name, _in_ranges(name, new_rows))
+        """Apply the changes for good. Files without a changed key stay as they are.
+
+        The others are copied without their outdated rows.
+        """
+        key = TABLES[name].key
+        *earlier, last = files.changes
+        changed = self.spark.read.schema(TABLES[name].ddl).parquet(*files.changes).select(*key)
+        touched, kept = _touched_files(name, files, changed)
+        latest = read_changes(self.spark, name, [last])
+        if earlier:
+            older = read_changes(self.spark, name, earlier)
+            same_key = [older[column].eqNullSafe(latest[column]) for column in key]
+            standing = as_rows(older.join(shuffled(latest), same_key, "left_anti"))
+            kept = kept.unionByName(_sorted(name, standing))
+        part = self._write_unsorted(name, kept.unionByName(as_rows(latest)))
         # The list lies beside the data, so that later commits only repeat its name.
         retired = json.dumps([*retired_files(self.spark, files), *touched], indent=1)
         Folder(self.spark, part).publish_text(_RETIRED_LIST, retired)
@@ -194,9 +206,11 @@ class Store:
         return path, measured["count"], measured["highest"]
 
     def _write(self, name: str, rows: DataFrame) -> str:
+        return self._write_unsorted(name, _sorted(name, rows))
+
+    def _write_unsorted(self, name: str, rows: DataFrame) -> str:
         path = f"{self.root}/{name}/v{self.version + 1}-{uuid.uuid4().hex}"
-        order = TABLES[name].clustered
-        (rows.sortWithinPartitions(order) if order else rows).write.parquet(path)
+        rows.write.parquet(path)
         return path
 
     def _publish(self, files: Mapping[str, TableFiles], runs: dict[str, int]) -> None:
@@ -237,21 +251,39 @@ def _with_id(files: TableFiles, new_id: int | None) -> TableFiles:
     return replace(files, last_id=max(files.last_id, new_id))
 
 
+def _sorted(name: str, rows: DataFrame) -> DataFrame:
+    order = TABLES[name].clustered
+    return rows.sortWithinPartitions(order) if order else rows
+
+
 def _in_ranges(name: str, rows: DataFrame) -> DataFrame:
     """Give each file of a large rewrite its own range of the table's clustered column."""
     order = TABLES[name].clustered
     return rows.repartitionByRange(order, *TABLES[name].key) if order else rows
 
 
-def _touched_files(name: str, files: TableFiles, changes: DataFrame) -> list[str]:
-    """The files that hold a changed key. Only keys from the lowest changed one on are read."""
+def _touched_files(name: str, files: TableFiles, keys: DataFrame) -> tuple[list[str], DataFrame]:
+    """The files that hold any of the ``keys``, and the other rows of those files.
+
+    Only keys and positions are shuffled, from the lowest of the ``keys`` on.
+    """
+    spark, key, columns = keys.sparkSession, keys.columns, list(TABLES[name].types)
     if not (files.export or files.parts):
-        return []
-    key = list(TABLES[name].key)
-    located = read_unchanged(changes.sparkSession, name, files, [*key, f"{FILE} AS file"])
-    recent = located.where(F.col(key[0]) >= changes.agg(F.min(key[0])).scalar())
-    touched = recent.join(changes, key, "left_semi").select("file").distinct()
-    return sorted(row.file for row in touched.collect())
+        return [], read_unchanged(spark, name, files)
+    with_place = [*columns, f"{FILE} AS file", f"{POSITION} AS position"]
+    stored = read_unchanged(spark, name, files, with_place)
+    # A path is many times as long as a key, so a number stands in for it.
+    numbers = materialize(
+        stored.select("file").distinct().withColumn("file_no", F.monotonically_increasing_id())
+    )
+    outdated = Marks.of(
+        stored.where(F.col(key[0]) >= keys.agg(F.min(key[0])).scalar())
+        .join(F.broadcast(numbers), "file")
+        .join(shuffled(keys), key)
+    )
+    touched = sorted(row.file for row in numbers.join(outdated.files, "file_no").collect())
+    old_rows = read_unchanged(spark, name, files, with_place, only=touched)
+    return touched, outdated.unmarked(old_rows.join(F.broadcast(numbers), "file")).select(*columns)
 
 
 def _version_log(spark: SparkSession, root: str) -> Folder:
