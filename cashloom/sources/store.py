@@ -44,6 +44,8 @@ MAX_CHANGE_FOLDERS = 30
 # Changes whenever a version file or a stored table can no longer be read as before.
 _FORMAT = 2
 _RETIRED_LIST = "_retired.json"
+# Every version's files are kept, so they are packed more tightly than Spark does by default.
+_COMPRESSION = "zstd"
 _LOG = logging.getLogger(__name__)
 
 
@@ -210,7 +212,7 @@ class Store:
 
     def _write_unsorted(self, name: str, rows: DataFrame) -> str:
         path = f"{self.root}/{name}/v{self.version + 1}-{uuid.uuid4().hex}"
-        rows.write.parquet(path)
+        rows.write.parquet(path, compression=_COMPRESSION)
         return path
 
     def _publish(self, files: Mapping[str, TableFiles], runs: dict[str, int]) -> None:

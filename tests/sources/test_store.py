@@ -2,6 +2,7 @@ from dataclasses import replace
 from pathlib import Path
 from urllib.parse import unquote, urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -128,3 +129,10 @@ def test_a_store_is_created_once_and_before_use(store, tmp_path):
         Store.create(store.root, store.snapshot)
     with pytest.raises(FileNotFoundError):
         Store(store.spark, str(tmp_path))
+
+
+def test_stored_files_are_tightly_packed(store):
+    store.commit(TONIGHT, append={"ledger": invoices(store, {3: 30})})
+    files = Path(urlparse(store.root).path).rglob("*.parquet")
+    filled = [footer for footer in map(pq.read_metadata, files) if footer.num_rows]
+    assert {footer.row_group(0).column(0).compression for footer in filled} == {"ZSTD"}
