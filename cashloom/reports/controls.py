@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cashloom.functions.money import total
-from cashloom.operators.joins import lookup
+from cashloom.operators.joins import lookup, shuffled
 from cashloom.operators.ledger import open_rows
 from cashloom.sources.snapshot import Snapshot
 
@@ -40,15 +40,11 @@ def reconcile_postings(before: Snapshot, after: Snapshot) -> DataFrame:
 def _books(tables: Snapshot, sign: int) -> DataFrame:
     """All four records as rows per customer, signed so that two snapshots add up to the change."""
     receipts = tables["receipts"]
-    details = (
-        tables["cash_details"]
-        .groupBy(F.col("cadxact").alias("caxact"))
-        .agg(F.sum("cadamt_gl").alias("cadamt_gl"))
-    )
+    details = tables["cash_details"].selectExpr("cadxact AS caxact", "cadamt_gl")
     records = [
         ("received", receipts, "cachkamt"),
         ("received", tables["reversals"], "-amount"),
-        ("allocated", lookup(details, receipts, "caxact"), "cadamt_gl"),
+        ("allocated", lookup(details, shuffled(receipts), "caxact"), "cadamt_gl"),
         ("allocated", tables["reversals"], "-restored"),
         ("ledger_fall", open_rows(tables["ledger"]), "-ohopnamt_gl"),
         ("balance_fall", tables["customers"], "-cscurbalance"),
