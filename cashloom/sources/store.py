@@ -180,7 +180,8 @@ class Store:
     def _fold(self, name: str, files: TableFiles) -> TableFiles:
         """Apply the changes for good. Files without a changed key stay as they are.
 
-        The others are copied without their outdated rows.
+        The others are copied without their outdated rows. The last folder of changes, the only one
+        that can be large, becomes a part of the table where it lies, unless it holds deletions.
         """
         key = TABLES[name].key
         *earlier, last = files.changes
@@ -192,12 +193,17 @@ class Store:
             same_key = [older[column].eqNullSafe(latest[column]) for column in key]
             standing = as_rows(older.join(shuffled(latest), same_key, "left_anti"))
             kept = kept.unionByName(_sorted(name, standing))
-        part = self._write_unsorted(name, kept.unionByName(as_rows(latest)))
+        parts = list(files.parts)
+        if latest.where(f"{DELETED} IS NOT FALSE").isEmpty():
+            parts.append(last)
+        else:
+            kept = kept.unionByName(as_rows(latest))
+        part = self._write_unsorted(name, kept)
         # The list lies beside the data, so that later commits only repeat its name.
         retired = json.dumps([*retired_files(self.spark, files), *touched], indent=1)
         Folder(self.spark, part).publish_text(_RETIRED_LIST, retired)
         return TableFiles(
-            files.export, [*files.parts, part], f"{part}/{_RETIRED_LIST}", last_id=files.last_id
+            files.export, [*parts, part], f"{part}/{_RETIRED_LIST}", last_id=files.last_id
         )
 
     def _write_measured(self, name: str, rows: DataFrame) -> tuple[str, int, int | None]:

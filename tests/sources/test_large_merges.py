@@ -44,3 +44,8 @@ def test_exactly_the_changed_rows_are_replaced(store, monkeypatch, max_blocks):
     assert not store.snapshot.files["ledger"].changes
     expected = {n: 10 if n % 7 else 7 for n in INVOICES if n % 14} | dict.fromkeys(INVOICES[::3], 3)
     assert rows(store["ledger"], "ohxact", "ohopnamt_gl") == sorted(expected.items())
+
+
+def test_changed_rows_are_written_once(spark, store):
+    store.commit(TONIGHT, merge={"ledger": lowered(store, "ohxact % 3 = 0", 0)})
+    assert spark.read.parquet(f"{store.root}/ledger/v*").count() == len(INVOICES)
