@@ -19,20 +19,35 @@ from cashloom.llm.toxicity import drop_toxic
 from cashloom.llm.vocabulary import Vocabulary
 from cashloom.session import as_scratch_table, scratch_folder, tune
 
+_BATCH_BYTES_OPTION = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 2**20
+
+
+def _bound_batches(spark: SparkSession) -> None:
+    """Have Spark hand Python workers little at a time, unless the session says how much.
+
+    Batches are buffered outside the executor's heap. A worker needs many times their size, and
+    keeps that memory through the later stages. A batch ends between rows, so no text is cut.
+    """
+    if spark.conf.get(_BATCH_BYTES_OPTION, None) is None:
+        spark.conf.set(_BATCH_BYTES_OPTION, _BATCH_BYTES)
+
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier, trained on the folder's labelled documents, finds toxic."""
+    _bound_batches(spark)
     return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of copies that share 80% of their five-word shingles, keep the lowest id."""
-    tune(spark)
+    _bound_batches(tune(spark))
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark item, as it is or edited."""
+    _bound_batches(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
@@ -46,6 +61,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return (doc_id, token_ids, decoded, n_tokens), where ``decoded`` is what the ids spell."""
+    _bound_batches(spark)
     encoded = bpe.encode(docs, Vocabulary.load(TOKENIZER_FILE), with_decoded=True)
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
@@ -60,8 +76,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written as Parquet and read back."""
+    """Apply all stages to ``documents``. Each result is written as Parquet and read back.
+
+    The session's batch size is put back afterwards. A stage that is called alone leaves its bound
+    in place, as its result is yet to be computed.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = as_scratch_table(stage(spark, docs, sf_dir))
+    chosen = spark.conf.get(_BATCH_BYTES_OPTION, None)
+    try:
+        for _, stage in STAGES:
+            docs = as_scratch_table(stage(spark, docs, sf_dir))
+    finally:
+        if chosen is None:
+            spark.conf.unset(_BATCH_BYTES_OPTION)
     return docs

@@ -3,11 +3,13 @@
 import pytest
 
 import corpus_pipeline
+from cashloom.llm.words import slices
 from cashloom.session import as_scratch_table
 from tests.llm.support import prose, with_clashes
 from tests.support.tables import frame, rows
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
+BATCH_BYTES_OPTION = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def text_of(seed: int, length: int = 40) -> str:
@@ -21,6 +23,13 @@ def write_corpus(spark, folder, docs, labels, items) -> str:
     return str(folder)
 
 
+@pytest.fixture(autouse=True)
+def default_batches(spark):
+    """No test inherits the batch size that a stage has set in another."""
+    yield
+    spark.conf.unset(BATCH_BYTES_OPTION)
+
+
 @pytest.fixture
 def corpus(spark, tmp_path) -> str:
     labelled = {n: text_of(n) + " you fool" * (n % 4 == 0) for n in range(100, 200)}
@@ -65,3 +74,34 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, corpus):
 
 def test_an_empty_corpus_stays_empty(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [], [])).isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("name", "left"),
+    [("toxicity", 400), ("near_duplicates", 1), ("decontamination", 400), ("bpe", 400)],
+)
+def test_workers_get_a_large_partition_in_small_batches(spark, corpus, monkeypatch, name, left):
+    def checked_slices(batches, *size):
+        for batch in batches:
+            if batch.nbytes > 2**21:
+                raise MemoryError(f"a batch of {batch.nbytes} bytes")
+            yield from slices([batch], *size)
+
+    monkeypatch.setattr(f"cashloom.llm.{name}.slices", checked_slices)
+    docs = spark.range(0, 400, 1, 1).selectExpr("id AS doc_id", f"'{text_of(9, 3000)}' AS text")
+    stage = dict(corpus_pipeline.STAGES)[name]
+    assert stage(spark, as_scratch_table(docs), corpus).count() == left
+
+
+def test_a_text_longer_than_a_batch_arrives_whole(spark):
+    docs = spark.range(0, 3, 1, 1).selectExpr("id AS doc_id", "repeat('the ', 400000 * id) AS text")
+    tokens = corpus_pipeline.tokenize(spark, docs, "")
+    assert rows(tokens, "doc_id", "n_tokens") == [(0, 0), (1, 400_000), (2, 800_000)]
+
+
+@pytest.mark.parametrize("chosen", [None, "8388608"])
+def test_a_run_leaves_the_batch_size_as_it_was(spark, tmp_path, chosen):
+    if chosen:
+        spark.conf.set(BATCH_BYTES_OPTION, chosen)
+    corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [], []))
+    assert spark.conf.get(BATCH_BYTES_OPTION, None) == chosen
