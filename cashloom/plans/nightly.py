@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from cashloom import codes
 from cashloom.functions.money import or_zero, to_major, total
 from cashloom.operators.layouts import LAYOUTS, Layout
-from cashloom.operators.ledger import open_rows
+from cashloom.operators.ledger import debts
 from cashloom.operators.payers import UNRESOLVED
 from cashloom.plans.failures import REPORT, REQUEST, RESPONSE, open_failures
 from cashloom.plans.load import ingest_cash_files
 from cashloom.plans.request import create_requests, requested_lines
 from cashloom.plans.settle import settle_responses
 from cashloom.plans.shop_cash import assign_payments, check_duplicate_files, resolve_customers
+from cashloom.session import materialize
 from cashloom.sources.landing import LandingTree
 from cashloom.sources.named_files import Outbox
 from cashloom.sources.store import Run, Store
@@ -63,12 +64,15 @@ def daily_close(
     """
     card = settle_responses(store, landing, run)
     shop = _collect_shop_cash(store, landing, run, layouts)
-    charges = requested_lines(store, create_requests(store, outbox, run, threshold=threshold))
+    # Requests leave the ledger as it is, so one pass over it serves them and the summary.
+    owing = materialize(debts(store["ledger"].where("customer_id IS NOT NULL")))
+    requests = create_requests(store, outbox, run, threshold=threshold, ledger_debts=owing)
+    charges = requested_lines(store, requests)
 
     movements = [
         card.selectExpr("customer_id", "applied + advance AS card_paid", "applied", "advance"),
         shop.selectExpr("customer_id", "applied + advance AS shop_paid", "applied", "advance"),
-        open_rows(store["ledger"]).selectExpr("customer_id", "ohopnamt_gl AS open_amount"),
+        owing.selectExpr("customer_id", "debt AS open_amount"),
         charges.select("customer_id", to_major("amount").alias("requested")),
     ]
     paid, owed = ["card_paid", "shop_paid", "applied", "advance"], ["open_amount", "requested"]

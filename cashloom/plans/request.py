@@ -28,6 +28,7 @@ def create_requests(
     methods: Sequence[int] | None = None,
     threshold: Decimal = codes.DEBIT_THRESHOLD,
     skip_stray_ids: bool = False,
+    ledger_debts: DataFrame | None = None,
 ) -> DataFrame:
     """Record a request for each card method with charges and write its file under ``outbox``.
 
@@ -37,13 +38,15 @@ def create_requests(
     ``unwritable``: it stores no request, stops no other, and goes to ``failed_items``. A retry
     completes the files; once they are out, it leaves them alone.
 
-    With ``skip_stray_ids``, no new request gets the id of a line without a header.
+    With ``skip_stray_ids``, no new request gets the id of a line without a header. A caller that
+    already has the `debts` of the store's current ledger can pass them as ``ledger_debts``.
     """
     outbox = outbox if isinstance(outbox, Outbox) else Outbox(store.spark, outbox)
     chosen = "all" if methods is None else ",".join(map(str, sorted(set(methods))))
     run = run.step(f"request-{chosen}")
     if not store.is_done(run):
-        _record(store, outbox, run, methods, threshold, skip_stray_ids)
+        owing = debts(store["ledger"]) if ledger_debts is None else ledger_debts
+        _record(store, outbox, run, owing, methods, threshold, skip_stray_ids)
     if not store.is_done(run.step("send")):
         _send(store, outbox, run)
         store.commit(run.step("send"))
@@ -54,13 +57,14 @@ def _record(
     store: Store,
     outbox: Outbox,
     run: Run,
+    owing: DataFrame,
     methods: Sequence[int] | None,
     threshold: Decimal,
     skip_stray_ids: bool,
 ) -> None:
     settings = debits.chosen_methods(store["card_config"], methods)
     cards = eligible_cards(store["customers"], store["payment_methods"], settings)
-    due = materialize(debits.charges(debits.card_debts(cards, debts(store["ledger"])), threshold))
+    due = materialize(debits.charges(debits.card_debts(cards, owing), threshold))
 
     def register(unwritable: Sequence[int] = ()) -> tuple[DataFrame, bool]:
         decided = debits.register(settings, due, store["request_files"], run.at.date(), unwritable)

@@ -122,6 +122,15 @@ def read_unchanged(
     return reduce(DataFrame.union, (scan.selectExpr(*(columns or table.types)) for scan in scans))
 
 
+def listed_files(spark: SparkSession, files: TableFiles) -> DataFrame:
+    """Each ``file`` that `read_unchanged` reads, spelled as in `FILE`. None of them is opened."""
+    reader = spark.read.format("binaryFile")
+    scans = [reader.load(list(paths)) for paths in ([files.export], files.parts) if any(paths)]
+    is_current = ~_is_from(retired_files(spark, files))
+    listings = (scan.where(is_current).selectExpr(f"{FILE} AS file") for scan in scans)
+    return reduce(DataFrame.union, listings)
+
+
 def retired_files(spark: SparkSession, files: TableFiles) -> list[str]:
     """The files of a table that newer copies have replaced."""
     if files.retired is None:

@@ -30,6 +30,7 @@ from cashloom.sources.snapshot import (
     Snapshot,
     TableFiles,
     as_rows,
+    listed_files,
     read_changes,
     read_unchanged,
     retired_files,
@@ -282,7 +283,7 @@ def _touched_files(name: str, files: TableFiles, keys: DataFrame) -> tuple[list[
     stored = read_unchanged(spark, name, files, with_place)
     # A path is many times as long as a key, so a number stands in for it.
     numbers = materialize(
-        stored.select("file").distinct().withColumn("file_no", F.monotonically_increasing_id())
+        listed_files(spark, files).withColumn("file_no", F.monotonically_increasing_id())
     )
     outdated = Marks.of(
         stored.where(F.col(key[0]) >= keys.agg(F.min(key[0])).scalar())

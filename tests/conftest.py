@@ -24,6 +24,7 @@ def spark() -> Iterator[SparkSession]:
         "spark.driver.memory": "2g",
         "spark.driver.extraJavaOptions": jvm,
         "spark.buffer.pageSize": "1m",
+        "spark.sql.maxMetadataStringLength": "2000",
     }
     session = build_session("local[4]", config)
     session.sparkContext.setLogLevel("ERROR")

@@ -2,6 +2,7 @@ from pathlib import Path
 
 import pytest
 
+from cashloom.functions.money import MAX_MONEY
 from cashloom.operators.journal import UnbalancedJournalError
 from cashloom.plans.journal import journalize
 from cashloom.plans.nightly import daily_close
@@ -10,6 +11,7 @@ from cashloom.schemas import TABLES
 from cashloom.sources.store import Store
 from tests.support.files import report, response
 from tests.support.outages import Outage, outage_at_next_commit
+from tests.support.plans import plan_of, scans_of, stored_plans
 from tests.support.tables import (
     TONIGHT,
     card,
@@ -81,6 +83,30 @@ def test_a_night_without_any_work(make_store, landing, tmp_path):
     assert rows(summary) == [(1, 0, 0, 0, 0, 0, 0, 0)]
 
 
+def test_one_pass_over_the_ledger_serves_requests_and_summary(spark, store, landing, tmp_path):
+    with stored_plans(spark) as plans:
+        plans.append(plan_of(daily_close(store, landing, str(tmp_path / "outbox"), TONIGHT)))
+    # The other two pick the invoices of the card payers and of the shop payers.
+    assert scans_of("/ledger.parquet", plans) == 3
+
+
+def test_debts_of_odd_ledger_rows(make_store, landing, tmp_path):
+    store = make_store(
+        customers=[customer(None), customer(1), customer(2), customer(2), customer(3)],
+        payment_methods=[card(1)],
+        ledger=[
+            *[invoice(1, 1, 300)] * 2,
+            invoice(2, 1, 5, ohopnamt_gl=None),
+            invoice(3, 2, -20),
+            invoice(4, 9, 70),
+            *(invoice(ohxact, None, MAX_MONEY) for ohxact in (5, 6)),
+        ],
+    )
+    summary = daily_close(store, landing, str(tmp_path / "outbox"), TONIGHT)
+    expected = [(None, 0, 0), (1, 600, 600), (2, -20, 0), (2, -20, 0), (3, 0, 0)]
+    assert rows(summary, "customer_id", "open_amount", "requested") == expected
+
+
 def test_an_unbalanced_journal_is_not_written(spark, make_store):
     store = make_store()
     without_details = frame(spark, TABLES["receipts"].ddl, [receipt(1, 1, 5, payment_file_id=1)])

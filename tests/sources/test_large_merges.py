@@ -10,7 +10,7 @@ from cashloom.operators import marks
 from cashloom.sources import store as store_module
 from cashloom.sources.snapshot import DELETED
 from cashloom.sources.store import Store
-from tests.support.plans import stored_plans
+from tests.support.plans import scans_of, stored_plans
 from tests.support.tables import TOMORROW, TONIGHT, invoice, rows
 
 INVOICES = range(3_000)
@@ -34,6 +34,23 @@ def test_only_keys_and_positions_are_shuffled(spark, store):
     assert not any("ohopnamt_gl" in columns for columns in shuffles)
 
 
+def test_a_fold_reads_the_table_once_for_its_keys_and_once_for_the_copy(spark, store):
+    with stored_plans(spark) as plans:
+        store.commit(TONIGHT, merge={"ledger": lowered(store, "ohxact % 3 = 1", 0)})
+    _, *fold = plans
+    assert scans_of("/ledger.parquet", fold) == 2
+
+
+def test_a_fold_with_null_and_repeated_keys(make_store, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_CHANGED_ROWS", 1)
+    store = make_store(ledger=[invoice(ohxact, 1, 10) for ohxact in (None, 1, 2, 2, 3, 3)])
+    store.commit(TONIGHT, merge={"ledger": lowered(store, "ohxact = 1", 7)})
+    store.commit(TOMORROW, merge={"ledger": lowered(store, "ohxact = 3 OR ohxact IS NULL", 3)})
+    assert not store.snapshot.files["ledger"].changes
+    expected = [(None, 3), (None, 10), (1, 7), (2, 10), (2, 10), (3, 3), (3, 3)]
+    assert rows(store["ledger"], "ohxact", "ohopnamt_gl") == expected
+
+
 @pytest.mark.parametrize("max_blocks", [0, 100])
 def test_exactly_the_changed_rows_are_replaced(store, monkeypatch, max_blocks):
     monkeypatch.setattr(marks, "MAX_BROADCAST_BLOCKS", max_blocks)

@@ -1,20 +1,31 @@
 """Looking at the plans that Spark makes."""
 
 import io
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager, redirect_stdout
+from threading import Lock
 from unittest.mock import patch
 
 from pyspark.sql import DataFrame, SparkSession
 
+# A job stores its tables from several threads, which share one standard output.
+_PRINTING = Lock()
+
 
 def plan_of(result: DataFrame) -> str:
     """The physical plan as text. Once the DataFrame was collected, it is the plan that ran."""
-    with redirect_stdout(io.StringIO()) as printed:
+    with _PRINTING, redirect_stdout(io.StringIO()) as printed:
         result.explain("formatted")
     return printed.getvalue()
 
 
+def scans_of(folder: str, plans: Iterable[str]) -> int:
+    """How often the plans read Parquet from a path that contains ``folder``."""
+    locations = re.findall(r"\) Scan parquet.*\n(?:.+\n)*?Location: (.*)", "".join(plans))
+    return sum(folder in location for location in locations)
+
+
 @contextmanager
 def stored_plans(spark: SparkSession) -> Iterator[list[str]]:
     """Gathers the plan of everything that is checkpointed or written inside the block."""
