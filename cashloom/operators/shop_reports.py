@@ -109,10 +109,23 @@ def checked_lines(files: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> Data
     )
 
 
-def without_unreadable(checked: DataFrame) -> DataFrame:
-    """Refuse whole each report of which any piece could not be read. Its errors' rows remain."""
-    errors = checked.where("read_error IS NOT NULL")
-    return lookup(checked, errors.select("path"), "path", "left_anti").unionByName(errors)
+def read_results(checked: DataFrame) -> DataFrame:
+    """Per report: its read ``error``, if any, and whether any piece of it ``was_read``."""
+    return checked.groupBy("path").agg(
+        F.max("read_error").alias("error"), F.bool_or(F.isnull("read_error")).alias("was_read")
+    )
+
+
+def without_unreadable(checked: DataFrame, reads: DataFrame) -> DataFrame:
+    """Refuse whole each report that has an error in its `read_results`. Its errors' rows remain.
+
+    A report of which nothing was read has no other rows, so only partly read ones need the join.
+    """
+    partly_read = reads.where("error IS NOT NULL AND was_read").select("path", "error")
+    if partly_read.isEmpty():
+        return checked
+    marked = lookup(checked, partly_read, "path")
+    return marked.where("error IS NULL OR read_error IS NOT NULL").drop("error")
 
 
 def rejects(checked: DataFrame) -> DataFrame:

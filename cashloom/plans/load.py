@@ -10,7 +10,7 @@ from cashloom.operators.identifiers import checked_for_strays
 from cashloom.operators.joins import lookup
 from cashloom.operators.layouts import LAYOUTS, Layout
 from cashloom.plans.failures import REPORT, failure_changes, without_failed
-from cashloom.session import as_scratch_table, materialize_measured
+from cashloom.session import as_scratch_table, materialize, materialize_measured
 from cashloom.sources.landing import SHOP_AREA, LandingTree
 from cashloom.sources.snapshot import Snapshot
 from cashloom.sources.store import Run, Store
@@ -86,9 +86,11 @@ def load_files(
     unless_loaded = F.when(~F.expr(shop_reports.ACCEPTED), F.col("raw"))
     lines = shop_reports.checked_lines(files, layouts).withColumn("raw", unless_loaded)
     checked, found = materialize_measured(lines, as_scratch_table, errors=F.count("read_error"))
+    reads = shop_reports.read_results(checked)
     if found["errors"]:
-        checked = shop_reports.without_unreadable(checked)
-    tried = checked.groupBy(F.col("path").alias("item")).agg(F.max("read_error").alias("error"))
+        reads = materialize(reads)
+        checked = shop_reports.without_unreadable(checked, reads)
+    tried = reads.selectExpr("path AS item", "error")
 
     numbered = shop_reports.new_payment_files(checked, store["payment_files"], run.at)
     headers, meet_strays = checked_for_strays(numbered, store["payment_lines"], skip_stray_ids)

@@ -44,13 +44,24 @@ def assign_payments(store: Store, run: Run, *, use_file_account: bool = False) -
     """
     run = run.step("assign")
     if not store.is_done(run):
-        waiting = payers.unresolved_lines(store["payment_lines"])
+        lines = _unprocessed_lines(store.snapshot)
+        waiting = payers.unresolved_lines(lines)
         progress = shop_payments.file_progress(store["payment_files"], waiting)
         finished = duplicates.in_status(progress, codes.FILE_PROCESSED)
-        post_lines(store, store["payment_lines"], run, finished, use_file_account)
+        post_lines(store, lines, run, finished, use_file_account)
     return store.rows_of(run, "shop_outcomes")
 
 
+def _unprocessed_lines(tables: Snapshot) -> DataFrame:
+    """The staged lines that are not dealt with yet, for several steps to read.
+
+    While changes lie beside the table, every read would broadcast and apply them anew, so the
+    lines are stored. Otherwise each step's own filter reaches Parquet, which is cheaper.
+    """
+    lines = tables["payment_lines"].where("processed IS NULL")
+    return materialize(lines) if tables.files_of("payment_lines").changes else lines
+
+
 def post_lines(
     store: Store,
     lines: DataFrame,

@@ -5,12 +5,13 @@ from decimal import Decimal
 import pytest
 
 from cashloom.functions.money import MAX_MONEY
-from cashloom.plans.load import load_files
+from cashloom.plans.load import ingest_cash_files, load_files
 from cashloom.plans.nightly import daily_close, retry_failed_items
 from cashloom.plans.settle import settle_responses
 from cashloom.plans.shop_cash import assign_payments
 from cashloom.sources.landing import PIECE_BYTES_OPTION, SHOP_AREA
 from tests.support.files import report, response
+from tests.support.plans import scans_of, stored_plans
 from tests.support.tables import (
     CARD_METHOD,
     TOMORROW,
@@ -90,6 +91,21 @@ def test_a_report_with_one_unreadable_piece_is_refused_whole(make_store, landing
     assert rows(store["failed_items"], "item", "error") == [(f"{SHOP}/long", "made-up error")]
 
 
+def test_an_unreadable_report_costs_one_more_pass_over_the_lines(spark, make_store, landing):
+    for name, content in {"empty": b"", "gone": report(3), "good": report(1, 2)}.items():
+        landing.land(f"{SHOP}/{name}", content)
+    with landing.unopenable(f"{SHOP}/gone"), stored_plans(spark) as plans:
+        ingest_cash_files(store := make_store(), landing, TONIGHT)
+    # Headers, payments, the log and the two kinds of rejects take one pass each in any case.
+    assert scans_of("/table-", plans) == 6
+    assert rows(store["load_log"], "path", "loaded", "outcome") == [
+        (f"{SHOP}/empty", 0, "failed"),
+        (f"{SHOP}/gone", 0, "failed"),
+        (f"{SHOP}/good", 2, "clean"),
+    ]
+    assert rows(store["failed_items"], "item") == [(f"{SHOP}/gone",)]
+
+
 def test_a_shop_line_that_would_overflow_a_balance_stops_no_other(make_store, nearly_overdrawn):
     amounts = {1: 500, 2: 60, 3: 40, 4: "0.01"}
     lines = [staged_line(1, n, amount, customer_id=1) for n, amount in amounts.items()]

@@ -4,6 +4,7 @@ import pytest
 
 from cashloom.plans.shop_cash import assign_payments, check_duplicate_files, resolve_customers
 from cashloom.reports.controls import reconcile_postings
+from tests.support.plans import scans_of, stored_plans
 from tests.support.tables import (
     TOMORROW,
     TONIGHT,
@@ -137,3 +138,23 @@ def test_the_control_notices_a_ledger_change_without_a_receipt(staged):
     written_off = staged["ledger"].where("ohxact = 2").replace(40, 15, "ohopnamt_gl")
     staged.commit(TONIGHT, merge={"ledger": written_off})
     assert rows(reconcile_postings(before, staged.snapshot)) == [(1, 0, 0, 25, 0, False)]
+
+
+def test_changed_lines_are_read_once_for_posting_and_for_closing_files(spark, make_store):
+    store = make_store(
+        customers=[customer(1)],
+        payment_files=[staged_file(file_id, "01") for file_id in (1, 2, 3, 4)],
+        payment_lines=[
+            *[staged_line(1, 1, 10, custcode="1.1")] * 2,
+            staged_line(1, 2, 20, processed="X"),
+            staged_line(2, 1, 30),
+            # A null key replaces no row, so this line also stays behind without a payer.
+            staged_line(3, None, 40, custcode="1.1"),
+        ],
+    )
+    resolve_customers(store, TONIGHT)
+    with stored_plans(spark) as plans:
+        outcomes = assign_payments(store, TONIGHT)
+    assert rows(outcomes, "file_id", "amount") == [(1, 10), (1, 10), (3, 40)]
+    assert rows(store["payment_files"].where("file_status = '01'"), "file_id") == [(2,), (3,)]
+    assert scans_of("/payment_lines.parquet", plans) == 1
