Personal data (op4): don't shuffle every term again to place the risky ones

Symptom: The shuffle of personal_data_findings grew as the input to the power 1.18: 85 MB on 0.10 GB and 562 MB on 0.51 GB.
Evidence: Once the disclosing terms outgrew a broadcast, all texts with an entity were shuffled and split again (34 MB), and 4.6 million terms were shuffled (96 MB) to be matched with 56,305.
Fix: A term that is in every text of its entity is placed from the list of mentions, with a salted join for hot entities. Only entities with other disclosing terms have their texts split again.
Effect: at 0.6 GB of input CPU 493 -> 358 s, shuffle 0.38 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 1.91 -> 1.91 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 2896 -> 1876 s, shuffle 3.10 -> 3.11 GB, spill 0.00 -> 0.00 GB, read 19.05 -> 19.07 GB, longest task 34 -> 21 s, peak JVM execution memory of a task 512 -> 512 MB; with hot keys, at 0.6 GB of input CPU 287 -> 235 s, shuffle 0.16 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 73 -> 73 MB.

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from cashloom.llm.corpus import side_table, texts_of
 from cashloom.llm.spans import bind, blank_spans, find_spans, in_text_order, replace_spans
-from cashloom.operators.joins import lookup
+from cashloom.operators.joins import lookup, salted_join
 from cashloom.session import as_scratch_table
 
 _TERM = r"[\p{L}\p{N}\p{M}]+"
@@ -115,7 +115,7 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
         at_risk = lookup(_forms_of(texts, policy), risks.select("form").distinct(), "form", "semi")
         exposed = _distinct_texts(marked)
     else:
-        at_risk = lookup(meetings, risks, ["entity", "form"], "semi")
+        at_risk = _forms_at_risk(holders, mentions, risks, policy)
         exposed = holders
     unsafe = at_risk.groupBy("content").agg(F.collect_set("form").alias("unsafe"))
 
@@ -249,7 +249,10 @@ def _meetings(mentioning: DataFrame, policy: Policy) -> DataFrame:
 
 
 def _disclosing(meetings: DataFrame, texts: DataFrame, policy: Policy) -> DataFrame:
-    """The (entity, form) pairs in which the form discloses too much of the entity."""
+    """The (entity, form) pairs in which the form discloses too much of the entity.
+
+    ``in_every_text`` says that no text holds the entity without the form.
+    """
     together = (
         meetings.groupBy("entity", "entity_docs", "form")
         .agg(
@@ -264,10 +267,26 @@ def _disclosing(meetings: DataFrame, texts: DataFrame, policy: Policy) -> DataFr
     return (
         lookup(together, frequencies, "form", "inner")
         .where((disclosed > 0) & (disclosed >= policy.max_disclosure * information))
-        .select("entity", "form")
+        .selectExpr("entity", "form", "shared_docs = entity_docs AS in_every_text")
     )
 
 
+def _forms_at_risk(
+    holders: DataFrame, mentions: DataFrame, risks: DataFrame, policy: Policy
+) -> DataFrame:
+    """(content, form) wherever a form of a text discloses one of the text's entities.
+
+    If the form is in every text of its entity, the mentions tell which texts these are. Only for
+    the other risks are an entity's texts split into terms again.
+    """
+    known = salted_join(risks.where("in_every_text"), mentions, "entity")
+    others = risks.where("NOT in_every_text")
+    suspects = lookup(mentions, others.select("entity").distinct(), "entity", "semi")
+    meetings = _meetings(holders.join(as_scratch_table(suspects), "content"), policy)
+    found = lookup(meetings, others, ["entity", "form"], "semi")
+    return known.select("content", "form").union(found.select("content", "form"))
+
+
 def _term_spans(policy: Policy) -> Column:
     """The spans of a text's ``unsafe`` terms, outside its entities."""
 

@@ -3,11 +3,13 @@
 import hashlib
 import random
 import re
+from unittest.mock import patch
 
 import pytest
 
-from cashloom.llm import queries
+from cashloom.llm import personal_data, queries
 from cashloom.llm.personal_data import BASE_KINDS, Policy, sanitise
+from cashloom.operators import joins
 from tests.llm.support import column_by_id, documents, with_clashes
 from tests.support.plans import plan_of
 from tests.support.tables import rows
@@ -87,6 +89,24 @@ def test_a_term_far_from_the_mention_must_meet_the_entity_again(spark):
     ]
 
 
+@pytest.mark.parametrize("unsalted", [1, 100])
+def test_texts_are_split_again_only_for_a_term_that_some_of_them_lack(spark, monkeypatch, unsalted):
+    monkeypatch.setattr(joins, "MAX_UNSALTED_PARTNERS", unsalted)
+    alike = {
+        "Quillon at q@example.org": "[REMOVED] at [EMAIL]",
+        "Gorse at g@example.org.": "[REMOVED] at [EMAIL].",
+        "Gorse at g@example.org!": "[REMOVED] at [EMAIL]!",
+    }
+    # The second text has the term "tarn10", but not "tarn".
+    unlike = {"Tarn at 10.0.0.1": "[REMOVED] at [IP]", "at Tarn10.0.0.1": "at Tarn[IP]"}
+    masked = alike | unlike | {None: ""}
+    given = [(None, text) for text in masked] * 2 + [(1, "at home")] * 50
+    with patch.object(personal_data, "_meetings", wraps=personal_data._meetings) as split:
+        found = rows(sanitise(documents(spark, given)), "text")
+    assert found == sorted((masked.get(text, text),) for _, text in given)
+    assert rows(split.call_args.args[0], "text") == sorted(zip(unlike))
+
+
 def test_odd_rows(spark):
     long_runs = f"{'7' * 100_000} x {'a' * 100_000}@ a@{'b.' * 20_000}c {'1.1.1.1, ' * 3000}"
     given = [(None, None), (1, ""), *[(2, "Rare word a@b.cd")] * 3, (3, long_runs)]
